@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flowsieve.functions.numbers import constant, finite_or_null, log_volume, not_below_zero
 from flowsieve.operators.joins import fits_broadcast, lookup
 from flowsieve.operators.ordering import numbered
-from flowsieve.operators.profile import cells, finite_cells, text_counts
+from flowsieve.operators.profile import cells, finite_cells, for_each, text_counts
 from flowsieve.operators.quantiles import QUARTILES, order_statistics, quantile
 from flowsieve.schema import FEATURES, HEAVY_FEATURES, NUMERIC_FEATURES, SCALED_FEATURES, TEXT_FEATURES
 from flowsieve.sources.files import Location
@@ -29,14 +29,13 @@ def _on_model_scale(value: Column) -> Column:
     return F.when(F.col("feature").isin(*HEAVY_FEATURES), log_volume(value)).otherwise(value)
 
 
-def _for_every(features: Sequence[str], measured: DataFrame) -> DataFrame:
+def _with_spread(features: Sequence[str], measured: DataFrame) -> DataFrame:
     """One row per feature, with ``n`` 0 and null statistics for those without values."""
-    rows = [(name, name in HEAVY_FEATURES) for name in features]
-    names = small_frame(measured.sparkSession, rows, "feature string, logged boolean")
     reach = F.col("q75") - F.col("q25")
     # A feature that is nearly always 0 has no interquartile range, yet must keep its rare values.
     spread = F.when(reach == 0, 1.0).otherwise(reach)
-    return names.join(measured, "feature", "left").fillna(0, ["n"]).withColumn("spread", spread)
+    logged = F.col("feature").isin(*HEAVY_FEATURES)
+    return for_each(features, measured).fillna(0, ["n"]).withColumns({"logged": logged, "spread": spread})
 
 
 def scale_statistics(flows: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
@@ -44,7 +43,7 @@ def scale_statistics(flows: DataFrame, features: Sequence[str] = NUMERIC_FEATURE
     found = order_statistics(finite_cells(flows, features), ["feature"], QUARTILES)
     q25, centre, q75 = (quantile(fraction, _on_model_scale) for fraction in QUARTILES)
     quartiles = (q25.alias("q25"), centre.alias("centre"), q75.alias("q75"))
-    return _for_every(features, found.select("feature", "n", *quartiles, quantile(0.5).alias("raw_median")))
+    return _with_spread(features, found.select("feature", "n", *quartiles, quantile(0.5).alias("raw_median")))
 
 
 def estimate_scale_statistics(flows: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
@@ -52,7 +51,7 @@ def estimate_scale_statistics(flows: DataFrame, features: Sequence[str] = NUMERI
     sketch = F.percentile_approx("value", QUARTILES, SKETCH_ACCURACY).alias("quartiles")
     found = finite_cells(flows, features).groupBy("feature").agg(F.count("*").alias("n"), sketch)
     quartiles = [_on_model_scale(F.col("quartiles")[at]).alias(name) for at, name in enumerate(("q25", "centre", "q75"))]
-    return _for_every(features, found.select("feature", "n", *quartiles))
+    return _with_spread(features, found.select("feature", "n", *quartiles))
 
 
 def compare_statistics(train: DataFrame, pooled: DataFrame) -> DataFrame:
@@ -133,8 +132,7 @@ def default_values(training: DataFrame) -> DataFrame:
     found = _commonest(text_counts(training), "flows").unionByName(
         medians.select("feature", "n", quantile(0.5).alias("number_default")), allowMissingColumns=True
     )
-    names = small_frame(training.sparkSession, [(name,) for name in FEATURES], "feature string")
-    return names.join(found, "feature", "left").fillna(0, ["n"])
+    return for_each(FEATURES, found).fillna(0, ["n"])
 
 
 def fit_defaults(training: DataFrame) -> dict[str, str | float | None]:

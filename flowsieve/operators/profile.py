@@ -34,6 +34,12 @@ def text_counts(flows: DataFrame) -> DataFrame:
     return cells(flows, TEXT_FEATURES).dropna().groupBy("feature", "value").agg(F.count("*").alias("flows"))
 
 
+def for_each(features: Sequence[str], measured: DataFrame, key: str = "feature") -> DataFrame:
+    """One row for each of the features, from ``measured``, which has at most that one row, or with nulls."""
+    names = small_frame(measured.sparkSession, [(name,) for name in features], f"{key} string")
+    return names.join(F.broadcast(measured), key, "left")
+
+
 def _total(amount: Column) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
 
@@ -63,7 +69,8 @@ def integrity_profile(flows: DataFrame) -> DataFrame:
         F.col("attack_cat").alias("attack_cat_counts"),
     )
     counts = counted.unpivot([], counted.columns, "metric", "item").groupBy("metric", "item").count()
-    unique = text_counts(flows).groupBy(F.lit("n_unique").alias("metric"), F.col("feature").alias("item")).count()
+    distinct = for_each(TEXT_FEATURES, text_counts(flows).groupBy("feature").count()).fillna(0)
+    unique = distinct.selectExpr("'n_unique' AS metric", "feature AS item", "count")
     return counts.unionByName(unique).withColumnRenamed("count", "value").unionByName(overall)
 
 
@@ -99,14 +106,12 @@ def quality_by_feature(flows: DataFrame) -> DataFrame:
         F.max(finite_or_null(value)).alias("max_value"),
     )
     texts = by_feature(TEXT_FEATURES, F.count(value).alias("distinct_values"))
-    kinds = [(name, "text" if name in TEXT_FEATURES else "heavy" if name in HEAVY_FEATURES else "plain") for name in FEATURES]
+    feature = F.col("feature")
+    kind = F.when(feature.isin(*TEXT_FEATURES), "text").when(feature.isin(*HEAVY_FEATURES), "heavy").otherwise("plain")
     counts = ["null_cells", "nan_cells", "inf_cells", "negative_cells", "distinct_values"]
-    return (
-        small_frame(flows.sparkSession, kinds, "feature string, kind string")
-        .join(numbers.unionByName(texts, allowMissingColumns=True), "feature", "left")
-        .fillna(0, counts)
-        .select("feature", "kind", *counts, (F.col("distinct_values") < 2).alias("is_constant"), "min_value", "max_value")
-    )
+    is_constant = (F.col("distinct_values") < 2).alias("is_constant")
+    measured = for_each(FEATURES, numbers.unionByName(texts, allowMissingColumns=True)).fillna(0, counts)
+    return measured.select("feature", kind.alias("kind"), *counts, is_constant, "min_value", "max_value")
 
 
 def estimate_distinct(flows: DataFrame) -> DataFrame:
@@ -124,9 +129,8 @@ def estimate_distinct(flows: DataFrame) -> DataFrame:
         .groupBy("subject")
         .agg(F.count("value").alias("n"), F.least(estimate, F.count("value")).alias("distinct_estimate"))
     )
-    subjects = small_frame(flows.sparkSession, [(name,) for name in hashed.columns], "subject string")
     repeat_share = 1 - F.try_divide("distinct_estimate", "n")
-    return subjects.join(sketched, "subject", "left").fillna(0).withColumn("repeat_share", repeat_share)
+    return for_each(hashed.columns, sketched, "subject").fillna(0).withColumn("repeat_share", repeat_share)
 
 
 def class_shares(flows: DataFrame) -> DataFrame:
@@ -161,8 +165,7 @@ def tail_weights(flows: DataFrame, features: Sequence[str] = VOLUME_FEATURES) ->
             F.log10(F.max(value) / smallest).alias("orders_of_magnitude"),
         )
     )
-    names = small_frame(flows.sparkSession, [(name,) for name in features], "feature string")
-    return names.join(measured, "feature", "left").fillna(0, ["n"])
+    return for_each(features, measured).fillna(0, ["n"])
 
 
 def protocol_shares(flows: DataFrame, count: int = TOP_PROTOCOLS) -> DataFrame:

@@ -3,23 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.functions.alerts import truly_attack
+from flowsieve.functions.alerts import log_message, truly_attack
 from flowsieve.functions.metrics import COUNTS, acceptance_gates, is_flagged
 from flowsieve.operators import events
 from flowsieve.operators.evaluation import metrics_with_area, multiclass_report, recall_by_family
 from flowsieve.operators.latency import headline_speed
-from flowsieve.plans.evaluation import read_judged, read_runs
-from flowsieve.schema import TEXT_FEATURES
+from flowsieve.operators.sampling import quota_sample
+from flowsieve.plans.training import serving_detector
+from flowsieve.schema import FEATURES, TEXT_FEATURES
 from flowsieve.sources.store import Store
-from flowsieve.sources.tables import read_dimension, read_table, without_copies
+from flowsieve.sources.tables import read_events, read_flows, read_judged, read_policy, read_runs, read_table
 from flowsieve.workspace import concurrently, materialize, records
 
 
-def read_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """``event_id`` and the named columns of the detector's log, each event once."""
-    return without_copies(read_table(spark, data_dir, "detector_events"), "event_id", *columns)
-
-
 def telemetry_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the champion's headline record: volumes, test quality, target badges and scoring speed.
 
@@ -58,10 +54,51 @@ def inspector_presets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def inspector_flows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Score all testing flows, and pick a median-scored one per preset with all its features.
+
+    Analysts load these into the inspector and edit them. Publishes them as ``inspector_flows``, and
+    the form's defaults and the text values that it offers as ``inspector_defaults`` and
+    ``inspector_choices``.
+    """
+    store = Store(spark, out_dir)
+    detector = serving_detector(spark, data_dir, store, model_dir)
+    testing = read_flows(spark, data_dir, "testing", spread=True)
+    scores = detector.score(testing).selectExpr("id", "attack_cat AS truth", "p_attack", *TEXT_FEATURES)
+    described = ("preset", "candidates", "fallback", "id", "truth", "p_attack")
+    # One row per preset.
+    picks = F.broadcast(events.typical_examples(materialize(scores), "id").select(*described))
+    flows = materialize(testing.join(picks, "id").select(*described, *FEATURES))
+    store.write_json("inspector_flows", flows, decimals=None)
+    store.write_json("inspector_choices", detector.preparation.vocabulary.select("feature", "value"))
+    store.write_document("inspector_defaults", detector.preparation.defaults)
+    return flows
+
+
+def alert_drill(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Send the review set through the detector, to show analysts the log that a new model will write.
+
+    Publishes the messages, in the set's shuffled order, as the text ``alert_drill``.
+    """
+    store = Store(spark, out_dir)
+    detector = serving_detector(spark, data_dir, store, model_dir)
+    review_set = quota_sample(read_flows(spark, data_dir, "testing"))
+    scored = detector.score(review_set.withColumnsRenamed({"id": "flow_id", "attack_cat": "truth"}))
+    enriched = events.enrich(scored.withColumn("ts", F.localtimestamp()), read_policy(spark, data_dir))
+    shown = ("place", "flow_id", "truth", "p_attack", "tau", "verdict", "family", "outcome")
+    drill = materialize(enriched.select(*shown, log_message().alias("message")))
+    store.write_text("alert_drill", drill.coalesce(1).sortWithinPartitions("place").select("message"))
+    return drill
+
+
 def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw scores into a verdict, family, severity, action, confidence and outcome per event."""
     scored = read_events(spark, data_dir, "p_attack", "tau", "family_guess", "truth")
-    return events.enrich(scored, read_dimension(spark, data_dir, "response_policy")).select(
+    return events.enrich(scored, read_policy(spark, data_dir)).select(
         "event_id", "verdict", "family", "severity", "action", "confidence", "outcome", "family_match"
     )
 

@@ -8,30 +8,12 @@ from pyspark.sql import functions as F
 from flowsieve.functions.metrics import COUNTS, RATES, acceptance_gates, has_score
 from flowsieve.operators import comparison, evaluation, security, thresholds
 from flowsieve.sources.store import Store
-from flowsieve.sources.tables import read_dimension, read_table
+from flowsieve.sources.tables import read_judged, read_predictions, read_runs, read_scored, read_table
 from flowsieve.workspace import concurrently, materialize, records
 
 log = logging.getLogger(__name__)
 
 
-def read_predictions(spark: SparkSession, data_dir: str, fold: str | None = None) -> DataFrame:
-    predictions = read_table(spark, data_dir, "predictions")
-    return predictions.where(F.col("fold") == fold) if fold else predictions
-
-
-def read_scored(spark: SparkSession, data_dir: str, fold: str | None = None) -> DataFrame:
-    return read_predictions(spark, data_dir, fold).where(has_score())
-
-
-def read_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dimension(spark, data_dir, "model_runs")
-
-
-def read_judged(spark: SparkSession, data_dir: str, fold: str | None = None) -> DataFrame:
-    """The scored predictions of known runs, each with its run's threshold."""
-    return read_scored(spark, data_dir, fold).join(read_runs(spark, data_dir).select("run_id", "tau"), "run_id")
-
-
 def _test_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
     return security.tally(read_predictions(spark, data_dir, "test"), read_runs(spark, data_dir))
 

@@ -23,7 +23,7 @@ from flowsieve.plans.profiling import publish_profile
 from flowsieve.schema import TEXT_FEATURES
 from flowsieve.sources.captures import read_captured_flows
 from flowsieve.sources.store import Store
-from flowsieve.sources.tables import read_dimension
+from flowsieve.sources.tables import read_policy
 from flowsieve.workspace import concurrently, small_frame
 
 log = logging.getLogger(__name__)
@@ -77,7 +77,7 @@ class FullRun:
         detector = replace(Detector.load(self.store), families=families)
         detector.publish(self.store)
         scored = detector.score(self._test_fold().withColumnRenamed("attack_cat", "truth")).where(is_flagged())
-        alerts = enrich(scored, read_dimension(self.spark, self.data_dir, "response_policy")).select(
+        alerts = enrich(scored, read_policy(self.spark, self.data_dir)).select(
             *("id", "file_name", "line_no", *TEXT_FEATURES, "p_attack", "tau"),
             *("family", "severity", "action", "truth", "outcome", "family_match"),
         )

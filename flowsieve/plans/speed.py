@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.operators import latency
-from flowsieve.plans.dashboard import read_events
-from flowsieve.plans.scoring import serving_detector
+from flowsieve.plans.training import serving_detector
 from flowsieve.sources.store import Store
-from flowsieve.sources.tables import read_flows, read_table
+from flowsieve.sources.tables import read_events, read_flows, read_table
 from flowsieve.workspace import materialize, records
 
 BATCH_SIZES = (10_000, 1_000, 100, 10, 1)

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from flowsieve.functions.metrics import RATES, acceptance_gates, is_flagged
 from flowsieve.operators import tuning
 from flowsieve.operators.detector import (
+    BUNDLE,
     Detector,
     fit_calibrated,
     fit_family_forest,
+    fit_two_stages,
     held_out_training_scores,
     ranked_families,
 )
@@ -147,6 +149,27 @@ def publish_family_model(training: DataFrame, testing: DataFrame, preparation: P
     return guesses
 
 
+def publish_two_stages(training: DataFrame, store: Store) -> None:
+    """Publish a ``detector`` with both stages. A champion that lacks the second is kept and completed."""
+    champion = Detector.load(store) if store.has(BUNDLE) else None
+    if champion and not champion.families:
+        replace(champion, families=fit_family_forest(training, champion.preparation)).publish(store)
+    else:
+        fit_two_stages(training).publish(store)
+
+
+def serving_detector(spark: SparkSession, data_dir: str, store: Store, model_dir: str | None) -> Detector:
+    """Load the two-stage detector of ``model_dir``, or else that of ``store``, training it if there is none."""
+    if model_dir:
+        store = Store(spark, model_dir)
+    elif not (store.has(BUNDLE) and Detector.load(store).families):
+        publish_two_stages(read_flows(spark, data_dir, "training", spread=True), store)
+    detector = Detector.load(store)
+    if not detector.families:
+        raise ValueError(f"The detector in {store.root.uri} has no family model. Run train_detector on that folder.")
+    return detector
+
+
 def train_baseline_tree(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train, judge and publish the single decision tree that any better model has to beat."""
     split = with_fold(read_flows(spark, data_dir, spread=True))
@@ -179,6 +202,26 @@ def train_family_classifier(spark: SparkSession, data_dir: str, out_dir: str | N
     return publish_family_model(training, testing, Preparation.fit(training), Store(spark, out_dir))
 
 
+def train_detector(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the two-stage detector that the scoring jobs load, and try it on the testing set.
+
+    Returns per class how many flows it flags, and how many it also gives the right family.
+    """
+    store = Store(spark, out_dir)
+    training, testing = (read_flows(spark, data_dir, name, spread=True) for name in ("training", "testing"))
+    publish_two_stages(training, store)
+    return (
+        Detector.load(store)
+        .score(testing)
+        .groupBy("attack_cat", "tau")
+        .agg(
+            F.count("*").alias("test_flows"),
+            F.count_if(is_flagged()).alias("flagged"),
+            F.count_if(F.col("family_guess") == F.col("attack_cat")).alias("family_matched"),
+        )
+    )
+
+
 def forest_grid_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cross-validate 24 forest settings on the tuning subsample, and publish the ranking and its winner."""
     training = read_flows(spark, data_dir, "training", spread=True)

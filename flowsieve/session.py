@@ -1,9 +1,10 @@
-"""The Spark session for command-line runs, and the two settings that steer the library's plans."""
+"""The Spark session for command-line runs, and the settings that steer the library's plans."""
 
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.flowsieve.broadcastBytes"
 TASK_ROWS = "spark.flowsieve.taskRows"
+METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -20,6 +21,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tune(spark: SparkSession) -> None:
+    """Apply the one SQL setting that these jobs need to be fast, unless the session has its own.
+
+    Code generated for rows of 42 features outgrows the 8,000 bytes beyond which the JVM only
+    interprets a method, and then runs about five times slower. With this limit Spark splits it.
+    """
+    if spark.conf.get(METHOD_LIMIT, None) is None:
+        spark.conf.set(METHOD_LIMIT, "8000")
+
+
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's preferred defaults. The jobs also run in any session of your own."""
     defaults = {

@@ -5,9 +5,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsieve.functions.metrics import has_score
 from flowsieve.functions.text import trimmed
 from flowsieve.schema import TABLE_SCHEMAS, TEXT_FEATURES
-from flowsieve.session import broadcast_bytes
+from flowsieve.session import broadcast_bytes, tune
 from flowsieve.sources.files import Location
 
 SMALL_INPUT_BYTES_PER_CORE = 8 << 20
@@ -23,6 +24,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: Iterabl
     Jobs that do much work per row pass the table's key as ``spread_by``: a table too small to give
     every core a split is then dealt out over all cores. A large one is never shuffled for this.
     """
+    tune(spark)
     location = table_location(spark, data_dir, name)
     rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(location.uri)
     cores = spark.sparkContext.defaultParallelism
@@ -68,3 +70,31 @@ def without_copies(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     and most of them before the shuffle.
     """
     return rows.select(key, *columns).distinct()
+
+
+def read_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``event_id`` and the named columns of the detector's log, each event once."""
+    return without_copies(read_table(spark, data_dir, "detector_events"), "event_id", *columns)
+
+
+def read_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_dimension(spark, data_dir, "response_policy")
+
+
+def read_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_dimension(spark, data_dir, "model_runs")
+
+
+def read_predictions(spark: SparkSession, data_dir: str, fold: str | None = None) -> DataFrame:
+    predictions = read_table(spark, data_dir, "predictions")
+    return predictions.where(F.col("fold") == fold) if fold else predictions
+
+
+def read_scored(spark: SparkSession, data_dir: str, fold: str | None = None) -> DataFrame:
+    """The predictions that have a score."""
+    return read_predictions(spark, data_dir, fold).where(has_score())
+
+
+def read_judged(spark: SparkSession, data_dir: str, fold: str | None = None) -> DataFrame:
+    """The scored predictions of known runs, each with its run's threshold."""
+    return read_scored(spark, data_dir, fold).join(read_runs(spark, data_dir).select("run_id", "tau"), "run_id")

@@ -7,7 +7,7 @@ from flowsieve.functions.alerts import alert_family, log_message, truly_attack
 from flowsieve.functions.metrics import is_flagged, recall_with_bounds
 from flowsieve.operators.events import CHART_POINTS, enrich, newest_first, with_severity
 from flowsieve.operators.ordering import top
-from flowsieve.sources.tables import read_dimension
+from flowsieve.sources.tables import read_policy
 from flowsieve.streaming.run import Intake, StreamRun
 from flowsieve.workspace import small_frame
 
@@ -24,7 +24,7 @@ def stream_alert_log(
     """
     with StreamRun(spark, data_dir, out_dir, intake) as run:
         events = run.once_each(run.read("detector_events"), ["event_id"])
-        enriched = enrich(events, read_dimension(spark, data_dir, "response_policy"))
+        enriched = enrich(events, read_policy(spark, data_dir))
         messages = enriched.select("event_id", log_message().alias("message"))
         path = run.append("alert_messages", messages)
         run.append("alert_log", spark.readStream.schema(messages.schema).parquet(path).select("message"), "text")
@@ -62,7 +62,7 @@ def stream_daily_family_alerts(
             .groupBy(F.col("ts").cast("date").alias("event_date"), alert_family().alias("family"))
             .agg(F.count("*").alias("alerts"), F.avg("p_attack").alias("mean_confidence"))
         )
-        daily = with_severity(counts, read_dimension(spark, data_dir, "response_policy")).select(
+        daily = with_severity(counts, read_policy(spark, data_dir)).select(
             "event_date", "family", "severity", "alerts", "mean_confidence"
         )
         table = run.upsert("daily_family_alerts", daily, ["event_date", "family"])

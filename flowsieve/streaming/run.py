@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flowsieve.schema import TABLE_SCHEMAS
+from flowsieve.session import tune
 from flowsieve.sources.store import Store
 from flowsieve.sources.tables import table_location
 from flowsieve.streaming.keyed_table import KeyedTable
@@ -63,6 +64,7 @@ class StreamRun:
     """A context in which a job declares its sinks. Leaving it waits for the queries and stops them."""
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None, intake: Intake):
+        tune(spark)
         self.spark, self.data_dir, self.intake = spark, data_dir, intake
         self.store = Store(spark, out_dir)
         self._queries: list[StreamingQuery] = []
