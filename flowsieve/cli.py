@@ -20,6 +20,7 @@ IMPORTERS = {
     "capture_lines": raw.read_capture_files,
     "uploads": raw.read_upload_files,
     "requests": raw.read_request_files,
+    "response_policy": raw.read_policy_file,
 }
 
 

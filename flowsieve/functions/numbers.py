@@ -18,9 +18,18 @@ def finite_or_null(number: Column) -> Column:
     return F.when(is_finite(number), number)
 
 
+def _numeral_value(text: Column) -> Column:
+    return F.when(text.rlike(DECIMAL_NUMERAL), text.cast("double"))
+
+
 def parse_decimal(text: Column) -> Column:
     """The value of a finite decimal numeral, else null. A bare cast would also accept '7d' and 'inf'."""
-    return F.when(text.rlike(DECIMAL_NUMERAL), finite_or_null(text.cast("double")))
+    return finite_or_null(_numeral_value(text))
+
+
+def parse_decimals(texts: Column | str) -> Column:
+    """``parse_decimal`` for an array, in two steps because a lambda would work out the value twice."""
+    return F.transform(F.transform(texts, _numeral_value), finite_or_null)
 
 
 def not_below_zero(number: Column) -> Column:

@@ -34,7 +34,7 @@ def flow_by_flow(scored: DataFrame, runs: DataFrame) -> DataFrame:
     The big join is keyed on the flow as well as the run, so a large run does not skew it.
     """
     challengers = runs.where(F.col("baseline_id").isNotNull()).select("run_id", "tau", "baseline_id")
-    baselines = runs.select("run_id", "tau").join(runs.select(F.col("baseline_id").alias("run_id")), "run_id", "left_semi")
+    baselines = runs.select("run_id", "tau").join(runs.selectExpr("baseline_id AS run_id"), "run_id", "left_semi")
     ours = scored.join(challengers, "run_id").select(
         "run_id", "attack_cat", "baseline_id", "test_row", is_flagged().alias("ours")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.numbers import log_volume
-from flowsieve.operators.profile import finite_cells
+from flowsieve.operators.cells import finite_cells
 from flowsieve.schema import VOLUME_FEATURES
 from flowsieve.workspace import materialize
 

@@ -126,12 +126,14 @@ def twin_overlap(flows: DataFrame, training: Column, held_out: Column) -> DataFr
     groups = vector_groups(
         flows, F.bool_or(training).alias("trained"), F.count_if(held_out).alias("test_flows"), within=["attack_cat"]
     )
+    tested = F.col("test_flows")
     per_class = (
         groups.withColumn("seen", F.bool_or("trained").over(Window.partitionBy(*FEATURES)))
-        .where(F.col("test_flows") > 0)
+        .where(tested > 0)
         .groupBy("attack_cat")
-        .agg(F.sum("test_flows").alias("test_flows"), _total_where(F.col("seen"), F.col("test_flows")).alias("seen_flows"))
+        .agg(F.sum(tested).alias("test_flows"), _total_where(F.col("seen"), tested).alias("seen_flows"))
     )
+    # This window sees one row per class.
     all_classes = Window.partitionBy()
     return per_class.withColumns(
         {

@@ -151,6 +151,7 @@ def multiclass_report(guesses: DataFrame) -> DataFrame:
         )
     )
     f1 = 2 * F.col("correct") / (F.col("support") + F.col("guessed"))
+    # This window sees one row per family.
     all_families = Window.partitionBy()
     return families.select(
         "family",

@@ -61,12 +61,12 @@ def traffic_breakdown(scored: DataFrame, key: str) -> DataFrame:
     """Per key: place 0 for normal traffic, then the leading alert families, then all others together."""
     family, place = F.col("family"), F.col("place")
     counts = scored.groupBy(key, F.when(is_flagged(), alert_family()).alias("family")).count()
-    # Normal traffic, the null family, is ranked apart; each row also vouches for a zero at place 0.
-    ranking = Window.partitionBy(key).orderBy(family.isNull(), F.desc("count"), family)
+    standing = F.row_number().over(Window.partitionBy(key).orderBy(family.isNull(), F.desc("count"), family))
     placed = counts.withColumn(
-        "place", F.when(family.isNull(), 0).otherwise(F.least(F.row_number().over(ranking), F.lit(LEADING_FAMILIES + 1)))
+        "place", F.when(family.isNull(), 0).otherwise(F.least(standing, F.lit(LEADING_FAMILIES + 1)))
     )
     category = F.when(place == 0, NORMAL).when(place > LEADING_FAMILIES, "Other attacks").otherwise(family)
+    # Every row also adds a zero to place 0, which must appear even without normal traffic.
     return (
         placed.selectExpr(key, "family", "stack(2, place, count, 0, 0L) AS (place, count)")
         .groupBy(key, "place", category.alias("category"))
@@ -110,7 +110,8 @@ def typical_examples(scored: DataFrame, key: str) -> DataFrame:
     preferred = F.coalesce(
         *[F.when(F.col("truth") == truth, F.col(feature).eqNullSafe(value)) for _, truth, feature, value in PRESETS]
     )
-    eligible = scored.where(F.col("truth").isin(*[truth for _, truth, _, _ in PRESETS])).withColumn("fallback", ~preferred)
+    classes = [truth for _, truth, _, _ in PRESETS]
+    eligible = scored.where(F.col("truth").isin(classes)).withColumn("fallback", ~preferred)
     falls_back = dict(eligible.groupBy("truth").agg(F.bool_and("fallback")).collect())
     pools = [(name, truth, falls_back[truth]) for name, truth, _, _ in PRESETS if truth in falls_back]
     presets = small_frame(scored.sparkSession, pools, "preset string, truth string, fallback boolean")

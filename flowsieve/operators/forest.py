@@ -131,7 +131,7 @@ class Forest:
             "roots": position[node == 0],
             "left_out": left_out[node == 0],
             "rows": rows,
-            "feature": feature.clip(0),
+            "feature": feature.clip(0).astype(np.int64),
             "threshold": threshold,
             "children": children,
             "votes": np.rint(weights / weights.sum(axis=1, keepdims=True) * VOTES_PER_TREE).astype(np.int32),

@@ -4,103 +4,22 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from flowsieve.functions.numbers import constant, finite_or_null, log_volume, not_below_zero
+from flowsieve.functions.numbers import finite_or_null, is_finite, log_volume
+from flowsieve.operators.defaults import commonest_value
 from flowsieve.operators.joins import fits_broadcast, lookup
-from flowsieve.operators.ordering import numbered
-from flowsieve.operators.profile import cells, finite_cells, for_each, text_counts
-from flowsieve.operators.quantiles import QUARTILES, order_statistics, quantile
-from flowsieve.schema import FEATURES, HEAVY_FEATURES, NUMERIC_FEATURES, SCALED_FEATURES, TEXT_FEATURES
+from flowsieve.operators.scaling import scale_statistics
+from flowsieve.operators.vocabulary import VOCABULARY_SCHEMA, describe_columns, fit_vocabulary
+from flowsieve.schema import FEATURES, HEAVY_FEATURES, SCALED_FEATURES, TEXT_FEATURES
 from flowsieve.sources.files import Location
-from flowsieve.workspace import concurrently, materialize, small_frame
+from flowsieve.workspace import concurrently, small_frame
 
 RATIO_FEATURES = ("byte_ratio", "pkt_ratio", "dur_per_pkt", "ttl_pair", "bytes_per_s")
-VOCABULARY_SCHEMA = "feature string, value string, training_flows bigint, slot int"
-
-# The sketch's rank error is one in this many values.
-SKETCH_ACCURACY = 4000
-
-
-def _on_model_scale(value: Column) -> Column:
-    return F.when(F.col("feature").isin(*HEAVY_FEATURES), log_volume(value)).otherwise(value)
-
-
-def _with_spread(features: Sequence[str], measured: DataFrame) -> DataFrame:
-    """One row per feature, with ``n`` 0 and null statistics for those without values."""
-    reach = F.col("q75") - F.col("q25")
-    # A feature that is nearly always 0 has no interquartile range, yet must keep its rare values.
-    spread = F.when(reach == 0, 1.0).otherwise(reach)
-    logged = F.col("feature").isin(*HEAVY_FEATURES)
-    return for_each(features, measured).fillna(0, ["n"]).withColumns({"logged": logged, "spread": spread})
-
-
-def scale_statistics(flows: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
-    """Exact quartiles of each feature's finite values, logged if it is heavy; and its ``raw_median``."""
-    found = order_statistics(finite_cells(flows, features), ["feature"], QUARTILES)
-    q25, centre, q75 = (quantile(fraction, _on_model_scale) for fraction in QUARTILES)
-    quartiles = (q25.alias("q25"), centre.alias("centre"), q75.alias("q75"))
-    return _with_spread(features, found.select("feature", "n", *quartiles, quantile(0.5).alias("raw_median")))
-
-
-def estimate_scale_statistics(flows: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
-    """The quartiles of ``scale_statistics`` from mergeable sketches, in one scan."""
-    sketch = F.percentile_approx("value", QUARTILES, SKETCH_ACCURACY).alias("quartiles")
-    found = finite_cells(flows, features).groupBy("feature").agg(F.count("*").alias("n"), sketch)
-    quartiles = [_on_model_scale(F.col("quartiles")[at]).alias(name) for at, name in enumerate(("q25", "centre", "q75"))]
-    return _with_spread(features, found.select("feature", "n", *quartiles))
-
-
-def compare_statistics(train: DataFrame, pooled: DataFrame) -> DataFrame:
-    """Per feature, whether the ``centre`` or ``spread`` of the training flows differs from that of all flows."""
-
-    def prefixed(statistics: DataFrame, prefix: str) -> DataFrame:
-        return statistics.selectExpr("feature", f"centre AS {prefix}_centre", f"spread AS {prefix}_spread")
-
-    def apart(name: str) -> Column:
-        return F.abs(F.col(f"train_{name}") - F.col(f"pooled_{name}")) > 1e-8 + 1e-5 * F.abs(f"pooled_{name}")
-
-    return (
-        prefixed(train, "train")
-        .join(prefixed(pooled, "pooled"), "feature")
-        .withColumn("differs", F.coalesce(apart("centre") | apart("spread"), F.lit(False)))
-        .withColumn("any_differs", F.bool_or("differs").over(Window.partitionBy()))
-    )
-
-
-def daily_drift(feed: DataFrame, training: DataFrame) -> DataFrame:
-    """Per ``event_date`` and numeric feature, how many training spreads the day's median has moved."""
-    keys = ["event_date", "feature"]
-    daily, trained = concurrently(
-        feed.sparkSession,
-        lambda: order_statistics(finite_cells(feed, NUMERIC_FEATURES, ["event_date"]), keys, [0.5]),
-        lambda: scale_statistics(training),
-    )
-    days = feed.groupBy("event_date").count().withColumn("feature", F.explode(constant(NUMERIC_FEATURES, "array<string>")))
-    baseline = trained.select("feature", F.col("centre").alias("train_median"), F.col("spread").alias("train_spread"))
-    n = F.coalesce("n", F.lit(0))
-    return (
-        days.join(daily.select(*keys, "n", quantile(0.5, _on_model_scale).alias("feed_median")), keys, "left")
-        .join(F.broadcast(baseline), "feature")
-        .select(*keys, n.alias("n"), (F.col("count") - n).alias("missing"), "feed_median", "train_median", "train_spread")
-        .withColumn("shift", (F.col("feed_median") - F.col("train_median")) / F.col("train_spread"))
-    )
-
-
-def unseen_values(flows: DataFrame, training: Column, held_out: Column) -> DataFrame:
-    """The text values that held-out flows have and no training flow has, from one scan."""
-    marked = flows.withColumns({"training": training, "held_out": held_out})
-    return (
-        cells(marked, TEXT_FEATURES, ["training", "held_out"])
-        .where(F.col("value").isNotNull())
-        .groupBy("feature", "value")
-        .agg(F.count_if("held_out").alias("flows"), F.bool_or("training").alias("seen"))
-        .where(~F.col("seen") & (F.col("flows") > 0))
-        .drop("seen")
-    )
+SLOTS = {name: f"{name}_slot" for name in TEXT_FEATURES}
 
 
 def with_ratios(flows: DataFrame) -> DataFrame:
@@ -120,79 +39,6 @@ def with_ratios(flows: DataFrame) -> DataFrame:
     )
 
 
-def _commonest(counts: DataFrame, count: str) -> DataFrame:
-    """Per text feature its most frequent value, the lowest on a tie."""
-    commonest = F.min_by("value", F.struct(-F.col(count), "value"))
-    return counts.groupBy("feature").agg(F.sum(count).alias("n"), commonest.alias("text_default"))
-
-
-def default_values(training: DataFrame) -> DataFrame:
-    """What stands in for a missing feature: the most frequent text, or the median number."""
-    medians = order_statistics(finite_cells(training, NUMERIC_FEATURES), ["feature"], [0.5])
-    found = _commonest(text_counts(training), "flows").unionByName(
-        medians.select("feature", "n", quantile(0.5).alias("number_default")), allowMissingColumns=True
-    )
-    return for_each(FEATURES, found).fillna(0, ["n"])
-
-
-def fit_defaults(training: DataFrame) -> dict[str, str | float | None]:
-    """``default_values`` by feature name."""
-    rows = default_values(training).collect()
-    return {row.feature: row.text_default if row.feature in TEXT_FEATURES else row.number_default for row in rows}
-
-
-def completed(rows: DataFrame, defaults: Mapping, clip: bool = True) -> DataFrame:
-    """Unfold the arrays ``texts`` and ``numbers`` into the 42 features, with defaults in the gaps.
-
-    With ``clip``, negative numbers then become 0.
-    """
-
-    def filled(column: str, names: Sequence[str], kind: str) -> Column:
-        stand_ins = constant([defaults[name] for name in names], f"array<{kind}>")
-        return F.zip_with(column, stand_ins, lambda value, default: F.coalesce(value, default))
-
-    numbers = filled("numbers", NUMERIC_FEATURES, "double")
-    whole = rows.withColumns(
-        {"texts": filled("texts", TEXT_FEATURES, "string"), "numbers": F.transform(numbers, not_below_zero) if clip else numbers}
-    )
-    source = {name: f"texts[{at}]" for at, name in enumerate(TEXT_FEATURES)}
-    source |= {name: f"numbers[{at}]" for at, name in enumerate(NUMERIC_FEATURES)}
-    return whole.selectExpr("* EXCEPT (texts, numbers)", *[f"{source[name]} AS {name}" for name in FEATURES])
-
-
-def with_defaults(flows: DataFrame, defaults: Mapping) -> DataFrame:
-    """Replace null, NaN and infinite features of typed flows by their defaults."""
-    packed = flows.withColumns(
-        {"texts": F.array(*TEXT_FEATURES), "numbers": F.transform(F.array(*NUMERIC_FEATURES), finite_or_null)}
-    )
-    return completed(packed.drop(*FEATURES), defaults, clip=False)
-
-
-def fit_vocabulary(training: DataFrame) -> DataFrame:
-    """Give each training value of proto, then service, then state a ``slot``, from 0 in sorted order."""
-    values = text_counts(training).withColumnRenamed("flows", "training_flows")
-    order = [F.array_position(constant(TEXT_FEATURES, "array<string>"), F.col("feature")), "value"]
-    return materialize(numbered(values, order, "slot").withColumn("slot", (F.col("slot") - 1).cast("int")))
-
-
-def describe_columns(vocabulary: DataFrame, words: int, numeric: Sequence[str] = SCALED_FEATURES) -> DataFrame:
-    """Every prepared column with its slot, technical name and readable name."""
-    feature, value = F.col("feature"), F.col("value")
-    one_hot = vocabulary.select(
-        "slot",
-        F.format_string("cat__%s_%s", feature, value).alias("name"),
-        F.format_string("%s = %s", feature, value).alias("pretty"),
-        "feature",
-        "training_flows",
-    )
-    scaled = [
-        (slot, f"log__{name}", f"{name} (log1p)", name) if name in HEAVY_FEATURES else (slot, f"num__{name}", name, name)
-        for slot, name in enumerate(numeric, words)
-    ]
-    numbers = small_frame(vocabulary.sparkSession, scaled, "slot int, name string, pretty string, feature string")
-    return one_hot.unionByName(numbers, allowMissingColumns=True)
-
-
 @dataclass(frozen=True)
 class Preparation:
     """Everything learned from the training flows that turns a flow into model input.
@@ -201,7 +47,7 @@ class Preparation:
     """
 
     vocabulary: DataFrame
-    words: int
+    values_per_feature: Mapping[str, int]
     numeric: Sequence[str]
     centres: Sequence[float | None]
     spreads: Sequence[float | None]
@@ -212,18 +58,28 @@ class Preparation:
         """Fit on flows with trimmed text. ``extra_features`` are further plain numeric columns."""
         numeric = [*SCALED_FEATURES, *extra_features]
 
-        def fit_text() -> tuple[DataFrame, int, dict]:
+        def fit_text() -> tuple[DataFrame, list[Row]]:
             vocabulary = fit_vocabulary(training)
-            commonest = _commonest(vocabulary, "training_flows").select("feature", "text_default").collect()
-            return vocabulary, vocabulary.count(), dict.fromkeys(TEXT_FEATURES) | dict(commonest)
+            summary = vocabulary.groupBy("feature").agg(F.count("*").alias("values"), commonest_value("training_flows"))
+            return vocabulary, summary.collect()
 
-        (vocabulary, words, defaults), statistics = concurrently(
+        (vocabulary, texts), numbers = concurrently(
             training.sparkSession, fit_text, lambda: scale_statistics(training, numeric).collect()
         )
-        statistics.sort(key=lambda row: numeric.index(row.feature))
-        defaults |= {row.feature: row.raw_median for row in statistics}
-        centres, spreads = [row.centre for row in statistics], [row.spread for row in statistics]
-        return cls(vocabulary, words, numeric, centres, spreads, defaults)
+        numbers.sort(key=lambda row: numeric.index(row.feature))
+        defaults = {row.feature: row.text_default for row in texts} | {row.feature: row.raw_median for row in numbers}
+        return cls(
+            vocabulary,
+            values_per_feature=dict.fromkeys(TEXT_FEATURES, 0) | {row.feature: row["values"] for row in texts},
+            numeric=numeric,
+            centres=[row.centre for row in numbers],
+            spreads=[row.spread for row in numbers],
+            defaults={name: defaults.get(name) for name in FEATURES},
+        )
+
+    @property
+    def words(self) -> int:
+        return sum(self.values_per_feature.values())
 
     @property
     def width(self) -> int:
@@ -245,36 +101,44 @@ class Preparation:
 
         A number that is missing or infinite becomes 0, which is the training median.
         """
-        slots = [f"{name}_slot" for name in TEXT_FEATURES]
-        encoded = flows
-        for name, slot in zip(TEXT_FEATURES, slots):
-            known = self.vocabulary.where(F.col("feature") == name).selectExpr(f"value AS {name}", f"slot AS {slot}")
-            encoded = lookup(encoded, known, [name], small=self._vocabulary_is_small)
+        hot = F.concat(*[F.when(F.isnull(slot), F.array()).otherwise(F.array(slot)) for slot in SLOTS.values()])
+        return self._with_slots(flows).withColumns({"hot": hot, "scaled": self._scaled}).drop(*SLOTS.values())
 
-        centres, spreads = constant(self.centres, "array<double>"), constant(self.spreads, "array<double>")
+    def vectorize(self, flows: DataFrame) -> DataFrame:
+        """Add ``features``, the same values as one Spark ML vector."""
+        rows, parts, first = self._with_slots(flows).withColumn("numbers", array_to_vector(self._scaled)), [], 0
+        for name, slot in SLOTS.items():
+            if size := self.values_per_feature[name]:
+                # Unknown values get one extra index, which the encoder turns into all zeros.
+                nominal = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
+                rows = rows.withColumn(slot, F.coalesce(F.col(slot) - first, F.lit(size))).withMetadata(slot, nominal)
+                rows = OneHotEncoder(inputCol=slot, outputCol=f"{name}_hot").fit(rows).transform(rows)
+                parts.append(f"{name}_hot")
+                first += size
+        sized = rows.withMetadata("numbers", {"ml_attr": {"num_attrs": len(self.numeric)}})
+        assembled = VectorAssembler(inputCols=[*parts, "numbers"], outputCol="features").transform(sized)
+        # Without its name for every column, the vector's metadata stays small in plans and files.
+        return assembled.drop(*parts, "numbers", *SLOTS.values()).withMetadata(
+            "features", {"ml_attr": {"num_attrs": self.width}}
+        )
 
-        def scale(raw: Column, at: Column) -> Column:
-            value = finite_or_null(raw)
-            value = F.when(at < len(HEAVY_FEATURES), log_volume(value)).otherwise(value)
-            return F.coalesce((value - centres[at]) / spreads[at], F.lit(0.0))
+    def _with_slots(self, flows: DataFrame) -> DataFrame:
+        for name, slot in SLOTS.items():
+            known = self.vocabulary.where(F.col("feature") == name).selectExpr(f"value AS {name}", f"slot AS {slot}")
+            flows = lookup(flows, known, [name], small=self._vocabulary_is_small)
+        return flows
 
-        prepared = {"hot": F.array_compact(F.array(*slots)), "scaled": F.transform(F.array(*self.numeric), scale)}
-        return encoded.withColumns(prepared).drop(*slots)
+    @cached_property
+    def _scaled(self) -> Column:
+        def scale(name: str, centre: float | None, spread: float | None) -> Column:
+            value = log_volume(F.col(name)) if name in HEAVY_FEATURES else F.col(name)
+            return F.lit(0.0) if centre is None else F.when(is_finite(name), (value - centre) / spread).otherwise(0.0)
 
-    def vectorize(self, flows: DataFrame) -> DataFrame:
-        """Add ``features``, the prepared columns as one Spark ML vector."""
-        values = F.col("scaled")
-        if self.words:
-            slots = F.sequence(F.lit(0), F.lit(self.words - 1))
-            values = F.concat(F.transform(slots, lambda slot: F.array_contains("hot", slot).cast("double")), values)
-        dense = array_to_vector(values).alias("dense", metadata={"ml_attr": {"num_attrs": self.width}})
-        # The assembler stores a vector sparsely where that is smaller.
-        assembler = VectorAssembler(inputCols=["dense"], outputCol="features")
-        return assembler.transform(self.transform(flows).select("*", dense)).drop("dense")
+        return F.array(*map(scale, self.numeric, self.centres, self.spreads))
 
     def save(self, folder: Location) -> None:
         self.vocabulary.write.parquet((folder / "vocabulary").uri)
-        names = ("words", "numeric", "centres", "spreads", "defaults")
+        names = ("values_per_feature", "numeric", "centres", "spreads", "defaults")
         (folder / "statistics.json").create_json({name: getattr(self, name) for name in names})
 
     @classmethod

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.numbers import finite_or_null, is_finite, log_volume
+from flowsieve.operators.cells import cells, finite_cells, for_each, text_counts
 from flowsieve.operators.duplicates import is_conflict, vector_groups, with_comparable_features
 from flowsieve.operators.ordering import top
 from flowsieve.operators.quantiles import order_statistics, quantile
 from flowsieve.schema import FEATURES, HEAVY_FEATURES, NUMERIC_FEATURES, TEXT_FEATURES, VOLUME_FEATURES
-from flowsieve.workspace import small_frame
 
 ITEMISED_METRICS = ("source_rows", "label_counts", "attack_cat_counts", "n_unique")
 TOP_PROTOCOLS = 10
@@ -20,26 +20,6 @@ SMALLEST_MAGNITUDE = 1e-12
 SKETCH_BITS = 15
 
 
-def cells(flows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The long form: one row per flow and feature, with ``feature`` and ``value``."""
-    return flows.unpivot(list(keep), list(features), "feature", "value")
-
-
-def finite_cells(flows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    return cells(flows, features, keep).where(is_finite("value"))
-
-
-def text_counts(flows: DataFrame) -> DataFrame:
-    """``flows`` per text ``feature`` and non-null ``value``."""
-    return cells(flows, TEXT_FEATURES).dropna().groupBy("feature", "value").agg(F.count("*").alias("flows"))
-
-
-def for_each(features: Sequence[str], measured: DataFrame, key: str = "feature") -> DataFrame:
-    """One row for each of the features, from ``measured``, which has at most that one row, or with nulls."""
-    names = small_frame(measured.sparkSession, [(name,) for name in features], f"{key} string")
-    return names.join(F.broadcast(measured), key, "left")
-
-
 def _total(amount: Column) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
 
@@ -79,7 +59,11 @@ def integrity_by_sensor(flows: DataFrame) -> DataFrame:
     integrity = (
         vector_groups(flows, within=["sensor_id"])
         .groupBy("sensor_id")
-        .agg(F.sum("flows").alias("flows"), (F.sum("attacks") / F.sum("flows")).alias("attack_rate"), *_integrity_counts())
+        .agg(
+            F.sum("flows").alias("flows"),
+            (F.sum("attacks") / F.sum("flows")).alias("attack_rate"),
+            *_integrity_counts(),
+        )
     )
     sizes = order_statistics(finite_cells(flows, ["sbytes"], ["sensor_id"]), ["sensor_id"], [0.5])
     return integrity.join(sizes.select("sensor_id", quantile(0.5).alias("median_sbytes")), "sensor_id", "left")
@@ -174,7 +158,11 @@ def protocol_shares(flows: DataFrame, count: int = TOP_PROTOCOLS) -> DataFrame:
     protocols = (
         flows.where(F.col("proto").isNotNull())
         .groupBy("proto")
-        .agg(F.count("*").alias("flows"), F.count_if(label == 0).alias("normals"), F.count_if(label == 1).alias("attacks"))
+        .agg(
+            F.count("*").alias("flows"),
+            F.count_if(label == 0).alias("normals"),
+            F.count_if(label == 1).alias("attacks"),
+        )
     )
     sums = [F.sum(name).alias(name) for name in ("flows", "normals", "attacks")]
     overall = protocols.agg(F.struct(F.count("*").alias("protocols"), *sums)).scalar()

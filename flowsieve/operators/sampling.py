@@ -74,10 +74,12 @@ def deal(flows: DataFrame, column: str, hands: Mapping[object, Sequence[int]], p
         tickets, [column], per_class(starts, column, "array<bigint>"), lambda value: F.shiftright(value, 54)
     )
     ticket_at = {(row[column], row.rank): row.value for row in found.collect()}
-    cuts = {
-        name: [ticket_at[name, rank] for rank in ranks if (name, rank) in ticket_at] for name, ranks in starts.items()
-    }
-    return F.size(F.filter(per_class(cuts, column, "array<bigint>"), lambda cut: cut <= ticket(purpose)))
+    part = F.lit(0)
+    for ranks in zip(*starts.values()):
+        # A part that starts beyond a class's last flow has no first ticket, and gets none of the class.
+        first = {name: ticket_at.get((name, rank)) for name, rank in zip(starts, ranks)}
+        part += F.when(ticket(purpose) >= per_class(first, column), 1).otherwise(0)
+    return part
 
 
 def _draw(flows: DataFrame, quotas: Mapping[str, int], purpose: str) -> Column:

@@ -74,7 +74,8 @@ def best_recall(swept: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     searches = F.array_compact(F.array(F.lit("full"), F.when(_in_window(), "window")))
     merit = F.when(within_budget() & (F.col("tp") + F.col("fn") > 0), F.struct("recall", -F.col("tau")))
     best = F.max_by(F.struct("tau", "recall", "fpr", "accuracy", "f1"), merit).alias("best")
-    return swept.withColumn("search", F.explode(searches)).groupBy(*keys, "search").agg(best).select(*keys, "search", "best.*")
+    candidates = swept.withColumn("search", F.explode(searches))
+    return candidates.groupBy(*keys, "search").agg(best).select(*keys, "search", "best.*")
 
 
 def strictest_per_family(scored: DataFrame, keys: Sequence[str]) -> DataFrame:

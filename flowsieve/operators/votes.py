@@ -14,12 +14,16 @@ from pyspark import cloudpickle
 # These functions travel with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CELLS_PER_BLOCK = 1 << 17
-STEPS_PER_SWEEP = 4
+# Sized so that a block of rows, a few trees and their walkers stay in the processor's cache.
+CELLS_PER_BLOCK = 400_000
+WALKERS = 16_000
+
+# The depths at which walkers that have reached a leaf are set aside.
+SWEEP_DEPTHS = (9, 13, 17, 22)
 
 
 def blocks(hot: pa.ListArray, scaled: pa.ListArray, width: int):
-    """The flows as dense matrices, few enough rows at a time to stay in the processor's cache."""
+    """The flows as dense matrices, a block of rows at a time."""
     size = max(1, CELLS_PER_BLOCK // width)
     for start in range(0, len(hot), size):
         slots = hot.slice(start, size)
@@ -37,27 +41,31 @@ def cut_short(trees: dict, count: int, max_depth: int, min_split: int) -> dict:
     return trees | {"roots": trees["roots"][:count], "depth": max_depth, "children": children}
 
 
-def mean_votes(trees: dict, matrix: np.ndarray, roots: np.ndarray | None = None) -> np.ndarray:
-    """Each row's class probabilities, averaged over all trees or over those with the given roots."""
-    roots = trees["roots"] if roots is None else roots
+def _leaves(trees: dict, matrix: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """The leaf that each row reaches from each root. A leaf is its own child, so walkers can wait there."""
     feature, threshold, children = trees["feature"], trees["threshold"], trees["children"].ravel()
     (rows, width), cells = matrix.shape, matrix.ravel()
-
-    # One walker per tree and row. A leaf is its own child, so arrivals are only swept out now and then.
     reached = np.repeat(roots, rows)
     walker, at, row_start = np.arange(len(reached)), reached, np.tile(np.arange(rows) * width, len(roots))
-    for depth in range(0, trees["depth"], STEPS_PER_SWEEP):
-        for _ in range(min(STEPS_PER_SWEEP, trees["depth"] - depth)):
-            at = children.take(2 * at + (cells.take(row_start + feature.take(at)) > threshold.take(at)))
-        reached[walker] = at
-        going = np.flatnonzero(children.take(2 * at) != at)
-        if not len(going):
-            break
-        walker, at, row_start = walker.take(going), at.take(going), row_start.take(going)
+    for depth in range(1, trees["depth"] + 1):
+        at = children.take(at + at + (cells.take(row_start + feature.take(at)) > threshold.take(at)))
+        if depth in SWEEP_DEPTHS:
+            reached[walker] = at
+            going = np.flatnonzero(children.take(at + at) != at)
+            walker, at, row_start = walker.take(going), at.take(going), row_start.take(going)
+    reached[walker] = at
+    return reached.reshape(len(roots), rows)
 
+
+def mean_votes(trees: dict, matrix: np.ndarray, roots: np.ndarray | None = None) -> np.ndarray:
+    """Each row's class probabilities, averaged over all trees or over those with the given roots."""
+    roots = trees["roots"] if roots is None else roots
+    at_once = max(1, WALKERS // len(matrix))
     # Whole-numbered votes add up exactly, so a flow's score cannot depend on the batch it is in.
-    votes = trees["votes"].take(reached, axis=0).reshape(len(roots), rows, trees["votes"].shape[1])
-    total = votes.sum(axis=0, dtype=np.int64)
+    total = sum(
+        trees["votes"].take(_leaves(trees, matrix, roots[start : start + at_once]), axis=0).sum(axis=0, dtype=np.int64)
+        for start in range(0, len(roots), at_once)
+    )
     return total / total.sum(axis=1, keepdims=True)
 
 

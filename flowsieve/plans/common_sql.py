@@ -24,7 +24,8 @@ def listed(names) -> str:
 
 def long_form(table: str, features, keep: str) -> str:
     """A subquery with one row per row of the table and feature, nulls included."""
-    return f"(SELECT {keep}, unnest({listed(features)}) AS feature, unnest([{', '.join(features)}]) AS value FROM {table})"
+    cells = f"unnest({listed(features)}) AS feature, unnest([{', '.join(features)}]) AS value"
+    return f"(SELECT {keep}, {cells} FROM {table})"
 
 
 def wilson(sign: str) -> str:

@@ -31,7 +31,8 @@ FROM eligible QUALIFY row_number() OVER (PARTITION BY preset ORDER BY p_attack,
 ENRICH_EVENTS = f"""
 SELECT event_id, if(alert, 'ATTACK', 'NORMAL') AS verdict, family, coalesce(severity, 'INFO') AS severity,
     if(alert, action, 'Flow Allowed') AS action, if(alert, p_attack, 1 - p_attack) AS confidence,
-    CASE WHEN truth = 'Normal' THEN if(alert, 'FP', 'TN') WHEN truth <> 'Normal' THEN if(alert, 'TP', 'FN') END AS outcome,
+    CASE WHEN truth = 'Normal' THEN if(alert, 'FP', 'TN')
+        WHEN truth <> 'Normal' THEN if(alert, 'TP', 'FN') END AS outcome,
     family = truth AS family_match
 FROM (SELECT *, if(alert, family_guess, NULL) AS family FROM {EVENTS}) LEFT JOIN response_policy USING (family)
 """
@@ -40,11 +41,14 @@ ALERT_BREAKDOWN = f"""
 WITH seen AS {EVENTS}, families AS (
     SELECT sensor_id, family, count(*) AS events,
         row_number() OVER (PARTITION BY sensor_id ORDER BY count(*) DESC, family) AS standing
-    FROM (SELECT sensor_id, coalesce(family_guess, 'Unknown') AS family FROM seen WHERE alert) GROUP BY sensor_id, family
+    FROM (SELECT sensor_id, coalesce(family_guess, 'Unknown') AS family FROM seen WHERE alert)
+    GROUP BY sensor_id, family
 ), places AS (
-    SELECT sensor_id, 0 AS place, 'Normal' AS category, count(*) FILTER (NOT alert) AS events FROM seen GROUP BY sensor_id
+    SELECT sensor_id, 0 AS place, 'Normal' AS category, count(*) FILTER (NOT alert) AS events
+    FROM seen GROUP BY sensor_id
     UNION ALL SELECT sensor_id, standing::INT, family, events FROM families WHERE standing <= 4
-    UNION ALL SELECT sensor_id, 5, 'Other attacks', sum(events)::BIGINT FROM families WHERE standing > 4 GROUP BY sensor_id
+    UNION ALL SELECT sensor_id, 5, 'Other attacks', sum(events)::BIGINT
+    FROM families WHERE standing > 4 GROUP BY sensor_id
 )
 SELECT *, events / sum(events) OVER (PARTITION BY sensor_id) AS share FROM places
 """

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowsieve.functions.metrics import COUNTS, RATES, acceptance_gates, has_score
+from flowsieve.functions.metrics import COUNTS, RATES, acceptance_gates
 from flowsieve.operators import comparison, evaluation, security, thresholds
 from flowsieve.sources.store import Store
 from flowsieve.sources.tables import read_judged, read_predictions, read_runs, read_scored, read_table

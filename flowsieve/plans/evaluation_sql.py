@@ -46,7 +46,9 @@ FROM {_SCORED} WHERE fold = 'test'
 WINDOW run AS (PARTITION BY run_id), above AS (PARTITION BY run_id ORDER BY p_attack DESC)
 """
 
-THRESHOLD_SWEEP = f"SELECT run_id, tau, {_COUNTS_AND_RATES} FROM {_TRIED} WHERE fold = 'validation' GROUP BY run_id, tau"
+THRESHOLD_SWEEP = f"""
+SELECT run_id, tau, {_COUNTS_AND_RATES} FROM {_TRIED} WHERE fold = 'validation' GROUP BY run_id, tau
+"""
 
 SELECT_THRESHOLD = f"""
 WITH candidates AS (SELECT * FROM ({THRESHOLD_SWEEP}) WHERE round(tau * 100) BETWEEN 30 AND 70), feasible AS (

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.functions.numbers import is_finite
-from flowsieve.operators import preparation as prep
+from flowsieve.operators import scaling
+from flowsieve.operators.defaults import default_values
 from flowsieve.operators.examples import with_class_weights
-from flowsieve.operators.preparation import Preparation
+from flowsieve.operators.preparation import RATIO_FEATURES, Preparation, with_ratios
 from flowsieve.operators.sampling import TEST_SHARE, train_and_test, with_fold
+from flowsieve.operators.vocabulary import describe_columns, fit_vocabulary, unseen_values
 from flowsieve.schema import NUMERIC_FEATURES, PLAIN_FEATURES, TEXT_FEATURES
 from flowsieve.sources.store import Store
 from flowsieve.sources.tables import in_set, read_flows, read_table, without_copies
@@ -21,23 +23,24 @@ UNSEEN_PROTOCOL = "zz-unseen-proto"
 
 def training_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what stands in for a missing feature at scoring time: the commonest text or median number."""
-    return prep.default_values(read_flows(spark, data_dir, "training"))
+    return default_values(read_flows(spark, data_dir, "training"))
 
 
 def robust_scale_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each numeric feature's exact median and interquartile range on the training flows."""
-    return prep.scale_statistics(read_flows(spark, data_dir, "training")).select(*SCALE_COLUMNS)
+    return scaling.scale_statistics(read_flows(spark, data_dir, "training")).select(*SCALE_COLUMNS)
 
 
 def approx_scale_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the training quartiles in one scan, each within 0.1% of its true rank."""
-    return prep.estimate_scale_statistics(read_flows(spark, data_dir, "training", spread=True)).select(*SCALE_COLUMNS)
+    training = read_flows(spark, data_dir, "training", spread=True)
+    return scaling.estimate_scale_statistics(training).select(*SCALE_COLUMNS)
 
 
 def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the prepared columns with their position, technical name and readable name."""
-    vocabulary = prep.fit_vocabulary(read_flows(spark, data_dir, "training"))
-    return prep.describe_columns(vocabulary, vocabulary.count())
+    vocabulary = fit_vocabulary(read_flows(spark, data_dir, "training"))
+    return describe_columns(vocabulary, vocabulary.count())
 
 
 def publish_preparation(training: DataFrame, store: Store) -> Preparation:
@@ -57,22 +60,22 @@ def feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the testing set's protocols, services and states that the training set lacks."""
-    return prep.unseen_values(read_flows(spark, data_dir), in_set("training"), in_set("testing"))
+    return unseen_values(read_flows(spark, data_dir), in_set("training"), in_set("testing"))
 
 
 def leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare training-only scaling statistics with pooled ones, to show that testing flows stay out."""
     train, pooled = concurrently(
         spark,
-        lambda: prep.scale_statistics(read_flows(spark, data_dir, "training"), PLAIN_FEATURES),
-        lambda: prep.scale_statistics(read_flows(spark, data_dir), PLAIN_FEATURES),
+        lambda: scaling.scale_statistics(read_flows(spark, data_dir, "training"), PLAIN_FEATURES),
+        lambda: scaling.scale_statistics(read_flows(spark, data_dir), PLAIN_FEATURES),
     )
-    return prep.compare_statistics(train, pooled)
+    return scaling.compare_statistics(train, pooled)
 
 
 def ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the five ratios between a flow's two directions that candidate models may add."""
-    return prep.with_ratios(read_flows(spark, data_dir)).select("id", *prep.RATIO_FEATURES)
+    return with_ratios(read_flows(spark, data_dir)).select("id", *RATIO_FEATURES)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +88,7 @@ def feed_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track day by day how far the live feed's numeric features have moved from the training flows."""
     dated = read_table(spark, data_dir, "flow_feed").withColumn("event_date", F.col("ts").cast("date"))
     feed = materialize(without_copies(dated, "flow_id", "event_date", *NUMERIC_FEATURES))
-    return prep.daily_drift(feed, read_flows(spark, data_dir, "training"))
+    return scaling.daily_drift(feed, read_flows(spark, data_dir, "training"))
 
 
 def _describe_folds(split: DataFrame, preparation: Preparation) -> dict[str, dict]:
@@ -98,7 +101,7 @@ def _describe_folds(split: DataFrame, preparation: Preparation) -> dict[str, dic
             F.count("*").alias("rows"),
             F.sum("label").alias("attacks"),
             F.count_if(misshapen).alias("misshapen"),
-            F.count_if(~F.forall("scaled", is_finite)).alias("not_finite"),
+            F.count_if(~(is_finite(F.array_min("scaled")) & is_finite(F.array_max("scaled")))).alias("not_finite"),
         )
     )
     classes, folds = collect_bounded(counts, "classes"), {}
@@ -118,13 +121,13 @@ def _passes_unseen_protocol(flows: DataFrame, preparation: Preparation) -> bool:
 
 
 def _unlike_pooled(flows: DataFrame, preparation: Preparation) -> list[str]:
-    compared = prep.compare_statistics(preparation.statistics(), prep.scale_statistics(flows, PLAIN_FEATURES))
+    compared = scaling.compare_statistics(preparation.statistics(), scaling.scale_statistics(flows, PLAIN_FEATURES))
     return sorted(row.feature for row in compared.where("differs").select("feature").collect())
 
 
 def validate_preparation(split: DataFrame, preparation: Preparation, store: Store) -> None:
     """Publish ``preparation_report``, and fail if the split or the prepared values are unsound."""
-    unseen = prep.unseen_values(split, F.col("fold") == "train", F.col("fold") == "test")
+    unseen = unseen_values(split, F.col("fold") == "train", F.col("fold") == "test")
     folds, probe_passed, unlike_pooled, unseen_count = concurrently(
         split.sparkSession,
         lambda: _describe_folds(split, preparation),

@@ -17,5 +17,5 @@ def ingest_capture_files(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Publishes both as ``captures``. Returns every data line with its status.
     """
-    parsed = captures.parse_lines(read_table(spark, data_dir, "capture_lines"))
+    parsed = captures.parse_lines(read_table(spark, data_dir, "capture_lines", spread_by=["file_name", "line_no"]))
     return captures.publish_captures(Store(spark, out_dir), parsed).drop("line_text")

@@ -54,8 +54,8 @@ WITH {_UPLOADS}, targets AS (
         {trim("coalesce(fields[list_position(header, label_source)], '')")} AS target
     FROM accepted
 ), labelled AS (
-    SELECT *, CASE label_source WHEN 'label' THEN {numeral("target")} WHEN 'attack_cat' THEN (target <> 'Normal')::INT END
-        AS label
+    SELECT *, CASE label_source WHEN 'label' THEN {numeral("target")}
+        WHEN 'attack_cat' THEN (target <> 'Normal')::INT END AS label
     FROM targets
 )
 SELECT upload_id, label_source, count(*) FILTER (label = 1) AS attacks, count(*) FILTER (label = 0) AS normals,

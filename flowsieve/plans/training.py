@@ -163,7 +163,7 @@ def serving_detector(spark: SparkSession, data_dir: str, store: Store, model_dir
     if model_dir:
         store = Store(spark, model_dir)
     elif not (store.has(BUNDLE) and Detector.load(store).families):
-        publish_two_stages(read_flows(spark, data_dir, "training", spread=True), store)
+        publish_two_stages(read_flows(spark, data_dir, "training"), store)
     detector = Detector.load(store)
     if not detector.families:
         raise ValueError(f"The detector in {store.root.uri} has no family model. Run train_detector on that folder.")
@@ -172,7 +172,7 @@ def serving_detector(spark: SparkSession, data_dir: str, store: Store, model_dir
 
 def train_baseline_tree(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train, judge and publish the single decision tree that any better model has to beat."""
-    split = with_fold(read_flows(spark, data_dir, spread=True))
+    split = with_fold(read_flows(spark, data_dir))
     scores = publish_baseline(split, Preparation.fit(train_and_test(split)[0]), Store(spark, out_dir))
     return scores.select("id", "label", "fold", "p_attack", "pred", "depth", "leaves")
 
@@ -183,7 +183,7 @@ def train_champion_forest(spark: SparkSession, data_dir: str, out_dir: str | Non
     Train rows come back with scores from trees that never saw them. If ``out_dir`` holds no baseline
     to compare with, one is trained alongside.
     """
-    store, split = Store(spark, out_dir), with_fold(read_flows(spark, data_dir, spread=True))
+    store, split = Store(spark, out_dir), with_fold(read_flows(spark, data_dir))
     train = train_and_test(split)[0]
     preparation = Preparation.fit(train)
     (_, settings), _ = concurrently(
@@ -198,7 +198,7 @@ def train_champion_forest(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def train_family_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train, judge and publish the second stage, which names the family of a flagged flow."""
-    training, testing = (read_flows(spark, data_dir, name, spread=True) for name in ("training", "testing"))
+    training, testing = read_flows(spark, data_dir, "training"), read_flows(spark, data_dir, "testing", spread=True)
     return publish_family_model(training, testing, Preparation.fit(training), Store(spark, out_dir))
 
 
@@ -208,7 +208,7 @@ def train_detector(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Returns per class how many flows it flags, and how many it also gives the right family.
     """
     store = Store(spark, out_dir)
-    training, testing = (read_flows(spark, data_dir, name, spread=True) for name in ("training", "testing"))
+    training, testing = read_flows(spark, data_dir, "training"), read_flows(spark, data_dir, "testing", spread=True)
     publish_two_stages(training, store)
     return (
         Detector.load(store)
@@ -224,18 +224,18 @@ def train_detector(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def forest_grid_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cross-validate 24 forest settings on the tuning subsample, and publish the ranking and its winner."""
-    training = read_flows(spark, data_dir, "training", spread=True)
+    training = read_flows(spark, data_dir, "training")
     return publish_search(training, Preparation.fit(training), Store(spark, out_dir))[0]
 
 
 def model_selection_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test, on training flows only, whether boosting or ratio features lift recall under the false-alarm cap."""
-    return tuning.compare_candidates(read_flows(spark, data_dir, "training", spread=True))
+    return tuning.compare_candidates(read_flows(spark, data_dir, "training"))
 
 
 def held_out_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every training flow by trees that never saw it, so a threshold needs no testing flows."""
-    training = read_flows(spark, data_dir, "training", spread=True)
+    training = read_flows(spark, data_dir, "training")
     preparation = Preparation.fit(training)
     forest = Forest.fit(Examples.of(training, preparation), hold_out=True)
     return held_out_training_scores(training, preparation, forest).drop("attack_cat")
@@ -243,7 +243,7 @@ def held_out_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rank the prepared features by how much they drive the forest, and publish the ranking."""
-    training = read_flows(spark, data_dir, "training", spread=True)
+    training = read_flows(spark, data_dir, "training")
     preparation = Preparation.fit(training)
     ranking = Detector(preparation, Forest.fit(Examples.of(training, preparation))).ranked_features()
     Store(spark, out_dir).write_csv("feature_importance", ranking, ["place"])
@@ -253,7 +253,7 @@ def feature_importance(spark: SparkSession, data_dir: str, out_dir: str | None =
 def rescore_from_saved_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish a detector, load it back and score the testing flows with both, to show nothing was lost."""
     store = Store(spark, out_dir)
-    training, testing = (read_flows(spark, data_dir, name, spread=True) for name in ("training", "testing"))
+    training, testing = read_flows(spark, data_dir, "training"), read_flows(spark, data_dir, "testing", spread=True)
     fitted = fit_calibrated(training, Preparation.fit(training)).detector
     fitted.publish(store)
     before = fitted.score(testing).withColumnRenamed("p_attack", "p_fitted")

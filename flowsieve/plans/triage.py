@@ -42,7 +42,7 @@ def retrain_after_triage(spark: SparkSession, data_dir: str, out_dir: str | None
     Publishes the bundles ``detector_old`` and ``detector_new`` and, for both, ``retraining_metrics``.
     """
     store = Store(spark, out_dir)
-    delivered, merged = read_flows(spark, data_dir, spread=True), upsert_corpus(spark, data_dir, store)
+    delivered, merged = read_flows(spark, data_dir), upsert_corpus(spark, data_dir, store)
 
     def train(flows: DataFrame, age: str) -> Detector:
         training = flows.where(in_set("training"))

@@ -37,6 +37,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording a Python call site for every Column makes plans over 42 features slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",

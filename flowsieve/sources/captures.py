@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.csv import fields_at, positions_of
-from flowsieve.functions.numbers import constant, parse_decimal
+from flowsieve.functions.numbers import constant, parse_decimals
 from flowsieve.functions.text import BYTE_ORDER_MARK, column_name, is_blank, trimmed
 from flowsieve.operators.joins import lookup
 from flowsieve.schema import FEATURES, NUMERIC_FEATURES, TARGETS, TEXT_FEATURES
 from flowsieve.sources.store import Store
+from flowsieve.workspace import materialize
 
 CAPTURE_COLUMNS = ("id", *FEATURES, *TARGETS)
+_PADDED_COMMA = r"\p{IsWhite_Space}*+,\p{IsWhite_Space}*+"
 _WORD_COLUMNS = ("id", *TEXT_FEATURES, *TARGETS)
 
 
@@ -19,7 +21,8 @@ def _names(line: Column) -> Column:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line_no") == 1).select("file_name", _names(F.col("line_text")).alias("header"))
+    first_lines = lines.where(F.col("line_no") == 1)
+    return materialize(first_lines.select("file_name", _names(F.col("line_text")).alias("header")))
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
@@ -70,9 +73,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     body = lines.where((F.col("line_no") > 1) & ~is_blank("line_text"))
 
-    def cleaned(positions: str) -> Column:
-        fields = F.transform(fields_at(F.col(positions), F.col("fields")), lambda field: trimmed(field))
-        return F.transform(fields, lambda field: F.when(field != "", field))
+    def picked(positions: str) -> Column:
+        return F.transform(fields_at(F.col(positions), F.col("fields")), lambda field: F.when(field != "", field))
 
     def word(name: str) -> Column:
         return F.col("words")[_WORD_COLUMNS.index(name)]
@@ -90,9 +92,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ok = F.col("status") == "ok"
     parsed = (
         lookup(body, layouts, ["file_name"])
-        .withColumn("fields", F.split("line_text", ","))
-        .withColumns({"words": cleaned("words_at"), "numerals": cleaned("numerals_at")})
-        .withColumn("numbers", F.transform("numerals", parse_decimal))
+        .withColumn("fields", F.split(trimmed("line_text"), _PADDED_COMMA))
+        .withColumns({"words": picked("words_at"), "numerals": picked("numerals_at")})
+        .withColumn("numbers", parse_decimals("numerals"))
         .withColumn("status", status)
         .withColumns({name: F.when(ok, F.col(name)) for name in ("words", "numbers")})
         .withColumn("line_text", F.when(~ok, F.col("line_text")))

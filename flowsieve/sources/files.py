@@ -49,6 +49,9 @@ class Location:
         finally:
             stream.close()
 
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+
     def create_json(self, document: dict | list) -> None:
         self.create(json.dumps(_strict(document), indent=2, ensure_ascii=False) + "\n")
 

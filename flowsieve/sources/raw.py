@@ -1,10 +1,11 @@
-"""Turning loose files into the tables ``capture_lines``, ``uploads`` and ``requests``."""
+"""Turning loose files into input tables."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.functions.text import is_blank
 from flowsieve.operators.ordering import running_totals
+from flowsieve.schema import TABLE_SCHEMAS
 
 
 def _received_at() -> Column:
@@ -53,3 +54,9 @@ def read_request_files(spark: SparkSession, path: str) -> DataFrame:
             F.col("line_text").alias("json_text"),
         )
     )
+
+
+def read_policy_file(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file with the header ``family,severity,action`` as ``response_policy``."""
+    schema = TABLE_SCHEMAS["response_policy"]
+    return spark.read.csv(path, schema, header=True, enforceSchema=False, escape='"', mode="FAILFAST")

@@ -1,6 +1,7 @@
 """The folder into which a job publishes its tables, reports and models."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -19,12 +20,16 @@ class Store:
     """Named outputs, each kept as ``<root>/<name>/v<number>``.
 
     Publishing writes the next version and marks it only when it is complete. Readers get the newest
-    marked version, so a second run replaces the first without doubling rows, a crashed run replaces
-    nothing, and no file is ever deleted.
+    marked version, so a second run replaces the first without doubling rows, and a crashed run
+    replaces nothing.
+
+    Nothing that was in the folder before is ever removed. A stream, which publishes without end,
+    passes ``keep``: of the versions that this very object has written, only so many then remain.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str | None = None, keep: int | None = None):
+        self.spark, self._keep = spark, keep
+        self._written: dict[str, list[Location]] = defaultdict(list)
         self.root = Location(spark, root or fresh_folder(spark, "run"))
 
     def versions(self, name: str) -> Iterator[Location]:
@@ -51,6 +56,10 @@ class Store:
         yield version
         (version / PUBLISHED).create()
         log.info("Published %s", version.uri)
+        if self._keep:
+            self._written[name].append(version)
+            if len(self._written[name]) > self._keep:
+                self._written[name].pop(0).remove()
 
     def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish a Parquet table and return it as read back, so that nothing is computed twice."""

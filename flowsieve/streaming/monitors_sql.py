@@ -8,7 +8,8 @@ WITH parts AS (
         proto || '/' || service || '/' || state AS signature, coalesce(format('{{:,.2f}}', latency_us), '?') AS latency,
         coalesce(family_guess, '?') AS guess, coalesce(truth, '?') AS known,
         coalesce(severity, 'INFO') AS urgency, coalesce(action, '?') AS response,
-        CASE WHEN family_guess = truth THEN 'match' WHEN family_guess <> truth THEN 'MISMATCH' ELSE '?' END AS agreement,
+        CASE WHEN family_guess = truth THEN 'match' WHEN family_guess <> truth THEN 'MISMATCH' ELSE '?' END
+            AS agreement,
         CASE WHEN truth IS NULL THEN '?'
             WHEN truth = 'Normal' THEN if(alert, 'FP — FALSE ALARM', 'TN')
             ELSE if(alert, 'TP', 'FN — MISSED ATTACK') END AS detection

@@ -26,6 +26,9 @@ STATE_SETTINGS = {
 # Spark's default for JSON would drop the microseconds.
 FILE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 
+# Readers of a live table have this many micro-batches to finish.
+KEPT_VERSIONS = 50
+
 POLL_SECONDS = 0.5
 
 
@@ -66,7 +69,7 @@ class StreamRun:
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None, intake: Intake):
         tune(spark)
         self.spark, self.data_dir, self.intake = spark, data_dir, intake
-        self.store = Store(spark, out_dir)
+        self.store = Store(spark, out_dir, keep=KEPT_VERSIONS)
         self._queries: list[StreamingQuery] = []
 
     def __enter__(self) -> "StreamRun":

@@ -56,7 +56,8 @@ def _capture_lines() -> list[dict]:
         values = {"id": 7, "attack_cat": "DoS", "label": 1} | features() | changes
         return ",".join(str(values.get(name, "extra")) for name in order)
 
-    numerals = ["+3", ".5", "5.", "1.5E2", "-0", " 4\u00a0", "", "7d", "inf", "NaN", "1e999", "0x1f", "\u0663", ".", "1e"]
+    numerals = ["+3", ".5", "5.", "1.5E2", "-0", " 4\u00a0", ""]
+    numerals += ["7d", "inf", "NaN", "1e999", "0x1f", "\u0663", ".", "1e"]
     odd = ["note", *names[:5], "dur", "note", "Label", *names[-2:]]
     files = {
         "plain.csv": [
@@ -80,7 +81,10 @@ def _capture_lines() -> list[dict]:
 
 def _uploads() -> list[dict]:
     files = [
-        ("a.b.csv", '\ufeff proto ,"sbytes",label\r\ntcp,"1,500",1.0\r\n\r\n" udp ",-4,0\r\n"a ""b"", c", 1.5E2 ,+1\r\n'),
+        (
+            "a.b.csv",
+            '\ufeff proto ,"sbytes",label\r\ntcp,"1,500",1.0\r\n\r\n" udp ",-4,0\r\n"a ""b"", c", 1.5E2 ,+1\r\n',
+        ),
         (None, "sbytes,sbytes,attack_cat\n1,2,Normal\n.5,x, Normal\u00a0\n7d\ninf,3,normal"),
         ("", "\n \n\ufeffservice,state,label,attack_cat\n ,,2,DoS\n\"\",INT,,Normal\n,,-0\n"),
         ("plain", "dur\n1\n1\n"),
@@ -90,6 +94,7 @@ def _uploads() -> list[dict]:
         ("open.csv", 'dur,proto\n1,"tcp\n'),
         ("long.csv", "dur,proto\n1,tcp,\n"),
         ("foreign.csv", "foo,Dur\n1,2\n"),
+        ("chunks.csv", "dur\n" + "".join(f"{at}\n\n" for at in range(1001))),
         ("ones.csv", "label,dur\n1,1\n1,2\n"),
         ("essay.csv", 'note,dur\n"' + 'a ""long"", text ' * 5000 + '",3\n'),
     ]
@@ -104,11 +109,13 @@ def _requests() -> list[dict]:
         "{}",
         ' {"dur": 2, "dur": null, "proto": "a", "proto": " b\\u00a0"}\n',
         '{"proto": 6, "service": ["x"], "state": {"k": 1, "k": 2}, "sbytes": true, "dbytes": [1], "rate": 3}',
-        '{"sbytes": " 1.5e2 ", "dbytes": "7d", "dur": -1, "rate": "inf", "sload": 1e999, "sttl": 0.1234567890123456789}',
+        '{"sbytes": " 1.5e2 ", "dbytes": "7d", "dur": -1, "rate": "inf", "sload": 1e999}',
+        '{"sttl": 0.1234567890123456789}',
         '{"Proto": "udp", "client": {"sbytes": 1}, "state": "", "\\u0064ur": 12345678901234567890123}',
         json.dumps(features(sbytes=9.5)),
     ]
-    broken = [None, "", "null", "3", '"x"', "[{}]", '{"dur": 1', "{'dur': 1}", "{} x", "{}{}", "{},{}", '{},"a":1', "{}]"]
+    broken = [None, "", "null", "3", '"x"', "[{}]", '{"dur": 1', "{'dur': 1}"]
+    broken += ["{} x", "{}{}", "{},{}", '{},"a":1', "{}]"]
     sent = [(text, preset) for text in objects for preset in (None, 3, 999)] + [(text, 3) for text in broken]
     return [
         {"request_id": at, "received_at": START, "preset_id": preset, "json_text": text}

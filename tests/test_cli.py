@@ -19,13 +19,21 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path)
     assert [(path.rsplit("/")[-1], at, line) for path, at, line in found] == expected
 
 
-@pytest.mark.parametrize("table", cli.IMPORTERS)
-def test_an_import_has_the_declared_schema(spark, tmp_path, table):
-    (tmp_path / "loose.txt").write_text('{"dur": 1}\n\n{}\n')
+@pytest.mark.parametrize(
+    "table, text, rows",
+    [
+        ("capture_lines", "id,dur\n\n1,2\n", 3),
+        ("uploads", "dur\n1\n2\n", 1),
+        ("requests", '{"dur": 1}\n\n{}\n', 2),
+        ("response_policy", 'family,severity,action\nDoS,HIGH,"Cut, then block"\n', 1),
+    ],
+)
+def test_an_import_has_the_declared_schema(spark, tmp_path, table, text, rows):
+    (tmp_path / "loose.txt").write_text(text)
     cli.main(["import", table, str(tmp_path / "loose.txt"), "--data-dir", str(tmp_path)])
     imported = spark.read.parquet(str(tmp_path / f"{table}.parquet"))
     assert ", ".join(map(" ".join, imported.dtypes)) == TABLE_SCHEMAS[table]
-    assert imported.count() == {"capture_lines": 3, "uploads": 1, "requests": 2}[table]
+    assert imported.count() == rows
 
 
 def test_a_loose_file_goes_from_import_to_a_published_result(spark, tmp_path, out_dir, capsys):

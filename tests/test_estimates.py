@@ -115,7 +115,8 @@ def test_rank_correlations_of_variables_that_are_nearly_always_zero(spark, tmp_p
 
 def test_density_curves(spark, data_dir):
     flows = flows_in_pandas(data_dir)
-    curves = class_density_curves(spark, data_dir).toPandas().sort_values("point_no").groupby(["feature", "scale", "label"])
+    points = class_density_curves(spark, data_dir).toPandas().sort_values("point_no")
+    curves = points.groupby(["feature", "scale", "label"])
     assert len(curves) == 16
     for (feature, scale, label), curve in curves:
         values = flows[feature][flows.label == label].dropna().to_numpy()
@@ -141,7 +142,8 @@ def test_every_merge_joins_the_two_closest_clusters(spark, data_dir):
     for merge in correlation_clusters(spark, data_dir).orderBy("distance", "size").collect():
         members = merge.members.split(",")
         assert members == sorted(members) and merge.size == len(members)
-        linkage = {one | other: np.mean([apart[a, b] for a in one for b in other]) for one, other in combinations(clusters, 2)}
+        pairs = combinations(clusters, 2)
+        linkage = {one | other: np.mean([apart[a, b] for a in one for b in other]) for one, other in pairs}
         assert linkage[frozenset(members)] == pytest.approx(merge.distance, abs=1e-9)
         assert min(linkage.values()) == pytest.approx(merge.distance, abs=1e-8)
         clusters = {cluster for cluster in clusters if cluster.isdisjoint(members)} | {frozenset(members)}

@@ -65,7 +65,9 @@ def test_cutting_short_equals_stopping_a_plain_walk_early(flows, preparation, ex
 
     variants = [SETTINGS, replace(SETTINGS, trees=2), replace(SETTINGS, max_depth=5), replace(SETTINGS, min_split=40)]
     vectors = [row.features.toArray() for row in examples.rows.orderBy("id").collect()]
-    expected = [[np.mean([walk(vector, tree, each) for tree in range(each.trees)]) for each in variants] for vector in vectors]
+    expected = [
+        [np.mean([walk(vector, tree, each) for tree in range(each.trees)]) for each in variants] for vector in vectors
+    ]
     np.testing.assert_allclose(scores(flows, preparation, forest.scores_when_cut_short(variants)), expected, atol=1e-8)
 
 

@@ -36,7 +36,8 @@ def test_stages_publish_their_outputs(finished):
     detected = {line["family"]: int(line["detected"]) for line in published_csv(store, "family_recall")}
     assert all(detected[row.attack_cat] == row.champion_flagged for row in rows if row.attack_cat in detected)
     alerts = store.read_table("alerts").collect()
-    assert len(alerts) == sum(row.champion_flagged for row in rows) and all(row.severity and row.action for row in alerts)
+    assert len(alerts) == sum(row.champion_flagged for row in rows)
+    assert all(row.severity and row.action for row in alerts)
 
 
 def test_a_stopped_run_continues_and_ends_like_an_unbroken_one(spark, medium_dir, out_dir, finished, monkeypatch):

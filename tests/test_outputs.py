@@ -47,6 +47,15 @@ def test_publishing_leaves_other_files_in_the_folder_alone(store, out_dir):
     assert store.read_document("report") == {"µs": None} and bystander.read_text() == "keep me"
 
 
+def test_a_store_thins_out_only_the_versions_that_it_wrote_itself(spark, store, out_dir):
+    store.write_document("count", ["earlier run"])
+    live = Store(spark, out_dir, keep=2)
+    for batch in range(4):
+        live.write_document("count", [batch])
+    remaining = [(version / "document.json").read_json() for version in live.versions("count")]
+    assert remaining == [[3], [2], ["earlier run"]]
+
+
 def test_ingesting_twice_parts_flows_from_quarantine_once(spark, awkward_dir, out_dir, store):
     for _ in range(2):
         lines = ingest.ingest_capture_files(spark, awkward_dir, out_dir)
@@ -74,7 +83,8 @@ def test_profile_refuses_a_table_without_all_columns(spark, tmp_path):
 def test_prepared_split_rests_on_its_train_fold_alone(spark, awkward_dir, out_dir, store, tmp_path):
     prepared = features.split_and_prepare_features(spark, awkward_dir, out_dir)
     sets = {row.id: f"{row.fold}ing" for row in prepared.collect()}
-    refolded = [row | {"source_set": sets[row["id"]]} for row in pq.read_table(f"{awkward_dir}/flows.parquet").to_pylist()]
+    flows = pq.read_table(f"{awkward_dir}/flows.parquet").to_pylist()
+    refolded = [row | {"source_set": sets[row["id"]]} for row in flows]
     data_dir = write_tables(tmp_path / "refolded", flows=refolded)
     assert_matches_sql(prepared.select("id", "hot", "scaled", "width"), FEATURE_MATRIX, data_dir)
 
@@ -82,7 +92,8 @@ def test_prepared_split_rests_on_its_train_fold_alone(spark, awkward_dir, out_di
     assert all(report["checks"].values()) and report["statistics_unlike_pooled"]
     assert sum(report["folds"]["test"]["class_counts"].values()) == list(sets.values()).count("testing")
     reloaded = Preparation.load(store.current("preparation")).transform(read_flows(spark, awkward_dir))
-    assert sorted(reloaded.select("id", "hot", "scaled").collect()) == sorted(prepared.select("id", "hot", "scaled").collect())
+    before, after = (sorted(rows.select("id", "hot", "scaled").collect()) for rows in (prepared, reloaded))
+    assert before == after
 
 
 def test_the_same_notes_leave_the_stored_corpus_unchanged(spark, awkward_dir, out_dir, store):
@@ -99,12 +110,14 @@ def test_an_older_note_in_a_later_run_does_not_undo_a_newer_one(spark, tmp_path,
         flows = [flow(number) for number in range(1, note_id + 1)]
         data_dir = write_tables(tmp_path / name, flows=flows, flow_feed=[], triage_notes=[note])
         merged = triage.merge_triage_labels(spark, data_dir, out_dir)
-    assert sorted(merged.select("id", "attack_cat", "outcome").collect()) == [(1, "DoS", "updated"), (2, "Normal", "kept")]
+    outcomes = sorted(merged.select("id", "attack_cat", "outcome").collect())
+    assert outcomes == [(1, "DoS", "updated"), (2, "Normal", "kept")]
 
 
 def test_rejected_uploads_are_set_aside(spark, awkward_dir, out_dir, store):
     scoring.upload_admission(spark, awkward_dir, out_dir)
-    assert {row.status for row in store.read_table("rejected_uploads").collect()} == {"unparseable", "no_rows", "no_features"}
+    rejected = store.read_table("rejected_uploads").collect()
+    assert {row.status for row in rejected} == {"unparseable", "no_rows", "no_features"}
 
 
 def test_security_report_names_the_runs_that_do_not_add_up(spark, awkward_dir, out_dir, store):
@@ -119,7 +132,7 @@ def test_security_report_names_the_runs_that_do_not_add_up(spark, awkward_dir, o
 def test_reconciliation_passes_only_true_reruns(spark, awkward_dir, out_dir, store):
     evaluation.reconcile_reruns(spark, awkward_dir, out_dir)
     verdicts = {verdict["run_id"]: verdict for verdict in store.read_document("reconciliation")}
-    assert {run: verdict["passed"] for run, verdict in verdicts.items()} == {3: True, 4: False, 5: False, 6: False, 7: True}
+    assert list(verdicts) == [3, 4, 5, 6, 7] and [run for run in verdicts if verdicts[run]["passed"]] == [3, 7]
     assert "tau" in verdicts[4]["diverged_metrics"]
 
 

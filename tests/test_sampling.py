@@ -120,7 +120,8 @@ def test_shuffle_is_a_permutation_unrelated_to_id_and_label(spark, medium_dir, f
 
 
 def test_exported_sample_is_representative_and_accepted_as_an_upload(spark, medium_dir, flows, out_dir, tmp_path):
-    testing, sample = flows.query("source_set == 'testing'"), by_id(splits.export_labelled_sample(spark, medium_dir, out_dir))
+    testing = flows.query("source_set == 'testing'")
+    sample = by_id(splits.export_labelled_sample(spark, medium_dir, out_dir))
     assert list(sample.row_no) == list(range(1, 2001))
     assert sample[["proto", *TARGETS]].equals(testing.loc[sample.index, ["proto", *TARGETS]])
     drift = sample.attack_cat.value_counts(normalize=True) - testing.attack_cat.value_counts(normalize=True)
@@ -135,7 +136,13 @@ def test_exported_sample_is_representative_and_accepted_as_an_upload(spark, medi
 
 @pytest.mark.parametrize(
     "job",
-    [splits.stratified_split, splits.tuning_subsample, splits.stratified_folds, splits.class_quota_sample, splits.shuffle_holdout],
+    [
+        splits.stratified_split,
+        splits.tuning_subsample,
+        splits.stratified_folds,
+        splits.class_quota_sample,
+        splits.shuffle_holdout,
+    ],
 )
 def test_draws_ignore_row_order_and_file_layout(spark, small_dir, rearranged_dir, job):
     assert sorted(job(spark, small_dir).collect()) == sorted(job(spark, rearranged_dir).collect())

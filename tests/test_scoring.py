@@ -37,7 +37,8 @@ def policy_of(data_dir: str) -> dict[str, tuple]:
 def scored_rows(spark, medium_dir, model_dir) -> pd.DataFrame:
     """The scored upload rows, with their own labels and whether their upload has all features."""
     admitted = uploads.admit(read_table(spark, medium_dir, "uploads"))
-    labels = uploads.data_rows(admitted, keep=["missing"]).selectExpr("upload_id", "row_no", "label", "size(missing) = 0 AS whole")
+    rows = uploads.data_rows(admitted, keep=["missing"])
+    labels = rows.selectExpr("upload_id", "row_no", "label", "size(missing) = 0 AS whole")
     return scoring.score_uploads(spark, medium_dir, model_dir=model_dir).toPandas().merge(labels.toPandas())
 
 
@@ -50,7 +51,7 @@ def test_uploads_get_good_scores_and_the_policys_response(scored_rows, medium_di
         assert [row.severity, row.action] == policy[row.predicted_family]
 
 
-def test_gaps_are_filled_from_the_flows_that_the_detector_learned_from(spark, awkward_dir, medium_dir, model_dir, tmp_path):
+def test_gaps_take_the_defaults_that_the_detector_learned(spark, awkward_dir, medium_dir, model_dir, tmp_path):
     shutil.copy(f"{awkward_dir}/uploads.parquet", tmp_path)
     shutil.copy(f"{medium_dir}/flows.parquet", tmp_path)
     result = scoring.score_uploads(spark, awkward_dir, model_dir=model_dir)
@@ -62,7 +63,8 @@ def test_each_accepted_upload_comes_back_as_one_enriched_file(spark, awkward_dir
     result, store = scoring.score_uploads(spark, awkward_dir, out_dir, model_dir), Store(spark, out_dir)
     rejected = f"SELECT upload_id, status FROM ({UPLOAD_ADMISSION}) WHERE status <> 'accepted'"
     assert_matches_sql(store.read_table("rejected_uploads").select("upload_id", "status"), rejected, awkward_dir)
-    assert sorted(store.read_table("upload_previews").collect()) == sorted(result.collect())
+    previews = store.read_table("upload_previews").collect()
+    assert sorted(previews) == sorted(result.where("row_no <= 200").collect()) and len(previews) < result.count()
 
     receipts = {receipt["upload_id"]: receipt for receipt in published_json(store, "upload_receipts")}
     assert len(published_files(store, "enriched_uploads", "*/part-*")) == len(receipts)
@@ -115,7 +117,8 @@ def test_summaries_follow_from_the_scored_rows(spark, medium_dir, model_dir, out
 def test_every_request_gets_a_consistent_answer(spark, model_dir, out_dir, tables, request):
     data_dir = request.getfixturevalue(tables)
     result, policy = scoring.score_requests(spark, data_dir, out_dir, model_dir), policy_of(data_dir)
-    assert_matches_sql(result.select(*result.columns[:3]), f"SELECT request_id, status, defaulted FROM ({ALIGN_REQUESTS})", data_dir)
+    aligned = f"SELECT request_id, status, defaulted FROM ({ALIGN_REQUESTS})"
+    assert_matches_sql(result.select("request_id", "status", "defaulted"), aligned, data_dir)
     answers = result.collect()
     for row in answers:
         if row.status == "rejected":

@@ -1,7 +1,7 @@
 """Streams end in the same result whatever the arrival order, batch boundaries and restarts."""
 
 import random
-from datetime import datetime, timedelta
+from datetime import datetime
 from pathlib import Path
 
 import pandas as pd
@@ -91,7 +91,7 @@ def test_a_job_stopped_in_mid_flight_leaves_each_message_whole_and_once(spark, a
 
 def test_a_lateness_bound_still_drops_copies_but_also_very_late_rows(spark, tmp_path, out_dir):
     def event(number: int, day: int) -> dict:
-        return {"event_id": number, "sensor_id": 1, "ts": datetime(2025, 5, 1) + timedelta(day), "p_attack": 1.0, "tau": 0.5}
+        return {"event_id": number, "sensor_id": 1, "ts": datetime(2025, 5, 1 + day), "p_attack": 1.0, "tau": 0.5}
 
     (tmp_path / "detector_events.parquet").mkdir()
     for at, events in enumerate([[event(1, 10), event(1, 10)], [event(1, 10), event(2, 9), event(3, 0)]]):
@@ -117,7 +117,8 @@ def test_keyed_table_shows_unmerged_changes_and_merges_them_in_time(spark, out_d
 def test_scoring_the_feed_in_pieces_equals_scoring_it_at_once(spark, medium_dir, model_dir, tmp_path, out_dir):
     at_once = feed.stream_score_flows(spark, medium_dir, model_dir=model_dir)
     passed = ["flow_id", "sensor_id", "ts", "proto", "service", "state", "truth"]
-    assert_matches_sql(at_once.select(*passed), f"SELECT {', '.join(passed)} FROM ({feed_sql.STREAM_LAND_FEED})", medium_dir)
+    landed = f"SELECT {', '.join(passed)} FROM ({feed_sql.STREAM_LAND_FEED})"
+    assert_matches_sql(at_once.select(*passed), landed, medium_dir)
     known = at_once.toPandas().dropna(subset="truth")
     assert roc_area(known.truth != "Normal", known.p_attack) >= 0.94
     assert (known.p_attack >= known.tau).equals(known.verdict == "ATTACK")

@@ -65,7 +65,8 @@ def test_champion_forest(spark, medium_dir, flows, out_dir):
     assert {"accuracy_ok", "recall_ok", "f1_ok", "fpr_ok"} < set(metrics["calibrated"])
     assert bundle.tau == rows.tau[0] and bundle.forest.settings.trees == store.read_document("best_settings")["trees"]
     assert [model["is_champion"] for model in store.read_document("champion_comparison")] == [False, True]
-    reports = {name: len(published_csv(store, name)) for name in ("grid_search", "threshold_sweep", "feature_importance")}
+    names = ("grid_search", "threshold_sweep", "feature_importance")
+    reports = {name: len(published_csv(store, name)) for name in names}
     assert reports == {"grid_search": 24, "threshold_sweep": 91, "feature_importance": bundle.preparation.width}
 
 
@@ -92,7 +93,8 @@ def test_family_classifier(spark, medium_dir, flows, out_dir):
         assert sum(entry.p for entry in row.family_proba) == pytest.approx(1)
         assert row.predicted_family == row.family_proba[0].family
     truth, guess = np.array([(row.family, row.predicted_family) for row in rows]).T
-    accuracy, macro_f1 = np.mean(truth == guess), np.mean([f1_score(truth == name, guess == name) for name in {*truth, *guess}])
+    accuracy = np.mean(truth == guess)
+    macro_f1 = np.mean([f1_score(truth == name, guess == name) for name in {*truth, *guess}])
     assert accuracy >= 0.8 and macro_f1 >= 0.65
     metrics = Store(spark, out_dir).read_document("family_metrics")
     assert (metrics["accuracy"], metrics["macro_f1"]) == pytest.approx((accuracy, macro_f1), abs=1e-6)
@@ -114,7 +116,8 @@ def test_held_out_scores(spark, medium_dir, flows):
 
 def test_feature_importance(spark, medium_dir):
     rows = training.feature_importance(spark, medium_dir).orderBy("place").collect()
-    assert {(row.name, row.pretty) for row in rows} == {column[1:3] for column in run_sql(FEATURE_CATALOG, medium_dir)[1]}
+    _, catalog = run_sql(f"SELECT name, pretty FROM ({FEATURE_CATALOG})", medium_dir)
+    assert sorted((row.name, row.pretty) for row in rows) == sorted(catalog)
     assert rows == sorted(rows, key=lambda row: (-row.importance, row.name))
     assert [row.place for row in rows] == list(range(1, len(rows) + 1))
     assert sum(row.importance for row in rows) == pytest.approx(1) and rows[-1].importance == 0
@@ -129,7 +132,8 @@ def test_a_loaded_bundle_scores_exactly_like_the_fitted_one(spark, medium_dir, f
 
 
 def test_model_selection(spark, medium_dir, flows):
-    rows, size = training.model_selection_study(spark, medium_dir).orderBy("place").collect(), len(ids_in(flows, "training"))
+    rows = training.model_selection_study(spark, medium_dir).orderBy("place").collect()
+    size = len(ids_in(flows, "training"))
     assert sorted(row[:2] for row in rows) == sorted(product(("forest", "alternative"), (False, True)))
     assert {(row.fit_rows, row.validation_rows) for row in rows} == {(size - ceil(size / 5), ceil(size / 5))}
     assert all(row.roc_auc >= 0.94 and row.fpr < 0.05 and row.window_recall <= row.recall for row in rows)
