@@ -3,6 +3,7 @@
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -119,9 +120,7 @@ class Detector:
         """Save everything that scoring needs as one bundle, which replaces any earlier one."""
         parts = {"preparation": self.preparation, "forest": self.forest, "families": self.families}
         with store.publishing(bundle) as folder:
-            for name, part in parts.items():
-                if part:
-                    part.save(folder / name)
+            concurrently(store.spark, *[partial(part.save, folder / name) for name, part in parts.items() if part])
             (folder / "detector.json").create_json({"name": self.name, "tau": self.tau})
 
     @classmethod

@@ -19,6 +19,9 @@ LABELS = (0, 1)
 FEWEST_ROWS_PER_TASK = 75_000
 MOST_ROWS_PER_TASK = 1_000_000
 
+# Multiples of a power of two add up exactly, so the order in which tasks finish cannot tip a split.
+WEIGHT_STEP = 2.0**-22
+
 
 def balancing_weight(sizes: Mapping, column: str) -> Column:
     """The weight that gives every class the same total and leaves the overall total unchanged."""
@@ -71,7 +74,7 @@ class Examples:
             *keep,
             "features",
             position.alias("target", metadata=nominal),
-            balancing_weight(sizes, target).alias("weight"),
+            (F.rint(balancing_weight(sizes, target) / WEIGHT_STEP) * WEIGHT_STEP).alias("weight"),
         )
         laid_out = materialize(rows.repartition(partitions, "id").sortWithinPartitions("id"))
         return cls(laid_out, classes, preparation.width, partitions)

@@ -174,12 +174,11 @@ class Forest:
 
         @F.arrow_udf("array<double>")
         def variant_scores(hot: pa.Array, scaled: pa.Array) -> pa.Array:
-            forests = [votes.cut_short(shared.value, *cut) for cut in cuts]
-            scores = [
-                np.column_stack([votes.mean_votes(trees, block)[:, 1] for trees in forests])
-                for block in votes.blocks(hot, scaled, width)
-            ]
-            return votes.as_lists(np.concatenate(scores))
+            matrices, scores = list(votes.blocks(hot, scaled, width)), {}
+            for cut in set(cuts):
+                trees = votes.cut_short(shared.value, *cut)
+                scores[cut] = np.concatenate([votes.mean_votes(trees, block)[:, 1] for block in matrices])
+            return votes.as_lists(np.column_stack([scores[cut] for cut in cuts]))
 
         return variant_scores("hot", "scaled")
 

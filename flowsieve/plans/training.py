@@ -98,7 +98,11 @@ def publish_champion(split: DataFrame, preparation: Preparation, settings: Fores
     )
 
     scores = store.write_table("champion_scores", _with_pred(detector.score(test).select(*SCORE_COLUMNS)))
-    calibrated, default = metric_record(scores), metric_record(scores.withColumn("tau", F.lit(DEFAULT_TAU)))
+    calibrated, default = concurrently(
+        split.sparkSession,
+        lambda: metric_record(scores),
+        lambda: metric_record(scores.withColumn("tau", F.lit(DEFAULT_TAU))),
+    )
     about = {"name": detector.name, "settings": asdict(settings), "train_seconds": seconds}
     store.write_document(
         "champion_metrics", about | {"threshold": calibration.choice, "calibrated": calibrated, "default": default}

@@ -1,5 +1,6 @@
 """Starting, pacing and stopping the streaming queries of one job."""
 
+import threading
 import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -30,6 +31,7 @@ FILE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNul
 KEPT_VERSIONS = 50
 
 POLL_SECONDS = 0.5
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -53,14 +55,16 @@ class Intake:
 
 @contextmanager
 def _with_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, settings[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    """Fill in settings for as long as it takes a query to start, which is when it copies them."""
+    with _STARTING:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, settings[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 class StreamRun:

@@ -4,15 +4,14 @@ from pathlib import Path
 import pytest
 
 from flowsieve.plans.training import train_detector
-from flowsieve.session import BROADCAST_BYTES, TASK_ROWS, build_session
+from flowsieve.session import build_session
 from tests import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import NOTHING_FITS, settings, write_tables
 
 SESSION_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
-    "spark.driver.memory": "6g",
-    # On tables this small, the optimising compiler costs more time than it saves.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
 }
 
 
@@ -50,8 +49,7 @@ def out_dir(tmp_path):
 
 @pytest.fixture
 def nothing_fits(spark):
-    """Makes small tables take the paths meant for huge ones: no broadcasts, and tiny sorts only."""
-    with settings(spark, {BROADCAST_BYTES: "0", TASK_ROWS: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NOTHING_FITS):
         yield
 
 

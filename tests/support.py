@@ -3,6 +3,8 @@
 import csv
 import json
 import math
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -13,8 +15,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from flowsieve.schema import NUMERIC_FEATURES, TABLE_SCHEMAS, TEXT_FEATURES
+from flowsieve.session import BROADCAST_BYTES, TASK_ROWS
 from flowsieve.sources.store import Store
 
+# Makes small tables take the ways meant for huge ones: no broadcasts, and tiny sorts only.
+NOTHING_FITS = {BROADCAST_BYTES: "0", TASK_ROWS: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -128,3 +134,17 @@ def settings(spark, changes: dict[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def side_by_side(request, parameter: str, run: Callable):
+    """Start ``run`` for the parameter of every selected test that uses this fixture; yield the futures.
+
+    On small tables a job mostly waits for one short stage after another, so several fit in the same time.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {value: pool.submit(run, value) for value in (test.callspec.params[parameter] for test in tests)}
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -1,5 +1,6 @@
 """The training jobs reach their quality targets on held-out flows and publish what they promise."""
 
+from inspect import signature
 from itertools import product
 from math import ceil
 
@@ -12,7 +13,7 @@ from flowsieve.plans.features_sql import FEATURE_CATALOG
 from flowsieve.plans.triage import retrain_after_triage
 from flowsieve.plans.triage_sql import MERGE_TRIAGE_LABELS
 from flowsieve.sources.store import Store
-from tests.support import f1_score, flows_in_pandas, published_csv, roc_area, run_sql
+from tests.support import f1_score, flows_in_pandas, published_csv, roc_area, run_sql, side_by_side
 
 
 @pytest.fixture(scope="module")
@@ -20,6 +21,29 @@ def flows(medium_dir):
     return flows_in_pandas(medium_dir)
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, medium_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("training")
+
+    def run(job):
+        store = Store(spark, f"{folder}/{job.__name__}")
+        options = {"out_dir": store.root.uri} if "out_dir" in signature(job).parameters else {}
+        return job(spark, medium_dir, **options), store
+
+    with side_by_side(request, "job", run) as started:
+        yield started
+
+
+@pytest.fixture
+def result(runs, job):
+    return runs[job].result()[0]
+
+
+@pytest.fixture
+def store(runs, job):
+    return runs[job].result()[1]
+
+
 def ids_in(flows, source_set: str) -> list[int]:
     return list(flows.index[flows.source_set == source_set])
 
@@ -33,22 +57,23 @@ def best_threshold(labels, scores) -> float:
     return max((hundredths / 100 for hundredths in range(30, 71)), key=merit)
 
 
-def test_baseline_tree(spark, medium_dir, flows, out_dir):
-    rows = training.train_baseline_tree(spark, medium_dir, out_dir).toPandas()
+@pytest.mark.parametrize("job", [training.train_baseline_tree])
+def test_baseline_tree(result, store, flows):
+    rows = result.toPandas()
     test = rows[rows.fold == "test"]
     assert sorted(rows.id) == list(flows.index) and len(test) == ceil(len(flows) / 5)
     assert rows.depth.max() <= 10 and rows.p_attack.nunique() <= rows.leaves.min()
     assert (rows.pred == (rows.p_attack >= 0.5)).all()
     assert roc_area(test.label, test.p_attack) >= 0.89 and f1_score(test.label, test.pred) >= 0.86
 
-    store = Store(spark, out_dir)
     metrics = store.read_document("baseline_metrics")
     assert metrics["roc_auc"] == pytest.approx(roc_area(test.label, test.p_attack), abs=1e-6)
     assert metrics["leaves"] == rows.leaves[0] and metrics["train_seconds"] > 0 and store.has("baseline_tree")
 
 
-def test_champion_forest(spark, medium_dir, flows, out_dir):
-    rows = training.train_champion_forest(spark, medium_dir, out_dir).toPandas()
+@pytest.mark.parametrize("job", [training.train_champion_forest])
+def test_champion_forest(result, store, flows):
+    rows = result.toPandas()
     train, test = rows[rows.fold == "train"], rows[rows.fold == "test"]
     assert sorted(rows.id) == list(flows.index) and len(test) == ceil(len(flows) / 5)
     assert rows.p_attack.between(0, 1).all() and rows.p_attack.equals(rows.p_attack.round(6))
@@ -58,7 +83,6 @@ def test_champion_forest(spark, medium_dir, flows, out_dir):
     assert area >= 0.96 and f1_score(test.label, test.pred) >= 0.88
     assert abs(area - roc_area(train.label, train.p_attack)) < 0.02
 
-    store = Store(spark, out_dir)
     metrics, bundle = store.read_document("champion_metrics"), Detector.load(store)
     assert metrics["calibrated"]["f1"] == pytest.approx(f1_score(test.label, test.pred), abs=1e-6)
     assert metrics["default"]["f1"] == pytest.approx(f1_score(test.label, test.p_attack >= 0.5), abs=1e-6)
@@ -70,20 +94,21 @@ def test_champion_forest(spark, medium_dir, flows, out_dir):
     assert reports == {"grid_search": 24, "threshold_sweep": 91, "feature_importance": bundle.preparation.width}
 
 
-def test_grid_search(spark, medium_dir, flows, out_dir):
-    rows = training.forest_grid_search(spark, medium_dir, out_dir).collect()
+@pytest.mark.parametrize("job", [training.forest_grid_search])
+def test_grid_search(result, store, flows):
+    rows = result.collect()
     assert sorted(row[:4] for row in rows) == sorted(product((150, 200), (0, 25, 30), (5, 10), (2, 4)))
     for row in rows:
         assert row.tuning_rows == 3 * len(ids_in(flows, "training")) // 10 and len(row.fold_f1) == 3
         assert (row.mean_f1, row.std_f1) == pytest.approx((np.mean(row.fold_f1), np.std(row.fold_f1)))
         assert row.mean_f1 >= 0.84 and row.rank_f1 == 1 + sum(other.mean_f1 > row.mean_f1 for other in rows)
-    store = Store(spark, out_dir)
     assert [int(line["rank_f1"]) for line in published_csv(store, "grid_search")] == sorted(row.rank_f1 for row in rows)
     assert store.read_document("best_settings")["rank_f1"] == 1
 
 
-def test_family_classifier(spark, medium_dir, flows, out_dir):
-    rows = training.train_family_classifier(spark, medium_dir, out_dir).collect()
+@pytest.mark.parametrize("job", [training.train_family_classifier])
+def test_family_classifier(result, store, flows):
+    rows = result.collect()
     attacks = flows[flows.attack_cat != "Normal"]
     assert {row.id: row.family for row in rows} == attacks.attack_cat[attacks.source_set == "testing"].to_dict()
     known = sorted(set(attacks.attack_cat[attacks.source_set == "training"]))
@@ -96,7 +121,7 @@ def test_family_classifier(spark, medium_dir, flows, out_dir):
     accuracy = np.mean(truth == guess)
     macro_f1 = np.mean([f1_score(truth == name, guess == name) for name in {*truth, *guess}])
     assert accuracy >= 0.8 and macro_f1 >= 0.65
-    metrics = Store(spark, out_dir).read_document("family_metrics")
+    metrics = store.read_document("family_metrics")
     assert (metrics["accuracy"], metrics["macro_f1"]) == pytest.approx((accuracy, macro_f1), abs=1e-6)
 
 
@@ -108,14 +133,16 @@ def test_two_stage_detector(trained, flows):
     assert attacks.flagged > 0.85 * attacks.test_flows and attacks.family_matched > 0.8 * attacks.flagged
 
 
-def test_held_out_scores(spark, medium_dir, flows):
-    rows = training.held_out_scores(spark, medium_dir).toPandas()
+@pytest.mark.parametrize("job", [training.held_out_scores])
+def test_held_out_scores(result, flows):
+    rows = result.toPandas()
     assert sorted(rows.id) == ids_in(flows, "training") and rows.p_attack.between(0, 1).all()
     assert roc_area(rows.label, rows.p_attack) >= 0.96 and ((rows.p_attack >= 0.5) == rows.label).mean() >= 0.88
 
 
-def test_feature_importance(spark, medium_dir):
-    rows = training.feature_importance(spark, medium_dir).orderBy("place").collect()
+@pytest.mark.parametrize("job", [training.feature_importance])
+def test_feature_importance(result, medium_dir):
+    rows = result.orderBy("place").collect()
     _, catalog = run_sql(f"SELECT name, pretty FROM ({FEATURE_CATALOG})", medium_dir)
     assert sorted((row.name, row.pretty) for row in rows) == sorted(catalog)
     assert rows == sorted(rows, key=lambda row: (-row.importance, row.name))
@@ -125,14 +152,16 @@ def test_feature_importance(spark, medium_dir):
     assert rows[0].top15_share >= 0.45 and not {"stcpb", "dtcpb"} & {row.pretty for row in rows[:5]}
 
 
-def test_a_loaded_bundle_scores_exactly_like_the_fitted_one(spark, medium_dir, flows):
-    rows = training.rescore_from_saved_bundle(spark, medium_dir).toPandas()
+@pytest.mark.parametrize("job", [training.rescore_from_saved_bundle])
+def test_a_loaded_bundle_scores_exactly_like_the_fitted_one(result, flows):
+    rows = result.toPandas()
     assert sorted(rows.id) == ids_in(flows, "testing") and rows.p_fitted.equals(rows.p_loaded)
     assert (rows.pred == (rows.p_loaded >= rows.tau)).all() and roc_area(rows.label, rows.p_loaded) >= 0.96
 
 
-def test_model_selection(spark, medium_dir, flows):
-    rows = training.model_selection_study(spark, medium_dir).orderBy("place").collect()
+@pytest.mark.parametrize("job", [training.model_selection_study])
+def test_model_selection(result, flows):
+    rows = result.orderBy("place").collect()
     size = len(ids_in(flows, "training"))
     assert sorted(row[:2] for row in rows) == sorted(product(("forest", "alternative"), (False, True)))
     assert {(row.fit_rows, row.validation_rows) for row in rows} == {(size - ceil(size / 5), ceil(size / 5))}
@@ -140,12 +169,12 @@ def test_model_selection(spark, medium_dir, flows):
     assert [row.recall for row in rows] == sorted((row.recall for row in rows), reverse=True) and rows[0].recall >= 0.8
 
 
-def test_retraining_after_triage(spark, medium_dir, out_dir):
-    rows = retrain_after_triage(spark, medium_dir, out_dir).toPandas()
+@pytest.mark.parametrize("job", [retrain_after_triage])
+def test_retraining_after_triage(result, store, medium_dir):
+    rows = result.toPandas()
     _, corrected = run_sql(f"SELECT id, label FROM ({MERGE_TRIAGE_LABELS}) WHERE source_set = 'testing'", medium_dir)
     assert sorted(zip(rows.id, rows.label)) == sorted(corrected)
     old, new = roc_area(rows.label, rows.p_old), roc_area(rows.label, rows.p_new)
     assert min(old, new) >= 0.96 and new >= old - 0.01 and not rows.p_old.equals(rows.p_new)
-    store = Store(spark, out_dir)
     assert store.has("detector_old") and store.has("detector_new")
     assert store.read_document("retraining_metrics")["new"]["roc_auc"] == pytest.approx(new, abs=1e-6)
