@@ -41,6 +41,7 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--data-dir", required=True, help="the folder with the input tables")
     common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    common.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
 
     parser = argparse.ArgumentParser(prog="flowsieve", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -85,7 +86,7 @@ def _execute(arguments: argparse.Namespace, jobs: dict[str, Callable]) -> None:
         for name, job in jobs.items():
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
         return
-    spark = build_session(arguments.master)
+    spark = build_session(arguments.master, dict(setting.split("=", 1) for setting in arguments.conf))
     if arguments.command == "stage":
         FullRun(spark, arguments.data_dir, arguments.out_dir).run_stage(arguments.stage)
     elif arguments.command == "import":

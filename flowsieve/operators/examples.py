@@ -69,7 +69,9 @@ class Examples:
 
         position = per_class({name: at for at, name in enumerate(classes)}, target, "double")
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
-        rows = preparation.vectorize(flows).select(
+        # Building vectors is worth all cores even when learning from them is not.
+        dealt = flows.repartition(cores, "id") if partitions < cores else flows
+        rows = preparation.vectorize(dealt).select(
             "id",
             *keep,
             "features",

@@ -39,7 +39,10 @@ NODE_SCHEMA = (
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """A ``max_depth`` of 0 lets trees grow as deep as Spark ML can."""
+    """A ``max_depth`` of 0 lets trees grow as deep as Spark ML can.
+
+    A forest of one tree is a plain decision tree: it draws neither rows nor features at random.
+    """
 
     trees: int = 150
     max_depth: int = 0
@@ -65,7 +68,8 @@ def _grow(examples: Examples, settings: ForestSettings, trees: range, left_out:
         maxDepth=settings.depth,
         minInstancesPerNode=settings.min_leaf,
         minWeightFractionPerNode=1 / MAX_LEAVES,
-        featureSubsetStrategy="sqrt",
+        featureSubsetStrategy="sqrt" if settings.trees > 1 else "all",
+        bootstrap=settings.trees > 1,
         cacheNodeIds=True,
         # Spark ML adds the partition number to the seed, so the fits' seeds lie far apart.
         seed=SEED + (trees.start << 32),
@@ -139,6 +143,14 @@ class Forest:
         settled = votes.cut_short(trees, self.settings.trees, self.settings.depth, self.settings.min_split)
         return self.nodes.sparkSession.sparkContext.broadcast(settled)
 
+    def shape(self) -> dict[str, int]:
+        """The ``depth`` of the deepest tree and the number of ``leaves`` in all."""
+        children, level = self.shared.value["children"], self.shared.value["roots"]
+        depth, leaves = 0, len(level)
+        while len(splitting := level[children[level, 0] != level]):
+            level, depth, leaves = children[splitting].ravel(), depth + 1, leaves + len(splitting)
+        return {"depth": depth, "leaves": leaves}
+
     def probabilities(self) -> Column:
         """An array with the probability of each of ``classes``."""
         shared, width = self.shared, self.width

@@ -21,8 +21,8 @@ BRACKET_BYTES = 128
 
 def magnitude_bin(value: Column) -> Column:
     """An order-preserving bin for any finite number, about 1% of its magnitude wide."""
-    steps_above_smallest_double = F.floor((F.log(F.abs(value)) + 750) * 100)
-    return F.when(value > 0, steps_above_smallest_double).when(value < 0, -steps_above_smallest_double).otherwise(0)
+    # The offset makes the logarithm of even the smallest double positive. That of zero is null.
+    return F.coalesce(F.floor(F.signum(value) * (F.log(F.abs(value)) + 750) * 100), F.lit(0))
 
 
 def _histogram(values: DataFrame, group: Sequence[str], part: Column) -> DataFrame:
@@ -67,14 +67,17 @@ def values_at_ranks(
         brackets = materialize(brackets)
         found.append(brackets.where(answer.isNotNull()))
         unsettled = brackets.where(answer.isNull())
-        count, largest = unsettled.agg(F.count("*"), F.max(F.when(width > 0, F.col("rows")))).first()
+        divisible_rows = F.when(width > 0, F.col("rows"))
+        count, largest, bins = unsettled.agg(F.count("*"), F.max(divisible_rows), F.collect_set("bin")).first()
         if not count:
             break
         unsettled = unsettled.drop("rows")
+        # Bins come from a fixed, small range. Testing for them is much cheaper than probing the join.
+        nearby = binned.where(f"bin IN ({', '.join(f'{number}L' for number in bins)})")
         if count * BRACKET_BYTES <= broadcast_bytes(spark):
-            candidates = binned.join(F.broadcast(unsettled), [*keys, "bin"])
+            candidates = nearby.join(F.broadcast(unsettled), [*keys, "bin"])
         else:
-            distinct = binned.groupBy(*keys, "bin", "value").agg(F.count("*").alias("rows"))
+            distinct = nearby.groupBy(*keys, "bin", "value").agg(F.count("*").alias("rows"))
             candidates = distinct.join(unsettled, [*keys, "bin"])
         candidates = candidates.where(value.between(lo, hi))
         if (largest or 0) <= task_rows(spark):

@@ -126,7 +126,7 @@ def with_cv_fold(flows: DataFrame, folds: int = CV_FOLDS) -> DataFrame:
 
 def uniform_sample(flows: DataFrame, size: int) -> DataFrame:
     """``size`` flows drawn without replacement, numbered by ``id`` as ``row_no``."""
-    drawn = flows.orderBy(ticket("sample")).limit(size)
+    drawn = flows.withColumn("ticket", ticket("sample")).orderBy("ticket").limit(size).drop("ticket")
     return drawn.withColumn("row_no", F.row_number().over(Window.orderBy("id")))
 
 

@@ -4,8 +4,6 @@ import logging
 import time
 from dataclasses import asdict, replace
 
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,14 +24,13 @@ from flowsieve.operators.forest import Forest, ForestSettings
 from flowsieve.operators.preparation import Preparation
 from flowsieve.operators.sampling import train_and_test, with_fold
 from flowsieve.operators.thresholds import DEFAULT_TAU
-from flowsieve.schema import SEED
 from flowsieve.sources.store import Store
 from flowsieve.sources.tables import read_flows
 from flowsieve.workspace import concurrently, materialize, records
 
 log = logging.getLogger(__name__)
 
-BASELINE_DEPTH = 10
+BASELINE_SETTINGS = ForestSettings(trees=1, max_depth=10, min_split=2, min_leaf=1)
 SCORE_COLUMNS = ("id", "attack_cat", "label", "fold", "p_attack", "tau")
 
 
@@ -48,24 +45,18 @@ def _with_pred(scored: DataFrame) -> DataFrame:
 
 
 def publish_baseline(split: DataFrame, preparation: Preparation, store: Store) -> DataFrame:
-    """Publish ``baseline_tree``, ``baseline_scores`` for both folds and ``baseline_metrics``."""
+    """Publish the bundle ``baseline_tree``, ``baseline_scores`` for both folds and ``baseline_metrics``."""
     started = time.perf_counter()
-    learner = DecisionTreeClassifier(labelCol="target", weightCol="weight", maxDepth=BASELINE_DEPTH, seed=SEED)
-    tree = learner.fit(Examples.of(train_and_test(split)[0], preparation).rows)
+    tree = Forest.fit(Examples.of(train_and_test(split)[0], preparation), BASELINE_SETTINGS)
     seconds = round(time.perf_counter() - started, 3)
-    shape = {"depth": tree.depth, "leaves": (tree.numNodes + 1) // 2}
+    detector, shape = Detector(preparation, tree, name="decision tree"), tree.shape()
 
-    scored = tree.transform(preparation.vectorize(split)).withColumns(
-        {"p_attack": vector_to_array("probability")[1], "tau": F.lit(DEFAULT_TAU)}
-    )
-    scores = store.write_table("baseline_scores", _with_pred(scored.select(*SCORE_COLUMNS)))
+    scores = store.write_table("baseline_scores", _with_pred(detector.score(split).select(*SCORE_COLUMNS)))
     metrics = metric_record(train_and_test(scores)[1])
     if failed := [name for name in ("accuracy", "precision", "recall", "f1") if not metrics[name] > 0]:
         raise ValueError(f"The baseline tree has learned nothing: its test {', '.join(failed)} is 0.")
-    with store.publishing("baseline_tree") as folder:
-        tree.save((folder / "tree").uri)
-        preparation.save(folder / "preparation")
-    store.write_document("baseline_metrics", {"name": "decision tree", **metrics, **shape, "train_seconds": seconds})
+    detector.publish(store, "baseline_tree")
+    store.write_document("baseline_metrics", {"name": detector.name, **metrics, **shape, "train_seconds": seconds})
     return scores.withColumns({name: F.lit(value) for name, value in shape.items()})
 
 

@@ -33,7 +33,7 @@ def read_capture_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_upload_files(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files to be scored as ``uploads``, one row per file."""
+    """CSV files to be scored as ``uploads``, one row per file. Spark passes over files of no bytes."""
     return spark.read.text(path, wholetext=True).select(
         F.xxhash64("_metadata.file_path").alias("upload_id"),
         _received_at(),

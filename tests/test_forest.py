@@ -4,12 +4,13 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.sql import functions as F
 
 from flowsieve.operators.examples import Examples
 from flowsieve.operators.forest import BUSY_TASKS, Forest, ForestSettings, held_out_fold
 from flowsieve.operators.preparation import Preparation
+from flowsieve.plans.training import BASELINE_SETTINGS
 from flowsieve.schema import SEED
 from flowsieve.sources.tables import read_flows
 
@@ -53,6 +54,14 @@ def test_probabilities_and_importances_equal_spark_ml(flows, preparation):
     np.testing.assert_allclose(found, model.featureImportances.toArray(), atol=1e-12)
 
 
+def test_a_forest_of_one_tree_is_spark_mls_decision_tree(flows, preparation, examples):
+    tree = Forest.fit(examples, BASELINE_SETTINGS)
+    model = DecisionTreeClassifier(labelCol="target", weightCol="weight", maxDepth=10, seed=SEED).fit(examples.rows)
+    expected = [row.probability for row in model.transform(examples.rows).orderBy("id").collect()]
+    np.testing.assert_allclose(scores(flows, preparation, tree.probabilities()), expected, atol=1e-8)
+    assert tree.shape() == {"depth": model.depth, "leaves": (model.numNodes + 1) // 2}
+
+
 def test_cutting_short_equals_stopping_a_plain_walk_early(flows, preparation, examples, forest):
     nodes = {(node.tree, node.node): node for node in forest.nodes.collect()}
 

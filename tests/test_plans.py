@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter at scale but change no result."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 
@@ -59,6 +60,12 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     assert fresh_folder(spark, "test").startswith(named) and fresh_folder(spark, "test") != fresh_folder(spark, "test")
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="Set spark.checkpoint.dir"):
+        fresh_folder(cluster, "test")
+
+
 def test_tuning_leaves_the_sessions_own_setting_alone(spark):
     with settings(spark, {METHOD_LIMIT: "12345"}):
         tune(spark)
