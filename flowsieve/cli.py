@@ -18,6 +18,7 @@ from flowsieve.streaming.run import Intake
 
 IMPORTERS = {
     "capture_lines": raw.read_capture_files,
+    "flows": raw.read_ingested_flows,
     "uploads": raw.read_upload_files,
     "requests": raw.read_request_files,
     "response_policy": raw.read_policy_file,
@@ -65,7 +66,7 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
 
     load = commands.add_parser("import", parents=[common], help="make a new input table from loose files")
     load.add_argument("table", choices=IMPORTERS)
-    load.add_argument("path", help="a file, folder or pattern")
+    load.add_argument("path", help="a file or folder; for flows, the output folder of ingest_capture_files")
     return parser
 
 

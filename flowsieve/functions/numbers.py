@@ -19,7 +19,7 @@ def finite_or_null(number: Column) -> Column:
 
 
 def _numeral_value(text: Column) -> Column:
-    return F.when(text.rlike(DECIMAL_NUMERAL), text.cast("double"))
+    return F.when(text.rlike(DECIMAL_NUMERAL), text.try_cast("double"))
 
 
 def parse_decimal(text: Column) -> Column:

@@ -117,10 +117,9 @@ class Preparation:
                 first += size
         sized = rows.withMetadata("numbers", {"ml_attr": {"num_attrs": len(self.numeric)}})
         assembled = VectorAssembler(inputCols=[*parts, "numbers"], outputCol="features").transform(sized)
-        # Without its name for every column, the vector's metadata stays small in plans and files.
-        return assembled.drop(*parts, "numbers", *SLOTS.values()).withMetadata(
-            "features", {"ml_attr": {"num_attrs": self.width}}
-        )
+        # The assembler names every position in the metadata, which would bloat each plan and task.
+        unnamed = {"ml_attr": {"num_attrs": self.width}}
+        return assembled.drop(*parts, "numbers", *SLOTS.values()).withMetadata("features", unnamed)
 
     def _with_slots(self, flows: DataFrame) -> DataFrame:
         for name, slot in SLOTS.items():

@@ -40,6 +40,17 @@ def _brackets(histogram: DataFrame, search: Sequence[str]) -> DataFrame:
     return holding.select(*search, offset.alias("offset"), "rows", "lo", "hi")
 
 
+def _inside(binned: DataFrame, brackets: DataFrame, keys: Sequence[str], count: int, bins: Sequence[int]) -> DataFrame:
+    """Each of ``count`` brackets, which lie in the given bins, with the values between its ends."""
+    # Bins come from a fixed, small range. Testing for them is much cheaper than probing the join.
+    nearby = binned.where(f"bin IN ({', '.join(f'{number}L' for number in bins)})")
+    if count * BRACKET_BYTES <= broadcast_bytes(binned.sparkSession):
+        brackets = F.broadcast(brackets)
+    else:
+        nearby = nearby.groupBy(*keys, "bin", "value").agg(F.count("*").alias("rows"))
+    return nearby.join(brackets.drop("rows"), [*keys, "bin"]).where("value BETWEEN lo AND hi")
+
+
 def values_at_ranks(
     values: DataFrame, keys: Sequence[str], ranks: Column, bin_of: Callable[[Column], Column] = magnitude_bin
 ) -> DataFrame:
@@ -48,9 +59,8 @@ def values_at_ranks(
     ``ranks`` is an array of positions, counted from 0; it may use the keys and the group's size
     ``n``. Returns the keys, ``n``, ``rank`` and ``value``.
     """
-    spark = values.sparkSession
-    value, lo, hi = F.col("value"), F.col("lo"), F.col("hi")
     search = [*keys, "bin", "n", "rank"]
+    value, lo, hi = F.col("value"), F.col("lo"), F.col("hi")
     binned = values.select(*keys, "value", bin_of(value).alias("bin"), F.lit(1).alias("rows"))
     wanted = (
         _histogram(binned, keys, F.col("bin"))
@@ -58,34 +68,26 @@ def values_at_ranks(
         .withColumn("rank", F.explode(F.array_distinct(ranks)))
         .withColumns({"bin": F.col("part"), "offset": F.col("rank")})
     )
-    brackets = _brackets(wanted, search)
 
+    # A bracket is settled once its rank falls on one of its ends, which includes all ranks of a lone value.
     answer = F.when((lo == hi) | (F.col("offset") == 0), lo).when(F.col("offset") == F.col("rows") - 1, hi)
     width = hi.cast("double") - lo.cast("double")
-    found = []
+    finer = F.coalesce(F.floor(F.try_divide(value.cast("double") - lo, width) * NARROWING_BINS), F.lit(0))
+    brackets, settled = _brackets(wanted, search), []
     while True:
         brackets = materialize(brackets)
-        found.append(brackets.where(answer.isNotNull()))
+        settled.append(brackets.where(answer.isNotNull()))
         unsettled = brackets.where(answer.isNull())
         divisible_rows = F.when(width > 0, F.col("rows"))
         count, largest, bins = unsettled.agg(F.count("*"), F.max(divisible_rows), F.collect_set("bin")).first()
         if not count:
             break
-        unsettled = unsettled.drop("rows")
-        # Bins come from a fixed, small range. Testing for them is much cheaper than probing the join.
-        nearby = binned.where(f"bin IN ({', '.join(f'{number}L' for number in bins)})")
-        if count * BRACKET_BYTES <= broadcast_bytes(spark):
-            candidates = nearby.join(F.broadcast(unsettled), [*keys, "bin"])
-        else:
-            distinct = nearby.groupBy(*keys, "bin", "value").agg(F.count("*").alias("rows"))
-            candidates = distinct.join(unsettled, [*keys, "bin"])
-        candidates = candidates.where(value.between(lo, hi))
-        if (largest or 0) <= task_rows(spark):
-            found.append(_brackets(_histogram(candidates, [*search, "offset"], value), search))
+        candidates = _inside(binned, unsettled, keys, count, bins)
+        if (largest or 0) <= task_rows(values.sparkSession):
+            settled.append(_brackets(_histogram(candidates, [*search, "offset"], value), search))
             break
-        finer = F.coalesce(F.floor(F.try_divide(value.cast("double") - lo, width) * NARROWING_BINS), F.lit(0))
         brackets = _brackets(_histogram(candidates, [*search, "offset"], finer), search)
-    return reduce(DataFrame.unionByName, found).select(*keys, "n", "rank", answer.alias("value"))
+    return reduce(DataFrame.unionByName, settled).select(*keys, "n", "rank", answer.alias("value"))
 
 
 def _position(fraction: float) -> Column:

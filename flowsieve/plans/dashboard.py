@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flowsieve.functions.alerts import log_message, truly_attack
 from flowsieve.functions.metrics import COUNTS, acceptance_gates, is_flagged
 from flowsieve.operators import events
+from flowsieve.operators.detector import TOP_FEATURES, Detector
 from flowsieve.operators.evaluation import metrics_with_area, multiclass_report, recall_by_family
 from flowsieve.operators.latency import headline_speed
 from flowsieve.operators.sampling import quota_sample
@@ -16,10 +17,13 @@ from flowsieve.sources.tables import read_events, read_flows, read_judged, read_
 from flowsieve.workspace import concurrently, materialize, records
 
 
-def telemetry_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def telemetry_snapshot(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Build the champion's headline record: volumes, test quality, target badges and scoring speed.
 
     Publishes it as ``telemetry``, together with its recall per family and every run's test metrics.
+    With ``model_dir``, the snapshot also names the fifteen features that drive the published detector.
     """
     judged = read_judged(spark, data_dir, "test")
     runs = read_runs(spark, data_dir).select("run_id", "model_name", "is_champion")
@@ -42,6 +46,9 @@ def telemetry_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     every_run = records(models.withColumn("specificity", 1 - F.col("fpr")).orderBy("run_id"), "runs", decimals=6)
     snapshot = {"champions": records(headline, "champions", decimals=6), "families": families, "models": every_run}
+    if model_dir:
+        ranked = Detector.load(Store(spark, model_dir)).ranked_features()
+        snapshot["features"] = records(ranked.orderBy("place").limit(TOP_FEATURES), "features", decimals=6)
     Store(spark, out_dir).write_document("telemetry", snapshot)
     return headline
 

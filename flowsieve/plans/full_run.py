@@ -21,7 +21,8 @@ from flowsieve.plans.features import publish_preparation
 from flowsieve.plans.ingest import ingest_capture_files
 from flowsieve.plans.profiling import publish_profile
 from flowsieve.schema import TEXT_FEATURES
-from flowsieve.sources.captures import read_captured_flows
+from flowsieve.session import tune
+from flowsieve.sources.captures import as_corpus, read_captured_flows
 from flowsieve.sources.store import Store
 from flowsieve.sources.tables import read_policy
 from flowsieve.workspace import concurrently, small_frame
@@ -42,13 +43,14 @@ class FullRun:
     """One method per stage. Each reads only the input tables and what earlier stages have published."""
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
+        tune(spark)
         self.spark, self.data_dir, self.store = spark, data_dir, Store(spark, out_dir)
 
     def ingest(self) -> None:
         ingest_capture_files(self.spark, self.data_dir, self.store.root.uri)
 
     def profile(self) -> None:
-        publish_profile(self._flows().withColumn("source_set", F.lit("captures")), self.store)
+        publish_profile(self._flows(), self.store)
 
     def split(self) -> None:
         folds = self.store.write_table("folds", with_fold(self._flows()), ["fold"])
@@ -121,8 +123,7 @@ class FullRun:
         return counts.withColumn("tau", F.lit(self._tau()))
 
     def _flows(self) -> DataFrame:
-        # Ids start again in every file, so a flow is known by where it came from.
-        return read_captured_flows(self.store).withColumn("id", F.xxhash64("file_name", "line_no"))
+        return as_corpus(read_captured_flows(self.store))
 
     def _folds(self) -> DataFrame:
         return self.store.read_table("folds")

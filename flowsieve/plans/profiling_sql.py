@@ -25,7 +25,7 @@ UNION ALL SELECT 'attack_cat_counts', attack_cat, count(*) FROM clean GROUP BY a
 COLUMN_QUALITY = f"""
 SELECT feature, if({IS_HEAVY}, 'heavy', 'plain') AS kind,
     count(*) FILTER (value IS NULL) AS null_cells,
-    count(*) FILTER (isnan(value)) AS nan_cells,
+    count(*) FILTER (NOT isfinite(value) AND NOT isinf(value)) AS nan_cells,
     count(*) FILTER (isinf(value)) AS inf_cells,
     count(*) FILTER ({finite("value")} < 0) AS negative_cells,
     count(DISTINCT {finite("value")}) AS distinct_values,

@@ -117,6 +117,22 @@ def read_captured_flows(store: Store) -> DataFrame:
     return store.read_table("captures").where(F.col("part") == "flows").select("file_name", "line_no", *CAPTURE_COLUMNS)
 
 
+def as_corpus(captured: DataFrame) -> DataFrame:
+    """Captured flows with the ``id``, ``sensor_id`` and ``source_set`` that the corpus has.
+
+    A file's own ids start again at 1, so a flow is known by its file and line. Each file counts as
+    a sensor, and belongs to the testing set if its name has 'testing' in it.
+    """
+    is_testing = F.substring_index("file_name", "/", -1).contains("testing")
+    return captured.withColumns(
+        {
+            "id": F.xxhash64("file_name", "line_no"),
+            "sensor_id": F.xxhash64("file_name"),
+            "source_set": F.when(is_testing, "testing").otherwise("training"),
+        }
+    )
+
+
 def read_quarantine(store: Store) -> DataFrame:
     """The lines that could not be used, with their raw text and fault."""
     quarantine = store.read_table("captures").where(F.col("part") == "quarantine")

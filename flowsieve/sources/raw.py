@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.text import is_blank
 from flowsieve.operators.ordering import running_totals
-from flowsieve.schema import TABLE_SCHEMAS
+from flowsieve.schema import FEATURES, TABLE_SCHEMAS, TARGETS
+from flowsieve.sources.captures import as_corpus, read_captured_flows
+from flowsieve.sources.store import Store
 
 
 def _received_at() -> Column:
@@ -32,6 +34,12 @@ def read_capture_files(spark: SparkSession, path: str) -> DataFrame:
     return _numbered_lines(spark, path).select("file_name", "line_no", "line_text")
 
 
+def read_ingested_flows(spark: SparkSession, path: str) -> DataFrame:
+    """The usable flows that an ingest has published in the folder ``path``, as the table ``flows``."""
+    corpus = as_corpus(read_captured_flows(Store(spark, path)))
+    return corpus.select("id", "sensor_id", "source_set", *FEATURES, *TARGETS)
+
+
 def read_upload_files(spark: SparkSession, path: str) -> DataFrame:
     """CSV files to be scored as ``uploads``, one row per file. Spark passes over files of no bytes."""
     return spark.read.text(path, wholetext=True).select(

@@ -1,12 +1,14 @@
 """Importing loose files, and the command line."""
 
+import pandas as pd
 import pytest
 
 from flowsieve import cli
 from flowsieve.schema import TABLE_SCHEMAS
 from flowsieve.sources import raw
+from flowsieve.sources.captures import CAPTURE_COLUMNS
 from flowsieve.sources.store import Store
-from tests.support import settings
+from tests.support import flow, settings
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path):
@@ -45,6 +47,20 @@ def test_a_loose_file_goes_from_import_to_a_published_result(spark, tmp_path, ou
     assert result[1:] == ("accepted", 1, 40, "night shift+1_enriched.csv")
 
 
+def test_two_csv_partitions_become_the_labelled_corpus(spark, tmp_path, out_dir):
+    (tmp_path / "captures").mkdir()
+    for name, classes in (("training-set.csv", ["Normal", "DoS", "DoS"]), ("testing-set.csv", ["Normal"])):
+        rows = pd.DataFrame([flow(at, attack_cat) for at, attack_cat in enumerate(classes, 1)])
+        rows[list(CAPTURE_COLUMNS)].to_csv(tmp_path / "captures" / name, index=False, encoding="utf-8-sig")
+    tables = ["--data-dir", str(tmp_path)]
+    cli.main(["import", "capture_lines", str(tmp_path / "captures"), *tables])
+    cli.main(["stage", "ingest", *tables, "--out-dir", out_dir])
+    cli.main(["import", "flows", out_dir, *tables])
+    flows = spark.read.parquet(str(tmp_path / "flows.parquet"))
+    assert ", ".join(map(" ".join, flows.dtypes)) == TABLE_SCHEMAS["flows"]
+    assert dict(flows.dropDuplicates(["id"]).groupBy("source_set").count().collect()) == {"training": 3, "testing": 1}
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     lines = capsys.readouterr().out.splitlines()

@@ -7,12 +7,14 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.sql import functions as F
 
+from flowsieve.operators.detector import fit_two_stages
 from flowsieve.operators.examples import Examples
 from flowsieve.operators.forest import BUSY_TASKS, Forest, ForestSettings, held_out_fold
 from flowsieve.operators.preparation import Preparation
 from flowsieve.plans.training import BASELINE_SETTINGS
 from flowsieve.schema import SEED
 from flowsieve.sources.tables import read_flows
+from tests.support import flow, write_tables
 
 SETTINGS = ForestSettings(trees=6, max_depth=9, min_split=2, min_leaf=2)
 
@@ -101,6 +103,14 @@ def test_classes_weigh_the_same(examples):
     assert totals == pytest.approx([examples.rows.count() / 2] * 2)
 
 
+def test_a_corpus_with_one_family_and_unknown_features_still_gives_a_detector(spark, tmp_path):
+    gaps = {"service": None, "dur": None}
+    rows = [flow(at, "DoS" if at % 2 else "Normal", sttl=float(at % 2), **gaps) for at in range(60)]
+    flows = read_flows(spark, write_tables(tmp_path, flows=rows))
+    scored = fit_two_stages(flows).score(flows).select("attack_cat", "family_proba").distinct()
+    assert dict(scored.collect()) == {"Normal": None, "DoS": [("DoS", 1.0)]}
+
+
 def test_nothing_to_learn_from_is_said_plainly(flows, preparation):
     with pytest.raises(ValueError, match="no flows to learn label from"):
         Examples.of(flows.limit(0), preparation)

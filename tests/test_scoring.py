@@ -3,6 +3,7 @@
 import csv
 import shutil
 from collections import Counter
+from dataclasses import replace
 
 import pandas as pd
 import pytest
@@ -10,9 +11,10 @@ import pytest
 from flowsieve.operators.batches import RESULT_COLUMNS
 from flowsieve.operators.detector import Detector
 from flowsieve.plans import scoring
-from flowsieve.plans.dashboard import alert_drill, inspector_flows
+from flowsieve.plans.dashboard import alert_drill, inspector_flows, telemetry_snapshot
 from flowsieve.plans.scoring_sql import ALIGN_REQUESTS, ALIGN_UPLOAD_ROWS, UPLOAD_ADMISSION, UPLOAD_LABEL_CHECK
 from flowsieve.plans.speed import BATCH_SIZES, scoring_throughput_benchmark
+from flowsieve.plans.training import train_detector
 from flowsieve.schema import FEATURES
 from flowsieve.sources import uploads
 from flowsieve.sources.store import Store
@@ -157,6 +159,22 @@ def test_inspector_flows_are_the_median_scored_ones(spark, small_dir, model_dir)
         assert (preset.candidates, preset.id, preset.state) == (len(pool), middle.id, middle.state)
 
 
+def test_telemetry_can_name_the_detectors_leading_features(spark, small_dir, model_dir, out_dir):
+    telemetry_snapshot(spark, small_dir, out_dir, model_dir)
+    features = Store(spark, out_dir).read_document("telemetry")["features"]
+    assert [feature["place"] for feature in features] == list(range(1, 16))
+
+
+def test_a_champion_without_a_second_stage_is_refused_until_it_is_completed(spark, awkward_dir, model_dir, out_dir):
+    store = Store(spark, out_dir)
+    replace(Detector.load(Store(spark, model_dir)), families=None, tau=0.33).publish(store)
+    with pytest.raises(ValueError, match="has no family model"):
+        scoring.score_requests(spark, awkward_dir, model_dir=out_dir)
+    train_detector(spark, awkward_dir, out_dir)
+    completed = Detector.load(store)
+    assert completed.tau == 0.33 and "Tunnelling" in completed.families.classes
+
+
 def test_the_drill_logs_the_review_set_in_order(spark, medium_dir, model_dir, out_dir):
     rows = alert_drill(spark, medium_dir, out_dir, model_dir).orderBy("place").collect()
     assert len(rows) == 20 and all(row.message.count("\n") == (5 if row.verdict == "ATTACK" else 1) for row in rows)
