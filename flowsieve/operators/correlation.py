@@ -109,18 +109,18 @@ def _correlate(rows: DataFrame, to_scores: Callable[[np.ndarray], np.ndarray]) -
 
 
 def _correlate_by_tables(rows: DataFrame, tables: Sequence[tuple[np.ndarray, np.ndarray]]) -> RankCorrelation:
-    """Score rows in place against each variable's sorted values and their counts."""
+    """Score rows in place against each variable's sorted distinct values and their counts."""
     shared = rows.sparkSession.sparkContext.broadcast(
         [(values, np.concatenate([[0], np.cumsum(counts)])) for values, counts in tables]
     )
 
+    def score(column: np.ndarray, values: np.ndarray, before: np.ndarray) -> np.ndarray:
+        at = values.searchsorted(column)
+        past = at + (values.take(at, mode="clip") == column)
+        return before[at] + before[past] - before[-1]
+
     def to_scores(block: np.ndarray) -> np.ndarray:
-        return np.column_stack(
-            [
-                up_to[values.searchsorted(column, "left")] + up_to[values.searchsorted(column, "right")] - up_to[-1]
-                for column, (values, up_to) in zip(block.T, shared.value)
-            ]
-        )
+        return np.column_stack([score(column, *table) for column, table in zip(block.T, shared.value)])
 
     try:
         return _correlate(rows, to_scores)
@@ -164,5 +164,4 @@ def estimate_spearman(flows: DataFrame) -> RankCorrelation:
     inner = F.percentile_approx("value", fractions, QUANTILE_STEPS)
     cells = rows.select(F.posexplode("values").alias("variable", "value"))
     found = cells.groupBy("variable").agg(F.concat(F.array(F.min("value")), inner, F.array(F.max("value"))))
-    grids = [np.array(grid) for _, grid in sorted(found.collect())]
-    return _correlate_by_tables(rows, [(grid, np.ones(len(grid))) for grid in grids])
+    return _correlate_by_tables(rows, [np.unique(grid, return_counts=True) for _, grid in sorted(found.collect())])

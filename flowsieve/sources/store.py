@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowsieve.sources.files import Location
 from flowsieve.workspace import fresh_folder, with_decimals
@@ -79,7 +80,10 @@ class Store:
         columns: Sequence[str] = ("*",),
     ) -> None:
         """Publish a report, whose size does not follow the data's, as one ordered CSV file."""
-        ordered = with_decimals(report, decimals).repartition(1).sortWithinPartitions(*order_by).select(*columns)
+        if decimals is not None:
+            doubles = [column for column, kind in report.dtypes if kind == "double"]
+            report = report.withColumns({each: F.col(each).try_cast(f"decimal(38,{decimals})") for each in doubles})
+        ordered = report.repartition(1).sortWithinPartitions(*order_by).select(*columns)
         with self.publishing(name) as folder:
             ordered.write.csv(folder.uri, header=True, escape='"')
 

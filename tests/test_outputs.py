@@ -1,6 +1,7 @@
 """What the batch jobs publish, and that publishing again replaces rather than adds."""
 
 import logging
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -123,7 +124,7 @@ def test_rejected_uploads_are_set_aside(spark, awkward_dir, out_dir, store):
 def test_security_report_names_the_runs_that_do_not_add_up(spark, awkward_dir, out_dir, store):
     families = evaluation.security_evaluation(spark, awkward_dir, out_dir)
     lines, report = published_csv(store, "family_recall"), store.read_document("security_report")
-    assert len(lines) == families.count() and all(len(line["ci_hi"]) <= 8 for line in lines)
+    assert len(lines) == families.count() and all(re.fullmatch(r"(\d\.\d{6})?", line["ci_hi"]) for line in lines)
     assert [run["run_id"] for run in report["runs"]] == [1, 2, 3, 4, 5, 7]
     assert {"tp", "false_alarms_per_10k", "families_below_target"} <= set(report["runs"][0])
     assert (7, "all_scored") in {(failure["run_id"], failure["check_name"]) for failure in report["failed_checks"]}
