@@ -161,6 +161,7 @@ def majority_labels(flows: DataFrame) -> DataFrame:
         .withColumns({name: measure.over(vector) for name, measure in measures.items()})
         .drop("fingerprint")
     )
+    # One row per hot vector, of which there is a fixed number per shuffle partition.
     floods = rows.where(hot).groupBy("vector").agg(*[measure.alias(name) for name, measure in measures.items()])
     majority = majority_is_attack().cast("int")
     return ordinary.unionByName(rows.where(hot).join(F.broadcast(floods), "vector")).select(

@@ -114,6 +114,7 @@ def typical_examples(scored: DataFrame, key: str) -> DataFrame:
     eligible = scored.where(F.col("truth").isin(classes)).withColumn("fallback", ~preferred)
     falls_back = dict(eligible.groupBy("truth").agg(F.bool_and("fallback")).collect())
     pools = [(name, truth, falls_back[truth]) for name, truth, _, _ in PRESETS if truth in falls_back]
+    # At most one row per preset.
     presets = small_frame(scored.sparkSession, pools, "preset string, truth string, fallback boolean")
     candidates = eligible.join(F.broadcast(presets), ["truth", "fallback"])
     return (

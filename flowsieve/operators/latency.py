@@ -65,6 +65,7 @@ def single_core_histograms(calls: DataFrame) -> DataFrame:
         (batch, HISTOGRAMS[batch][1], *((least, most) if least < most else (least - 0.5, most + 0.5)))
         for batch, least, most in values.groupBy("batch_size").agg(F.min(value), F.max(value)).collect()
     ]
+    # One row per histogram.
     ranges = small_frame(calls.sparkSession, spans, "batch_size int, bins int, lo double, hi double")
 
     def edge(number: Column) -> Column:
