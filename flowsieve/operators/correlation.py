@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.functions.numbers import constant
-from flowsieve.operators.joins import lookup
+from flowsieve.operators.joins import has_hot_key, join_around
 from flowsieve.operators.ordering import running_totals
 from flowsieve.schema import NUMERIC_FEATURES
 from flowsieve.session import broadcast_bytes
@@ -133,7 +133,8 @@ def _correlate_by_join(cells: DataFrame, counts: DataFrame) -> RankCorrelation:
     ranked = running_totals(counts, ["variable"], ["value"], {"up_to": F.col("count")})
     score = 2 * F.col("up_to") - F.col("count") - F.col("up_to_overall")
     scores = materialize(ranked.select("variable", "value", score.cast("double").alias("score")))
-    scored = lookup(cells, scores, ["variable", "value"], small=False)
+    keys = ["variable", "value"]
+    scored = join_around(has_hot_key(counts, keys, weight=F.col("count")), cells, scores, keys)
     slots = ", ".join(f"max(if(variable = {at}, score, NULL))" for at in range(len(VARIABLES)))
     return _correlate(scored.groupBy("id").agg(F.expr(f"array({slots})").alias("values")), lambda block: block)
 

@@ -35,24 +35,29 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A predicate that holds for the most frequent keys of ``rows``.
+def has_hot_key(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> Column:
+    """A predicate that holds for the most frequent keys of ``rows``, each counting ``weight`` times.
 
     It names a fixed number of keys per shuffle partition, so the hot keys are few enough to
     broadcast and every other key holds only a fraction of an average partition.
     """
     most = HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     fingerprint = f"xxhash64({', '.join(keys)})"
-    counts = rows.groupBy(F.expr(fingerprint).alias("fingerprint")).count()
+    counts = rows.groupBy(F.expr(fingerprint).alias("fingerprint")).agg(F.sum(F.lit(weight)).alias("count"))
     hot = [f"{row.fingerprint}L" for row in counts.orderBy(F.desc("count")).limit(most).collect()]
     return F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else F.lit(False)
 
 
+def join_around(hot: Column, rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which the rows of hot keys stay where they are, and only the others are shuffled."""
+    in_place = rows.where(hot).join(F.broadcast(table.where(hot)), list(keys), "left")
+    return in_place.unionByName(rows.where(~hot).join(table, list(keys), "left"))
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], small: bool | None = None) -> DataFrame:
     """Left-join ``rows`` to ``table``, which has at most one row per key.
 
-    A small table is broadcast. From a large one only the entries of the hot keys are, so that the
-    rows of those keys stay where they are, and the remaining rows are joined by a shuffle.
+    A small table is broadcast whole; of a large one, only the entries of the hot keys are.
     Pass ``small`` if the table has been measured before.
     """
     keys = list(keys)
@@ -60,6 +65,4 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], small: bool |
         return rows.join(F.broadcast(table), keys, "left")
     if rows.isStreaming:
         return rows.join(table, keys, "left")
-    hot = has_hot_key(rows, keys)
-    in_place = rows.where(hot).join(F.broadcast(table.where(hot)), keys, "left")
-    return in_place.unionByName(rows.where(~hot).join(table, keys, "left"))
+    return join_around(has_hot_key(rows, keys), rows, table, keys)
