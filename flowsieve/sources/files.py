@@ -2,9 +2,12 @@
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+RENAMES_AT_ONCE = 16
+
 
 class Location:
     """A file or folder on the file system that its URI names (HDFS, an object store, a local disk)."""
@@ -12,7 +15,8 @@ class Location:
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
         self.uri = str(uri).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_class(self.uri)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -49,6 +53,18 @@ class Location:
         finally:
             stream.close()
 
+    def change_extensions(self, pattern: str, extension: str) -> None:
+        """Give the files that match a glob another extension. Spark's text writer knows only ``.txt``."""
+
+        def rename(status) -> None:
+            old = status.getPath()
+            new = self._path_class(old.getParent(), old.getName().rpartition(".")[0] + extension)
+            if not self._system.rename(old, new):
+                raise OSError(f"Could not rename {old.toString()}.")
+
+        with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+            list(pool.map(rename, self._system.globStatus(self._path_class(self._path, pattern)) or ()))
+
     def remove(self) -> None:
         self._system.delete(self._path, True)
 

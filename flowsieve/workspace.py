@@ -41,6 +41,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet: compressed, and later reads skip the columns they do not need."""
+    folder = fresh_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def collect_bounded(summary: DataFrame, what: str, limit: int = MAX_SUMMARY_ROWS) -> list[Row]:
     """Fetch a summary that ought to be small, and refuse rather than truncate it if it is not."""
     rows = summary.limit(limit + 1).collect()
