@@ -1,3 +1,10 @@
 """Profile labelled network flows, train intrusion detectors and watch them work, all on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The package's functions travel with the tasks, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

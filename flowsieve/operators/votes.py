@@ -5,14 +5,8 @@ must rebuild, which takes longer than scoring does. Flat arrays are broadcast on
 can also be cut short, which gives the minimum split size that Spark ML lacks.
 """
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-
-# These functions travel with the tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Sized so that a block of rows, a few trees and their walkers stay in the processor's cache.
 CELLS_PER_BLOCK = 400_000
