@@ -7,6 +7,9 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from importlib import import_module
+from types import ModuleType
+
+from pyspark.sql import SparkSession
 
 from flowsieve import plans, streaming
 from flowsieve.plans.full_run import STAGES, FullRun
@@ -25,25 +28,41 @@ IMPORTERS = {
 }
 
 
+def jobs_of(module: ModuleType) -> dict[str, Callable]:
+    """The module's own public functions that need only a session and a data folder."""
+    jobs = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        parameters = inspect.signature(function).parameters.values()
+        required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+        if function.__module__ == module.__name__ and not name.startswith("_") and required == ["spark", "data_dir"]:
+            jobs[name] = function
+    return jobs
+
+
 def find_jobs() -> dict[str, Callable]:
-    """The public functions in ``plans`` and ``streaming`` that need only a session and a data folder."""
+    """The jobs in ``plans`` and ``streaming``."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                parameters = inspect.signature(function).parameters.values()
-                required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-                if function.__module__ == found.name and not name.startswith("_") and required == ["spark", "data_dir"]:
-                    jobs[name] = function
+            jobs |= jobs_of(import_module(found.name))
     return jobs
 
 
-def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--data-dir", required=True, help="the folder with the input tables")
-    common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    common.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+def session_options() -> argparse.ArgumentParser:
+    """The options that every command with a Spark session takes."""
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--data-dir", required=True, help="the folder with the input tables")
+    options.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    options.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    return options
+
+
+def start_session(arguments: argparse.Namespace) -> SparkSession:
+    return build_session(arguments.master, dict(setting.split("=", 1) for setting in arguments.conf))
 
+
+def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
+    common = session_options()
     parser = argparse.ArgumentParser(prog="flowsieve", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
@@ -52,13 +71,14 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs, metavar="job")
     run.add_argument("--out-dir", help="where to publish the job's outputs, and its result as results/<job>")
     run.add_argument("--model-dir", help="where a detector has been published (scoring jobs)")
+    run.add_argument("--bundle", help="which detector of that folder to use, such as detector_new")
+    run.add_argument("--as-rerun", action="store_true", help="register a refit as a rerun (register_trained_runs)")
     run.add_argument("--show", type=int, default=20, metavar="ROWS")
     streams = run.add_argument_group("streaming jobs")
     streams.add_argument("--max-files", type=int, help="the most files per micro-batch")
     streams.add_argument("--max-bytes", type=int, help="the most bytes per micro-batch")
     streams.add_argument("--interval", help="keep running, with one micro-batch per interval, such as '10 seconds'")
     streams.add_argument("--stop-after", type=float, metavar="SECONDS")
-    streams.add_argument("--max-lateness", help="bound the state by dropping rows later than this, such as '7 days'")
 
     stage = commands.add_parser("stage", parents=[common], help="run one stage of the full run by itself")
     stage.add_argument("stage", choices=STAGES)
@@ -79,7 +99,10 @@ def _job_options(job: Callable, arguments: argparse.Namespace) -> dict:
     if intake != Intake() and "intake" not in accepted:
         raise ValueError(f"{arguments.job} is not a streaming job.")
     options = {"out_dir": arguments.out_dir, "model_dir": arguments.model_dir, "intake": intake}
-    return {name: value for name, value in options.items() if name in accepted}
+    given = {name: value for name in ("bundle", "as_rerun") if (value := getattr(arguments, name))}
+    if refused := [name for name in given if name not in accepted]:
+        raise ValueError(f"{arguments.job} has no option {refused[0]}.")
+    return {name: value for name, value in options.items() if name in accepted} | given
 
 
 def _execute(arguments: argparse.Namespace, jobs: dict[str, Callable]) -> None:
@@ -87,7 +110,7 @@ def _execute(arguments: argparse.Namespace, jobs: dict[str, Callable]) -> None:
         for name, job in jobs.items():
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
         return
-    spark = build_session(arguments.master, dict(setting.split("=", 1) for setting in arguments.conf))
+    spark = start_session(arguments)
     if arguments.command == "stage":
         FullRun(spark, arguments.data_dir, arguments.out_dir).run_stage(arguments.stage)
     elif arguments.command == "import":

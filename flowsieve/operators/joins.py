@@ -1,6 +1,8 @@
 """Joining many rows to a table with one row per key, however large the table or hot the key."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,15 +56,34 @@ def join_around(hot: Column, rows: DataFrame, table: DataFrame, keys: Sequence[s
     return in_place.unionByName(rows.where(~hot).join(table, list(keys), "left"))
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], small: bool | None = None) -> DataFrame:
+def join_scattering(hot: Column, rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join that reads ``rows`` only once, as a stream must, and still gives no task a hot key.
+
+    Rows of hot keys get their entry from a broadcast. In the shuffled join that serves the others, they
+    and the rows with a null key are salted all over the partitions and match nothing.
+    """
+    values = [name for name in table.columns if name not in keys]
+    entries = table.select(*keys, F.struct(*values).alias("_entry"), hot.cast("long").alias("_salt"))
+    early = entries.where(hot).select(*keys, F.col("_entry").alias("_early"))
+    settled = reduce(or_, map(F.isnull, keys), hot)
+    salt = F.when(settled, F.xxhash64(*rows.columns).bitwiseOR(2)).otherwise(0)
+    salted = rows.join(F.broadcast(early), list(keys), "left").withColumn("_salt", salt)
+    joined = salted.join(entries, [*keys, "_salt"], "left")
+    return joined.select(*rows.columns, *[F.coalesce("_early", "_entry")[name].alias(name) for name in values])
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], small: bool | None = None, frequency: str | None = None
+) -> DataFrame:
     """Left-join ``rows`` to ``table``, which has at most one row per key.
 
     A small table is broadcast whole; of a large one, only the entries of the hot keys are.
-    Pass ``small`` if the table has been measured before.
+    Pass ``small`` if the table has been measured before. A stream's keys cannot be counted ahead, so
+    for one, ``frequency`` names the table's column that tells how common each key is.
     """
     keys = list(keys)
     if fits_broadcast(table) if small is None else small:
         return rows.join(F.broadcast(table), keys, "left")
     if rows.isStreaming:
-        return rows.join(table, keys, "left")
+        return join_scattering(has_hot_key(table, keys, F.col(frequency)), rows, table, keys)
     return join_around(has_hot_key(rows, keys), rows, table, keys)

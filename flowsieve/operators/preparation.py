@@ -123,8 +123,9 @@ class Preparation:
 
     def _with_slots(self, flows: DataFrame) -> DataFrame:
         for name, slot in SLOTS.items():
-            known = self.vocabulary.where(F.col("feature") == name).selectExpr(f"value AS {name}", f"slot AS {slot}")
-            flows = lookup(flows, known, [name], small=self._vocabulary_is_small)
+            own = self.vocabulary.where(F.col("feature") == name)
+            known = own.selectExpr(f"value AS {name}", f"slot AS {slot}", "training_flows")
+            flows = lookup(flows, known, [name], self._vocabulary_is_small, "training_flows").drop("training_flows")
         return flows
 
     @cached_property

@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.flowsieve.broadcastBytes"
 TASK_ROWS = "spark.flowsieve.taskRows"
+FIT_ROWS = "spark.flowsieve.fitRows"
+REWRITE_BYTES = "spark.flowsieve.rewriteBytes"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 
@@ -18,6 +20,16 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "2000000"))
 
 
+def fit_rows(spark: SparkSession) -> int:
+    """The most labelled flows that one model is fitted on. All flows are still prepared and scored."""
+    return int(spark.conf.get(FIT_ROWS, "1000000"))
+
+
+def rewrite_bytes(spark: SparkSession) -> int:
+    """The largest live table that a stream rewrites for every micro-batch, rather than amending it."""
+    return int(spark.conf.get(REWRITE_BYTES, str(64 << 20)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 

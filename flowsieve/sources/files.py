@@ -1,11 +1,13 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import hashlib
 import json
 import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+BYTES_PER_WRITE = 1 << 20
 RENAMES_AT_ONCE = 16
 
 
@@ -22,6 +24,14 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
+
+    def qualified_uri(self) -> str:
+        """The URI with its scheme, also if that is the default file system's."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -38,38 +48,50 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
-    def read_json(self) -> dict | list:
+    def read(self) -> bytes:
         stream = self._system.open(self._path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create(self, text: str = "") -> None:
+    def read_json(self) -> dict | list:
+        return json.loads(self.read())
+
+    def identity(self) -> str:
+        """A digest of the names, sizes and modification times of the file, or of all files below the folder."""
+        listing, files = self._system.listFiles(self._path, True), []
+        while listing.hasNext():
+            status = listing.next()
+            files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
+
+    def create(self, content: bytes = b"") -> None:
         """Write a new small file. An existing one is never overwritten."""
         stream = self._system.create(self._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            for start in range(0, len(content), BYTES_PER_WRITE):
+                stream.write(bytearray(content[start : start + BYTES_PER_WRITE]))
         finally:
             stream.close()
 
     def change_extensions(self, pattern: str, extension: str) -> None:
         """Give the files that match a glob another extension. Spark's text writer knows only ``.txt``."""
 
-        def rename(status) -> None:
-            old = status.getPath()
-            new = self._path_class(old.getParent(), old.getName().rpartition(".")[0] + extension)
-            if not self._system.rename(old, new):
-                raise OSError(f"Could not rename {old.toString()}.")
+        def rename(old) -> None:
+            name = old.toString()
+            if not self._system.rename(old, self._path_class(name.rpartition(".")[0] + extension)):
+                raise OSError(f"Could not rename {name}.")
 
+        found = self._system.globStatus(self._path_class(self._path, pattern))
         with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
-            list(pool.map(rename, self._system.globStatus(self._path_class(self._path, pattern)) or ()))
+            list(pool.map(rename, getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found) or ()))
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
 
     def create_json(self, document: dict | list) -> None:
-        self.create(json.dumps(_strict(document), indent=2, ensure_ascii=False) + "\n")
+        self.create(json.dumps(_strict(document), indent=2, ensure_ascii=False).encode() + b"\n")
 
 
 def _strict(value):

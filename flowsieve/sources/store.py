@@ -4,9 +4,11 @@ import logging
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowsieve.sources.files import Location
 from flowsieve.workspace import fresh_folder, with_decimals
@@ -16,6 +18,10 @@ log = logging.getLogger(__name__)
 PUBLISHED = "_PUBLISHED"
 DOCUMENT = "document.json"
 
+# Rows that amend a table lie inside its version. Parquet readers skip names that start with an underscore.
+CHANGES = "_changes"
+CHANGED_KEYS = "_keys.json"
+
 
 class Store:
     """Named outputs, each kept as ``<root>/<name>/v<number>``.
@@ -68,8 +74,26 @@ class Store:
             rows.write.partitionBy(*partition_by).parquet(folder.uri)
         return self.spark.read.schema(rows.schema).parquet(folder.uri)
 
-    def read_table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.current(name).uri)
+    def amend_table(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add rows to the current version of a table without rewriting it. They replace those with the same keys."""
+        with Store(self.spark, self.current(name).uri).publishing(CHANGES) as folder:
+            rows.write.parquet(folder.uri)
+            (folder / CHANGED_KEYS).create_json(keys)
+
+    def amendments(self, version: Location) -> list[Location]:
+        """The folders that ``amend_table`` has added to a version, newest first."""
+        return list(Store(self.spark, version.uri).versions(CHANGES))
+
+    def read_table(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The current version of a table, with all its amendments."""
+        version, reader = self.current(name), self.spark.read.schema(schema) if schema else self.spark.read
+        table, changes = reader.parquet(version.uri), self.amendments(version)
+        if not changes:
+            return table
+        layers = [*(reader.schema(table.schema).parquet(change.uri) for change in changes), table]
+        stacked = reduce(DataFrame.union, [layer.withColumn("_age", F.lit(age)) for age, layer in enumerate(layers)])
+        newest = F.min_by(F.struct(*table.columns), "_age").alias("_row")
+        return stacked.groupBy(*(changes[0] / CHANGED_KEYS).read_json()).agg(newest).select("_row.*")
 
     def write_csv(
         self,
@@ -92,10 +116,16 @@ class Store:
         with self.publishing(name) as folder:
             with_decimals(rows, decimals).write.json(folder.uri, ignoreNullFields=False)
 
-    def write_text(self, name: str, lines: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Publish the one column that is not a partition column as UTF-8 text."""
+    def write_text(self, name: str, lines: DataFrame) -> None:
+        """Publish one column as UTF-8 text."""
+        with self.publishing(name) as folder:
+            lines.write.text(folder.uri)
+
+    def write_csv_lines(self, name: str, lines: DataFrame, partition_by: Sequence[str]) -> None:
+        """Publish lines that are already in CSV form, exactly as they are, in files that end in ``.csv``."""
         with self.publishing(name) as folder:
             lines.write.partitionBy(*partition_by).text(folder.uri)
+            folder.change_extensions("*/" * len(partition_by) + "part-*.txt", ".csv")
 
     def write_document(self, name: str, document: dict | list) -> None:
         """Publish one JSON document."""

@@ -23,7 +23,7 @@ def stream_alert_log(
     ``alert_log``; each hop is exactly once.
     """
     with StreamRun(spark, data_dir, out_dir, intake) as run:
-        events = run.once_each(run.read("detector_events"), ["event_id"])
+        events = run.read("detector_events").dropDuplicates(["event_id"])
         enriched = enrich(events, read_policy(spark, data_dir))
         messages = enriched.select("event_id", log_message().alias("message"))
         path = run.append("alert_messages", messages)
@@ -37,7 +37,8 @@ def stream_counters(
     """Keep ``sensor_counters``: events, alerts, misses, false alarms and mean latency per sensor."""
     with StreamRun(spark, data_dir, out_dir, intake) as run:
         counters = (
-            run.once_each(run.read("detector_events"), ["event_id"])
+            run.read("detector_events")
+            .dropDuplicates(["event_id"])
             .groupBy("sensor_id")
             .agg(
                 F.count("*").alias("total"),
@@ -58,7 +59,9 @@ def stream_daily_family_alerts(
     """Keep ``daily_family_alerts``: alerts per day of scoring and family, corrected as late events arrive."""
     with StreamRun(spark, data_dir, out_dir, intake) as run:
         counts = (
-            run.once_each(run.read("detector_events").where(is_flagged()), ["event_id"])
+            run.read("detector_events")
+            .where(is_flagged())
+            .dropDuplicates(["event_id"])
             .groupBy(F.col("ts").cast("date").alias("event_date"), alert_family().alias("family"))
             .agg(F.count("*").alias("alerts"), F.avg("p_attack").alias("mean_confidence"))
         )
@@ -75,7 +78,9 @@ def stream_family_recall(
     """Keep ``live_family_recall``: recall per known attack family, with Wilson bounds and a target flag."""
     with StreamRun(spark, data_dir, out_dir, intake) as run:
         recall = (
-            run.once_each(run.read("detector_events").where(truly_attack()), ["event_id"])
+            run.read("detector_events")
+            .where(truly_attack())
+            .dropDuplicates(["event_id"])
             .groupBy(F.col("truth").alias("family"))
             .agg(F.count("*").alias("support"), F.count_if(is_flagged()).alias("detected"))
             .withColumns(recall_with_bounds())

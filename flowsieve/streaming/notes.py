@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flowsieve.operators.triage import decided_notes, label_of, latest_decision
 from flowsieve.streaming.run import Intake, StreamRun
 
-# The table has a row for every triaged flow, so it is not rewritten for each micro-batch.
+# The table has a row for every triaged flow, so once it is large it is not rewritten for each micro-batch.
 BATCHES_PER_MERGE = 20
 
 
@@ -16,7 +16,8 @@ def stream_triage_upsert(
     """Keep ``triage_decisions``: each flow's current decision. A late, older note never replaces a newer."""
     with StreamRun(spark, data_dir, out_dir, intake) as run:
         per_flow = (
-            run.once_each(decided_notes(run.read("triage_notes")), ["note_id"], "decided_at")
+            decided_notes(run.read("triage_notes"))
+            .dropDuplicates(["note_id"])
             .groupBy("flow_id")
             .agg(latest_decision().alias("latest"), F.count("*").alias("decisions"))
         )

@@ -7,8 +7,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from flowsieve.schema import TABLE_SCHEMAS
 from flowsieve.session import tune
@@ -42,15 +42,14 @@ class Intake:
     the job keeps running, one micro-batch per interval, until it is interrupted or ``stop_after``
     seconds have passed. To pause a job, stop it and later run it with the same ``out_dir``.
 
-    Copies are recognised however far apart they arrive, which takes one state entry per id.
-    ``max_lateness``, such as '7 days', bounds that state, at the price of dropping later rows.
+    No row is ever too late, and copies are recognised however far apart they arrive. That takes one
+    state entry per id.
     """
 
     max_files: int | None = None
     max_bytes: int | None = None
     interval: str | None = None
     stop_after: float | None = None
-    max_lateness: str | None = None
 
 
 @contextmanager
@@ -97,14 +96,6 @@ class StreamRun:
         # Spark would otherwise skip a file that is a week older than the newest it has seen.
         return self.spark.readStream.schema(TABLE_SCHEMAS[table]).options(maxFileAge="36500d", **options).parquet(path)
 
-    def once_each(self, rows: DataFrame, keys: Sequence[str], event_time: str = "ts") -> DataFrame:
-        """Drop redelivered copies."""
-        if self.intake.max_lateness is None:
-            return rows.dropDuplicates(list(keys))
-        timed = rows.withColumn("event_time", F.col(event_time).cast("timestamp"))
-        marked = timed.withWatermark("event_time", self.intake.max_lateness)
-        return marked.dropDuplicatesWithinWatermark(list(keys)).drop("event_time")
-
     def append(self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> str:
         """Append the rows to a folder of files exactly once, and return the folder's path."""
         path = (self.store.root / name).uri
@@ -122,6 +113,10 @@ class StreamRun:
         self.each_batch(name, rows, table.upsert)
         return table
 
+    def progress(self) -> list[StreamingQueryProgress]:
+        """Spark's reports on the latest micro-batches that had rows."""
+        return [batch for query in self._queries for batch in query.recentProgress if batch.numInputRows]
+
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.intake.interval} if self.intake.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", (self.store.root / f"checkpoints/{name}").uri)

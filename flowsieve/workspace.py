@@ -5,14 +5,16 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flowsieve.session import is_local
+from flowsieve.sources.files import Location
 
 MAX_SUMMARY_ROWS = 100_000
 
@@ -48,6 +50,28 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def share_on_disk(spark: SparkSession, values: dict) -> Callable[[], dict]:
+    """Send a dictionary of arrays to the executors' disks, and return the function with which a task maps it.
+
+    Unlike a broadcast, it then takes no memory of any worker's own: all share the system's page cache.
+    """
+    content, layout = bytearray(), {}
+    for key, array in values.items():
+        if isinstance(array, np.ndarray):
+            layout[key] = (array.shape, array.dtype, len(content))
+            content += array.tobytes() + bytes(-array.nbytes % 8)
+    name, scalars = f"{uuid.uuid4().hex}.bin", {key: value for key, value in values.items() if key not in layout}
+    file = Location(spark, fresh_folder(spark, "arrays")) / name
+    file.create(content)
+    spark.sparkContext.addFile(file.qualified_uri())
+
+    def mapped() -> dict:
+        pages = np.memmap(SparkFiles.get(name), mode="r")
+        return scalars | {key: np.ndarray(shape, kind, pages, start) for key, (shape, kind, start) in layout.items()}
+
+    return mapped
+
+
 def collect_bounded(summary: DataFrame, what: str, limit: int = MAX_SUMMARY_ROWS) -> list[Row]:
     """Fetch a summary that ought to be small, and refuse rather than truncate it if it is not."""
     rows = summary.limit(limit + 1).collect()

@@ -1,5 +1,6 @@
 """Streams end in the same result whatever the arrival order, batch boundaries and restarts."""
 
+import os
 import random
 from datetime import datetime
 from pathlib import Path
@@ -9,12 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from flowsieve.session import REWRITE_BYTES
 from flowsieve.sources.store import Store
 from flowsieve.streaming import feed, feed_sql, monitors, monitors_sql, notes, notes_sql
 from flowsieve.streaming.keyed_table import KeyedTable
 from flowsieve.streaming.run import Intake
 from flowsieve.workspace import small_frame
-from tests.support import arrow_table, assert_matches_sql, features, roc_area, settings, write_tables
+from tests.support import NOTHING_FITS, arrow_table, assert_matches_sql, features, roc_area, settings, write_tables
 
 STREAMS = [
     ("flow_feed", feed.stream_land_feed, feed_sql.STREAM_LAND_FEED),
@@ -89,29 +91,57 @@ def test_a_job_stopped_in_mid_flight_leaves_each_message_whole_and_once(spark, a
     assert sorted(log.rstrip("\n").replace("\n[", "\0[").split("\0")) == sorted(messages)
 
 
-def test_a_lateness_bound_still_drops_copies_but_also_very_late_rows(spark, tmp_path, out_dir):
+def test_a_very_late_row_counts_but_a_very_late_copy_does_not(spark, tmp_path, out_dir):
     def event(number: int, day: int) -> dict:
         return {"event_id": number, "sensor_id": 1, "ts": datetime(2025, 5, 1 + day), "p_attack": 1.0, "tau": 0.5}
 
     (tmp_path / "detector_events.parquet").mkdir()
     for at, events in enumerate([[event(1, 10), event(1, 10)], [event(1, 10), event(2, 9), event(3, 0)]]):
         pq.write_table(arrow_table("detector_events", events), tmp_path / f"detector_events.parquet/{at}.parquet")
-        counters = monitors.stream_counters(spark, str(tmp_path), out_dir, Intake(max_lateness="3 days"))
-    assert counters.first().total == 2
+        counters = monitors.stream_counters(spark, str(tmp_path), out_dir)
+    assert counters.first().total == 3
 
 
-def test_keyed_table_shows_unmerged_changes_and_merges_them_in_time(spark, out_dir):
+@pytest.mark.parametrize("rewrite_bytes, versions", [("0", 1), ("1000000", 2)])
+def test_a_keyed_table_is_amended_only_when_it_is_too_large_to_rewrite(spark, out_dir, rewrite_bytes, versions):
     def rows(*pairs):
         return small_frame(spark, pairs, "key int, value string")
 
     store = Store(spark, out_dir)
     table = KeyedTable(store, "table", rows().schema, ["key"], merge_every=2)
     assert table.read().collect() == []
-    table.upsert(rows((1, "a"), (2, "a")))
-    table.upsert(rows((2, None)))
-    assert dict(table.read().collect()) == {1: "a", 2: None} and len(list(store.versions("table"))) == 1
-    table.upsert(rows((2, "c"), (3, "c")))
-    assert sorted(store.read_table("table").collect()) == [(1, "a"), (2, "c"), (3, "c")]
+    with settings(spark, {REWRITE_BYTES: rewrite_bytes}):
+        table.upsert(rows((1, "a"), (2, "a")))
+        table.upsert(rows((2, None)))
+        assert dict(store.read_table("table").collect()) == {1: "a", 2: None}
+        assert len(list(store.versions("table"))) == versions
+        table.upsert(rows((2, "c"), (3, "c")))
+    assert sorted(spark.read.parquet(store.current("table").uri).collect()) == [(1, "a"), (2, "c"), (3, "c")]
+
+
+def test_a_reader_sees_the_newest_decisions_after_every_micro_batch(spark, tmp_path, out_dir, monkeypatch):
+    (tmp_path / "triage_notes.parquet").mkdir()
+    for at, (flow_id, name) in enumerate([(1, "DoS"), (1, "Worms"), (2, "Normal")]):
+        note = {"note_id": at, "flow_id": flow_id, "decided_at": datetime(2025, 5, 1 + at), "attack_cat": name}
+        pq.write_table(arrow_table("triage_notes", [note]), path := tmp_path / f"triage_notes.parquet/{at}.parquet")
+        os.utime(path, (note["decided_at"].timestamp(),) * 2)
+    upsert, seen = KeyedTable.upsert, []
+
+    def upsert_then_read(table, rows):
+        upsert(table, rows)
+        seen.append(dict(Store(spark, out_dir).read_table(table.name).select("flow_id", "attack_cat").collect()))
+
+    monkeypatch.setattr(KeyedTable, "upsert", upsert_then_read)
+    with settings(spark, {REWRITE_BYTES: "0"}):
+        notes.stream_triage_upsert(spark, str(tmp_path), out_dir, Intake(max_files=1))
+    assert seen == [{1: "DoS"}, {1: "Worms"}, {1: "Worms", 2: "Normal"}]
+
+
+def test_the_feed_scores_alike_when_nothing_can_be_broadcast(spark, awkward_dir, model_dir, monkeypatch):
+    expected = sorted(feed.stream_score_flows(spark, awkward_dir, model_dir=model_dir).collect())
+    monkeypatch.setattr("flowsieve.operators.forest.broadcast_bytes", lambda _: 2_000_000)
+    with settings(spark, NOTHING_FITS):
+        assert sorted(feed.stream_score_flows(spark, awkward_dir, model_dir=model_dir).collect()) == expected
 
 
 def test_scoring_the_feed_in_pieces_equals_scoring_it_at_once(spark, medium_dir, model_dir, tmp_path, out_dir):
