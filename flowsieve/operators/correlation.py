@@ -5,9 +5,9 @@ rank, centred and doubled, so the Pearson correlation of the scores is Spearman'
 multiplies its own block of scores, and only these small products are added up.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -108,10 +108,10 @@ def _correlate(rows: DataFrame, to_scores: Callable[[np.ndarray], np.ndarray]) -
     return RankCorrelation(rows.sparkSession, tuple(VARIABLES[at] for at in varying), rho, int(n))
 
 
-def _correlate_by_tables(rows: DataFrame, tables: Sequence[tuple[np.ndarray, np.ndarray]]) -> RankCorrelation:
-    """Score rows in place against each variable's sorted distinct values and their counts."""
+def _correlate_by_tables(rows: DataFrame, tables: Mapping[int, tuple[np.ndarray, np.ndarray]]) -> RankCorrelation:
+    """Score rows in place against variables' sorted distinct values and their counts. Others are scores already."""
     shared = rows.sparkSession.sparkContext.broadcast(
-        [(values, np.concatenate([[0], np.cumsum(counts)])) for values, counts in tables]
+        {at: (values, np.concatenate([[0], np.cumsum(counts)])) for at, (values, counts) in tables.items()}
     )
 
     def score(column: np.ndarray, values: np.ndarray, before: np.ndarray) -> np.ndarray:
@@ -120,7 +120,8 @@ def _correlate_by_tables(rows: DataFrame, tables: Sequence[tuple[np.ndarray, np.
         return before[at] + before[past] - before[-1]
 
     def to_scores(block: np.ndarray) -> np.ndarray:
-        return np.column_stack([score(column, *table) for column, table in zip(block.T, shared.value)])
+        known = shared.value
+        return np.column_stack([score(cells, *known[at]) if at in known else cells for at, cells in enumerate(block.T)])
 
     try:
         return _correlate(rows, to_scores)
@@ -128,30 +129,45 @@ def _correlate_by_tables(rows: DataFrame, tables: Sequence[tuple[np.ndarray, np.
         shared.unpersist()
 
 
-def _correlate_by_join(cells: DataFrame, counts: DataFrame) -> RankCorrelation:
-    """Score the distinct values by a distributed running count, and join the scores back to the flows."""
-    ranked = running_totals(counts, ["variable"], ["value"], {"up_to": F.col("count")})
-    score = 2 * F.col("up_to") - F.col("count") - F.col("up_to_overall")
-    scores = materialize(ranked.select("variable", "value", score.cast("double").alias("score")))
-    keys = ["variable", "value"]
-    scored = join_around(has_hot_key(counts, keys, weight=F.col("count")), cells, scores, keys)
-    slots = ", ".join(f"max(if(variable = {at}, score, NULL))" for at in range(len(VARIABLES)))
-    return _correlate(scored.groupBy("id").agg(F.expr(f"array({slots})").alias("values")), lambda block: block)
+def _with_joined_scores(rows: DataFrame, counts: DataFrame, joined: Sequence[int]) -> DataFrame:
+    """Replace the values of some variables by their scores, from a distributed running count and a join."""
+    counts = counts.where(F.col("variable").isin(joined))
+    ranked = running_totals(counts, ["variable"], ["value"], {"n": F.col("count")})
+    score = 2 * F.col("n") - F.col("count") - F.col("n_overall")
+    scores = materialize(ranked.select("variable", "value", "count", score.cast("double").alias("score")))
+
+    keys, pairs = ["variable", "value"], ", ".join(f"{at}, values[{at}]" for at in joined)
+    cells = rows.selectExpr("id", f"stack({len(joined)}, {pairs}) AS (variable, value)")
+    scored = join_around(has_hot_key(scores, keys, weight=F.col("count")), cells, scores.drop("count"), keys)
+    slots = scored.groupBy("id").agg(*[F.expr(f"max(if(variable = {at}, score, NULL)) AS v{at}") for at in joined])
+    if others := [f"values[{at}] AS v{at}" for at in range(len(VARIABLES)) if at not in joined]:
+        slots = slots.join(rows.selectExpr("id", *others), "id")
+    return slots.select(F.array(*[f"v{at}" for at in range(len(VARIABLES))]).alias("values"))
+
+
+def tabled_variables(distinct: Mapping[int, int], room: int) -> list[int]:
+    """The variables with the fewest distinct values, as many as together fit into ``room`` bytes."""
+    ordered = sorted(distinct, key=lambda at: (distinct[at], at))
+    totals = accumulate(distinct[at] * BYTES_PER_DISTINCT_VALUE for at in ordered)
+    return [at for at, total in zip(ordered, totals) if total <= room]
 
 
 def spearman(flows: DataFrame) -> RankCorrelation:
     """The exact matrix over all flows whose numeric features are finite.
 
-    While the distinct values fit a broadcast, the flows are not shuffled at all.
+    Variables whose distinct values fit a broadcast are scored where the flows lie. Only the cells of
+    the others are shuffled by value.
     """
     rows = _complete_rows(flows)
-    cells = rows.select("id", F.posexplode("values").alias("variable", "value"))
+    cells = rows.select(F.posexplode("values").alias("variable", "value"))
     counts = materialize(cells.groupBy("variable", "value").count())
-    if counts.count() * BYTES_PER_DISTINCT_VALUE > broadcast_bytes(flows.sparkSession):
-        return _correlate_by_join(cells, counts)
-    table = counts.toArrow().sort_by("value")
+    distinct = dict(counts.groupBy("variable").count().collect())
+    tabled = tabled_variables(distinct, broadcast_bytes(flows.sparkSession))
+    if joined := sorted(set(distinct) - set(tabled)):
+        rows = _with_joined_scores(rows, counts, joined)
+    table = counts.where(F.col("variable").isin(tabled)).toArrow().sort_by("value")
     variable, value, count = (table[name].to_numpy() for name in ("variable", "value", "count"))
-    return _correlate_by_tables(rows, [(value[variable == at], count[variable == at]) for at in range(len(VARIABLES))])
+    return _correlate_by_tables(rows, {at: (value[variable == at], count[variable == at]) for at in tabled})
 
 
 def estimate_spearman(flows: DataFrame) -> RankCorrelation:
@@ -165,4 +181,4 @@ def estimate_spearman(flows: DataFrame) -> RankCorrelation:
     inner = F.percentile_approx("value", fractions, QUANTILE_STEPS)
     cells = rows.select(F.posexplode("values").alias("variable", "value"))
     found = cells.groupBy("variable").agg(F.concat(F.array(F.min("value")), inner, F.array(F.max("value"))))
-    return _correlate_by_tables(rows, [np.unique(grid, return_counts=True) for _, grid in sorted(found.collect())])
+    return _correlate_by_tables(rows, {at: np.unique(grid, return_counts=True) for at, grid in found.collect()})

@@ -12,6 +12,7 @@ from flowsieve.operators.ordering import top
 from flowsieve.operators.quantiles import order_statistics, quantile
 from flowsieve.schema import FEATURES, HEAVY_FEATURES, NUMERIC_FEATURES, TEXT_FEATURES, VOLUME_FEATURES
 
+NAMED_ITEMS = 1000
 ITEMISED_METRICS = ("source_rows", "label_counts", "attack_cat_counts", "n_unique")
 TOP_PROTOCOLS = 10
 SMALLEST_MAGNITUDE = 1e-12
@@ -193,3 +194,9 @@ def protocols_without_normal_traffic(flows: DataFrame) -> DataFrame:
     )
     telltale = protocols.where(F.col("normals") == 0).drop("normals")
     return telltale.withColumn("attack_only_count", telltale.agg(F.count("*")).scalar())
+
+
+def largest_items(counts: DataFrame, group: str, item: str, count: str) -> DataFrame:
+    """Each group's ``NAMED_ITEMS`` largest counts, which is as many as a summary for people to read names."""
+    place = F.row_number().over(Window.partitionBy(group).orderBy(F.desc(count), item))
+    return counts.withColumn("place", place).where(F.col("place") <= NAMED_ITEMS).select(group, item, count)

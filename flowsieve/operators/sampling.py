@@ -4,7 +4,7 @@ Every flow gets a ticket: a seeded hash of its ``id``. Distinct ids get distinct
 takes the lowest ones, so it depends on neither row order nor partitioning and survives retries.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 from fractions import Fraction
 from itertools import accumulate
 from math import ceil, floor
@@ -13,16 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.numbers import constant
+from flowsieve.operators.joins import fits_broadcast, lookup
 from flowsieve.operators.ordering import numbered, top
 from flowsieve.operators.quantiles import values_at_ranks
 from flowsieve.schema import SEED
 from flowsieve.session import shuffle_partitions
-from flowsieve.workspace import collect_bounded
+from flowsieve.workspace import materialize, small_frame
 
 TEST_SHARE = Fraction(1, 5)
 TUNING_SHARE = Fraction(3, 10)
 CV_FOLDS = 3
-MAX_CLASSES = 10_000
 
 # How many flows of each class the analysts' review set holds.
 REVIEW_QUOTAS = {
@@ -42,10 +42,9 @@ def ticket(purpose: str, seed: int = SEED) -> Column:
     return F.xxhash64(F.lit(purpose), F.lit(seed), F.col("id"))
 
 
-def class_sizes(flows: DataFrame, column: str) -> dict:
-    """Rows per value of a target column, largest class first and ties by name."""
-    counts = collect_bounded(flows.groupBy(column).count(), f"values of {column}", MAX_CLASSES)
-    return dict(sorted(counts, key=lambda row: (-row[1], row[0])))
+def class_sizes(flows: DataFrame, column: str) -> DataFrame:
+    """The ``class_flows`` of each value of a target column. Class names are open-ended, so there may be any number."""
+    return materialize(flows.groupBy(column).agg(F.count("*").alias("class_flows")))
 
 
 def per_class(values: Mapping, column: str, data_type: str = "bigint") -> Column:
@@ -53,37 +52,45 @@ def per_class(values: Mapping, column: str, data_type: str = "bigint") -> Column
     return constant(dict(values), f"map<string,{data_type}>")[F.col(column).cast("string")]
 
 
-def proportional_quotas(sizes: Mapping[str, int], share: Fraction, total: int) -> dict[str, int]:
-    """Each class's share rounded down, plus one for the largest remainders until ``total`` is met."""
-    quotas = {name: floor(size * share) for name, size in sizes.items()}
-    by_claim = sorted(sizes, key=lambda name: (-(sizes[name] * share % 1), -sizes[name], name))
-    for name in by_claim[: total - sum(quotas.values())]:
-        quotas[name] += 1
-    return quotas
+def proportional_quotas(sizes: DataFrame, share: Fraction, rounding: Callable[[Fraction], int]) -> DataFrame:
+    """Add each class's ``quota``: its share rounded down, plus one for the largest remainders.
+
+    Together the quotas make the share of all flows, rounded as given. Equal remainders go to the larger
+    class, and then to the lower name.
+    """
+    claim = f"class_flows * {share.numerator}"
+    sure, remainder = F.expr(f"{claim} div {share.denominator}"), F.expr(f"{claim} % {share.denominator}")
+    flows, assigned = sizes.agg(F.sum("class_flows"), F.sum(sure)).first()
+    left_over = rounding(flows * share) - assigned if flows else 0
+    ranked = numbered(sizes, [remainder.desc(), F.desc("class_flows"), sizes.columns[0]], "place")
+    return ranked.select(*sizes.columns, (sure + (F.col("place") <= left_over).cast("int")).alias("quota"))
 
 
-def deal(flows: DataFrame, column: str, hands: Mapping[object, Sequence[int]], purpose: str) -> Column:
-    """Deal each class at random into parts of exactly the given sizes, and a last part for the rest.
+def deal(flows: DataFrame, hands: DataFrame, purpose: str) -> DataFrame:
+    """Deal each class at random into parts of exact sizes, and add each flow's ``part``, counted from 0.
 
-    Returns the part's number as an expression. Only the tickets at which a new part starts are
-    searched for, so the flows are never sorted or shuffled, however large one class is.
+    ``hands`` has the class in its first column and, as ``starts``, how many of its flows come before
+    each further part; its other columns are added too. Only the tickets at which a new part starts are
+    searched for, so the flows are never sorted, however large one class is.
     """
-    starts = {name: list(accumulate(sizes)) for name, sizes in hands.items()}
+    column, hands = hands.columns[0], materialize(hands)
+    small = fits_broadcast(hands)
     tickets = flows.select(column, ticket(purpose).alias("value"))
-    found = values_at_ranks(
-        tickets, [column], per_class(starts, column, "array<bigint>"), lambda value: F.shiftright(value, 54)
-    )
-    ticket_at = {(row[column], row.rank): row.value for row in found.collect()}
-    part = F.lit(0)
-    for ranks in zip(*starts.values()):
-        # A part that starts beyond a class's last flow has no first ticket, and gets none of the class.
-        first = {name: ticket_at.get((name, rank)) for name, rank in zip(starts, ranks)}
-        part += F.when(ticket(purpose) >= per_class(first, column), 1).otherwise(0)
-    return part
+    tickets = lookup(tickets, hands.select(column, "starts"), [column], small)
+    found = values_at_ranks(tickets, [column, "starts"], F.col("starts"), lambda value: F.shiftright(value, 54))
+    ticket_at = found.groupBy(column).agg(F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("at"))
 
+    # A part that starts beyond a class's last flow has no first ticket, and gets none of the class.
+    first_tickets = F.transform("starts", lambda rank: F.col("at")[rank])
+    table = materialize(hands.join(ticket_at, column, "left").withColumn("starts", first_tickets).drop("at"))
+    part = F.size(F.filter("starts", lambda first: ticket(purpose) >= first))
+    return lookup(flows, table, [column], small).withColumn("part", part).drop("starts")
 
-def _draw(flows: DataFrame, quotas: Mapping[str, int], purpose: str) -> Column:
-    return deal(flows, "attack_cat", {name: [quota] for name, quota in quotas.items()}, purpose) == 0
+
+def draw(flows: DataFrame, quotas: DataFrame, purpose: str) -> DataFrame:
+    """Add the columns of ``quotas``, and ``chosen`` for exactly ``quota`` random flows of each class."""
+    dealt = deal(flows, quotas.withColumn("starts", F.array("quota")), purpose)
+    return dealt.withColumn("chosen", F.col("part") == 0).drop("part")
 
 
 def with_fold(flows: DataFrame, purpose: str = "split") -> DataFrame:
@@ -91,15 +98,9 @@ def with_fold(flows: DataFrame, purpose: str = "split") -> DataFrame:
 
     Also adds the class's size ``class_flows`` and its quota ``class_test_flows``.
     """
-    sizes = class_sizes(flows, "attack_cat")
-    quotas = proportional_quotas(sizes, TEST_SHARE, ceil(sum(sizes.values()) * TEST_SHARE))
-    return flows.withColumns(
-        {
-            "class_flows": per_class(sizes, "attack_cat"),
-            "class_test_flows": per_class(quotas, "attack_cat"),
-            "fold": F.when(_draw(flows, quotas, purpose), "test").otherwise("train"),
-        }
-    )
+    drawn = draw(flows, proportional_quotas(class_sizes(flows, "attack_cat"), TEST_SHARE, ceil), purpose)
+    fold = F.when(F.col("chosen"), "test").otherwise("train").alias("fold")
+    return drawn.select(*flows.columns, "class_flows", F.col("quota").alias("class_test_flows"), fold)
 
 
 def train_and_test(split: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -109,19 +110,20 @@ def train_and_test(split: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def with_tuning_choice(flows: DataFrame) -> DataFrame:
     """Add ``chosen`` for exactly 30% of the flows, rounded down, and the class's ``class_quota``."""
-    sizes = class_sizes(flows, "attack_cat")
-    quotas = proportional_quotas(sizes, TUNING_SHARE, floor(sum(sizes.values()) * TUNING_SHARE))
-    return flows.withColumns({"class_quota": per_class(quotas, "attack_cat"), "chosen": _draw(flows, quotas, "tuning")})
+    quotas = proportional_quotas(class_sizes(flows, "attack_cat"), TUNING_SHARE, floor).drop("class_flows")
+    return draw(flows, quotas, "tuning").withColumnRenamed("quota", "class_quota")
 
 
 def with_cv_fold(flows: DataFrame, folds: int = CV_FOLDS) -> DataFrame:
     """Add ``cv_fold``. Fold sizes differ by at most one, both per label and in total."""
-    hands, dealt = {}, 0
-    for label, size in class_sizes(flows, "label").items():
+    hands, dealt = [], 0
+    for label, size in sorted(flows.groupBy("label").count().collect(), key=lambda row: (-row[1], row[0])):
         # Each label's leftover rows go to the folds after those that got the previous label's.
-        hands[label] = [size // folds + ((fold - dealt) % folds < size % folds) for fold in range(folds - 1)]
+        sizes = [size // folds + ((fold - dealt) % folds < size % folds) for fold in range(folds - 1)]
+        hands.append((label, list(accumulate(sizes))))
         dealt += size
-    return flows.withColumn("cv_fold", deal(flows, "label", hands, "cross-validation"))
+    table = small_frame(flows.sparkSession, hands, "label int, starts array<bigint>")
+    return deal(flows, table, "cross-validation").withColumnRenamed("part", "cv_fold")
 
 
 def uniform_sample(flows: DataFrame, size: int) -> DataFrame:

@@ -10,12 +10,13 @@ from flowsieve.operators import scaling
 from flowsieve.operators.defaults import default_values
 from flowsieve.operators.examples import with_class_weights
 from flowsieve.operators.preparation import RATIO_FEATURES, Preparation, with_ratios
+from flowsieve.operators.profile import largest_items
 from flowsieve.operators.sampling import TEST_SHARE, train_and_test, with_fold
 from flowsieve.operators.vocabulary import describe_columns, fit_vocabulary, unseen_values
 from flowsieve.schema import NUMERIC_FEATURES, PLAIN_FEATURES, TEXT_FEATURES
 from flowsieve.sources.store import Store
 from flowsieve.sources.tables import in_set, read_flows, read_table, without_copies
-from flowsieve.workspace import collect_bounded, concurrently, materialize
+from flowsieve.workspace import concurrently, stage
 
 SCALE_COLUMNS = ("feature", "logged", "n", "q25", "centre", "q75", "spread")
 UNSEEN_PROTOCOL = "zz-unseen-proto"
@@ -87,12 +88,12 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track day by day how far the live feed's numeric features have moved from the training flows."""
     dated = read_table(spark, data_dir, "flow_feed").withColumn("event_date", F.col("ts").cast("date"))
-    feed = materialize(without_copies(dated, "flow_id", "event_date", *NUMERIC_FEATURES))
+    feed = stage(without_copies(dated, "flow_id", "event_date", *NUMERIC_FEATURES), "feed")
     return scaling.daily_drift(feed, read_flows(spark, data_dir, "training"))
 
 
-def _describe_folds(split: DataFrame, preparation: Preparation) -> dict[str, dict]:
-    """Per fold: rows, attack rate, class counts, and the rows that come out misshapen or not finite."""
+def _describe_folds(split: DataFrame, preparation: Preparation, store: Store) -> dict[str, dict]:
+    """Per fold: rows, attack rate, largest classes, and the rows that come out misshapen or not finite."""
     misshapen = (F.size("scaled") != len(preparation.numeric)) | (F.array_max("hot") >= preparation.words)
     counts = (
         preparation.transform(split)
@@ -104,12 +105,14 @@ def _describe_folds(split: DataFrame, preparation: Preparation) -> dict[str, dic
             F.count_if(~(is_finite(F.array_min("scaled")) & is_finite(F.array_max("scaled")))).alias("not_finite"),
         )
     )
-    classes, folds = collect_bounded(counts, "classes"), {}
+    counts, folds = store.write_table("fold_class_counts", counts), {}
+    named = sorted(largest_items(counts, "fold", "attack_cat", "rows").collect())
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns[2:]]
     for fold in ("train", "test"):
-        own = sorted(row for row in classes if row.fold == fold)
-        totals = {name: sum(row[name] for row in own) for name in ("rows", "attacks", "misshapen", "not_finite")}
-        attack_rate = round(totals["attacks"] / totals["rows"], 4) if own else None
-        folds[fold] = totals | {"attack_rate": attack_rate, "class_counts": {row.attack_cat: row.rows for row in own}}
+        totals = counts.where(F.col("fold") == fold).agg(*sums).first().asDict()
+        attack_rate = round(totals["attacks"] / totals["rows"], 4) if totals["rows"] else None
+        class_counts = {row.attack_cat: row.rows for row in named if row.fold == fold}
+        folds[fold] = totals | {"attack_rate": attack_rate, "class_counts": class_counts}
     return folds
 
 
@@ -130,7 +133,7 @@ def validate_preparation(split: DataFrame, preparation: Preparation, store: Stor
     unseen = unseen_values(split, F.col("fold") == "train", F.col("fold") == "test")
     folds, probe_passed, unlike_pooled, unseen_count = concurrently(
         split.sparkSession,
-        lambda: _describe_folds(split, preparation),
+        lambda: _describe_folds(split, preparation, store),
         lambda: _passes_unseen_protocol(split, preparation),
         lambda: _unlike_pooled(split, preparation),
         lambda: store.write_table("unseen_test_values", unseen).count(),
@@ -157,7 +160,7 @@ def validate_preparation(split: DataFrame, preparation: Preparation, store: Stor
 def split_and_prepare_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the corpus, fit the preparation on the train fold, apply it to both folds and validate it.
 
-    Publishes ``preparation``, ``preparation_report`` and ``unseen_test_values``.
+    Publishes ``preparation``, ``preparation_report``, ``fold_class_counts`` and ``unseen_test_values``.
     """
     store, split = Store(spark, out_dir), with_fold(read_flows(spark, data_dir))
     preparation = publish_preparation(train_and_test(split)[0], store)

@@ -9,21 +9,24 @@ from flowsieve.operators.density import density_curves
 from flowsieve.schema import FEATURES, NUMERIC_FEATURES, TARGETS, TEXT_FEATURES
 from flowsieve.sources.store import Store
 from flowsieve.sources.tables import read_flows, require_columns
-from flowsieve.workspace import collect_bounded, concurrently, materialize, records
+from flowsieve.workspace import concurrently, records
 
 log = logging.getLogger(__name__)
 
 
 def publish_profile(flows: DataFrame, store: Store) -> DataFrame:
-    """Publish ``profile``: integrity counts, tail weights and strongest correlations. Returns the counts."""
+    """Publish ``profile``: integrity counts, tail weights and strongest correlations. Returns the counts.
+
+    The summary names the largest classes and sets; the table ``profile_counts`` has them all.
+    """
     integrity, skew, strongest = concurrently(
         flows.sparkSession,
-        lambda: materialize(profile.integrity_profile(flows)),
+        lambda: store.write_table("profile_counts", profile.integrity_profile(flows)),
         lambda: records(profile.tail_weights(flows), "features"),
         lambda: records(correlation.spearman(flows).strongest(), "correlations"),
     )
     summary = {"text_features": len(TEXT_FEATURES), "numeric_features": len(NUMERIC_FEATURES)}
-    for metric, item, value in sorted(collect_bounded(integrity, "classes and delivered sets")):
+    for metric, item, value in sorted(profile.largest_items(integrity, "metric", "item", "value").collect()):
         if metric in profile.ITEMISED_METRICS:
             summary.setdefault(metric, {})[item] = value
         else:

@@ -1,5 +1,6 @@
 """Splits and samples: exact sizes, even spread, and the same draw for the same rows in any order."""
 
+import random
 from collections import Counter
 from fractions import Fraction
 from math import ceil
@@ -7,14 +8,13 @@ from math import ceil
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 
 from flowsieve.operators.sampling import REVIEW_QUOTAS, proportional_quotas
-from flowsieve.plans import splits
+from flowsieve.plans import features, profiling, splits
 from flowsieve.plans.scoring import upload_label_check
-from flowsieve.schema import FEATURES, TARGETS
+from flowsieve.schema import FAMILIES, FEATURES, NORMAL, TARGETS
 from flowsieve.sources.store import Store
+from flowsieve.workspace import small_frame
 from tests.support import flow, flows_in_pandas, published_files, write_tables
 
 FIFTH = Fraction(1, 5)
@@ -44,23 +44,43 @@ def shares_by_tenth(marks: pd.Series) -> pd.Series:
     return marks.groupby([at * 10 // len(marks) for at in range(len(marks))]).mean()
 
 
-@given(st.dictionaries(st.text(max_size=3), st.integers(1, 10**13), max_size=12))
-def test_quotas_meet_the_total_and_stay_within_one_of_each_share(sizes):
-    total = ceil(sum(sizes.values()) * FIFTH)
-    quotas = proportional_quotas(sizes, FIFTH, total)
-    assert sum(quotas.values()) == total
+def quotas_of(spark, sizes: dict[str, int]) -> dict[str, int]:
+    classes = small_frame(spark, sizes.items(), "attack_cat string, class_flows bigint")
+    return dict(proportional_quotas(classes, FIFTH, ceil).drop("class_flows").collect())
+
+
+def test_quotas_meet_the_total_and_stay_within_one_of_each_share(spark):
+    chance = random.Random(1)
+    sizes = {str(at): chance.randint(1, 10 ** (at % 14)) for at in range(500)}
+    quotas = quotas_of(spark, sizes)
+    assert sum(quotas.values()) == ceil(sum(sizes.values()) * FIFTH)
     assert all(abs(quotas[name] - size * FIFTH) < 1 for name, size in sizes.items())
 
 
-def test_quota_ties_go_to_the_larger_class_and_then_the_lower_name():
-    assert proportional_quotas({"b": 2, "a": 2, "c": 7, "d": 1}, FIFTH, 3) == {"c": 2, "a": 1, "b": 0, "d": 0}
+def test_quota_ties_go_to_the_larger_class_and_then_the_lower_name(spark):
+    assert quotas_of(spark, {"b": 2, "a": 2, "c": 7, "d": 1}) == {"c": 2, "a": 1, "b": 0, "d": 0}
+
+
+def test_quotas_of_a_corpus_of_a_quarter_million_flows(spark):
+    sizes = [93_000, 58_871, 44_525, 24_246, 16_353, 13_987, 2677, 2329, 1511, 174]
+    tested = [18_600, 11_774, 8905, 4849, 3271, 2798, 535, 466, 302, 35]
+    assert quotas_of(spark, dict(zip((NORMAL, *FAMILIES), sizes))) == dict(zip((NORMAL, *FAMILIES), tested))
+
+
+def test_very_many_class_names_stop_neither_split_nor_weights_nor_profile(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path, flows=[flow(at, f"class {at % 12_000}") for at in range(12_500)])
+    split = by_id(splits.stratified_split(spark, data_dir))
+    assert (split.fold == "test").sum() == 2500 and set(split.class_test_flows[split.class_flows == 2]) == {1}
+    assert by_id(features.class_weights(spark, data_dir)).family_weight.sum() == pytest.approx(12_500)
+    assert profiling.profile_flows(spark, data_dir, out_dir).where("metric = 'attack_cat_counts'").count() == 12_000
+    assert Counter(Store(spark, out_dir).read_document("profile")["attack_cat_counts"].values()) == {2: 500, 1: 500}
 
 
 def test_split_fills_each_quota_evenly_and_publishes_both_folds(spark, medium_dir, flows, out_dir):
     split = by_id(splits.stratified_split(spark, medium_dir, out_dir))
     assert split.attack_cat.equals(flows.attack_cat)
     sizes, is_test = flows.attack_cat.value_counts().to_dict(), split.fold == "test"
-    quotas = proportional_quotas(sizes, FIFTH, ceil(len(flows) / 5))
+    quotas = quotas_of(spark, sizes)
     assert is_test.groupby(split.attack_cat).sum().to_dict() == quotas
     assert split.class_flows.equals(split.attack_cat.map(sizes))
     assert split.class_test_flows.equals(split.attack_cat.map(quotas))
