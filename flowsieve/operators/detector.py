@@ -1,10 +1,11 @@
 """The deployable detector: preparation, attack forest, threshold and, as a second stage, family forest."""
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from flowsieve.functions.metrics import is_flagged
 from flowsieve.functions.numbers import constant
 from flowsieve.operators import votes
-from flowsieve.operators.examples import Examples, attack_flows
+from flowsieve.operators.examples import Examples, attack_flows, population_of
 from flowsieve.operators.forest import Forest, ForestSettings
 from flowsieve.operators.ordering import numbered
 from flowsieve.operators.preparation import Preparation
@@ -25,9 +26,9 @@ FAMILY_SETTINGS = ForestSettings(trees=100, min_split=2, min_leaf=2)
 TOP_FEATURES = 15
 
 
-def fit_family_forest(training: DataFrame, preparation: Preparation, rivals: int = 1) -> Forest:
+def fit_family_forest(training: DataFrame, preparation: Preparation) -> Forest:
     """The second stage, which learns the family from the attack flows alone."""
-    return Forest.fit(Examples.of(attack_flows(training), preparation, "attack_cat"), FAMILY_SETTINGS, rivals=rivals)
+    return Forest.fit(Examples.of(attack_flows(training), preparation, "attack_cat"), FAMILY_SETTINGS)
 
 
 def ranked_families(probabilities: Column | str, families: Sequence[str]) -> Column:
@@ -42,21 +43,14 @@ def ranked_families(probabilities: Column | str, families: Sequence[str]) -> Col
 
 @dataclass(frozen=True)
 class Detector:
+    """``population`` is the ``population_of`` the flows that it learned from, and so must not be judged on."""
+
     preparation: Preparation
     forest: Forest
     tau: float = DEFAULT_TAU
     families: Forest | None = None
     name: str = "random forest"
-
-    def _stages(self) -> Callable:
-        """Both stages as a function of Arrow arrays that can be sent to the executors."""
-        attack, family = self.forest.shared, self.families and self.families.shared
-        tau, width = self.tau, self.preparation.width
-
-        def stages(hot: pa.Array, scaled: pa.Array):
-            return votes.both_stages(attack.value, family and family.value, tau, votes.blocks(hot, scaled, width))
-
-        return stages
+    population: str | None = None
 
     def score(self, flows: DataFrame) -> DataFrame:
         """Score a batch or a stream of flows with trimmed text. Nothing is shuffled.
@@ -64,14 +58,18 @@ class Detector:
         Adds ``p_attack``, ``tau`` and ``latency_us``, the flow's share of its batch's time in the
         models. With a second stage, flagged flows also get ``family_proba`` and ``family_guess``.
         """
-        stages = self._stages()
+        attack, family, tau = self.forest.groves, self.families and self.families.groves, self.tau
 
         @F.arrow_udf("p_attack double, families array<double>, latency_us double")
         def detect(hot: pa.Array, scaled: pa.Array) -> pa.Array:
             started = time.perf_counter()
-            scores, families = stages(hot, scaled)
+            scores = votes.mean_votes(attack(), hot, scaled)[:, 1].round(6)
+            flagged, families = scores >= tau, pa.nulls(len(hot), pa.list_(pa.float64()))
+            if family and flagged.any():
+                shares = votes.as_lists(votes.mean_votes(family(), hot.filter(flagged), scaled.filter(flagged)))
+                families = shares.take(pa.array(np.cumsum(flagged) - 1, mask=~flagged))
             latency = pa.repeat((time.perf_counter() - started) * 1e6 / len(hot), len(hot))
-            fields = [pa.array(scores), votes.as_lists(families), latency]
+            fields = [pa.array(scores), families, latency]
             return pa.StructArray.from_arrays(fields, ["p_attack", "families", "latency_us"])
 
         scored = (
@@ -86,28 +84,6 @@ class Detector:
             scored = scored.withColumn("family_proba", ranked).withColumn("family_guess", likeliest)
         return scored.drop("hot", "scaled", "detected")
 
-    def time_calls(self, flows: DataFrame, batch_size: int) -> DataFrame:
-        """Score all flows in calls of ``batch_size``, and return each call's ``flows`` and ``elapsed_s``."""
-        stages = self._stages()
-
-        def call(rows: pa.RecordBatch) -> dict:
-            started = time.perf_counter()
-            stages(*rows.columns)
-            return {"flows": len(rows), "elapsed_s": time.perf_counter() - started}
-
-        def timed(batches):
-            waiting = None
-            for batch in batches:
-                waiting = batch if waiting is None else pa.concat_batches([waiting, batch])
-                if starts := range(0, len(waiting) - batch_size + 1, batch_size):
-                    yield pa.RecordBatch.from_pylist([call(waiting.slice(at, batch_size)) for at in starts])
-                    waiting = waiting.slice(len(starts) * batch_size)
-            if waiting:
-                yield pa.RecordBatch.from_pylist([call(waiting)])
-
-        prepared = self.preparation.transform(flows).select("hot", "scaled")
-        return prepared.mapInArrow(timed, "flows bigint, elapsed_s double")
-
     def ranked_features(self) -> DataFrame:
         """Every prepared column by descending importance, with the share of the leading fifteen."""
         columns = self.preparation.catalog().join(self.forest.importances(), "slot", "left")
@@ -121,7 +97,7 @@ class Detector:
         parts = {"preparation": self.preparation, "forest": self.forest, "families": self.families}
         with store.publishing(bundle) as folder:
             concurrently(store.spark, *[partial(part.save, folder / name) for name, part in parts.items() if part])
-            (folder / "detector.json").create_json({"name": self.name, "tau": self.tau})
+            (folder / "detector.json").create_json({"name": self.name, "tau": self.tau, "population": self.population})
 
     @classmethod
     def load(cls, store: Store, bundle: str = BUNDLE) -> "Detector":
@@ -152,14 +128,25 @@ def held_out_training_scores(training: DataFrame, preparation: Preparation, fore
 
 
 def fit_calibrated(
-    training: DataFrame, preparation: Preparation, settings: ForestSettings = ForestSettings(), rivals: int = 1
+    training: DataFrame, preparation: Preparation, settings: ForestSettings = ForestSettings()
 ) -> Calibration:
-    """Fit the attack forest and choose its threshold, using nothing but the training flows."""
-    forest = Forest.fit(Examples.of(training, preparation), settings, hold_out=True, rivals=rivals)
-    scores = materialize(held_out_training_scores(training, preparation, forest))
-    swept = sweep(scores.withColumnRenamed("label", "y_true"))
-    choice = choose_threshold(swept).first().asDict()
-    return Calibration(Detector(preparation, forest, choice["tau"]), scores, swept, choice)
+    """Fit the attack forest and choose its threshold, using nothing but the training flows.
+
+    The held-out scores come from a second forest, so that the published trees need leave out no rows.
+    """
+    examples = Examples.of(training, preparation)
+
+    def calibrate() -> tuple[DataFrame, DataFrame, dict]:
+        blind = Forest.fit_holding_out(examples, settings)
+        scores = materialize(held_out_training_scores(training, preparation, blind))
+        blind.release()
+        swept = sweep(scores.withColumnRenamed("label", "y_true"))
+        return scores, swept, choose_threshold(swept).first().asDict()
+
+    (scores, swept, choice), forest, population = concurrently(
+        training.sparkSession, calibrate, lambda: Forest.fit(examples, settings), lambda: population_of(training)
+    )
+    return Calibration(Detector(preparation, forest, choice["tau"], population=population), scores, swept, choice)
 
 
 def fit_two_stages(training: DataFrame, settings: ForestSettings = ForestSettings()) -> Detector:
@@ -167,7 +154,13 @@ def fit_two_stages(training: DataFrame, settings: ForestSettings = ForestSetting
     preparation = Preparation.fit(training)
     calibration, families = concurrently(
         training.sparkSession,
-        lambda: fit_calibrated(training, preparation, settings, rivals=2),
-        lambda: fit_family_forest(training, preparation, rivals=2),
+        lambda: fit_calibrated(training, preparation, settings),
+        lambda: fit_family_forest(training, preparation),
     )
     return replace(calibration.detector, families=families)
+
+
+def fitted_on(training: DataFrame, store: Store, bundle: str = BUNDLE) -> Detector | None:
+    """The published detector, if there is one that learned from exactly these flows."""
+    detector = Detector.load(store, bundle) if store.has(bundle) else None
+    return detector if detector and detector.population == population_of(training) else None

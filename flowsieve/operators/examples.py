@@ -7,50 +7,74 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.operators.joins import lookup
 from flowsieve.operators.preparation import Preparation
-from flowsieve.operators.sampling import class_sizes, per_class
-from flowsieve.schema import NORMAL
-from flowsieve.workspace import concurrently, materialize
+from flowsieve.operators.sampling import class_sizes, draw, per_class
+from flowsieve.schema import FEATURES, NORMAL, TARGETS
+from flowsieve.session import fit_rows
+from flowsieve.workspace import collect_bounded, concurrently, materialize, small_frame
 
 LABELS = (0, 1)
 
-# A tree learner's task returns statistics for every open node, however few rows it holds. Tasks are
-# therefore made as large as keeping all cores busy allows.
-FEWEST_ROWS_PER_TASK = 75_000
-MOST_ROWS_PER_TASK = 1_000_000
+# Every node of a tree holds a weight per class, so a model cannot have an open-ended number of them.
+MAX_CLASSES = 10_000
+
+# A tree learner's task returns statistics for every open node, however few rows it holds, so tasks are large.
+ROWS_PER_TASK = 125_000
 
 # Multiples of a power of two add up exactly, so the order in which tasks finish cannot tip a split.
 WEIGHT_STEP = 2.0**-22
 
 
-def balancing_weight(sizes: Mapping, column: str) -> Column:
-    """The weight that gives every class the same total and leaves the overall total unchanged."""
-    total = sum(sizes.values())
-    return per_class({name: total / (len(sizes) * size) for name, size in sizes.items()}, column, "double")
-
-
 def attack_flows(flows: DataFrame) -> DataFrame:
     return flows.where(F.col("attack_cat") != NORMAL)
 
 
+def population_of(flows: DataFrame) -> str:
+    """Names a set of labelled flows by its size and a digest of its content, in whatever order it lies."""
+    count, digest = flows.agg(F.count("*"), F.bit_xor(F.xxhash64("id", *FEATURES, *TARGETS))).first()
+    return f"{count} flows, digest {(digest or 0) % (1 << 64):016x}"
+
+
+def _balancing_weights(flows: DataFrame, column: str, name: str) -> DataFrame:
+    """Per class, the weight that gives every class the same total and leaves the overall total unchanged."""
+    sizes = class_sizes(flows, column)
+    classes, total = sizes.agg(F.count("*"), F.sum("class_flows")).first()
+    return sizes.select(column, (F.lit(total) / (classes * F.col("class_flows"))).alias(name))
+
+
 def with_class_weights(flows: DataFrame) -> DataFrame:
     """Add ``label_weight`` and, for attack flows, ``family_weight``."""
     labels, families = concurrently(
-        flows.sparkSession, lambda: class_sizes(flows, "label"), lambda: class_sizes(attack_flows(flows), "attack_cat")
-    )
-    return flows.withColumns(
-        {"label_weight": balancing_weight(labels, "label"), "family_weight": balancing_weight(families, "attack_cat")}
+        flows.sparkSession,
+        lambda: _balancing_weights(flows, "label", "label_weight"),
+        lambda: _balancing_weights(attack_flows(flows), "attack_cat", "family_weight"),
     )
+    return lookup(lookup(flows, labels, ["label"]), families, ["attack_cat"])
+
+
+def even_quotas(sizes: Mapping, limit: int) -> dict:
+    """Share at most ``limit`` rows evenly between the classes. Small classes stay whole and leave more to others."""
+    if limit < len(sizes):
+        raise ValueError(f"{limit} rows are too few to fit {len(sizes)} classes.")
+    quotas = {}
+    for name in sorted(sizes, key=lambda name: (sizes[name], name)):
+        quotas[name] = min(sizes[name], limit // (len(sizes) - len(quotas)))
+        limit -= quotas[name]
+    return quotas
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Rows of ``id``, ``features``, ``weight`` and ``target``, the position of the class in ``classes``."""
+    """Rows of ``id``, ``features``, ``weight`` and ``target``, the position of the class in ``classes``.
+
+    ``sample`` tells how many rows there are, out of how many flows and under which limit.
+    """
 
     rows: DataFrame
     classes: Sequence
     width: int
-    partitions: int
+    sample: Mapping[str, int]
 
     @classmethod
     def of(
@@ -58,28 +82,34 @@ class Examples:
     ) -> "Examples":
         """Prepare the flows once and store them in the shared folder, since learners read them often.
 
-        They are laid out by ``id``, so the learners' random draws meet the same rows in every run.
+        Of more flows than ``spark.flowsieve.fitRows``, a seeded sample by ``even_quotas`` is taken. The
+        layout follows from the ids and their number alone, so the learners' random draws meet the same
+        rows in every run and on a cluster of any size.
         """
-        sizes = class_sizes(flows, target)
-        if not sizes:
+        spark, limit = flows.sparkSession, fit_rows(flows.sparkSession)
+        counts = flows.groupBy(target).agg(F.count("*").alias("quota"))
+        available = dict(collect_bounded(counts, f"values of {target}", MAX_CLASSES))
+        if not available:
             raise ValueError(f"There are no flows to learn {target} from.")
-        classes = list(LABELS) if target == "label" else sorted(sizes)
-        count, cores = sum(sizes.values()), flows.sparkSession.sparkContext.defaultParallelism
-        partitions = max(min(ceil(count / FEWEST_ROWS_PER_TASK), cores), ceil(count / MOST_ROWS_PER_TASK))
+        sizes = even_quotas(available, limit)
+        if sizes != available:
+            flows = draw(flows, small_frame(spark, sizes.items(), counts.schema.toDDL()), "fit").where("chosen")
+        classes, count = list(LABELS) if target == "label" else sorted(sizes), sum(sizes.values())
 
         position = per_class({name: at for at, name in enumerate(classes)}, target, "double")
+        weights = {name: round(count / (len(sizes) * size) / WEIGHT_STEP) * WEIGHT_STEP for name, size in sizes.items()}
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
         # Building vectors is worth all cores even when learning from them is not.
-        dealt = flows.repartition(cores, "id") if partitions < cores else flows
-        rows = preparation.vectorize(dealt).select(
+        rows = preparation.vectorize(flows.repartition(spark.sparkContext.defaultParallelism, "id")).select(
             "id",
             *keep,
             "features",
             position.alias("target", metadata=nominal),
-            (F.rint(balancing_weight(sizes, target) / WEIGHT_STEP) * WEIGHT_STEP).alias("weight"),
+            per_class(weights, target, "double").alias("weight"),
         )
-        laid_out = materialize(rows.repartition(partitions, "id").sortWithinPartitions("id"))
-        return cls(laid_out, classes, preparation.width, partitions)
+        laid_out = materialize(rows.repartition(ceil(count / ROWS_PER_TASK), "id").sortWithinPartitions("id"))
+        sample = {"rows": count, "available_rows": sum(available.values()), "row_limit": limit}
+        return cls(laid_out, classes, preparation.width, sample)
 
     def where(self, condition: Column) -> "Examples":
         return replace(self, rows=self.rows.where(condition))

@@ -1,8 +1,9 @@
-"""Random forests: grown by Spark ML over all examples, and kept as a table of nodes."""
+"""Random forests: grown by Spark ML, and kept as a table of nodes."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property, partial, reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -15,21 +16,19 @@ from flowsieve.operators import votes
 from flowsieve.operators.examples import Examples
 from flowsieve.operators.sampling import ticket
 from flowsieve.schema import SEED
+from flowsieve.session import broadcast_bytes
 from flowsieve.sources.files import Location
-from flowsieve.workspace import concurrently, fresh_folder
+from flowsieve.workspace import concurrently, fresh_folder, share_on_disk
 
 # Spark ML grows no tree deeper than this.
 DEEPEST = 30
 
-# A leaf must hold one in this many examples by weight. That bounds a forest's size, and so its
-# broadcast, however much data it learns from.
-MAX_LEAVES = 100_000
-
-# With fewer partitions than this, a forest is grown in several fits at once to keep cores busy.
-BUSY_TASKS = 6
+# A forest is grown in several fits at once, one for so many trees times rows. Their number sets their
+# seeds, so it follows from the data and the settings, never from the size of the cluster.
+WORK_PER_FIT = 500_000
+MOST_FITS = 8
 
 HELD_OUT_FOLDS = 3
-VOTES_PER_TREE = 1 << 30
 
 NODE_SCHEMA = (
     "tree int, left_out int, node int, rows bigint, weights array<double>, gain double, feature int, "
@@ -67,7 +66,6 @@ def _grow(examples: Examples, settings: ForestSettings, trees: range, left_out:
         numTrees=len(trees),
         maxDepth=settings.depth,
         minInstancesPerNode=settings.min_leaf,
-        minWeightFractionPerNode=1 / MAX_LEAVES,
         featureSubsetStrategy="sqrt" if settings.trees > 1 else "all",
         bootstrap=settings.trees > 1,
         cacheNodeIds=True,
@@ -98,98 +96,120 @@ class Forest:
     classes: Sequence
     width: int
     settings: ForestSettings
+    sample: Mapping[str, int] | None = None
+
+    @classmethod
+    def fit(cls, examples: Examples, settings: ForestSettings = ForestSettings(), fits: int = MOST_FITS) -> "Forest":
+        """Grow a forest in which every tree draws from all examples, in at most ``fits`` fits."""
+        return cls._grown(examples, settings, [None], fits)
 
     @classmethod
-    def fit(
-        cls, examples: Examples, settings: ForestSettings = ForestSettings(), hold_out: bool = False, rivals: int = 1
-    ) -> "Forest":
-        """Grow a forest, as one of ``rivals`` forests that are being grown at the same time.
-
-        Spark ML does not tell which rows a tree drew. With ``hold_out``, each tree therefore leaves
-        out a known third of the rows, so that every row has a third of the trees that never saw it,
-        about as many as out of bag, at no extra cost in fits.
+    def fit_holding_out(cls, examples: Examples, settings: ForestSettings = ForestSettings()) -> "Forest":
+        """Grow a forest for ``held_out_score``.
+
+        Spark ML does not tell which rows a tree drew. Each tree therefore leaves out a known third of
+        the rows, so that every row has a third of the trees that never saw it, about as many as out of bag.
         """
-        folds = list(range(HELD_OUT_FOLDS)) if hold_out else [None]
-        if settings.trees < len(folds):
-            raise ValueError(f"This forest needs at least {len(folds)} trees.")
-        fits_per_fold = max(1, BUSY_TASKS // (rivals * len(folds) * examples.partitions))
-        fits = min(len(folds) * fits_per_fold, settings.trees)
+        if settings.trees < HELD_OUT_FOLDS:
+            raise ValueError(f"Held-out scores need at least {HELD_OUT_FOLDS} trees.")
+        return cls._grown(examples, settings, range(HELD_OUT_FOLDS), MOST_FITS)
+
+    @classmethod
+    def _grown(cls, examples: Examples, settings: ForestSettings, folds: Sequence[int | None], most: int) -> "Forest":
+        wanted = min(ceil(settings.trees * examples.sample["rows"] / WORK_PER_FIT), settings.trees, most)
+        fits = max(wanted // len(folds), 1) * len(folds)
         growers = [
             partial(_grow, examples, settings, range(at, settings.trees, fits), folds[at % len(folds)])
             for at in range(fits)
         ]
         nodes = reduce(DataFrame.union, concurrently(examples.rows.sparkSession, *growers))
-        return cls(nodes, examples.classes, examples.width, settings)
+        return cls(nodes, examples.classes, examples.width, settings, examples.sample)
+
+    def _grove(self, trees: range) -> votes.Grove:
+        nodes = self.nodes.where(F.col("tree").between(trees[0], trees[-1])).drop("gain")
+        grove = votes.as_grove(nodes.toArrow(), self.width)
+        return votes.cut_short(grove, self.settings.trees, self.settings.depth, self.settings.min_split)
 
     @cached_property
-    def shared(self) -> Broadcast:
-        """The trees as the flat arrays that ``votes`` walks. ``MAX_LEAVES`` bounds their size."""
-        table = self.nodes.drop("gain").toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
-        node, rows, feature, threshold, left, right, left_out = (
-            table[name].to_numpy() for name in ("node", "rows", "feature", "threshold", "left", "right", "left_out")
-        )
-        weights = table["weights"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-        position = np.arange(len(table))
-        children = np.column_stack([np.where(child < 0, position, position - node + child) for child in (left, right)])
-        trees = {
-            "roots": position[node == 0],
-            "left_out": left_out[node == 0],
-            "rows": rows,
-            "feature": feature.clip(0).astype(np.int64),
-            "threshold": threshold,
-            "children": children,
-            "votes": np.rint(weights / weights.sum(axis=1, keepdims=True) * VOTES_PER_TREE).astype(np.int32),
-        }
-        settled = votes.cut_short(trees, self.settings.trees, self.settings.depth, self.settings.min_split)
-        return self.nodes.sparkSession.sparkContext.broadcast(settled)
+    def _tree_bytes(self) -> list[int]:
+        nodes = sorted(self.nodes.groupBy("tree").count().collect())
+        return [count * votes.bytes_per_node(len(self.classes)) for _, count in nodes]
+
+    @cached_property
+    def _broadcast(self) -> Broadcast | None:
+        spark = self.nodes.sparkSession
+        if sum(self._tree_bytes) > broadcast_bytes(spark):
+            return None
+        return spark.sparkContext.broadcast(self._grove(range(len(self._tree_bytes))))
+
+    @cached_property
+    def groves(self) -> Callable[[], list[votes.Grove]]:
+        """The function with which a task gets the trees.
+
+        The forest is measured first, and broadcast if it fits. If not, it goes to the executors' disks
+        one grove of that size (or one tree) at a time, and no process ever holds all of it.
+        """
+        if whole := self._broadcast:
+            return lambda: [whole.value]
+        spark, sizes, starts = self.nodes.sparkSession, self._tree_bytes, [0]
+        limit = broadcast_bytes(spark)
+        for tree in range(1, len(sizes)):
+            if sum(sizes[starts[-1] : tree + 1]) > limit:
+                starts.append(tree)
+        parts = [share_on_disk(spark, self._grove(trees)) for trees in map(range, starts, [*starts[1:], len(sizes)])]
+        return lambda: [part() for part in parts]
+
+    def release(self) -> None:
+        """Free the executors' copies of the trees. Scoring again sends them anew."""
+        if self._broadcast:
+            self._broadcast.unpersist()
 
     def shape(self) -> dict[str, int]:
         """The ``depth`` of the deepest tree and the number of ``leaves`` in all."""
-        children, level = self.shared.value["children"], self.shared.value["roots"]
-        depth, leaves = 0, len(level)
-        while len(splitting := level[children[level, 0] != level]):
-            level, depth, leaves = children[splitting].ravel(), depth + 1, leaves + len(splitting)
-        return {"depth": depth, "leaves": leaves}
+        deepest, leaves = 0, self.settings.trees
+        for grove in self.groves():
+            children, level, depth = grove["children"], grove["roots"], 0
+            while len(splitting := level[children[level, 0] != level]):
+                level, depth, leaves = children[splitting].ravel(), depth + 1, leaves + len(splitting)
+            deepest = max(deepest, depth)
+        return {"depth": deepest, "leaves": leaves}
 
     def probabilities(self) -> Column:
         """An array with the probability of each of ``classes``."""
-        shared, width = self.shared, self.width
+        groves = self.groves
 
         @F.arrow_udf("array<double>")
         def forest_probabilities(hot: pa.Array, scaled: pa.Array) -> pa.Array:
-            shares = [votes.mean_votes(shared.value, block) for block in votes.blocks(hot, scaled, width)]
-            return votes.as_lists(np.concatenate(shares))
+            return votes.as_lists(votes.mean_votes(groves(), hot, scaled))
 
         return forest_probabilities("hot", "scaled")
 
     def held_out_score(self) -> Column:
         """A training flow's attack score, with six decimals, from the trees that left it out."""
-        shared, width = self.shared, self.width
-        if shared.value["left_out"].min() < 0:
-            raise ValueError("Held-out scores need a forest that was fitted with hold_out.")
+        if not self.nodes.where("left_out < 0").isEmpty():
+            raise ValueError("Held-out scores need a forest from fit_holding_out.")
+        groves = self.groves
 
         @F.arrow_udf("double")
         def held_out_score(hot: pa.Array, scaled: pa.Array, folds: pa.Array) -> pa.Array:
-            trees, folds, scores = shared.value, folds.to_numpy(), np.empty(len(folds))
+            folds, scores = folds.to_numpy(), np.empty(len(folds))
             for fold in np.unique(folds):
-                inside, roots = folds == fold, trees["roots"][trees["left_out"] == fold]
-                matrices = votes.blocks(hot.filter(inside), scaled.filter(inside), width)
-                scores[inside] = np.concatenate([votes.mean_votes(trees, block, roots)[:, 1] for block in matrices])
+                inside, blind = folds == fold, [votes.only(grove, grove["left_out"] == fold) for grove in groves()]
+                scores[inside] = votes.mean_votes(blind, hot.filter(inside), scaled.filter(inside))[:, 1]
             return pa.array(scores.round(6))
 
         return held_out_score("hot", "scaled", held_out_fold())
 
     def scores_when_cut_short(self, variants: Sequence[ForestSettings]) -> Column:
         """An array with the attack score under each variant of fewer trees, less depth or larger splits."""
-        shared, width = self.shared, self.width
-        cuts = [(variant.trees, variant.depth, variant.min_split) for variant in variants]
+        groves, cuts = self.groves, [(variant.trees, variant.depth, variant.min_split) for variant in variants]
 
         @F.arrow_udf("array<double>")
         def variant_scores(hot: pa.Array, scaled: pa.Array) -> pa.Array:
-            matrices, scores = list(votes.blocks(hot, scaled, width)), {}
-            for cut in set(cuts):
-                trees = votes.cut_short(shared.value, *cut)
-                scores[cut] = np.concatenate([votes.mean_votes(trees, block)[:, 1] for block in matrices])
+            scores = {
+                cut: votes.mean_votes((votes.cut_short(grove, *cut) for grove in groves()), hot, scaled)[:, 1]
+                for cut in set(cuts)
+            }
             return votes.as_lists(np.column_stack([scores[cut] for cut in cuts]))
 
         return variant_scores("hot", "scaled")
@@ -205,11 +225,11 @@ class Forest:
 
     def save(self, folder: Location) -> None:
         self.nodes.write.parquet((folder / "nodes").uri)
-        description = {"classes": self.classes, "width": self.width, "settings": asdict(self.settings)}
-        (folder / "forest.json").create_json(description)
+        described = {"classes": self.classes, "width": self.width, "sample": self.sample}
+        (folder / "forest.json").create_json(described | {"settings": asdict(self.settings)})
 
     @classmethod
     def load(cls, folder: Location) -> "Forest":
-        description = (folder / "forest.json").read_json()
+        described = (folder / "forest.json").read_json()
         nodes = folder.spark.read.schema(NODE_SCHEMA).parquet((folder / "nodes").uri)
-        return cls(nodes, description["classes"], description["width"], ForestSettings(**description["settings"]))
+        return cls(nodes, **described | {"settings": ForestSettings(**described["settings"])})

@@ -1,13 +1,20 @@
 """Walking a batch of prepared flows down fitted trees, inside an Arrow task.
 
 Spark ML's own ``transform`` ships a forest as an object graph that every task and every micro-batch
-must rebuild, which takes longer than scoring does. Flat arrays are broadcast once per worker. They
-can also be cut short, which gives the minimum split size that Spark ML lacks.
+must rebuild, which takes longer than scoring does. Flat arrays reach each worker once. They can also
+be cut short, which gives the minimum split size that Spark ML lacks.
+
+A *grove* is some of a forest's trees as a dictionary of such arrays. Votes are whole numbers and add up
+exactly, so a score depends neither on the batch that a flow is in nor on how trees are dealt into groves.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
+VOTES_PER_TREE = 1 << 30
+
 # Sized so that a block of rows, a few trees and their walkers stay in the processor's cache.
 CELLS_PER_BLOCK = 400_000
 WALKERS = 16_000
@@ -15,34 +22,72 @@ WALKERS = 16_000
 # The depths at which walkers that have reached a leaf are set aside.
 SWEEP_DEPTHS = (9, 13, 17, 22)
 
+Grove = dict[str, np.ndarray | int]
 
-def blocks(hot: pa.ListArray, scaled: pa.ListArray, width: int):
-    """The flows as dense matrices, a block of rows at a time."""
-    size = max(1, CELLS_PER_BLOCK // width)
-    for start in range(0, len(hot), size):
-        slots = hot.slice(start, size)
-        numbers = scaled.slice(start, size).flatten().to_numpy().reshape(len(slots), -1)
-        matrix = np.zeros((len(slots), width))
-        matrix[np.repeat(np.arange(len(slots)), slots.value_lengths()), slots.flatten().to_numpy()] = 1
-        matrix[:, width - numbers.shape[1] :] = numbers
-        yield matrix
+
+def bytes_per_node(classes: int) -> int:
+    return 40 + 4 * max(classes, 2)
 
 
-def cut_short(trees: dict, count: int, max_depth: int, min_split: int) -> dict:
-    """The first ``count`` trees, as they would have grown under stricter stopping rules."""
-    itself = np.arange(len(trees["rows"]))[:, None]
-    children = np.where(trees["rows"][:, None] >= min_split, trees["children"], itself)
-    return trees | {"roots": trees["roots"][:count], "depth": max_depth, "children": children}
+def as_grove(nodes: pa.Table, width: int) -> Grove:
+    """Whole trees, given as a table of nodes over ``width`` prepared slots."""
+    table = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
+    tree, node, rows, feature, threshold, left, right, left_out = (
+        table[name].to_numpy() for name in ("tree", "node", "rows", "feature", "threshold", "left", "right", "left_out")
+    )
+    weights = table["weights"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+    position = np.arange(len(table))
+    slots, column = np.unique(feature.clip(0), return_inverse=True)
+    children = [np.where(child < 0, position, position - node + child) for child in (left, right)]
+    return {
+        "width": width,
+        "slots": slots,
+        "trees": tree[node == 0],
+        "roots": position[node == 0],
+        "left_out": left_out[node == 0],
+        "rows": rows,
+        "column": column,
+        "threshold": threshold,
+        "children": np.column_stack(children),
+        "votes": np.rint(weights / weights.sum(axis=1, keepdims=True) * VOTES_PER_TREE).astype(np.int32),
+    }
+
+
+def only(grove: Grove, chosen: np.ndarray) -> Grove:
+    return grove | {name: grove[name][chosen] for name in ("trees", "roots", "left_out")}
+
+
+def cut_short(grove: Grove, count: int, max_depth: int, min_split: int) -> Grove:
+    """The trees numbered below ``count``, as they would have grown under stricter stopping rules."""
+    itself = np.arange(len(grove["rows"]))[:, None]
+    children = np.where(grove["rows"][:, None] >= min_split, grove["children"], itself)
+    return only(grove, grove["trees"] < count) | {"depth": max_depth, "children": children}
+
+
+def _blocks(grove: Grove, hot: pa.ListArray, scaled: pa.ListArray) -> Iterator[np.ndarray]:
+    """The flows as dense matrices of just the slots that the trees split on, a block of rows at a time."""
+    slots = grove["slots"]
+    size = max(1, CELLS_PER_BLOCK // len(slots))
+    for start in range(0, len(hot), size):
+        lists = hot.slice(start, size)
+        numbers = scaled.slice(start, size).flatten().to_numpy().reshape(len(lists), -1)
+        words, ones = grove["width"] - numbers.shape[1], lists.flatten().to_numpy()
+        columns, first_number = slots.searchsorted(ones), slots.searchsorted(words)
+        used = slots.take(columns, mode="clip") == ones
+        matrix = np.zeros((len(lists), len(slots)))
+        matrix[np.repeat(np.arange(len(lists)), lists.value_lengths())[used], columns[used]] = 1
+        matrix[:, first_number:] = numbers[:, slots[first_number:] - words]
+        yield matrix
 
 
-def _leaves(trees: dict, matrix: np.ndarray, roots: np.ndarray) -> np.ndarray:
+def _leaves(grove: Grove, matrix: np.ndarray, roots: np.ndarray) -> np.ndarray:
     """The leaf that each row reaches from each root. A leaf is its own child, so walkers can wait there."""
-    feature, threshold, children = trees["feature"], trees["threshold"], trees["children"].ravel()
+    column, threshold, children = grove["column"], grove["threshold"], grove["children"].ravel()
     (rows, width), cells = matrix.shape, matrix.ravel()
     reached = np.repeat(roots, rows)
     walker, at, row_start = np.arange(len(reached)), reached, np.tile(np.arange(rows) * width, len(roots))
-    for depth in range(1, trees["depth"] + 1):
-        at = children.take(at + at + (cells.take(row_start + feature.take(at)) > threshold.take(at)))
+    for depth in range(1, grove["depth"] + 1):
+        at = children.take(at + at + (cells.take(row_start + column.take(at)) > threshold.take(at)))
         if depth in SWEEP_DEPTHS:
             reached[walker] = at
             going = np.flatnonzero(children.take(at + at) != at)
@@ -51,29 +96,20 @@ def _leaves(trees: dict, matrix: np.ndarray, roots: np.ndarray) -> np.ndarray:
     return reached.reshape(len(roots), rows)
 
 
-def mean_votes(trees: dict, matrix: np.ndarray, roots: np.ndarray | None = None) -> np.ndarray:
-    """Each row's class probabilities, averaged over all trees or over those with the given roots."""
-    roots = trees["roots"] if roots is None else roots
-    at_once = max(1, WALKERS // len(matrix))
-    # Whole-numbered votes add up exactly, so a flow's score cannot depend on the batch it is in.
-    total = sum(
-        trees["votes"].take(_leaves(trees, matrix, roots[start : start + at_once]), axis=0).sum(axis=0, dtype=np.int64)
-        for start in range(0, len(roots), at_once)
-    )
+def _tally(grove: Grove, matrix: np.ndarray) -> np.ndarray:
+    roots, at_once = grove["roots"], max(1, WALKERS // len(matrix))
+    total = np.zeros((len(matrix), grove["votes"].shape[1]), np.int64)
+    for start in range(0, len(roots), at_once):
+        leaves = _leaves(grove, matrix, roots[start : start + at_once])
+        total += grove["votes"].take(leaves, axis=0).sum(axis=0, dtype=np.int64)
+    return total
+
+
+def mean_votes(groves: Iterable[Grove], hot: pa.ListArray, scaled: pa.ListArray) -> np.ndarray:
+    """Each flow's class probabilities, averaged over all trees of the groves."""
+    total = sum(np.concatenate([_tally(grove, block) for block in _blocks(grove, hot, scaled)]) for grove in groves)
     return total / total.sum(axis=1, keepdims=True)
 
 
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
-
-
-def both_stages(attack: dict, family: dict | None, tau: float, matrices) -> tuple[np.ndarray, np.ndarray]:
-    """Attack scores with six decimals, and family probabilities, which stay 0 unless a flow is flagged."""
-    scores, shares = [], []
-    for matrix in matrices:
-        scores.append(mean_votes(attack, matrix)[:, 1].round(6))
-        shares.append(np.zeros((len(matrix), family["votes"].shape[1] if family else 0)))
-        flagged = scores[-1] >= tau
-        if family and flagged.any():
-            shares[-1][flagged] = mean_votes(family, matrix[flagged])
-    return np.concatenate(scores), np.concatenate(shares)

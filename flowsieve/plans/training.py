@@ -15,12 +15,13 @@ from flowsieve.operators.detector import (
     fit_calibrated,
     fit_family_forest,
     fit_two_stages,
+    fitted_on,
     held_out_training_scores,
     ranked_families,
 )
 from flowsieve.operators.evaluation import metrics_with_area, multiclass_report
-from flowsieve.operators.examples import Examples, attack_flows
-from flowsieve.operators.forest import Forest, ForestSettings
+from flowsieve.operators.examples import Examples, attack_flows, population_of
+from flowsieve.operators.forest import DEEPEST, Forest, ForestSettings
 from flowsieve.operators.preparation import Preparation
 from flowsieve.operators.sampling import train_and_test, with_fold
 from flowsieve.operators.thresholds import DEFAULT_TAU
@@ -44,19 +45,31 @@ def _with_pred(scored: DataFrame) -> DataFrame:
     return scored.withColumn("pred", is_flagged().cast("int"))
 
 
+def fit_baseline(training: DataFrame, preparation: Preparation) -> Detector:
+    tree, population = concurrently(
+        training.sparkSession,
+        lambda: Forest.fit(Examples.of(training, preparation), BASELINE_SETTINGS),
+        lambda: population_of(training),
+    )
+    return Detector(preparation, tree, name="decision tree", population=population)
+
+
+def _effort(forest: Forest, started: float) -> dict:
+    return {"fitted_rows": forest.sample["rows"], "train_seconds": round(time.perf_counter() - started, 3)}
+
+
 def publish_baseline(split: DataFrame, preparation: Preparation, store: Store) -> DataFrame:
     """Publish the bundle ``baseline_tree``, ``baseline_scores`` for both folds and ``baseline_metrics``."""
     started = time.perf_counter()
-    tree = Forest.fit(Examples.of(train_and_test(split)[0], preparation), BASELINE_SETTINGS)
-    seconds = round(time.perf_counter() - started, 3)
-    detector, shape = Detector(preparation, tree, name="decision tree"), tree.shape()
+    detector = fit_baseline(train_and_test(split)[0], preparation)
+    effort, shape = _effort(detector.forest, started), detector.forest.shape()
 
     scores = store.write_table("baseline_scores", _with_pred(detector.score(split).select(*SCORE_COLUMNS)))
     metrics = metric_record(train_and_test(scores)[1])
     if failed := [name for name in ("accuracy", "precision", "recall", "f1") if not metrics[name] > 0]:
         raise ValueError(f"The baseline tree has learned nothing: its test {', '.join(failed)} is 0.")
+    store.write_document("baseline_metrics", {"name": detector.name, **metrics, **shape, **effort})
     detector.publish(store, "baseline_tree")
-    store.write_document("baseline_metrics", {"name": detector.name, **metrics, **shape, "train_seconds": seconds})
     return scores.withColumns({name: F.lit(value) for name, value in shape.items()})
 
 
@@ -64,7 +77,8 @@ def publish_search(training: DataFrame, preparation: Preparation, store: Store)
     """Publish the ranking of forest settings as ``grid_search`` and its winner as ``best_settings``."""
     ranking = tuning.cross_validate(training, preparation)
     settings, best = tuning.winner(ranking)
-    flat = ranking.withColumn("fold_f1", F.to_json("fold_f1"))
+    depth = F.when(F.col("max_depth") == 0, DEEPEST).otherwise(F.col("max_depth"))
+    flat = ranking.withColumns({"fold_f1": F.to_json("fold_f1"), "effective_depth": depth})
     store.write_csv("grid_search", flat, ["rank_f1", *tuning.SETTING_NAMES])
     store.write_document("best_settings", best)
     return ranking, settings
@@ -79,7 +93,7 @@ def publish_champion(split: DataFrame, preparation: Preparation, settings: Fores
     train, test = train_and_test(split)
     started = time.perf_counter()
     calibration = fit_calibrated(train, preparation, settings)
-    seconds = round(time.perf_counter() - started, 3)
+    effort = _effort(calibration.detector.forest, started)
     detector = replace(calibration.detector, name="champion forest")
     concurrently(
         split.sparkSession,
@@ -94,7 +108,7 @@ def publish_champion(split: DataFrame, preparation: Preparation, settings: Fores
         lambda: metric_record(scores),
         lambda: metric_record(scores.withColumn("tau", F.lit(DEFAULT_TAU))),
     )
-    about = {"name": detector.name, "settings": asdict(settings), "train_seconds": seconds}
+    about = {"name": detector.name, "settings": asdict(settings), **effort}
     store.write_document(
         "champion_metrics", about | {"threshold": calibration.choice, "calibrated": calibrated, "default": default}
     )
@@ -119,7 +133,7 @@ def publish_family_model(training: DataFrame, testing: DataFrame, preparation: P
     """Publish ``family_model`` and, from the testing attacks, ``family_metrics``. Returns their guesses."""
     started = time.perf_counter()
     forest = fit_family_forest(training, preparation)
-    seconds = round(time.perf_counter() - started, 3)
+    effort = _effort(forest, started)
     with store.publishing("family_model") as folder:
         forest.save(folder / "forest")
         preparation.save(folder / "preparation")
@@ -134,9 +148,9 @@ def publish_family_model(training: DataFrame, testing: DataFrame, preparation: P
     store.write_document(
         "family_metrics",
         {
-            "train_attack_rows": attack_flows(training).count(),
+            "train_attack_rows": forest.sample["available_rows"],
             "test_attack_rows": sum(row["support"] for row in families),
-            "train_seconds": seconds,
+            **effort,
             **{name: families[0][name] if families else None for name in ("accuracy", "macro_f1")},
             "recall_by_family": {row["family"]: row["recall"] for row in families},
         },
@@ -144,24 +158,30 @@ def publish_family_model(training: DataFrame, testing: DataFrame, preparation: P
     return guesses
 
 
-def publish_two_stages(training: DataFrame, store: Store) -> None:
-    """Publish a ``detector`` with both stages. A champion that lacks the second is kept and completed."""
-    champion = Detector.load(store) if store.has(BUNDLE) else None
-    if champion and not champion.families:
-        replace(champion, families=fit_family_forest(training, champion.preparation)).publish(store)
-    else:
-        fit_two_stages(training).publish(store)
-
+def publish_two_stages(training: DataFrame, store: Store, bundle: str = BUNDLE) -> Detector:
+    """See to it that the bundle has both stages and learned from just these flows, and load it.
 
-def serving_detector(spark: SparkSession, data_dir: str, store: Store, model_dir: str | None) -> Detector:
-    """Load the two-stage detector of ``model_dir``, or else that of ``store``, training it if there is none."""
-    if model_dir:
-        store = Store(spark, model_dir)
-    elif not (store.has(BUNDLE) and Detector.load(store).families):
-        publish_two_stages(read_flows(spark, data_dir, "training"), store)
-    detector = Detector.load(store)
+    What is there is kept only if it learned from the very same flows. One that learned from others,
+    such as a champion fitted on a fold of both sets, may have seen the testing flows and is replaced.
+    """
+    found = fitted_on(training, store, bundle)
+    if not found:
+        fit_two_stages(training).publish(store, bundle)
+    elif not found.families:
+        replace(found, families=fit_family_forest(training, found.preparation)).publish(store, bundle)
+    return Detector.load(store, bundle)
+
+
+def serving_detector(
+    spark: SparkSession, data_dir: str, store: Store, model_dir: str | None, bundle: str = BUNDLE
+) -> Detector:
+    """Load a two-stage bundle of ``model_dir`` or else of ``store``, whose usual one is trained if need be."""
+    if not model_dir and bundle == BUNDLE:
+        return publish_two_stages(read_flows(spark, data_dir, "training"), store)
+    store = Store(spark, model_dir) if model_dir else store
+    detector = Detector.load(store, bundle)
     if not detector.families:
-        raise ValueError(f"The detector in {store.root.uri} has no family model. Run train_detector on that folder.")
+        raise ValueError(f"The bundle '{bundle}' in {store.root.uri} has no family model. Run train_detector.")
     return detector
 
 
@@ -176,7 +196,7 @@ def train_champion_forest(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Tune, train, calibrate and publish the champion forest, touching the test fold only at the end.
 
     Train rows come back with scores from trees that never saw them. If ``out_dir`` holds no baseline
-    to compare with, one is trained alongside.
+    from the same train fold to compare with, one is trained alongside.
     """
     store, split = Store(spark, out_dir), with_fold(read_flows(spark, data_dir))
     train = train_and_test(split)[0]
@@ -184,7 +204,7 @@ def train_champion_forest(spark: SparkSession, data_dir: str, out_dir: str | Non
     (_, settings), _ = concurrently(
         spark,
         lambda: publish_search(train, preparation, store),
-        lambda: store.has("baseline_metrics") or publish_baseline(split, preparation, store),
+        lambda: fitted_on(train, store, "baseline_tree") or publish_baseline(split, preparation, store),
     )
     scores = publish_champion(split, preparation, settings, store)
     publish_comparison(store)
@@ -202,11 +222,9 @@ def train_detector(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     Returns per class how many flows it flags, and how many it also gives the right family.
     """
-    store = Store(spark, out_dir)
     training, testing = read_flows(spark, data_dir, "training"), read_flows(spark, data_dir, "testing", spread=True)
-    publish_two_stages(training, store)
     return (
-        Detector.load(store)
+        publish_two_stages(training, Store(spark, out_dir))
         .score(testing)
         .groupBy("attack_cat", "tau")
         .agg(
@@ -232,7 +250,7 @@ def held_out_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every training flow by trees that never saw it, so a threshold needs no testing flows."""
     training = read_flows(spark, data_dir, "training")
     preparation = Preparation.fit(training)
-    forest = Forest.fit(Examples.of(training, preparation), hold_out=True)
+    forest = Forest.fit_holding_out(Examples.of(training, preparation))
     return held_out_training_scores(training, preparation, forest).drop("attack_cat")
 
 

@@ -4,16 +4,21 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.sql import functions as F
 
-from flowsieve.operators.detector import fit_two_stages
-from flowsieve.operators.examples import Examples
-from flowsieve.operators.forest import BUSY_TASKS, Forest, ForestSettings, held_out_fold
+from flowsieve.operators import votes
+from flowsieve.operators.detector import Detector, fit_calibrated, fit_two_stages
+from flowsieve.operators.examples import Examples, even_quotas
+from flowsieve.operators.forest import Forest, ForestSettings, held_out_fold
 from flowsieve.operators.preparation import Preparation
 from flowsieve.plans.training import BASELINE_SETTINGS
 from flowsieve.schema import SEED
+from flowsieve.session import BROADCAST_BYTES, FIT_ROWS, SHUFFLE_PARTITIONS
+from flowsieve.sources.store import Store
 from flowsieve.sources.tables import read_flows
+from tests import support
 from tests.support import flow, write_tables
 
 SETTINGS = ForestSettings(trees=6, max_depth=9, min_split=2, min_leaf=2)
@@ -36,7 +41,7 @@ def examples(flows, preparation):
 
 @pytest.fixture(scope="module")
 def forest(examples):
-    return Forest.fit(examples, SETTINGS, hold_out=True, rivals=BUSY_TASKS)
+    return Forest.fit_holding_out(examples, SETTINGS)
 
 
 def scores(flows, preparation, column) -> np.ndarray:
@@ -45,7 +50,7 @@ def scores(flows, preparation, column) -> np.ndarray:
 
 def test_probabilities_and_importances_equal_spark_ml(flows, preparation):
     examples = Examples.of(flows, preparation, "attack_cat")
-    forest = Forest.fit(examples, SETTINGS, rivals=BUSY_TASKS)
+    forest = Forest.fit(examples, SETTINGS, fits=1)
     model = RandomForestClassifier(
         labelCol="target", weightCol="weight", numTrees=6, maxDepth=9, minInstancesPerNode=2, seed=SEED
     ).fit(examples.rows)
@@ -85,7 +90,7 @@ def test_cutting_short_equals_stopping_a_plain_walk_early(flows, preparation, ex
 def test_held_out_scores_do_not_depend_on_the_rows_own_labels(flows, preparation, examples, forest):
     in_first_fold = held_out_fold() == 0
     flipped = F.when(in_first_fold, 1 - F.col("target")).otherwise(F.col("target"))
-    misled = Forest.fit(replace(examples, rows=examples.rows.withColumn("target", flipped)), SETTINGS, True, BUSY_TASKS)
+    misled = Forest.fit_holding_out(replace(examples, rows=examples.rows.withColumn("target", flipped)), SETTINGS)
     before, after = (scores(flows, preparation, each.held_out_score()) for each in (forest, misled))
     own = scores(flows, preparation, in_first_fold)
     assert (before[own] == after[own]).all()
@@ -98,6 +103,61 @@ def test_scores_do_not_depend_on_the_batch(flows, preparation, forest):
     assert (scores(flows.orderBy("id").limit(1), preparation, forest.probabilities()) == together[:1]).all()
 
 
+def test_a_forest_too_large_to_broadcast_is_fetched_in_parts_and_scores_alike(flows, preparation, forest, monkeypatch):
+    def every_score(trees: Forest) -> np.ndarray:
+        cut = trees.scores_when_cut_short([replace(SETTINGS, trees=3)])
+        return scores(flows, preparation, F.concat(trees.probabilities(), cut, F.array(trees.held_out_score())))
+
+    expected, nodes, fetched, as_grove = every_score(forest), forest.nodes.count(), [], votes.as_grove
+    monkeypatch.setattr(votes, "as_grove", lambda part, width: fetched.append(len(part)) or as_grove(part, width))
+    with support.settings(flows.sparkSession, {BROADCAST_BYTES: str(nodes * votes.bytes_per_node(2) // 2)}):
+        in_parts = replace(forest)
+        assert (every_score(in_parts) == expected).all() and in_parts.shape() == forest.shape()
+    assert sum(fetched) == nodes and max(fetched) <= nodes / 2
+
+
+def test_a_fit_over_several_partitions_is_the_same_on_any_cluster(spark, flows, preparation, monkeypatch):
+    def fitted(cores: int) -> np.ndarray:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with support.settings(spark, {SHUFFLE_PARTITIONS: str(cores)}):
+            examples = Examples.of(flows.repartition(cores), preparation)
+            assert examples.rows.rdd.getNumPartitions() == 3
+            return scores(flows, preparation, Forest.fit(examples, SETTINGS).probabilities())
+
+    monkeypatch.setattr("flowsieve.operators.examples.ROWS_PER_TASK", flows.count() // 3 + 1)
+    assert (fitted(2) == fitted(13)).all()
+
+
+def test_published_trees_draw_from_all_training_flows(flows, preparation):
+    roots = fit_calibrated(flows, preparation, SETTINGS).detector.forest.nodes.where("node = 0").collect()
+    assert {root.left_out for root in roots} == {-1}
+    assert np.mean([root.rows for root in roots]) == pytest.approx(flows.count(), rel=0.05)
+
+
+def test_small_classes_stay_whole_when_rows_are_limited():
+    assert even_quotas({"large": 900, "medium": 60, "rare": 3}, 100) == {"rare": 3, "medium": 48, "large": 49}
+    assert even_quotas({"large": 90, "rare": 10}, 100) == {"large": 90, "rare": 10}
+
+
+def test_a_row_limit_fits_every_class_and_still_scores_every_flow(spark, flows, preparation, out_dir):
+    with support.settings(spark, {FIT_ROWS: "40"}):
+        labels, classes = (Examples.of(flows, preparation, target) for target in ("label", "attack_cat"))
+    weights = [total for _, total in classes.rows.groupBy("target").sum("weight").collect()]
+    assert weights == pytest.approx([40 / len(weights)] * flows.select("attack_cat").distinct().count(), rel=1e-5)
+
+    Detector(preparation, Forest.fit(labels, SETTINGS)).publish(Store(spark, out_dir))
+    loaded = Detector.load(Store(spark, out_dir))
+    assert loaded.forest.sample == {"rows": labels.rows.count(), "available_rows": flows.count(), "row_limit": 40}
+    assert loaded.score(flows).where("p_attack BETWEEN 0 AND 1").count() == flows.count()
+
+
+def test_a_leaf_needs_its_rows_but_no_share_of_the_weight(examples):
+    light = examples.rows.withColumn("weight", F.when(F.xxhash64("id") % 10 == 0, 1.0).otherwise(2.0**-30))
+    nodes = Forest.fit(replace(examples, rows=light), replace(SETTINGS, trees=1, max_depth=0)).nodes.collect()
+    assert min(node.rows for node in nodes) == 2
+    assert min(sum(node.weights) for node in nodes) < 1e-9 * max(sum(node.weights) for node in nodes)
+
+
 def test_classes_weigh_the_same(examples):
     totals = [total for _, total in examples.rows.groupBy("target").sum("weight").collect()]
     assert totals == pytest.approx([examples.rows.count() / 2] * 2)

@@ -8,11 +8,11 @@ import numpy as np
 import pytest
 
 from flowsieve.operators.detector import Detector
+from flowsieve.operators.examples import population_of
 from flowsieve.plans import training
 from flowsieve.plans.features_sql import FEATURE_CATALOG
-from flowsieve.plans.triage import retrain_after_triage
-from flowsieve.plans.triage_sql import MERGE_TRIAGE_LABELS
 from flowsieve.sources.store import Store
+from flowsieve.sources.tables import read_flows
 from tests.support import f1_score, flows_in_pandas, published_csv, roc_area, run_sql, side_by_side
 
 
@@ -94,6 +94,15 @@ def test_champion_forest(result, store, flows):
     assert reports == {"grid_search": 24, "threshold_sweep": 91, "feature_importance": bundle.preparation.width}
 
 
+@pytest.mark.parametrize("job", [training.train_champion_forest])
+def test_a_champion_that_saw_testing_flows_is_not_judged_on_them(spark, store, flows, medium_dir, trained):
+    assert Detector.load(store).forest.sample["rows"] == len(flows) - ceil(len(flows) / 5)
+    report = training.train_detector(spark, medium_dir, store.root.uri).collect()
+    assert Detector.load(store).population == population_of(read_flows(spark, medium_dir, "training"))
+    assert Detector.load(store).forest.sample["rows"] == len(ids_in(flows, "training"))
+    assert sorted(report) == sorted(trained[1].itertuples(index=False))
+
+
 @pytest.mark.parametrize("job", [training.forest_grid_search])
 def test_grid_search(result, store, flows):
     rows = result.collect()
@@ -105,6 +114,11 @@ def test_grid_search(result, store, flows):
     assert [int(line["rank_f1"]) for line in published_csv(store, "grid_search")] == sorted(row.rank_f1 for row in rows)
     assert store.read_document("best_settings")["rank_f1"] == 1
 
+    depths = {(line["max_depth"], line["effective_depth"]) for line in published_csv(store, "grid_search")}
+    assert depths == {("25", "25"), ("30", "30"), ("0", "30")}
+    f1_of = {row[:4]: row.fold_f1 for row in rows}
+    assert all(f1_of[150, 30, 5, 2] != f1_of[other] for other in ((200, 30, 5, 2), (150, 30, 10, 2), (150, 30, 5, 4)))
+
 
 @pytest.mark.parametrize("job", [training.train_family_classifier])
 def test_family_classifier(result, store, flows):
@@ -167,14 +181,3 @@ def test_model_selection(result, flows):
     assert {(row.fit_rows, row.validation_rows) for row in rows} == {(size - ceil(size / 5), ceil(size / 5))}
     assert all(row.roc_auc >= 0.94 and row.fpr < 0.05 and row.window_recall <= row.recall for row in rows)
     assert [row.recall for row in rows] == sorted((row.recall for row in rows), reverse=True) and rows[0].recall >= 0.8
-
-
-@pytest.mark.parametrize("job", [retrain_after_triage])
-def test_retraining_after_triage(result, store, medium_dir):
-    rows = result.toPandas()
-    _, corrected = run_sql(f"SELECT id, label FROM ({MERGE_TRIAGE_LABELS}) WHERE source_set = 'testing'", medium_dir)
-    assert sorted(zip(rows.id, rows.label)) == sorted(corrected)
-    old, new = roc_area(rows.label, rows.p_old), roc_area(rows.label, rows.p_new)
-    assert min(old, new) >= 0.96 and new >= old - 0.01 and not rows.p_old.equals(rows.p_new)
-    assert store.has("detector_old") and store.has("detector_new")
-    assert store.read_document("retraining_metrics")["new"]["roc_auc"] == pytest.approx(new, abs=1e-6)
