@@ -3,6 +3,7 @@
 import logging
 from dataclasses import replace
 from functools import partial
+from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,19 +25,24 @@ from flowsieve.schema import TEXT_FEATURES
 from flowsieve.session import tune
 from flowsieve.sources.captures import as_corpus, read_captured_flows
 from flowsieve.sources.store import Store
-from flowsieve.sources.tables import read_policy
+from flowsieve.sources.tables import read_policy, table_location
 from flowsieve.workspace import concurrently, small_frame
 
 log = logging.getLogger(__name__)
 
-# Stages in one group need only earlier groups, and run side by side.
-STAGE_GROUPS = (
-    ("ingest",),
-    ("profile", "split"),
-    ("baseline", "champion", "families"),
-    ("evaluate", "alerts", "verify"),
-)
-STAGES = tuple(stage for group in STAGE_GROUPS for stage in group)
+# Each stage, and the stages whose outputs it reads.
+STAGES = {
+    "ingest": (),
+    "profile": ("ingest",),
+    "split": ("ingest",),
+    "baseline": ("split",),
+    "champion": ("split",),
+    "families": ("split",),
+    "evaluate": ("baseline", "champion"),
+    "alerts": ("champion", "families"),
+    "verify": ("champion",),
+}
+INPUT_TABLES = {"ingest": "capture_lines", "alerts": "response_policy"}
 
 
 class FullRun:
@@ -99,15 +105,24 @@ class FullRun:
     def run_stage(self, stage: str) -> None:
         if stage not in STAGES:
             raise ValueError(f"Unknown stage '{stage}'. The stages are {', '.join(STAGES)}.")
+        inputs = self._inputs(stage)
         getattr(self, stage)()
-        self.store.write_document(f"finished/{stage}", {"stage": stage})
+        self.store.write_document(f"finished/{stage}", inputs)
+
+    def is_current(self, stage: str) -> bool:
+        """Whether the stage has finished, and nothing that it read has changed since."""
+        marker = f"finished/{stage}"
+        return self.store.has(marker) and self.store.read_document(marker) == self._inputs(stage)
 
     def resume(self) -> None:
-        """Run the stages that have not finished yet."""
-        for group in STAGE_GROUPS:
-            if waiting := [stage for stage in group if not self.store.has(f"finished/{stage}")]:
+        """Run the stages that are not current, side by side where they do not depend on each other."""
+        order = TopologicalSorter(STAGES)
+        order.prepare()
+        while ready := order.get_ready():
+            if waiting := [stage for stage in ready if not self.is_current(stage)]:
                 log.info("Running %s", ", ".join(waiting))
                 concurrently(self.spark, *[partial(self.run_stage, stage) for stage in waiting])
+            order.done(*ready)
 
     def summary(self) -> DataFrame:
         """Per class: its flows, its test flows, and how many of those each model got."""
@@ -122,6 +137,14 @@ class FullRun:
         counts = marks.groupBy("attack_cat").agg(*[F.count_if(name).alias(name) for name in marks.columns[1:]])
         return counts.withColumn("tau", F.lit(self._tau()))
 
+    def _inputs(self, stage: str) -> dict[str, str | None]:
+        """Which run of each earlier stage, and which files of an input table, the stage would read now."""
+        markers = {earlier: next(self.store.versions(f"finished/{earlier}"), None) for earlier in STAGES[stage]}
+        inputs = {earlier: marker and marker.name for earlier, marker in markers.items()}
+        if table := INPUT_TABLES.get(stage):
+            inputs[table] = table_location(self.spark, self.data_dir, table).identity()
+        return inputs
+
     def _flows(self) -> DataFrame:
         return as_corpus(read_captured_flows(self.store))
 
@@ -141,7 +164,8 @@ class FullRun:
 def full_run_from_captures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run everything: load the captures, profile, split, train three models, evaluate and raise alerts.
 
-    With the ``out_dir`` of a run that stopped, it continues after the stages that had finished.
+    With the ``out_dir`` of a run that stopped, it continues after the stages that had finished. If an
+    input table has changed, or a stage was run again by itself, all that follows from it is redone.
     """
     run = FullRun(spark, data_dir, out_dir)
     run.resume()

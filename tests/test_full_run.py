@@ -1,11 +1,14 @@
 """The run from raw captures to alerts, in one go and after a stop."""
 
+import shutil
 from collections import Counter
 from math import ceil
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
-from flowsieve.plans.full_run import FullRun, full_run_from_captures
+from flowsieve.plans.full_run import STAGES, FullRun, full_run_from_captures
 from flowsieve.plans.ingest_sql import INGEST_CAPTURE_FILES
 from flowsieve.sources.store import Store
 from tests.support import published_csv, run_sql
@@ -40,16 +43,51 @@ def test_stages_publish_their_outputs(finished):
     assert all(row.severity and row.action for row in alerts)
 
 
-def test_a_stopped_run_continues_and_ends_like_an_unbroken_one(spark, medium_dir, out_dir, finished, monkeypatch):
+def test_a_stopped_run_takes_in_new_captures_and_otherwise_resumes(spark, medium_dir, tmp_path, finished, monkeypatch):
     def crash(_):
         raise RuntimeError("cluster lost")
 
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="cluster lost"):
-        patch.setattr(FullRun, "alerts", crash)
-        full_run_from_captures(spark, medium_dir, out_dir)
-    assert sorted(full_run_from_captures(spark, medium_dir, out_dir).collect()) == finished[1]
-    store = Store(spark, out_dir)
-    assert [len(list(store.versions(name))) for name in ("captures", "folds", "champion_scores", "alerts")] == [1] * 4
+    data_dir, store = str(tmp_path), Store(spark, str(tmp_path / "out"))
+    shutil.copy(f"{medium_dir}/response_policy.parquet", tmp_path)
+    (tmp_path / "capture_lines.parquet").mkdir()
+    lines = pq.read_table(f"{medium_dir}/capture_lines.parquet")
+    late = pc.field("file_name") == lines["file_name"][0]
+    for part, failing in ((~late, ["baseline", "champion", "families"]), (late, ["alerts"])):
+        pq.write_table(lines.filter(part), tmp_path / f"capture_lines.parquet/{failing[0]}.parquet")
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="cluster lost"):
+            for stage in failing:
+                patch.setattr(FullRun, stage, crash)
+            full_run_from_captures(spark, data_dir, store.root.uri)
+    assert sorted(full_run_from_captures(spark, data_dir, store.root.uri).collect()) == finished[1]
+    outputs = ("captures", "folds", "champion_scores", "alerts")
+    assert [len(list(store.versions(name))) for name in outputs] == [2, 2, 1, 1]
+
+
+@pytest.mark.parametrize(
+    "change, redone",
+    [
+        (None, set()),
+        ("capture_lines", set(STAGES)),
+        ("response_policy", {"alerts"}),
+        ("champion", {"evaluate", "alerts", "verify"}),
+        ("split", set(STAGES) - {"ingest", "profile", "split"}),
+    ],
+)
+def test_a_finished_run_redoes_just_what_follows_from_a_change(spark, tmp_path, out_dir, monkeypatch, change, redone):
+    ran = []
+    for stage in STAGES:
+        monkeypatch.setattr(FullRun, stage, lambda _, stage=stage: ran.append(stage))
+    for table in ("capture_lines", "response_policy"):
+        (tmp_path / f"{table}.parquet").mkdir()
+    run = FullRun(spark, str(tmp_path), out_dir)
+    run.resume()
+    if change in STAGES:
+        run.run_stage(change)
+    elif change:
+        (tmp_path / f"{change}.parquet/new.parquet").touch()
+    ran.clear()
+    run.resume()
+    assert sorted(ran) == sorted(redone)
 
 
 def test_verification_notices_metrics_that_the_bundle_does_not_give(spark, medium_dir, finished):
