@@ -89,20 +89,17 @@ def single_core_histograms(calls: DataFrame) -> DataFrame:
     )
 
 
-def throughput(calls: DataFrame) -> DataFrame:
-    """Per batch size, the speed of a pass that took ``wall_s`` for calls of ``flows`` and ``elapsed_s``."""
-    costs = calls.withColumn("value", F.col("elapsed_s") * MICROSECONDS / F.col("flows"))
-    totals = calls.groupBy("batch_size", "wall_s").agg(F.sum("flows").alias("flows"))
-    us_per_flow = F.col("wall_s") * MICROSECONDS / F.col("flows")
-    return totals.join(order_statistics(costs, ["batch_size"], [0.5, 0.95]), "batch_size").select(
-        "batch_size",
-        F.lit(calls.sparkSession.sparkContext.defaultParallelism).alias("cores"),
-        F.col("n").alias("calls"),
-        "flows",
-        "wall_s",
+def throughput(batches: DataFrame) -> DataFrame:
+    """Per ``mode`` and ``batch_size``, the latency and speed of a few batches that each took ``elapsed_s``."""
+    median, slow = (F.percentile("elapsed_s", fraction) for fraction in (0.5, 0.95))
+    us_per_flow = median * MICROSECONDS / F.col("batch_size")
+    return batches.groupBy("mode", "batch_size").agg(
+        F.lit(batches.sparkSession.sparkContext.defaultParallelism).alias("cores"),
+        F.count("*").alias("batches"),
+        F.sum("batch_size").alias("flows"),
+        (1000 * median).alias("latency_ms_p50"),
+        (1000 * slow).alias("latency_ms_p95"),
         us_per_flow.alias("us_per_flow"),
-        (F.col("flows") / F.col("wall_s")).alias("flows_per_s"),
-        quantile(0.5).alias("call_us_per_flow_p50"),
-        quantile(0.95).alias("call_us_per_flow_p95"),
+        (F.col("batch_size") / median).alias("flows_per_s"),
         (us_per_flow < LINE_RATE_US).alias("line_rate_met"),
     )

@@ -1,18 +1,22 @@
 """How fast scoring is: from the service's logs, and measured afresh on this cluster."""
 
 import time
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.operators import latency
+from flowsieve.operators.detector import Detector
+from flowsieve.operators.sampling import with_random_place
 from flowsieve.plans.training import serving_detector
 from flowsieve.sources.store import Store
-from flowsieve.sources.tables import read_events, read_flows, read_table
-from flowsieve.workspace import materialize, records
+from flowsieve.sources.tables import read_events, read_flows, read_table, table_location, with_trimmed_text
+from flowsieve.streaming.run import Intake, StreamRun
+from flowsieve.workspace import fresh_folder, materialize, records, small_frame
 
-BATCH_SIZES = (10_000, 1_000, 100, 10, 1)
+BATCH_SIZES = (1, 10, 100, 1_000, 10_000)
+BATCHES_PER_SIZE = 5
 
 # The sketch's rank error is one in this many events.
 SKETCH_ACCURACY = 1000
@@ -47,26 +51,62 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _verdicts(detector: Detector, flows: DataFrame) -> DataFrame:
+    return detector.score(flows).select("id", "p_attack", "tau", "family_guess")
+
+
+def _write_batches(flows: DataFrame, count: int, sizes: Sequence[int]) -> str:
+    """A new data folder with one file of flows per size. The batches go round the shuffled flows in turn."""
+    spark, starts = flows.sparkSession, [sum(sizes[:at]) for at in range(len(sizes))]
+    holds = [F.pmod(F.col("place") - 1 - start, F.lit(count)) < size for start, size in zip(starts, sizes)]
+    batch = F.explode(F.array_compact(F.array(*[F.when(inside, at) for at, inside in enumerate(holds)])))
+    places = with_random_place(flows.select("id")).select("id", batch.alias("batch"))
+    folder = fresh_folder(spark, "batches")
+    writer = flows.join(places, "id").repartition("batch").write.partitionBy("batch").option("maxRecordsPerFile", 0)
+    writer.parquet(table_location(spark, folder, "flows").uri)
+    return folder
+
+
+def _time_micro_batches(detector: Detector, flows: DataFrame, count: int, sizes: Sequence[int]) -> list[tuple]:
+    """Stream batches through the detector, and return the size and the seconds that Spark reports for each."""
+    with StreamRun(flows.sparkSession, _write_batches(flows, count, sizes), None, Intake(max_files=1)) as run:
+        run.append("verdicts", _verdicts(detector, with_trimmed_text(run.read("flows"))), "json")
+    timed = [(batch.numInputRows, batch.durationMs["triggerExecution"] / 1000) for batch in run.progress()]
+    if sorted(size for size, _ in timed) != sorted(sizes):
+        raise ValueError("Not all batches were reported. Raise spark.sql.streaming.numRecentProgressUpdates.")
+    return timed
+
+
+def _time_one_pass(detector: Detector, flows: DataFrame) -> float:
+    writer, started = _verdicts(detector, flows).write, time.perf_counter()
+    writer.json(fresh_folder(flows.sparkSession, "verdicts"))
+    return time.perf_counter() - started
+
+
 def scoring_throughput_benchmark(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    batch_sizes: Sequence[int] = BATCH_SIZES,
+    batches_per_size: int = BATCHES_PER_SIZE,
 ) -> DataFrame:
-    """Score all testing flows once per batch size, and report latency and throughput against line rate.
+    """Time real micro-batches of each size and one pass over all testing flows, against line rate.
 
-    The wall-clock columns cover reading, preparation and both stages on the whole cluster; the
-    ``call_`` columns cover the models within one call on one core. Publishes ``throughput``.
+    Every time runs from reading Parquet, through preparation and both stages, to committed JSON. The
+    'micro_batch' rows come from ``batches_per_size`` batches of a stream; a size beyond the number of
+    testing flows becomes that number. The 'whole_table' row is the cluster's throughput. Publishes
+    ``throughput``.
     """
     store = Store(spark, out_dir)
     detector = serving_detector(spark, data_dir, store, model_dir)
-    testing = read_flows(spark, data_dir, "testing", spread=True)
-    # An untimed first pass starts the workers and hands them the models.
-    detector.time_calls(testing, BATCH_SIZES[0]).count()
-
-    def measure(batch_size: int) -> DataFrame:
-        scoring = detector.time_calls(testing, batch_size)
-        started = time.perf_counter()
-        calls = materialize(scoring)
-        return calls.withColumns({"wall_s": F.lit(time.perf_counter() - started), "batch_size": F.lit(batch_size)})
-
-    report = materialize(latency.throughput(reduce(DataFrame.union, map(measure, BATCH_SIZES))))
-    store.write_csv("throughput", report, ["batch_size"], decimals=3)
+    testing, batches = read_flows(spark, data_dir, "testing", spread=True), []
+    if count := testing.count():
+        # An unreported first pass starts the workers and hands them the models.
+        _time_one_pass(detector, testing)
+        sizes = sorted({min(size, count) for size in batch_sizes}) * batches_per_size
+        batches += [("micro_batch", *batch) for batch in _time_micro_batches(detector, testing, count, sizes)]
+        batches += [("whole_table", count, _time_one_pass(detector, testing))]
+    report = latency.throughput(small_frame(spark, batches, "mode string, batch_size bigint, elapsed_s double"))
+    store.write_csv("throughput", report, ["mode", "batch_size"], decimals=3)
     return report

@@ -10,10 +10,10 @@ import pytest
 
 from flowsieve.operators.batches import RESULT_COLUMNS
 from flowsieve.operators.detector import Detector
-from flowsieve.plans import scoring
+from flowsieve.operators.examples import population_of
+from flowsieve.plans import scoring, speed
 from flowsieve.plans.dashboard import alert_drill, inspector_flows, telemetry_snapshot
 from flowsieve.plans.scoring_sql import ALIGN_REQUESTS, ALIGN_UPLOAD_ROWS, UPLOAD_ADMISSION, UPLOAD_LABEL_CHECK
-from flowsieve.plans.speed import BATCH_SIZES, scoring_throughput_benchmark
 from flowsieve.plans.training import train_detector
 from flowsieve.schema import FEATURES
 from flowsieve.sources import uploads
@@ -65,11 +65,11 @@ def test_each_accepted_upload_comes_back_as_one_enriched_file(spark, awkward_dir
     result, store = scoring.score_uploads(spark, awkward_dir, out_dir, model_dir), Store(spark, out_dir)
     rejected = f"SELECT upload_id, status FROM ({UPLOAD_ADMISSION}) WHERE status <> 'accepted'"
     assert_matches_sql(store.read_table("rejected_uploads").select("upload_id", "status"), rejected, awkward_dir)
-    previews = store.read_table("upload_previews").collect()
+    previews = store.read_table("upload_previews").drop("attack_cat").collect()
     assert sorted(previews) == sorted(result.where("row_no <= 200").collect()) and len(previews) < result.count()
 
     receipts = {receipt["upload_id"]: receipt for receipt in published_json(store, "upload_receipts")}
-    assert len(published_files(store, "enriched_uploads", "*/part-*")) == len(receipts)
+    assert len(published_files(store, "enriched_uploads", "*/part-*.csv")) == len(receipts)
     assert receipts[0]["download_name"] == "a.b_enriched.csv"
     assert set(FEATURES) - set(receipts[0]["defaulted_features"]) == {"proto", "sbytes"}
     for upload_id, receipt in receipts.items():
@@ -80,6 +80,21 @@ def test_each_accepted_upload_comes_back_as_one_enriched_file(spark, awkward_dir
         assert [(float(line[-5]), line[-1]) for line in lines] == [(row.p_attack, row.action or "") for row in rows]
 
 
+def test_a_result_keeps_the_uploads_own_text_and_can_be_uploaded_again(spark, model_dir, tmp_path):
+    def enriched(text: str, name: str) -> tuple[str, list]:
+        data_dir = write_tables(tmp_path / name, uploads=[{"upload_id": 1, "csv_text": text}], response_policy=[])
+        store = Store(spark, f"{data_dir}/out")
+        scoring.score_uploads(spark, data_dir, store.root.uri, model_dir)
+        (path,) = published_files(store, "enriched_uploads", "*/part-*.csv")
+        previews = sorted(store.read_table("upload_previews").collect())
+        return path.read_bytes().decode(), [row.attack_cat for row in previews]
+
+    lines = [" note ,sttl,attack_cat", '"a, ""b"" \\ µ",250,DoS', "#x\ry\0,1,", "\t,2,"]
+    first, truths = enriched("\n".join(lines).removesuffix(","), "first")
+    assert [line.rsplit(",", len(RESULT_COLUMNS))[0] for line in first.split("\n")[:-1]] == lines
+    assert truths == ["DoS", "", ""] and enriched(first, "second") == (first, truths)
+
+
 def test_labels_extra_columns_and_column_order_change_no_score(spark, model_dir, tmp_path):
     texts = ["sttl,proto,dur\n250,udp,-1", 'label,note,dur,proto,sttl,attack_cat\n0,"x, y",0, udp ,2.5e2,Normal']
     files = [{"upload_id": at, "csv_text": text} for at, text in enumerate(texts)]
@@ -112,7 +127,9 @@ def test_summaries_follow_from_the_scored_rows(spark, medium_dir, model_dir, out
             assert set(summary[6:]) == {None}
     pooled = scored_rows[scored_rows.whole & scored_rows.upload_id.map(usable)]
     assert ((pooled.prediction == "ATTACK") == pooled.label).mean() >= 0.82
-    assert all(record["flows_per_s"] > 0 for record in published_json(Store(spark, out_dir), "upload_summaries"))
+    records = published_json(Store(spark, out_dir), "upload_summaries")
+    assert len(records) == len(summaries) and len({record["flows_per_s"] for record in records}) > 1
+    assert all(row["seconds"] == pytest.approx(row["data_rows"] / row["flows_per_s"], abs=1e-6) for row in records)
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
@@ -131,7 +148,8 @@ def test_every_request_gets_a_consistent_answer(spark, model_dir, out_dir, table
             assert sum(entry.p for entry in row.family_proba) == pytest.approx(1)
         else:
             assert row[5:] == ("NORMAL", 1 - row.p_attack, None, None, "INFO", "Flow Allowed")
-    assert len(published_json(Store(spark, out_dir), "answers")) == len(answers)
+    timed = {row["request_id"]: bool(row["latency_us"]) for row in published_json(Store(spark, out_dir), "answers")}
+    assert timed == {row.request_id: row.status == "ok" for row in answers}
 
 
 def test_an_untouched_preset_mostly_gets_its_own_label(spark, medium_dir, model_dir):
@@ -166,8 +184,8 @@ def test_telemetry_can_name_the_detectors_leading_features(spark, small_dir, mod
 
 
 def test_a_champion_without_a_second_stage_is_refused_until_it_is_completed(spark, awkward_dir, model_dir, out_dir):
-    store = Store(spark, out_dir)
-    replace(Detector.load(Store(spark, model_dir)), families=None, tau=0.33).publish(store)
+    store, population = Store(spark, out_dir), population_of(read_flows(spark, awkward_dir, "training"))
+    replace(Detector.load(Store(spark, model_dir)), families=None, tau=0.33, population=population).publish(store)
     with pytest.raises(ValueError, match="has no family model"):
         scoring.score_requests(spark, awkward_dir, model_dir=out_dir)
     train_detector(spark, awkward_dir, out_dir)
@@ -182,11 +200,16 @@ def test_the_drill_logs_the_review_set_in_order(spark, medium_dir, model_dir, ou
     assert log.read_text(encoding="utf-8") == "".join(f"{row.message}\n" for row in rows)
 
 
-def test_the_benchmark_scores_every_testing_flow_at_every_batch_size(spark, small_dir, model_dir):
-    rows = scoring_throughput_benchmark(spark, small_dir, model_dir=model_dir).collect()
+def test_the_benchmark_times_real_batches_of_the_reported_sizes(spark, small_dir, model_dir, tmp_path, monkeypatch):
+    stream = speed.StreamRun
+    monkeypatch.setattr(speed, "StreamRun", lambda _, folder, __, intake: stream(spark, folder, str(tmp_path), intake))
+    rows = speed.scoring_throughput_benchmark(spark, small_dir, None, model_dir, (1, 200, 10_000), 2).collect()
     flows = (flows_in_pandas(small_dir).source_set == "testing").sum()
-    assert sorted(row.batch_size for row in rows) == sorted(BATCH_SIZES)
+    wanted = [*(("micro_batch", size, 2, 2 * size) for size in (1, 200, flows)), ("whole_table", flows, 1, flows)]
+    assert sorted((row.mode, row.batch_size, row.batches, row.flows) for row in rows) == wanted
     for row in rows:
-        assert row.flows == flows and flows / row.batch_size <= row.calls <= flows / row.batch_size + row.cores
-        assert 0 < row.call_us_per_flow_p50 <= row.call_us_per_flow_p95
-        assert row.line_rate_met == (row.flows_per_s > 10_000)
+        assert 0 < row.latency_ms_p50 <= row.latency_ms_p95 and row.line_rate_met == (row.flows_per_s > 10_000)
+
+    written = [pd.read_json(path, lines=True) for path in tmp_path.glob("verdicts/part-*.json")]
+    assert sorted(batch.id.nunique() for batch in written) == [1, 1, 200, 200, flows, flows]
+    assert all((batch.family_guess.notna() == (batch.p_attack >= batch.tau)).all() for batch in written)
