@@ -17,22 +17,16 @@ from flowsieve.sources.tables import read_events, read_flows, read_judged, read_
 from flowsieve.workspace import concurrently, materialize, records
 
 
-def telemetry_snapshot(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
-) -> DataFrame:
-    """Build the champion's headline record: volumes, test quality, target badges and scoring speed.
-
-    Publishes it as ``telemetry``, together with its recall per family and every run's test metrics.
-    With ``model_dir``, the snapshot also names the fifteen features that drive the published detector.
-    """
+def publish_telemetry(data_dir: str, store: Store, speed: dict, detector: Detector | None) -> DataFrame:
+    """Publish ``telemetry`` from a folder's runs and predictions, and return the champions' headline records."""
+    spark = store.spark
     judged = read_judged(spark, data_dir, "test")
     runs = read_runs(spark, data_dir).select("run_id", "model_name", "is_champion")
     champions = judged.join(runs.where("is_champion"), "run_id", "left_semi")
-    models, families, speed = concurrently(
+    models, families = concurrently(
         spark,
         lambda: materialize(metrics_with_area(judged, ["run_id"]).join(runs, "run_id")),
         lambda: records(recall_by_family(champions, ["run_id"]).orderBy("run_id", "family"), "families", decimals=6),
-        lambda: headline_speed(read_table(spark, data_dir, "scoring_calls")),
     )
     attacks, normals, gates = F.col("tp") + F.col("fn"), F.col("fp") + F.col("tn"), acceptance_gates()
     headline = models.where("is_champion").select(
@@ -46,13 +40,26 @@ def telemetry_snapshot(
     )
     every_run = records(models.withColumn("specificity", 1 - F.col("fpr")).orderBy("run_id"), "runs", decimals=6)
     snapshot = {"champions": records(headline, "champions", decimals=6), "families": families, "models": every_run}
-    if model_dir:
-        ranked = Detector.load(Store(spark, model_dir)).ranked_features()
-        snapshot["features"] = records(ranked.orderBy("place").limit(TOP_FEATURES), "features", decimals=6)
-    Store(spark, out_dir).write_document("telemetry", snapshot)
+    if detector:
+        leading = detector.ranked_features().orderBy("place").limit(TOP_FEATURES)
+        snapshot["features"] = records(leading, "features", decimals=6)
+    store.write_document("telemetry", snapshot)
     return headline
 
 
+def telemetry_snapshot(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Build the champion's headline record: volumes, test quality, target badges and scoring speed.
+
+    Publishes it as ``telemetry``, together with its recall per family and every run's test metrics.
+    With ``model_dir``, the snapshot also names the fifteen features that drive the published detector.
+    """
+    speed = headline_speed(read_table(spark, data_dir, "scoring_calls"))
+    detector = Detector.load(Store(spark, model_dir)) if model_dir else None
+    return publish_telemetry(data_dir, Store(spark, out_dir), speed, detector)
+
+
 def inspector_presets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick a median-scored, and so typical, event of four kinds of traffic for the flow inspector."""
     scored = read_events(spark, data_dir, "flow_id", "truth", "p_attack", *TEXT_FEATURES)

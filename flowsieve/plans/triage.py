@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.operators import triage
+from flowsieve.operators.defaults import with_defaults
 from flowsieve.operators.detector import Detector
-from flowsieve.operators.examples import Examples
-from flowsieve.operators.forest import Forest
-from flowsieve.operators.preparation import Preparation
-from flowsieve.plans.training import metric_record
+from flowsieve.operators.events import with_response
+from flowsieve.plans.training import metric_record, publish_two_stages
+from flowsieve.schema import FEATURES
 from flowsieve.sources.store import Store
-from flowsieve.sources.tables import in_set, read_flows, read_table, with_trimmed_text
-from flowsieve.workspace import concurrently, materialize
+from flowsieve.sources.tables import in_set, read_flows, read_policy, read_table, with_trimmed_text, without_copies
+from flowsieve.workspace import concurrently, materialize, stage
+
+RETRAINED = "detector_new"
 
 
 def upsert_corpus(spark: SparkSession, data_dir: str, store: Store) -> DataFrame:
@@ -36,24 +38,58 @@ def merge_triage_labels(spark: SparkSession, data_dir: str, out_dir: str | None
     return merged.select("id", "sensor_id", "source_set", "attack_cat", "label", "decision.note_id", "outcome")
 
 
+def publish_old_and_new(delivered: DataFrame, merged: DataFrame, store: Store) -> list[Detector]:
+    """Publish and load two complete bundles: ``detector`` from delivered flows, ``detector_new`` from triaged ones."""
+    return concurrently(
+        store.spark,
+        lambda: publish_two_stages(delivered.where(in_set("training")), store),
+        lambda: publish_two_stages(merged.where(in_set("training")), store, RETRAINED),
+    )
+
+
 def retrain_after_triage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Retrain on the triaged corpus, and score the testing flows with the old forest and the new.
 
-    Publishes the bundles ``detector_old`` and ``detector_new`` and, for both, ``retraining_metrics``.
+    Publishes ``detector_new`` beside ``detector`` and, for each at its own threshold, ``retraining_metrics``.
     """
     store = Store(spark, out_dir)
-    delivered, merged = read_flows(spark, data_dir), upsert_corpus(spark, data_dir, store)
-
-    def train(flows: DataFrame, age: str) -> Detector:
-        training = flows.where(in_set("training"))
-        preparation = Preparation.fit(training)
-        detector = Detector(preparation, Forest.fit(Examples.of(training, preparation), rivals=2), name=f"{age} forest")
-        detector.publish(store, f"detector_{age}")
-        return detector
-
-    old, new = concurrently(spark, lambda: train(delivered, "old"), lambda: train(merged, "new"))
+    merged = upsert_corpus(spark, data_dir, store)
+    old, new = publish_old_and_new(read_flows(spark, data_dir), merged, store)
     before = old.score(merged.where(in_set("testing"))).withColumnRenamed("p_attack", "p_old")
-    scores = materialize(new.score(before).selectExpr("id", "label", "p_old", "p_attack AS p_new", "tau"))
-    metrics = {age: metric_record(scores.withColumn("p_attack", F.col(f"p_{age}"))) for age in ("old", "new")}
+    scores = materialize(new.score(before).selectExpr("id", "label", "p_old", "p_attack AS p_new"))
+    metrics = {
+        age: metric_record(scores.withColumns({"p_attack": F.col(f"p_{age}"), "tau": F.lit(detector.tau)}))
+        for age, detector in (("old", old), ("new", new))
+    }
     store.write_document("retraining_metrics", metrics)
-    return scores.drop("tau")
+    return scores
+
+
+def rescore_feed_after_retrain(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rescore the past feed with a detector retrained on triage decisions, to find the verdicts that change.
+
+    Publishes ``detector_new`` beside ``detector``, and the raised and cleared flows as ``changed_verdicts``.
+    """
+    store = Store(spark, out_dir)
+    old, new = publish_old_and_new(read_flows(spark, data_dir), upsert_corpus(spark, data_dir, store), store)
+
+    passed = ("flow_id", "sensor_id", "ts", "truth")
+    feed = without_copies(read_table(spark, data_dir, "flow_feed", spread_by=["flow_id"]), *passed, *FEATURES)
+    scored = with_trimmed_text(feed).withColumn("own", F.struct(*FEATURES))
+    for age, detector in (("old", old), ("new", new)):
+        # Each detector fills the flow's own gaps with its own defaults.
+        filled = with_defaults(scored.drop(*FEATURES).select("*", "own.*"), detector.preparation.defaults)
+        scored = detector.score(filled).withColumns({f"p_{age}": F.col("p_attack"), f"tau_{age}": F.col("tau")})
+
+    was, now = F.expr("p_old >= tau_old"), F.expr("p_new >= tau_new")
+    change = F.when(was & now, "still_attack").when(now, "raised").when(was, "cleared").otherwise("still_normal")
+    notes = triage.decided_notes(read_table(spark, data_dir, "triage_notes")).groupBy("flow_id").count()
+    responded = with_response(scored, read_policy(spark, data_dir)).join(notes, "flow_id", "left")
+    verdicts = responded.select(
+        *passed,
+        F.col("count").isNotNull().alias("triaged"),
+        *("p_old", "tau_old", "p_new", "tau_new", change.alias("change"), "family", "severity", "action"),
+    )
+    verdicts = stage(verdicts, "rescored-feed")
+    store.write_table("changed_verdicts", verdicts.where(F.col("change").isin("raised", "cleared")))
+    return verdicts
