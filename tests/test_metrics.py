@@ -14,6 +14,13 @@ def test_rates_and_gates_from_confusion_counts(spark):
     assert silent[4:10] == (1, 0, 0, 0, 0, None) and silent.fpr_ok and not silent.gates_met
 
 
+def test_a_detector_that_narrowly_misses_three_gates(spark):
+    counts = small_frame(spark, [(31_155, 947, 17_653, 1780)], "tp bigint, fp bigint, tn bigint, fn bigint")
+    row = counts.withColumns(rates(*RATES, "fnr")).withColumns(acceptance_gates()).first()
+    assert row[4:10] == pytest.approx((0.947085, 0.9705, 0.945954, 0.95807, 0.050914, 0.054046), abs=5e-7)
+    assert (row.accuracy_ok, row.recall_ok, row.f1_ok, row.fpr_ok) == (False, False, True, False)
+
+
 def test_wilson_bounds(spark):
     families = small_frame(spark, [(35, 35), (46, 37), (10, 0), (0, 0)], "support bigint, detected bigint")
     bounds = families.withColumns(recall_with_bounds()).select("ci_lo", "ci_hi").collect()
