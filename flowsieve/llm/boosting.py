@@ -57,7 +57,8 @@ class _Grower:
 
     def __init__(self, matrix: np.ndarray, directions: np.ndarray, base: float):
         self.matrix, self.directions, self.base = matrix, directions, base
-        self.bins = np.array([np.sort(column).searchsorted(column) * BINS // max(len(column), 1) for column in matrix.T])
+        ranks = np.array([np.sort(column).searchsorted(column) for column in matrix.T])
+        self.bins = ranks * BINS // max(len(matrix), 1)
         self.log_odds, self.nodes = np.full(len(matrix), base), []
 
     def add_tree(self, labels: np.ndarray, weights: np.ndarray, depth: int) -> int:

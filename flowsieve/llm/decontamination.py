@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.llm.frames import annotate, share, spare_name, valid_text
-from flowsieve.llm.texts import characters, covered, folded_alphanumeric, scrambled
+from flowsieve.llm.texts import characters, covered, folded_alphanumeric, passages, scrambled
 from flowsieve.llm.tiling import greedy_tiles
 from flowsieve.operators.joins import lookup
 from flowsieve.operators.ordering import running_totals
@@ -51,6 +51,13 @@ class LeakRule:
         return np.maximum(np.ceil(self.min_coverage * sizes), np.minimum(sizes, self.min_tokens)).clip(1).astype(int)
 
 
+def _token_hashes(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash for each of the tokens that have these sizes and, one after another, these characters."""
+    firsts = np.cumsum(sizes) - sizes
+    factors = scrambled(np.arange(1, sizes.max(initial=0) + 1, dtype=np.uint64))
+    return scrambled(np.add.reduceat(codes * factors.take(np.arange(len(codes)) - np.repeat(firsts, sizes)), firsts))
+
+
 @dataclass(frozen=True)
 class Tokenised:
     """The tokens of several texts: hashes, code point spans, and the first token of each text."""
@@ -61,16 +68,17 @@ class Tokenised:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Tokenised":
-        codes, starts = characters(texts, folded_alphanumeric)
-        inside = codes != 0
-        spans = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2) + 1
-        sizes = spans[:, 1] - spans[:, 0]
-        firsts = np.cumsum(sizes) - sizes
-        places = np.arange(sizes.sum()) - np.repeat(firsts, sizes)
-        factors = scrambled(np.arange(1, sizes.max(initial=0) + 1, dtype=np.uint64))
-        hashes = scrambled(np.add.reduceat(codes[inside] * factors.take(places), firsts))
-        bounds = np.searchsorted(spans[:, 0], starts)
-        return cls(hashes, spans - np.repeat(starts[:-1] + 1, np.diff(bounds))[:, None], bounds)
+        hashes, spans = [np.empty(0, np.uint64)], [np.empty((0, 2), np.int64)]
+        counts = np.zeros(len(texts), np.int64)
+        for passage, owners, offset in passages(texts):
+            codes, starts = characters(passage, folded_alphanumeric)
+            inside = codes != 0
+            edges = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2) + 1
+            found = np.diff(np.searchsorted(edges[:, 0], starts))
+            counts[owners] += found
+            hashes.append(_token_hashes(codes[inside], edges[:, 1] - edges[:, 0]))
+            spans.append(edges + np.repeat(offset - starts[:-1] - 1, found)[:, None])
+        return cls(np.concatenate(hashes), np.concatenate(spans), np.concatenate([[0], np.cumsum(counts)]))
 
     def seeds(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The position and hash of every run of ``width`` tokens within one text."""

@@ -27,13 +27,14 @@ KEY_ROWS = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 SHIFTED_ROWS = ("!@#$%^&*()_+", "QWERTYUIOP{}", 'ASDFGHJKL:"', "ZXCVBNM<>?")
 LOOKALIKES = ("4@31!0$57", "aaeiiosst")
 
-KEY_PLACES = {key: (y, x) for rows in (KEY_ROWS, SHIFTED_ROWS) for y, row in enumerate(rows) for x, key in enumerate(row)}
+KEY_PLACES = {key: (y % 4, x) for y, row in enumerate(KEY_ROWS + SHIFTED_ROWS) for x, key in enumerate(row)}
 KEY_MOVES = {(0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0)}
 ALPHABET_PLACES = {key: (0, x) for row in (ascii_lowercase, ascii_lowercase.upper()) for x, key in enumerate(row)}
 PLAIN_SPELLING = str.maketrans(LOOKALIKES[0] + ascii_lowercase.upper(), LOOKALIKES[1] + ascii_lowercase)
 
 YEAR, MONTH, DAY = "(?:19|20)[0-9]{2}", "(?:0[1-9]|1[0-2])", "(?:0[1-9]|[12][0-9]|3[01])"
-DATE_ORDERS = [(YEAR, MONTH, DAY), *((a, b, year) for a, b in ((DAY, MONTH), (MONTH, DAY)) for year in (YEAR, "[0-9]{2}"))]
+ANY_YEAR = f"(?:{YEAR}|[0-9]{{2}})"
+DATE_ORDERS = [(YEAR, MONTH, DAY), (DAY, MONTH, ANY_YEAR), (MONTH, DAY, ANY_YEAR)]
 DATE_COSTS = {re.compile(f"(?=({YEAR}))"): log10(200)} | {
     re.compile(rf"(?=({a}([-/._]?){b}\2{c}))"): log10(200 * 365) for a, b, c in DATE_ORDERS
 }

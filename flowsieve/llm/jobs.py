@@ -87,7 +87,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, and which passages of it."""
-    return find_contamination(read(spark, data_dir).select("doc_id", "text"), read(spark, data_dir, "benchmark")).drop("text")
+    docs = read(spark, data_dir).select("doc_id", "text")
+    return find_contamination(docs, read(spark, data_dir, "benchmark")).drop("text")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.llm.frames import annotate, share, spare_name, valid_text
-from flowsieve.llm.texts import blocks, characters, folded_letter, ngram_buckets
+from flowsieve.llm.texts import characters, folded_letter, ngram_buckets, passages
 from flowsieve.session import broadcast_bytes
 from flowsieve.workspace import collect_bounded
 
@@ -30,8 +30,8 @@ def _count_ngrams(languages: Sequence[str], bits: int, batches: Iterator[pa.Reco
         numbers = pc.index_in(batch["lang"], pa.array(languages, batch["lang"].type)).to_numpy()
         for number in np.unique(numbers).tolist():
             total = counts.setdefault(number, np.zeros(1 << bits, np.int64))
-            for block in blocks(batch["text"].filter(numbers == number)):
-                for buckets in ngram_buckets(characters(block, folded_letter)[0], ORDERS, bits):
+            for passage, _, _ in passages(batch["text"].filter(numbers == number)):
+                for buckets in ngram_buckets(characters(passage, folded_letter)[0], ORDERS, bits):
                     np.add.at(total, buckets, 1)
     for number, total in counts.items():
         seen = np.flatnonzero(total[1:]).astype(np.int32) + 1
@@ -70,12 +70,13 @@ class LanguageModel:
         """The likeliest language of each text, and its posterior probability."""
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
-        codes, starts = characters(texts, folded_letter)
         bits = self.log_probabilities.shape[1].bit_length() - 1
         joint = np.repeat(self.log_priors[:, None], len(texts), axis=1)
-        # Buckets and starts are the columns and row offsets of a sparse texts-by-buckets matrix.
-        for buckets in ngram_buckets(codes, ORDERS, bits):
-            joint += [np.add.reduceat(row.take(buckets[:-1]), starts[:-1]) for row in self.log_probabilities]
+        for passage, owners, _ in passages(texts):
+            codes, starts = characters(passage, folded_letter)
+            # Buckets and starts are the columns and row offsets of a sparse texts-by-buckets matrix.
+            for buckets in ngram_buckets(codes[:-1], ORDERS, bits):
+                joint[:, owners] += [np.add.reduceat(row.take(buckets), starts[:-1]) for row in self.log_probabilities]
         posterior = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
         readable = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         return np.where(readable, np.take(self.languages, joint.argmax(axis=0)), UNDETERMINED), posterior * readable

@@ -35,9 +35,10 @@ class Sample:
         known = materialize(agreed.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
         sizes = known.agg(*[F.count_if(F.col("label") == label) for label in CLASSES]).first()
 
-        first, second = (known.where(F.col("label") == label).orderBy(*_lot()).limit(rows_per_class) for label in CLASSES)
+        first, second = (known.where(f"label = {label}").orderBy(*_lot()).limit(rows_per_class) for label in CLASSES)
         drawn = docs.select("doc_id", "text").join(F.broadcast(first.union(second)), "doc_id")
-        return cls(stage(drawn.groupBy("doc_id", "label").agg(F.min(valid_text()).alias("text")), "sample"), tuple(sizes))
+        rows = drawn.groupBy("doc_id", "label").agg(F.min(valid_text()).alias("text"))
+        return cls(stage(rows, "sample"), tuple(sizes))
 
     def fetch(self, rows: DataFrame) -> tuple[pa.Table, np.ndarray, np.ndarray]:
         """Rows derived from the sample in id order, their labels, and weights that restore the class shares."""

@@ -17,7 +17,7 @@ from flowsieve.workspace import materialize, small_frame
 WHOLE_TEXT, PASSAGE = "text", "passage"
 
 # From the most restrictive to the least.
-CATEGORIES = ["proprietary", "non-commercial", "no-derivatives", "copyleft", "weak-copyleft", "permissive", "public-domain"]
+CATEGORIES = "proprietary non-commercial no-derivatives copyleft weak-copyleft permissive public-domain".split()
 
 # Spellings that licences use interchangeably, as they read once spaces and hyphens are gone.
 EQUIVALENT_SPELLINGS = {

@@ -76,7 +76,7 @@ def _forward(evidence: np.ndarray, first: np.ndarray, coupling: float) -> np.nda
 
 
 def forward_backward(evidence: np.ndarray, first: np.ndarray, coupling: float) -> tuple[np.ndarray, np.ndarray]:
-    """For each line the probabilities that it is good, and that it has the label of the line before (0 if ``first``)."""
+    """For each line the probabilities that it is good, and that its chain's previous line has the same label."""
     evidence = evidence.clip(-CERTAIN, CERTAIN)
     forward = _forward(evidence, first, coupling)
     backward = _forward(evidence[::-1], np.roll(first, -1)[::-1], coupling)[::-1]

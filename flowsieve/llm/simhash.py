@@ -6,6 +6,7 @@ its top. Every subtrie below that top can then be joined with itself in a task o
 is lost. A subtrie that is still too large is divided in the same way, on the bits it has left.
 """
 
+import re
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import repeat
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.llm.components import connected_components, unite
 from flowsieve.llm.frames import annotate, spare_name
+from flowsieve.llm.texts import BLOCK_BYTES
 from flowsieve.operators.joins import lookup
 from flowsieve.workspace import materialize
 
@@ -26,18 +28,31 @@ SEED = 42
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 
+# A very long text is split into words a block at a time.
+PASSAGE = re.compile(rb"(?s).{1,%d}\S*" % BLOCK_BYTES)
+
 # The most fingerprints in one subtrie, and the most node pairs that advance in one step.
 TRIE_SIZE = 1 << 17
 FRONTIER = 1 << 14
 
 
-def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
-    """The bits that are set in over half the XXH64 values of a text's shingles, as a signed long."""
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[at:] for at in range(min(shingle_words, len(words))))))
+def _votes(words: list[bytes], shingle_words: int) -> np.ndarray:
+    """For each bit, how many more of the shingles' XXH64 values have it set than clear."""
+    shingles = map(b" ".join, zip(*(words[at:] for at in range(shingle_words))))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), ">u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), signed=True)
+    return 2 * np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.int32) - len(hashes)
+
+
+def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
+    """The bits that are set in over half the hashes of a text's shingles, as a signed long."""
+    tallies, words = [], []
+    for passage in PASSAGE.finditer(text):
+        words += passage[0].lower().split()
+        if len(words) >= shingle_words:
+            tallies.append(_votes(words, shingle_words))
+            words = words[len(words) - shingle_words + 1 :]
+    votes = sum(tallies) if tallies else _votes(words, len(words))
+    return int.from_bytes(np.packbits(votes > 0).tobytes(), signed=True)
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -158,7 +173,8 @@ def _memberships(docs: DataFrame, shingle_words: int, max_distance: int, trie_si
     """Each row as ``member``, with its ``fingerprint``, the ``first`` member of its group and the group's ``size``."""
     members = with_fingerprints(docs.select(_member().alias("member"), "text"), shingle_words)
     members = materialize(members.drop("text"))
-    classes = materialize(members.groupBy("fingerprint").agg(F.min("member").alias("first"), F.count("*").alias("size")))
+    classes = members.groupBy("fingerprint").agg(F.min("member").alias("first"), F.count("*").alias("size"))
+    classes = materialize(classes)
     roots = link_fingerprints(classes, max_distance, trie_size)
 
     # Most documents are alone in their group, and need no entry in the table that is joined back.
@@ -180,9 +196,8 @@ def near_duplicate_groups(
     Null and empty texts have fingerprint 0 and so form one component. Repeated rows each get a row.
     Texts are read once and never shuffled. ``trie_size`` changes only the plan, never the result.
     """
-    return _memberships(docs, shingle_words, max_distance, trie_size).select(
-        "member.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"), F.col("size").alias("component_size")
-    )
+    members = _memberships(docs, shingle_words, max_distance, trie_size)
+    return members.selectExpr("member.doc_id", "fingerprint", "first.doc_id AS component_id", "size AS component_size")
 
 
 def drop_near_duplicates(

@@ -1,5 +1,6 @@
 """Characters, words, lines and n-grams of many texts at once, as flat arrays inside a task."""
 
+import re
 from collections.abc import Callable, Iterator
 from unicodedata import category
 
@@ -7,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# A task's working memory is a small multiple of this, or of its longest text.
+# Arrays with an entry per character are made for about this much text at a time.
 BLOCK_BYTES = 1 << 18
 
 WHITE_SPACE = " \t\n\v\f\r"
@@ -26,6 +27,21 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
         start = stop
 
 
+def passages(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[pa.Array, slice, int]]:
+    """Like ``blocks``, but a longer text comes in several passages, cut at white space.
+
+    Also yields which of the texts a passage is from, and at which code point of them it starts.
+    """
+    first = 0
+    for block in blocks(texts, size):
+        owners, first = slice(first, first + len(block)), first + len(block)
+        if len(block) > 1 or not (text := block[0].as_py()):
+            yield block, owners, 0
+        else:
+            for passage in re.finditer(f"(?s).{{1,{size}}}[^{WHITE_SPACE}]*", text):
+                yield pa.array([passage[0]]), owners, passage.start()
+
+
 def characters(texts: pa.Array, code: Callable[[str], int]) -> tuple[np.ndarray, np.ndarray]:
     """The ``code`` of every character, with a line feed before each text and after the last.
 
@@ -60,10 +76,12 @@ def _kind(character: str) -> int:
 
 def kind_counts(texts: pa.Array) -> np.ndarray:
     """How many characters of each of the ``KINDS`` (rows) each text (columns) has."""
-    kinds, starts = characters(texts, _kind)
-    cells = np.repeat(np.arange(len(texts)) * len(KINDS), np.diff(starts)) + kinds[:-1]
-    counts = np.bincount(cells, minlength=len(texts) * len(KINDS)).reshape(-1, len(KINDS)).T
-    counts[SPACE] -= 1
+    counts = np.zeros((len(KINDS), len(texts)), np.int64)
+    for passage, owners, _ in passages(texts):
+        kinds, starts = characters(passage, _kind)
+        cells = np.repeat(np.arange(len(passage)) * len(KINDS), np.diff(starts)) + kinds[:-1]
+        counts[:, owners] += np.bincount(cells, minlength=len(passage) * len(KINDS)).reshape(-1, len(KINDS)).T
+        counts[SPACE, owners] -= 1
     return counts
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from flowsieve.llm.frames import annotate, share
 from flowsieve.llm.learning import CLASSES, SAMPLE_BYTES, SEED, Sample, minimise, prior_log_odds
-from flowsieve.llm.texts import blocks, characters, folded_alphanumeric, ngram_buckets
+from flowsieve.llm.texts import characters, folded_alphanumeric, ngram_buckets, passages
 
 ORDERS = range(3, 7)
 HASH_BITS = 22
@@ -48,9 +48,9 @@ def _choose_vocabulary(texts: pa.Array, labels: np.ndarray, size: int) -> np.nda
     """
     holders = np.zeros((len(CLASSES), 1 << HASH_BITS), np.int32)
     for label in CLASSES:
-        for block in blocks(texts.filter(labels == label)):
-            buckets, starts = _subwords(block)
-            pairs = np.sort((np.repeat(np.arange(len(block)), np.diff(starts)) << HASH_BITS | buckets)[buckets > 0])
+        for passage, _, _ in passages(texts.filter(labels == label)):
+            buckets, starts = _subwords(passage)
+            pairs = np.sort((np.repeat(np.arange(len(passage)), np.diff(starts)) << HASH_BITS | buckets)[buckets > 0])
             np.add.at(holders[label], pairs[np.diff(pairs, prepend=0) > 0] % (1 << HASH_BITS), np.int32(1))
     seen = np.flatnonzero(holders[1] > 1)
     observed, totals = holders[:, seen], holders.sum(axis=1, keepdims=True) + 1
@@ -64,17 +64,17 @@ def _choose_vocabulary(texts: pa.Array, labels: np.ndarray, size: int) -> np.nda
 
 def _bags(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sparse texts-by-vocabulary matrix that averages embeddings, as text, row and share of the bag."""
-    entries, first = [(np.empty(0, int), np.empty(0, int), np.empty(0))], 0
-    for block in blocks(texts):
-        buckets, starts = _subwords(block)
-        sizes = np.add.reduceat(np.count_nonzero(buckets, axis=0), starts[:-1]) + PADDING
+    entries, sizes = [np.empty((3, 0), np.int64)], np.full(len(texts), PADDING)
+    for passage, owners, _ in passages(texts):
+        buckets, starts = _subwords(passage)
+        sizes[owners] += np.add.reduceat(np.count_nonzero(buckets, axis=0), starts[:-1])
         rows = vocabulary.take(buckets).ravel()
         known = np.flatnonzero(rows)
-        owners = np.searchsorted(starts, known % buckets.shape[1], "right") - 1
-        cells, counts = np.unique(owners << 32 | rows[known], return_counts=True)
-        entries.append(((cells >> 32) + first, cells % (1 << 32), GAIN * counts / sizes[cells >> 32]))
-        first += len(block)
-    return tuple(map(np.concatenate, zip(*entries)))
+        holders = owners.start + np.searchsorted(starts, known % buckets.shape[1], "right") - 1
+        cells, counts = np.unique(holders << 32 | rows[known], return_counts=True)
+        entries.append(np.array([*np.divmod(cells, 1 << 32), counts]))
+    holders, rows, counts = np.hstack(entries)
+    return holders, rows, GAIN * counts / sizes[holders]
 
 
 def _sparse_product(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, height: int):
@@ -109,7 +109,9 @@ class ToxicityModel:
         return cls.train(*Sample.draw(docs, labels, column, sample_rows).fetch_texts(sample_bytes), subwords)
 
     @classmethod
-    def train(cls, texts: pa.Array, labels: np.ndarray, weights: np.ndarray, subwords: int = SUBWORDS) -> "ToxicityModel":
+    def train(
+        cls, texts: pa.Array, labels: np.ndarray, weights: np.ndarray, subwords: int = SUBWORDS
+    ) -> "ToxicityModel":
         """Train embeddings and softmax together, by descent on the weighted cross-entropy."""
         vocabulary = _choose_vocabulary(texts, labels, subwords)
         owners, rows, shares = _bags(texts, vocabulary)

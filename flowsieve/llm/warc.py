@@ -234,7 +234,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     file, content = F.col("_metadata.file_path"), F.col("value").cast("binary")
     packed = spark.read.text(folder, lineSep=BLANK_LINE.decode(), pathGlobFilter="*.warc.gz")
     plain = spark.read.text(folder, wholetext=True, pathGlobFilter="*.warc")
-    return packed.select(file, F.concat(content, F.lit(BLANK_LINE))).union(plain.select(file, content)).mapInArrow(parse, struct)
+    pieces = packed.select(file, F.concat(content, F.lit(BLANK_LINE))).union(plain.select(file, content))
+    return pieces.mapInArrow(parse, struct)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -248,7 +249,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     key, original = spare_name(records, "wanted_digest"), spare_name(records, "original")
     is_revisit = F.col("record_type") == REVISIT
 
-    wanted = materialize(records.where(is_revisit).select("payload_digest").distinct().withColumn("wanted", F.lit(True)))
+    wanted = materialize(records.where(is_revisit).selectExpr("payload_digest", "true AS wanted").distinct())
     responses = records.where(F.col("record_type") == RESPONSE).select("payload_digest", "page_id", *content)
     revisited = lookup(responses, wanted, ["payload_digest"]).where("wanted").groupBy("payload_digest")
     originals = materialize(revisited.agg(F.max(F.struct("page_id", *content))).toDF(key, original))

@@ -103,6 +103,9 @@ def test_tiles_point_at_the_passages_in_code_points(found):
     assert [(tile.item_start, tile.tokens) for tile in row.tiles] == [(35, 5), (10, 10), (0, 10), (20, 4)]
     assert all(row.text[start:end].split() == ITEM[first : first + size] for start, end, first, size in row.tiles)
 
+    long = found[list(CASES).index("at the end of a long text")]
+    assert [long.text[tile.start : tile.end].split() for tile in long.tiles] == [OTHER]
+
 
 def test_odd_texts_are_clean(found):
     assert [row[2:] for row in found[len(CASES) :]] == [("own", False, 0, None, 0, [])] * len(ODD_TEXTS)

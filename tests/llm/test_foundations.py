@@ -1,6 +1,7 @@
 """Blocks of texts, the bounded sample, and what all jobs have in common."""
 
 import zlib
+from dataclasses import asdict
 
 import numpy as np
 import pandas as pd
@@ -9,19 +10,23 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from flowsieve.cli import jobs_of
 from flowsieve.llm import jobs
+from flowsieve.llm.__main__ import main
+from flowsieve.llm.boosting import BoostedTrees
 from flowsieve.llm.frames import annotate
+from flowsieve.llm.language import LanguageModel
 from flowsieve.llm.learning import Sample
-from flowsieve.llm.texts import blocks
+from flowsieve.llm.line_quality import LineModel
+from flowsieve.llm.quality_rules import QualityRules
+from flowsieve.llm.saved_models import load_model, publish_model
+from flowsieve.llm.texts import blocks, passages
+from flowsieve.llm.toxicity import ToxicityModel
+from flowsieve.sources.store import Store
 from flowsieve.workspace import small_frame
-from tests.llm.support import by_id, labels_frame, texts_frame
+from tests.llm.support import by_id, junk, labels_frame, prose, texts_frame
 from tests.support import side_by_side
 
-JOBS = """
-near_duplicates license_scan source_mix archive_pages language_predictions toxicity_scores quality_scores
-quality_verdicts benchmark_leaks secret_findings
-""".split()
-
 # Job: the table and column that it learns from, and the remainder and modulus of its held-out fold.
 HELD_OUT = {
     "language_predictions": ("documents", "lang", 0, 5),
@@ -36,6 +41,17 @@ def test_blocks_hold_every_text_whole(texts):
     assert sum(found, []) == texts and all(len(block) == 1 or len("".join(block).encode()) <= 10 for block in found)
 
 
+@given(st.lists(st.text("aé \n", max_size=30)))
+def test_passages_hold_every_word_whole(texts):
+    found, words = [""] * len(texts), []
+    for passage, owners, offset in passages(pa.array(texts, pa.string()), 6):
+        for at, part in zip(range(len(texts))[owners], passage.to_pylist(), strict=True):
+            assert offset == len(found[at])
+            found[at] += part
+            words += part.split()
+    assert found == texts and words == " ".join(texts).split()
+
+
 def test_invalid_bytes_and_twin_columns_do_not_stop_a_kernel(spark):
     docs = spark.sql("SELECT CAST(X'61FF62' AS string) AS text, 1 AS twin, 2 AS twin, 3 AS Annotations, 4 AS `a.b`")
     assert annotate(docs, lambda texts: {"seen": texts}, "seen string").first()[1:] == (1, 2, 3, 4, "a�b")
@@ -54,17 +70,40 @@ def test_a_sample_is_bounded_repeatable_and_weighted(spark):
 def test_a_sample_ignores_unusable_labels(spark):
     rows = [(1, "b"), (1, "a"), (2, "disputed"), (3, "unlabelled"), (4, None), (None, "nameless"), (6, "odd label")]
     labels = labels_frame(spark, "mark", [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (4, 0), (5, 1), (None, 1), (6, 7)])
-    texts, marks, _ = Sample.draw(small_frame(spark, rows, "doc_id long, text string"), labels, "mark", 9).fetch_texts(99)
+    docs = small_frame(spark, rows, "doc_id long, text string")
+    texts, marks, _ = Sample.draw(docs, labels, "mark", 9).fetch_texts(99)
     assert (texts.to_pylist(), marks.tolist()) == (["a", ""], [1, 0])
 
 
+def test_every_kind_of_model_comes_back_as_it_was_published(spark, out_dir):
+    store, texts, marks, weights = Store(spark, out_dir), pa.array([junk(1), prose(1)]), np.array([0, 1]), np.ones(2)
+    models = [
+        LanguageModel(["aa", "ü"], np.log([0.3, 0.7]), np.ones((2, 256), np.float32)),
+        ToxicityModel.train(texts, marks, weights),
+        LineModel.train(texts, marks),
+        QualityRules(BoostedTrees.train(np.eye(2), marks, weights, [0, 1]), threshold=0.7),
+    ]
+    for model in models:
+        publish_model(store, "model", model)
+        np.testing.assert_equal(asdict(load_model(store, "model", type(model))), asdict(model))
+    with pytest.raises(FileNotFoundError, match="is no LineModel"):
+        load_model(store, "model", LineModel)
+
+
+def test_the_command_line_publishes_a_jobs_result_beside_its_outputs(spark, small_dir, out_dir):
+    main(["archive_pages", "--data-dir", small_dir, "--out-dir", out_dir])
+    store, pages = Store(spark, out_dir), jobs.read(spark, small_dir, "pages")
+    assert store.read_table("results/archive_pages").count() == pages.count()
+    assert any(name.endswith(".warc.gz") for name in store.current("archives").names())
+
+
 @pytest.fixture(scope="module")
 def on_nothing(request, spark, empty_corpus_dir):
     with side_by_side(request, "job", lambda job: getattr(jobs, job)(spark, empty_corpus_dir).collect()) as results:
         yield results
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", jobs_of(jobs))
 def test_empty_tables_give_an_empty_result(on_nothing, job):
     assert on_nothing[job].result() == []
 

@@ -20,7 +20,8 @@ TRAINING = [(prose(seed, 40, lang), lang) for lang in SYLLABLES for seed in rang
 
 def ngrams(text: str) -> list[str]:
     padded = [f" {word} " for word in re.findall(r"[^\W\d_]+", text.lower())]
-    return [gram for word in padded for n in range(1, 5) for at in range(len(word) - n + 1) if (gram := word[at : at + n]) != " "]
+    grams = [word[at : at + n] for word in padded for n in range(1, 5) for at in range(len(word) - n + 1)]
+    return [gram for gram in grams if gram != " "]
 
 
 @pytest.fixture(scope="module")

@@ -47,7 +47,8 @@ def test_lines_are_labelled_one_by_one_and_weighed_by_length(model):
     text = "\n".join([prose(200, 36), " ", junk(201, 24), prose(202, 24)])
     (score,), (lines,) = model.score(pa.array([text]))
     assert np.round(lines.as_py()).tolist() == [1, 1, 1, 0, 0, 1, 1]
-    assert score == pytest.approx(np.average(lines.as_py(), weights=[len(line) for line in text.split("\n") if line != " "]))
+    lengths = [len(line) for line in text.split("\n") if line != " "]
+    assert score == pytest.approx(np.average(lines.as_py(), weights=lengths))
 
 
 def test_a_line_is_judged_with_its_neighbours_but_not_with_other_texts(model):

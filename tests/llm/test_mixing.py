@@ -59,7 +59,7 @@ def test_the_fraction_is_drawn_fairly_and_repeatably(spark):
 
 def test_odd_rows_and_clashing_columns(spark, nothing_fits):
     rows = [(1, None, "empty"), (2, " ", "empty"), (3, "a\tb\xa0c", None), (3, "a\tb\xa0c", None), (None, "", None)]
-    docs = small_frame(spark, rows, COLUMNS).withColumns({name: F.lit("own") for name in ("plan", "source_key", "rate")})
+    docs = small_frame(spark, rows, COLUMNS).withColumns(dict.fromkeys(["plan", "source_key", "rate"], F.lit("own")))
     planned = Counter(plan_mix(docs).select("size", "source_size", "target", "rate", "plan", "source_key").collect())
     wanted = {(0, 0, 0.0, 0.0): 2, (2, 4, 6.0, 1.5): 2, (0, 4, 6.0, 1.5): 1}
     assert planned == {(*figures, "own", "own"): count for figures, count in wanted.items()}

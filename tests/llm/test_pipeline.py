@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from flowsieve.llm.secret_scan import find_secrets
+from flowsieve.sources.store import Store
 from flowsieve.workspace import small_frame, stage
 from tests.llm.support import DOCUMENTS, prose, table
 
@@ -25,7 +26,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         (8, prose(8, 60, "bb"), "bb", None, 1),
         (None, prose(9), None, "books", None),
     ]
-    extra = dict.fromkeys(["score", "fingerprint", "member", "finding", "redacted", "size", "length_before"], F.lit("own"))
+    extra = dict.fromkeys("score fingerprint member finding redacted size length_before".split(), F.lit("own"))
     docs = small_frame(spark, rows, DOCUMENTS).withColumns(extra)
     small_frame(spark, [(1, ITEM)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
 
@@ -45,8 +46,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert [doc_id for doc_id in ids["source_mixing"] if doc_id != 1] == [7, 7, 8, 8, None, None]
 
 
-def test_the_mix_is_free_of_copies_leaks_and_secrets(spark, small_dir):
-    mix = find_secrets(corpus_pipeline.run(spark, small_dir)).toPandas()
+def test_the_mix_is_free_of_copies_leaks_and_secrets(spark, small_dir, out_dir):
+    corpus_pipeline.main(["--data-dir", small_dir, "--out-dir", out_dir])
+    mix = find_secrets(Store(spark, out_dir).read_table("training_mix")).toPandas()
     texts = mix.text[mix["copy"] == 1]
     assert texts.is_unique and len(texts) > 0.7 * len(table(small_dir, "documents")) and set(mix["copy"]) == {1, 2}
     assert not any(item in text for item in table(small_dir, "benchmark").text for text in texts)

@@ -16,15 +16,16 @@ from flowsieve.llm.secret_scan import Scanner, find_secrets, redact_secrets
 from tests.llm.support import ODD_TEXTS, by_id, table, texts_frame
 
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+PLACEHOLDERS = ["changeme", "your_api_key_here", "x" * 40, "Password2024", "qwerty123456", "[REDACTED]"]
 PIECES = ["token", "ApI_KeY", "ſecret", "toKen", "=", ": ", '"', " ", "\n", "😀", "AKIA", "0123abcd", "ZZ99ZZ9", "x"]
 
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
-    kinds = [("assign", ASSIGN, re.I | re.A, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 0, 18), ("hex", "[0-9a-f]+", 0, 0, 16)]
+    kinds = [("assign", f"(?ai){ASSIGN}", 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
     spans = [
         (kind, *match.span(group))
-        for kind, pattern, flags, group, shortest in kinds
-        for match in re.finditer(pattern, text, flags)
+        for kind, pattern, group, shortest in kinds
+        for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
     ]
     return sorted(spans, key=lambda span: span[1])
@@ -43,7 +44,7 @@ def test_base_spans_follow_their_patterns(text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["pass", "word", "1999", "0102", "qwer", "aa", "Z", "7", "-"]), max_size=5).map("".join))
+@given(st.lists(st.sampled_from("pass word 1999 0102 qwer aa Z 7 -".split()), max_size=5).map("".join))
 def test_no_segmentation_is_cheaper(value):
     attacker = GuessCost()
     patterns = list(attacker.patterns(value))
@@ -94,10 +95,7 @@ def test_hard_values_are_found_beyond_the_base_patterns(text, secret):
     assert plain_spans(text) == [] and credentials(text) == [secret]
 
 
-@pytest.mark.parametrize(
-    "value",
-    ["changeme", "your_api_key_here", "x" * 40, "Password2024", "qwerty123456", "${VAULT_SLOT_7Q}", "vault.fetch()", "[REDACTED]"],
-)
+@pytest.mark.parametrize("value", [*PLACEHOLDERS, "${VAULT_SLOT_7Q}", "vault.fetch()"])
 def test_placeholders_and_references_are_no_credentials(value):
     assert credentials(f"password = {value}") == credentials(f'password: "{value}"') == []
 

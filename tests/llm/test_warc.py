@@ -47,12 +47,13 @@ def test_payloads_survive_the_round_trip(spark, out_dir, nothing_fits):
     draw = random.Random(1)
     endings = [bytes(draw.choices(b"\r\n\r\nx", k=size)) for size in (*range(12), 200_000)]
     payloads = [LARGE, LARGE, LARGE, NESTED, NESTED * 20, NESTED * 20, draw.randbytes(3000), b"y" * 2**24, *endings]
-    captures = small_frame(spark, [(at, f"http://{at}.example", None, load) for at, load in enumerate(payloads)], CAPTURES)
+    rows = [(at, f"http://{at}.example", None, payload) for at, payload in enumerate(payloads)]
+    captures = small_frame(spark, rows, CAPTURES)
     warc.write_archives(warc.assign_revisits(captures), out_dir)
 
     records = warc.resolve_revisits(stage(warc.read_archives(spark, out_dir), "records")).orderBy("page_id").collect()
     assert [bytes(record.payload) for record in records] == payloads
-    assert {record.page_id: record.refers_to for record in records if record.record_type == "revisit"} == {0: 2, 1: 2, 4: 5}
+    assert {row.page_id: row.refers_to for row in records if row.record_type == "revisit"} == {0: 2, 1: 2, 4: 5}
     assert records[0].refers_to_record == records[2].record_id and all(record.intact for record in records)
 
 
@@ -89,7 +90,8 @@ def test_archives_of_other_writers_are_read_and_checked(spark, tmp_path):
         return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
     # Deliberately damaged: a wrong digest, a revisit without its original, and a file that is cut short.
-    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(record("response", b"ok", b"ok") + record("response", b"?", b"bad")))
+    responses = record("response", b"ok", b"ok") + record("response", b"?", b"bad")
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(responses))
     (tmp_path / "b.warc").write_bytes(
         record("revisit", b"ok", b"") + record("revisit", b"lost", b"") + record("resource", b"cut", b"cut", 99)[:-4]
     )
