@@ -7,9 +7,13 @@ A null or letterless text is rejected by the first stage, repeated rows collapse
 extra columns pass through all five, except one named ``copy``. An empty corpus gives an empty mix.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsieve.cli import session_options, start_session
 from flowsieve.llm.decontamination import decontaminate
 from flowsieve.llm.frames import spare_name
 from flowsieve.llm.jobs import read
@@ -17,6 +21,7 @@ from flowsieve.llm.language import LanguageModel, keep_languages
 from flowsieve.llm.mixing import mix_sources
 from flowsieve.llm.secret_scan import redact_secrets
 from flowsieve.llm.simhash import drop_near_duplicates
+from flowsieve.sources.store import Store
 from flowsieve.workspace import stage
 
 
@@ -66,3 +71,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, step in STAGES[:-1]:
         docs = stage(step(spark, docs, sf_dir), name)
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0], parents=[session_options()])
+    parser.add_argument("--out-dir", required=True, help="where to publish the table training_mix")
+    arguments = parser.parse_args(argv)
+    spark = start_session(arguments)
+    Store(spark, arguments.out_dir).write_table("training_mix", run(spark, arguments.data_dir))
+
+
+if __name__ == "__main__":
+    main()
