@@ -21,14 +21,15 @@ SUBWORDS = 8192
 SAMPLE_ROWS = 4000
 THRESHOLD = 0.3
 
-# The G statistic from which a subword counts as telling (p < 0.01).
-MIN_EVIDENCE = 6.6
+# The G statistic from which a subword counts as telling (p < 0.05), and how often one text may vouch for it.
+MIN_EVIDENCE = 3.8
+MOST_MENTIONS = 4
 
 # Every bag also holds this many zero vectors, so that one chance n-gram cannot decide a tiny text.
 PADDING = 50
 
-# Telling subwords are about one in a hundred. Scaling the mean up by as much lets training converge.
-GAIN = 100
+# The scale of the most telling subword's vector. It is large, since a few must outweigh thousands in a mean.
+REACH = 4000
 
 STEPS = 200
 RATE = 0.1
@@ -41,25 +42,27 @@ def _subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([buckets[:-1] for buckets in ngram_buckets(codes, ORDERS, HASH_BITS)]), starts
 
 
-def _choose_vocabulary(texts: pa.Array, labels: np.ndarray, size: int) -> np.ndarray:
-    """For each bucket its row of the embedding table. Subwords that tell nothing share the zero vector in row 0.
+def _choose_vocabulary(texts: pa.Array, labels: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each bucket its row of the embedding table, and for each row the evidence that it marks toxic texts.
 
-    A few words make a text toxic. Vectors for all the others would only let the model memorise its sample.
+    A few words make a text toxic. Vectors for all the others would only let the model memorise its
+    sample, so subwords that tell nothing share the zero vector in row 0.
     """
-    holders = np.zeros((len(CLASSES), 1 << HASH_BITS), np.int32)
+    mentions = np.zeros((len(CLASSES), 1 << HASH_BITS), np.int32)
     for label in CLASSES:
         for passage, _, _ in passages(texts.filter(labels == label)):
             buckets, starts = _subwords(passage)
-            pairs = np.sort((np.repeat(np.arange(len(passage)), np.diff(starts)) << HASH_BITS | buckets)[buckets > 0])
-            np.add.at(holders[label], pairs[np.diff(pairs, prepend=0) > 0] % (1 << HASH_BITS), np.int32(1))
-    seen = np.flatnonzero(holders[1] > 1)
-    observed, totals = holders[:, seen], holders.sum(axis=1, keepdims=True) + 1
+            cells = np.repeat(np.arange(len(passage)), np.diff(starts)) << HASH_BITS | buckets
+            cells, counts = np.unique(cells[buckets > 0], return_counts=True)
+            np.add.at(mentions[label], cells % (1 << HASH_BITS), counts.clip(max=MOST_MENTIONS).astype(np.int32))
+    seen = np.flatnonzero(mentions[1])
+    observed, totals = mentions[:, seen], mentions.sum(axis=1, keepdims=True) + 1
     expected = observed.sum(axis=0) * totals / totals.sum()
     evidence = 2 * (observed * np.log(observed.clip(1) / expected)).sum(axis=0) * (observed[1] > expected[1])
     best = np.argsort(-evidence, kind="stable")[: min(size, np.count_nonzero(evidence >= MIN_EVIDENCE))]
     vocabulary = np.zeros(1 << HASH_BITS, np.min_scalar_type(size))
     vocabulary[seen[best]] = np.arange(1, len(best) + 1)
-    return vocabulary
+    return vocabulary, np.concatenate([[0], evidence[best]])
 
 
 def _bags(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -74,7 +77,7 @@ def _bags(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarr
         cells, counts = np.unique(holders << 32 | rows[known], return_counts=True)
         entries.append(np.array([*np.divmod(cells, 1 << 32), counts]))
     holders, rows, counts = np.hstack(entries)
-    return holders, rows, GAIN * counts / sizes[holders]
+    return holders, rows, counts / sizes[holders]
 
 
 def _sparse_product(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, height: int):
@@ -112,31 +115,34 @@ class ToxicityModel:
     def train(
         cls, texts: pa.Array, labels: np.ndarray, weights: np.ndarray, subwords: int = SUBWORDS
     ) -> "ToxicityModel":
-        """Train embeddings and softmax together, by descent on the weighted cross-entropy."""
-        vocabulary = _choose_vocabulary(texts, labels, subwords)
+        """Train embeddings and softmax together, by descent on the weighted cross-entropy.
+
+        Each vector is learned on a scale in proportion to its evidence, so doubtful subwords stay small.
+        """
+        vocabulary, evidence = _choose_vocabulary(texts, labels, subwords)
+        scales = REACH * evidence[:, None] / max(evidence.max(), 1)
         owners, rows, shares = _bags(texts, vocabulary)
         random = np.random.default_rng(SEED)
-        embeddings = random.normal(0, 0.01, (int(vocabulary.max()) + 1, DIMENSIONS))
-        embeddings[0] = 0
+        vectors = random.normal(0, 0.01, (len(scales), DIMENSIONS))
         output = random.normal(0, 0.3, (DIMENSIONS, len(CLASSES)))
         bias = np.array([0, prior_log_odds(labels, weights, usual=0)])
         wanted = np.eye(len(CLASSES))[labels]
 
         def gradients() -> list[np.ndarray]:
-            logits = _sparse_product(owners, rows, shares, embeddings @ output, len(texts)) + bias
+            logits = _sparse_product(owners, rows, shares, scales * vectors @ output, len(texts)) + bias
             errors = (_softmax(logits) - wanted) * weights[:, None]
-            per_subword = _sparse_product(rows, owners, shares, errors, len(embeddings))
+            per_subword = scales * _sparse_product(rows, owners, shares, errors, len(vectors))
             return [
-                per_subword @ output.T + WEIGHT_DECAY * embeddings,
-                embeddings.T @ per_subword + WEIGHT_DECAY * output,
+                per_subword @ output.T + WEIGHT_DECAY * vectors,
+                vectors.T @ per_subword + WEIGHT_DECAY * output,
                 errors.sum(axis=0),
             ]
 
-        minimise([embeddings, output, bias], gradients, STEPS, RATE)
-        return cls(vocabulary, embeddings, output, bias)
+        minimise([vectors, output, bias], gradients, STEPS, RATE)
+        return cls(vocabulary, scales * vectors, output, bias)
 
     def embed(self, texts: pa.Array) -> np.ndarray:
-        """Each text's mean subword vector, times ``GAIN``."""
+        """Each text's mean subword vector."""
         return _sparse_product(*_bags(texts, self.vocabulary), self.embeddings, len(texts))
 
     def score(self, texts: pa.Array) -> np.ndarray:
