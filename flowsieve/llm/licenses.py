@@ -10,9 +10,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsieve.functions.numbers import constant
 from flowsieve.llm.license_texts import known_texts
 from flowsieve.operators.joins import lookup
-from flowsieve.workspace import materialize, small_frame
+from flowsieve.workspace import stage
 
 WHOLE_TEXT, PASSAGE = "text", "passage"
 
@@ -71,14 +72,15 @@ def canonical_digest(text: Column) -> Column:
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in catalog, as rows of ``license``, ``category`` and ``text``. Add your own by a union."""
-    return small_frame(spark, known_texts(), "license string, category string, text string")
+    entries = spark.range(1, numPartitions=1).select(F.explode(constant(list(known_texts()), "array<array<string>>")))
+    return entries.selectExpr("col[0] AS license", "col[1] AS category", "col[2] AS text")
 
 
 def _digest_table(catalog: DataFrame) -> DataFrame:
     """One entry per digest. Of several licences with one text, the most restrictive counts."""
     rank = F.coalesce(F.array_position(F.lit(CATEGORIES), F.col("category")), F.lit(0)).alias("rank")
     entries = catalog.groupBy(canonical_digest(F.col("text")).alias("digest"))
-    table = materialize(entries.agg(F.min(F.struct(rank, "license", "category")).alias("entry")))
+    table = stage(entries.agg(F.min(F.struct(rank, "license", "category")).alias("entry")), "license-digests")
     return table.where(F.col("digest") != canonical_digest(F.lit("")))
 
 
