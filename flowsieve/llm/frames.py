@@ -12,6 +12,17 @@ from flowsieve.llm.texts import blocks
 
 Kernel = Callable[[pa.Array], Mapping]
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a few megabytes at a time, unless the session says otherwise.
+
+    Both the executor and its workers hold each batch outside the heap, where Spark does not account for it.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "4m")
+
 
 def valid_text() -> Column:
     """The ``text`` column, never null and always valid UTF-8."""
@@ -28,6 +39,7 @@ def spare_name(rows: DataFrame, name: str) -> str:
 
 def annotate(docs: DataFrame, kernel: Kernel, columns: str) -> DataFrame:
     """Add the ``columns`` (as DDL) that ``kernel`` returns by name for a block of texts. Nothing is shuffled."""
+    limit_batches(docs.sparkSession)
     struct = StructType.fromDDL(columns)
     fields = list(to_arrow_schema(struct))
 

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.llm.frames import annotate, share, spare_name, valid_text
+from flowsieve.llm.frames import annotate, limit_batches, share, spare_name, valid_text
 from flowsieve.llm.texts import characters, folded_letter, ngram_buckets, passages
 from flowsieve.session import broadcast_bytes
 from flowsieve.workspace import collect_bounded
@@ -58,6 +58,7 @@ class LanguageModel:
         room = broadcast_bytes(docs.sparkSession) // (np.float32().nbytes * max(len(sizes), 1))
         bits = min(bits, max(room.bit_length() - 1, FEWEST_HASH_BITS))
 
+        limit_batches(docs.sparkSession)
         parts = labelled.mapInArrow(partial(_count_ngrams, list(sizes), bits), "language int, bucket int, count long")
         cells = parts.groupBy("language", "bucket").agg(F.sum("count").cast("float").alias("count")).toArrow()
         counts = np.full((len(sizes), 1 << bits), smoothing, np.float32)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from flowsieve.llm.frames import spare_name
+from flowsieve.llm.frames import limit_batches, spare_name
 from flowsieve.operators.joins import lookup
 from flowsieve.sources.files import Location
 from flowsieve.workspace import materialize
@@ -132,6 +132,7 @@ def write_archives(records: DataFrame, folder: str, date: datetime | None = None
     All headers are made afresh, with ``date`` (by default now) and record ids that depend only on the
     capture and that date. URLs are percent-encoded, and a null one becomes ``about:blank``.
     """
+    limit_batches(records.sparkSession)
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     @F.arrow_udf("binary")
@@ -215,6 +216,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     and agrees with its declared digest. A revisit has its declared digest and a null payload. Compressed
     files are streamed, whatever their size; an uncompressed one must fit a task's memory.
     """
+    limit_batches(spark)
     struct = StructType.fromDDL(RECORD_COLUMNS)
     schema = to_arrow_schema(struct)
 
