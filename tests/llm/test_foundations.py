@@ -15,13 +15,13 @@ from flowsieve.llm import jobs
 from flowsieve.llm.__main__ import main
 from flowsieve.llm.boosting import BoostedTrees
 from flowsieve.llm.frames import annotate
-from flowsieve.llm.language import LanguageModel
+from flowsieve.llm.language import LanguageModel, identify_language
 from flowsieve.llm.learning import Sample
-from flowsieve.llm.line_quality import LineModel
-from flowsieve.llm.quality_rules import QualityRules
+from flowsieve.llm.line_quality import LineModel, score_quality
+from flowsieve.llm.quality_rules import QualityRules, apply_quality_rules
 from flowsieve.llm.saved_models import load_model, publish_model
 from flowsieve.llm.texts import blocks, passages
-from flowsieve.llm.toxicity import ToxicityModel
+from flowsieve.llm.toxicity import ToxicityModel, score_toxicity
 from flowsieve.sources.store import Store
 from flowsieve.workspace import small_frame
 from tests.llm.support import by_id, junk, labels_frame, prose, texts_frame
@@ -75,15 +75,28 @@ def test_a_sample_ignores_unusable_labels(spark):
     assert (texts.to_pylist(), marks.tolist()) == (["a", ""], [1, 0])
 
 
-def test_every_kind_of_model_comes_back_as_it_was_published(spark, out_dir):
-    store, texts, marks, weights = Store(spark, out_dir), pa.array([junk(1), prose(1)]), np.array([0, 1]), np.ones(2)
-    models = [
-        LanguageModel(["aa", "ü"], np.log([0.3, 0.7]), np.ones((2, 256), np.float32)),
-        ToxicityModel.train(texts, marks, weights),
-        LineModel.train(texts, marks),
-        QualityRules(BoostedTrees.train(np.eye(2), marks, weights, [0, 1]), threshold=0.7),
-    ]
-    for model in models:
+@pytest.fixture(scope="module")
+def models():
+    texts, marks, weights = pa.array([junk(1), prose(1)]), np.array([0, 1]), np.ones(2)
+    return {
+        identify_language: LanguageModel(["aa", "ü"], np.log([0.3, 0.7]), np.ones((2, 256), np.float32)),
+        score_toxicity: ToxicityModel.train(texts, marks, weights),
+        score_quality: LineModel.train(texts, marks),
+        apply_quality_rules: QualityRules(BoostedTrees.train(np.eye(2), marks, weights, [0, 1]), threshold=0.7),
+    }
+
+
+@pytest.mark.parametrize("operator", [identify_language, score_toxicity, score_quality, apply_quality_rules])
+def test_repeated_rows_and_null_ids_are_scored_like_any_other(spark, models, operator):
+    rows = [(1, prose(2), None), (1, prose(2), None), (None, prose(2), "own"), (2, junk(2), None)]
+    docs = small_frame(spark, rows, "doc_id long, text string, annotations string")
+    found = operator(docs, models[operator]).collect()
+    assert [row[:3] for row in found] == rows and found[0][3:] == found[1][3:] == found[2][3:]
+
+
+def test_every_kind_of_model_comes_back_as_it_was_published(spark, models, out_dir):
+    store = Store(spark, out_dir)
+    for model in models.values():
         publish_model(store, "model", model)
         np.testing.assert_equal(asdict(load_model(store, "model", type(model))), asdict(model))
     with pytest.raises(FileNotFoundError, match="is no LineModel"):
