@@ -6,23 +6,27 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from flowsieve.session import broadcast_bytes, shuffle_partitions
 
 HOT_KEYS_PER_PARTITION = 4
 WORD = 8
+VARYING_IN_SIZE = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def _bytes(value: Column, kind: DataType) -> Column | int:
     """About how much room a value takes in a row."""
-    if isinstance(kind, StringType):
+    if isinstance(kind, (StringType, BinaryType)):
         return F.coalesce(F.octet_length(value), F.lit(0)).cast("long") + WORD
     if isinstance(kind, ArrayType):
         items = F.aggregate(value, F.lit(0).cast("long"), lambda total, item: total + _bytes(item, kind.elementType))
         return F.coalesce(items, F.lit(0)) + WORD
+    if isinstance(kind, MapType):
+        keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+        return _bytes(F.map_keys(value), keys) + _bytes(F.map_values(value), values)
     if isinstance(kind, StructType):
-        varying = [field for field in kind if isinstance(field.dataType, (StringType, ArrayType, StructType))]
+        varying = [field for field in kind if isinstance(field.dataType, VARYING_IN_SIZE)]
         return sum((_bytes(value[field.name], field.dataType) for field in varying), WORD * (len(kind) + 1))
     return WORD
 
