@@ -26,9 +26,10 @@ from flowsieve.workspace import stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from ``lang``, and drop texts that have no letter or are clearly in none of them.
+    """Learn the languages from ``lang``, and drop the texts that the model cannot place.
 
-    A null ``lang`` rejects no document, but a corpus without any has no language to keep.
+    Those have no letter, are mostly in a script that no learned language uses, or fit several about equally.
+    A null ``lang`` alone rejects no document, but a corpus without any has no language to keep.
     """
     return keep_languages(docs, LanguageModel.fit(docs))
 

@@ -3,6 +3,8 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from math import log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,12 @@ def _count_ngrams(languages: Sequence[str], bits: int, batches: Iterator[pa.Reco
         yield pa.record_batch({"language": np.full_like(seen, number), "bucket": seen, "count": total[seen]})
 
 
+class Prediction(NamedTuple):
+    lang_pred: np.ndarray
+    score: np.ndarray
+    known_script: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """The sorted ``languages``, their log priors, and a languages-by-buckets matrix of log probabilities."""
@@ -67,45 +75,61 @@ class LanguageModel:
         log_probabilities[:, 0] = 0
         return cls(list(sizes), np.log(np.divide(list(sizes.values()), sum(sizes.values()))), log_probabilities)
 
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The likeliest language of each text, and its posterior probability."""
+    def predict(self, texts: pa.Array) -> Prediction:
+        """The likeliest language of each text, its posterior probability, and whether the script is a learned one.
+
+        The posterior only compares the learned languages, so it can be near 1 for a text in none of them.
+        A letter is foreign to a language if it is rarer there than the average bucket.
+        """
         if not self.languages:
-            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
+            return Prediction(np.full(len(texts), UNDETERMINED), np.zeros(len(texts)), np.zeros(len(texts), bool))
         bits = self.log_probabilities.shape[1].bit_length() - 1
         joint = np.repeat(self.log_priors[:, None], len(texts), axis=1)
+        letters, foreign = np.zeros(len(texts), int), np.zeros(joint.shape, int)
         for passage, owners, _ in passages(texts):
             codes, starts = characters(passage, folded_letter)
             # Buckets and starts are the columns and row offsets of a sparse texts-by-buckets matrix.
-            for buckets in ngram_buckets(codes[:-1], ORDERS, bits):
-                joint[:, owners] += [np.add.reduceat(row.take(buckets), starts[:-1]) for row in self.log_probabilities]
+            per_text = partial(np.add.reduceat, indices=starts[:-1])
+            letters[owners] += per_text(codes != 0, dtype=int)
+            for order, buckets in zip(ORDERS, ngram_buckets(codes[:-1], ORDERS, bits)):
+                for language, row in enumerate(self.log_probabilities):
+                    terms = row.take(buckets)
+                    joint[language, owners] += per_text(terms)
+                    if order == 1:
+                        foreign[language, owners] += per_text(terms < -log(len(row)), dtype=int)
         posterior = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
         readable = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        return np.where(readable, np.take(self.languages, joint.argmax(axis=0)), UNDETERMINED), posterior * readable
+        names = np.where(readable, np.take(self.languages, joint.argmax(axis=0)), UNDETERMINED)
+        return Prediction(names, posterior * readable, readable & (2 * foreign.min(axis=0) <= letters))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and its probability ``score``, both from the text alone.
+    """Add ``lang_pred``, its probability ``score`` and ``known_script``, all from the text alone.
 
-    A text that is null or has no letter gets ``und`` and 0, as does every text if the model was fitted
+    The script is known if some learned language uses at least half of the text's letters. A text that
+    is null or has no letter gets ``und``, 0 and false, as does every text if the model was fitted
     without labels. Of equally likely languages the first by name wins.
     """
     shared = share(docs.sparkSession, model)
 
     def kernel(texts: pa.Array) -> dict:
-        return dict(zip(("lang_pred", "score"), shared().predict(texts)))
+        return shared().predict(texts)._asdict()
 
-    return annotate(docs, kernel, "lang_pred string, score double")
+    return annotate(docs, kernel, "lang_pred string, score double, known_script boolean")
 
 
 def keep_languages(
     docs: DataFrame, model: LanguageModel, languages: Sequence[str] | None = None, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The unchanged rows predicted to be in one of ``languages`` (by default any learned one) with ``min_score``."""
+    """The unchanged rows predicted to be in one of ``languages`` (by default any learned one) with ``min_score``.
+
+    Texts in an unknown script go. An unknown language in a known script counts as the nearest learned one.
+    """
     shared, accepted = share(docs.sparkSession, model), spare_name(docs, "accepted")
     wanted = [name for name in model.languages if name != UNDETERMINED] if languages is None else list(languages)
 
     def kernel(texts: pa.Array) -> dict:
-        predicted, score = shared().predict(texts)
-        return {accepted: np.isin(predicted, wanted) & (score >= min_score)}
+        predicted, score, known_script = shared().predict(texts)
+        return {accepted: np.isin(predicted, wanted) & (score >= min_score) & known_script}
 
     return annotate(docs, kernel, f"{accepted} boolean").where(accepted).drop(accepted)

@@ -36,14 +36,14 @@ def test_the_posterior_is_that_of_plain_naive_bayes(spark):
         counts = Counter(gram for known, name in rows if name == lang for gram in ngrams(known))
         likelihood = math.prod((counts[gram] + 0.1) / (counts.total() + 0.1 * 2**18) for gram in ngrams(text))
         joint[lang] = likelihood * sum(name == lang for _, name in rows)
-    names, scores = LanguageModel.fit(small_frame(spark, rows, COLUMNS).repartition(3)).predict(pa.array([text]))
+    names, scores, _ = LanguageModel.fit(small_frame(spark, rows, COLUMNS).repartition(3)).predict(pa.array([text]))
     assert names[0] == max(joint, key=joint.get)
     assert 1 - scores[0] == pytest.approx(min(joint.values()) / sum(joint.values()), rel=1e-3)
 
 
 def test_the_whole_text_counts_and_its_neighbours_do_not(model):
     texts = [prose(7, 300, "aa") + " " + prose(7, 900, "cc"), "ka", prose(8, 3, "bb").upper()]
-    names, scores = model.predict(pa.array(texts))
+    names, scores, _ = model.predict(pa.array(texts))
     assert list(names) == ["cc", "aa", "bb"]
     assert list(scores) == [model.predict(pa.array([text]))[1][0] for text in texts]
 
@@ -56,12 +56,12 @@ def test_texts_without_letters_are_undetermined(spark, model):
 
 def test_a_tie_goes_to_the_first_name(spark):
     twins = LanguageModel.fit(small_frame(spark, [("same", "z"), ("same", "m")], COLUMNS))
-    assert [values.tolist() for values in twins.predict(pa.array(["same"]))] == [["m"], [0.5]]
+    assert [values.tolist() for values in twins.predict(pa.array(["same"]))] == [["m"], [0.5], [True]]
 
 
 def test_without_labels_every_text_is_undetermined(spark):
     blank = LanguageModel.fit(small_frame(spark, [("text", None)], COLUMNS))
-    assert identify_language(texts_frame(spark, ["text"]), blank).first()[2:] == ("und", 0)
+    assert identify_language(texts_frame(spark, ["text"]), blank).first()[2:] == ("und", 0, False)
 
 
 def test_the_matrix_shrinks_to_fit_a_broadcast(spark):
@@ -77,6 +77,14 @@ def test_filtering_leaves_the_kept_rows_as_they_were(spark, model):
     assert keep_languages(docs, model, ["bb"]).collect() == docs.collect()[1:2]
 
 
+def test_a_text_mostly_in_an_unlearned_script_is_rejected_however_sure_the_posterior(spark, model):
+    greek = "αυτή η πρόταση είναι στα ελληνικά " * 40
+    texts = [greek, "这是一个中文句子" * 200, f"{greek} {prose(1, 9)}", f"{prose(1, 400)} {greek}", "ka", "да", "42"]
+    found = by_id(identify_language(texts_frame(spark, texts), model))
+    assert list(found.known_script) == [False, False, False, True, True, True, False] and found.score[0] > 0.99
+    assert list(by_id(keep_languages(texts_frame(spark, texts), model)).index) == [3, 4, 5]
+
+
 def test_the_job_is_accurate_on_held_out_documents(spark, medium_dir):
     found, truth = by_id(jobs.language_predictions(spark, medium_dir)), table(medium_dir, "documents").lang
     assert np.mean((found.lang_pred == truth)[found.held_out]) >= 0.98
