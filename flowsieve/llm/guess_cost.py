@@ -3,9 +3,11 @@
 All costs are base-10 logarithms of numbers of guesses, so those of consecutive segments add up.
 """
 
+import heapq
 import re
-from collections import defaultdict
+from array import array
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from math import inf, log10
 from string import ascii_lowercase
 from typing import NamedTuple
@@ -28,7 +30,7 @@ SHIFTED_ROWS = ("!@#$%^&*()_+", "QWERTYUIOP{}", 'ASDFGHJKL:"', "ZXCVBNM<>?")
 LOOKALIKES = ("4@31!0$57", "aaeiiosst")
 
 KEY_PLACES = {key: (y % 4, x) for y, row in enumerate(KEY_ROWS + SHIFTED_ROWS) for x, key in enumerate(row)}
-KEY_MOVES = {(0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0)}
+KEY_MOVES = {(0, -1): "W", (0, 1): "E", (-1, 0): "NW", (-1, 1): "NE", (1, -1): "SW", (1, 0): "SE"}
 ALPHABET_PLACES = {key: (0, x) for row in (ascii_lowercase, ascii_lowercase.upper()) for x, key in enumerate(row)}
 PLAIN_SPELLING = str.maketrans(LOOKALIKES[0] + ascii_lowercase.upper(), LOOKALIKES[1] + ascii_lowercase)
 
@@ -66,13 +68,11 @@ class GuessCost:
         self.prefixes = {word[:end] for word in self.ranks for end in range(1, len(word) + 1)}
 
     def patterns(self, value: str) -> Iterator[Segment]:
-        """Every word, date, repeat and keyboard walk in the value, overlapping or not."""
-        yield from self._words(value)
-        yield from self._repeats(value)
-        for form, cost in DATE_COSTS.items():
-            yield from (Segment(*match.span(1), "date", cost) for match in form.finditer(value))
-        for places in (KEY_PLACES, ALPHABET_PLACES):
-            yield from _walks(value, places)
+        """Every word, date, repeat and keyboard walk in the value, overlapping or not, by their start."""
+        repeats = (self._repeats(value, size) for size in range(1, min(LONGEST_UNIT, len(value) // 2) + 1))
+        dates = (_dates(value, form) for form in DATE_COSTS)
+        walks = (_walks(value, places) for places in (KEY_PLACES, ALPHABET_PLACES))
+        return heapq.merge(self._words(value), *repeats, *dates, *walks, key=lambda segment: segment.start)
 
     def _words(self, value: str) -> Iterator[Segment]:
         plain = value.translate(PLAIN_SPELLING)
@@ -88,43 +88,54 @@ class GuessCost:
                         yield Segment(start, end + 1, "word", cost)
                 end += 1
 
-    def _repeats(self, value: str) -> Iterator[Segment]:
-        for size in range(1, min(LONGEST_UNIT, len(value) // 2) + 1):
-            for match in re.finditer(rf"(?s)(.{{{size}}})\1++", value):
-                unit = match[1]
-                if unit not in (unit + unit)[1:-1]:
-                    yield Segment(*match.span(), "repeat", self.cheapest(unit)[0] + log10(len(match[0]) // size))
+    def _repeats(self, value: str, size: int) -> Iterator[Segment]:
+        for match in re.finditer(rf"(?s)(.{{{size}}})\1++", value):
+            unit = match[1]
+            if unit not in (unit + unit)[1:-1]:
+                yield Segment(*match.span(), "repeat", self.cheapest(unit)[0] + log10(len(match[0]) // size))
 
     def cheapest(self, value: str) -> tuple[float, list[Segment]]:
-        """The least cost at which the value can be guessed, and the segments that achieve it."""
-        ending = defaultdict(list)
-        for segment in self.patterns(value):
-            ending[segment.end].append(segment)
-
-        # Brute force costs the same for each character, so one start is the best for all later ends.
-        best, last, forced_from = [0.0] + [inf] * len(value), {}, 0
-        for end in range(1, len(value) + 1):
+        """The least cost at which the value can be guessed, and the segments that achieve it.
+
+        Patterns are weighed as they are found, and only the last segment of each prefix's best
+        segmentation is kept, so a value of megabytes needs a few numbers per character.
+        """
+        size = len(value) + 1
+        best = array("d", [inf]) * size
+        starts, names, costs = array("q", [0]) * size, [BRUTE_FORCE] * size, array("d", [0]) * size
+
+        def offer(start: int, end: int, name: str, cost: float) -> None:
+            if (total := best[start] + SEGMENT_COST + cost) < best[end]:
+                best[end], starts[end], names[end], costs[end] = total, start, name, cost
+
+        patterns = self.patterns(value)
+        best[0], forced_from, upcoming = 0, 0, next(patterns, None)
+        for end in range(1, size):
+            while upcoming and upcoming.start < end:
+                offer(*upcoming)
+                upcoming = next(patterns, None)
+            # Brute force costs the same for each character, so one start is the best for all later ends.
             if best[end - 1] < best[forced_from] + (end - 1 - forced_from) * CHARACTER_COST:
                 forced_from = end - 1
-            forced = Segment(forced_from, end, BRUTE_FORCE, (end - forced_from) * CHARACTER_COST)
-            for segment in (*ending.pop(end, ()), forced):
-                if (cost := best[segment.start] + SEGMENT_COST + segment.cost) < best[end]:
-                    best[end], last[end] = cost, segment
+            offer(forced_from, end, BRUTE_FORCE, (end - forced_from) * CHARACTER_COST)
 
         segments, end = [], len(value)
         while end:
-            segments.append(last[end])
-            end = last[end].start
+            segments.append(Segment(starts[end], end, names[end], costs[end]))
+            end = starts[end]
         return best[-1], segments[::-1]
 
 
+def _dates(value: str, form: re.Pattern) -> Iterator[Segment]:
+    return (Segment(*match.span(1), "date", DATE_COSTS[form]) for match in form.finditer(value))
+
+
 def _walks(value: str, places: dict[str, tuple[int, int]]) -> Iterator[Segment]:
     """Runs of neighbouring keys. An attacker picks the first key, the length, and a direction at each turn."""
-    spots = [places.get(key) for key in value]
-    moves = [a and b and (b[0] - a[0], b[1] - a[1]) for a, b in zip(spots, spots[1:])]
+    moves = [a and b and KEY_MOVES.get((b[0] - a[0], b[1] - a[1])) for a, b in pairwise(map(places.get, value))]
     for start in range(len(moves)):
         at, turns = start, 0
-        while at < min(len(moves), start + LONGEST_WALK - 1) and moves[at] in KEY_MOVES:
+        while at < min(len(moves), start + LONGEST_WALK - 1) and moves[at]:
             turns += at == start or moves[at] != moves[at - 1]
             at += 1
             if (length := at - start + 1) >= SHORTEST_WALK:

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import tracemalloc
 from functools import cache
 
 import pyarrow as pa
@@ -76,6 +77,15 @@ def test_the_cheapest_segmentation_names_the_patterns(value, patterns):
     assert [segment.pattern for segment in GuessCost().cheapest(value)[1]] == patterns
 
 
+def test_a_long_value_full_of_overlapping_walks_takes_little_memory():
+    attacker, value = GuessCost(), "as" * 1000
+    tracemalloc.start()
+    segments = attacker.cheapest(value)[1]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [segment.pattern for segment in segments] == ["repeat"] and peak < 250 * len(value)
+
+
 def test_an_own_dictionary_makes_its_words_cheap():
     assert GuessCost(["zebracorn"]).cheapest("Zebracorn")[0] < 1 < 8 < GuessCost().cheapest("Zebracorn")[0]
 
