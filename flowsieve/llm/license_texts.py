@@ -1,4 +1,4 @@
-"""The built-in catalog of licences: short ones in full, standard headers, and one-line notices."""
+"""The built-in catalog of licences: short ones in full, long ones by digest, standard headers and notices."""
 
 from collections.abc import Iterator
 from itertools import product
@@ -130,6 +130,30 @@ You should have received a copy of the {name} License along with this {work}. If
 MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy
 of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
+# Identifier, category and canonical digest of each long licence as published. A second digest is that of
+# the text up to "END OF TERMS AND CONDITIONS", since many copies leave out the appendix.
+LONG_LICENSES = [
+    ("Apache-2.0", "permissive", "4ec945fe81dfb75c7d4dced438925b1a58e0772b4f70be5c1be469e538c04115"),
+    ("Apache-2.0", "permissive", "c5a8266adae50e6664952f941281a23090425126dff807ed438062b5605be5d3"),
+    ("Artistic-1.0-Perl", "weak-copyleft", "ec443afdc4066302c3b887107c853e1f9f53a7651a2deb7d7373a7902512d8d4"),
+    ("CC0-1.0", "public-domain", "1f7bc33bae78c120bef7732f6413cb95442e677f60dcece778a27674dca520ad"),
+    ("GFDL-1.2", "copyleft", "213b5ddc2e23d707b4001f2135e884e8dc237452a49413a251c358c36fadb8df"),
+    ("GFDL-1.3", "copyleft", "eaa708d94b3053dd464d850b8d6bfed1b6de98d07e7302f5a61c5e1e6bb935f2"),
+    ("GPL-1.0", "copyleft", "84727f0a3f223cfd3721f8def286af31a8f8d530bc8f552578de14d802d9fce7"),
+    ("GPL-1.0", "copyleft", "055ce843a970124c348a86a2b2b3e784b09cd448dc28b977e0f480bff2d89efd"),
+    ("GPL-2.0", "copyleft", "aa8594f5d01ee163b57f7775bc17568b3edc766f686a5d152d93eda23c338c33"),
+    ("GPL-2.0", "copyleft", "0e3c16a3c1ae41190e6d7777c6b4f7e2fb574300290acd9a633cbdd265c422d6"),
+    ("GPL-3.0", "copyleft", "b6f815fceb1158f075b4253b20eadbeed99e5c4c19e39c3ce062d2983e91f713"),
+    ("GPL-3.0", "copyleft", "3e9d20764d54e8987cafc05d37160f005f8c148daa608dcac28739facfdda7b9"),
+    ("LGPL-2.0", "weak-copyleft", "9bca1d26d8d7f66ba933ccea2819fa0a16e6abcf8f7d19547e2cee0939917668"),
+    ("LGPL-2.0", "weak-copyleft", "9f82fa8738b12e7f3fd54e0af4bade9f9dc72d29e2be1a8da307c93ae2e0a51e"),
+    ("LGPL-2.1", "weak-copyleft", "9e00e3baab6661f136c4d922e6333590f448284454c08972d8b2360d5ae3c65c"),
+    ("LGPL-2.1", "weak-copyleft", "2a833196c62b401c94c13e3654751605929e34c08a3f5458957e9dacf7f63b3c"),
+    ("LGPL-3.0", "weak-copyleft", "9e369942608276ed2e294e88f1b0f850fa7a34933943411396e187f4e0cf6c39"),
+    ("MPL-1.1", "weak-copyleft", "3b460f2b47fae4297b8d607d700245c4a7621cac823f83b17eb57f47bbfb0758"),
+    ("MPL-2.0", "weak-copyleft", "f22d2d4138d846864c91754c18f38023767e394b8a8a8c9c1edbf9126b13fe01"),
+]
+
 
 def _wordings() -> Iterator[tuple[str, str]]:
     yield from {

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.functions.numbers import constant
-from flowsieve.llm.license_texts import known_texts
+from flowsieve.llm.license_texts import LONG_LICENSES, known_texts
 from flowsieve.operators.joins import lookup
 from flowsieve.workspace import stage
 
@@ -71,15 +71,20 @@ def canonical_digest(text: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalog, as rows of ``license``, ``category`` and ``text``. Add your own by a union."""
-    entries = spark.range(1, numPartitions=1).select(F.explode(constant(list(known_texts()), "array<array<string>>")))
-    return entries.selectExpr("col[0] AS license", "col[1] AS category", "col[2] AS text")
+    """The built-in catalog, as rows of ``license``, ``category`` and either ``text`` or its canonical ``digest``.
+
+    Add your own by a union. A catalog of texts alone needs no ``digest`` column.
+    """
+    rows = [(*entry, None) for entry in known_texts()] + [(*names, None, digest) for *names, digest in LONG_LICENSES]
+    entries = spark.range(1, numPartitions=1).select(F.explode(constant(rows, "array<array<string>>")))
+    return entries.selectExpr("col[0] AS license", "col[1] AS category", "col[2] AS text", "col[3] AS digest")
 
 
 def _digest_table(catalog: DataFrame) -> DataFrame:
     """One entry per digest. Of several licences with one text, the most restrictive counts."""
     rank = F.coalesce(F.array_position(F.lit(CATEGORIES), F.col("category")), F.lit(0)).alias("rank")
-    entries = catalog.groupBy(canonical_digest(F.col("text")).alias("digest"))
+    given = ["digest"] if "digest" in catalog.columns else []
+    entries = catalog.groupBy(F.coalesce(*given, canonical_digest(F.col("text"))).alias("digest"))
     table = stage(entries.agg(F.min(F.struct(rank, "license", "category")).alias("entry")), "license-digests")
     return table.where(F.col("digest") != canonical_digest(F.lit("")))
 
