@@ -1,204 +1,34 @@
 """Finding benchmark items in a corpus by greedy string tiling, also when their passages are reordered.
 
-Tokens are runs of letters and digits, in any case. Every run of ``min_match`` tokens is a seed. The
-corpus's seeds are joined to an index of the benchmark's where they are read, so no text is shuffled.
-Pairs whose shared seeds could cover enough of the item are then tiled, and all others provably fail.
+The corpus's seeds, which are short runs of tokens, are joined to the benchmark's. Pairs whose shared
+seeds could cover enough of the item are then tiled, and all others provably fail. The benchmark is
+measured first: the index of a small one is broadcast, so that nothing is shuffled, and a larger one
+goes through ``seed_join``. Both give the same result.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.llm.frames import annotate, share, spare_name, valid_text
-from flowsieve.llm.texts import characters, covered, folded_alphanumeric, passages, scrambled
-from flowsieve.llm.tiling import greedy_tiles
+from flowsieve.llm.seed_index import FINDING, INDEX_BYTES_PER_BYTE, TILES, LeakRule, SeedIndex
+from flowsieve.llm.seed_join import find_leaks
 from flowsieve.operators.joins import lookup
-from flowsieve.operators.ordering import running_totals
 from flowsieve.session import broadcast_bytes
-from flowsieve.workspace import materialize, stage
-
-MULTIPLIER = 0x9E3779B97F4A7C15
-FILTER_BITS = 20
-
-# A seed that the benchmark has more often than this is a stock phrase.
-COMMON = 32
-
-# An index takes at most 40 bytes per token, and a token at least two bytes of text.
-INDEX_BYTES_PER_BYTE = 20
-
-TILES = "array<struct<start: long, end: long, item_start: int, tokens: int>>"
-FINDING = {"n_items": "long", "item_id": "long", "coverage": "double", "tiles": TILES}
-
-
-@dataclass(frozen=True)
-class LeakRule:
-    """An item has leaked if tiles of ``min_match`` tokens or more cover ``min_coverage`` of its tokens.
-
-    They must also cover ``min_tokens`` tokens, or all of a shorter item, so that two stock phrases do
-    not condemn a document. An item of fewer than ``min_match`` tokens is never found.
-    """
-
-    min_match: int = 4
-    min_coverage: float = 0.5
-    min_tokens: int = 10
-
-    def tokens_needed(self, sizes: np.ndarray) -> np.ndarray:
-        return np.maximum(np.ceil(self.min_coverage * sizes), np.minimum(sizes, self.min_tokens)).clip(1).astype(int)
-
-
-def _token_hashes(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A hash for each of the tokens that have these sizes and, one after another, these characters."""
-    firsts = np.cumsum(sizes) - sizes
-    factors = scrambled(np.arange(1, sizes.max(initial=0) + 1, dtype=np.uint64))
-    return scrambled(np.add.reduceat(codes * factors.take(np.arange(len(codes)) - np.repeat(firsts, sizes)), firsts))
-
-
-@dataclass(frozen=True)
-class Tokenised:
-    """The tokens of several texts: hashes, code point spans, and the first token of each text."""
-
-    hashes: np.ndarray
-    spans: np.ndarray
-    bounds: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "Tokenised":
-        hashes, spans = [np.empty(0, np.uint64)], [np.empty((0, 2), np.int64)]
-        counts = np.zeros(len(texts), np.int64)
-        for passage, owners, offset in passages(texts):
-            codes, starts = characters(passage, folded_alphanumeric)
-            inside = codes != 0
-            edges = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2) + 1
-            found = np.diff(np.searchsorted(edges[:, 0], starts))
-            counts[owners] += found
-            hashes.append(_token_hashes(codes[inside], edges[:, 1] - edges[:, 0]))
-            spans.append(edges + np.repeat(offset - starts[:-1] - 1, found)[:, None])
-        return cls(np.concatenate(hashes), np.concatenate(spans), np.concatenate([[0], np.cumsum(counts)]))
-
-    def seeds(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The position and hash of every run of ``width`` tokens within one text."""
-        padded = np.concatenate([self.hashes, np.zeros(width, np.uint64)])
-        count, hashes = len(self.hashes), self.hashes
-        for offset in range(1, width):
-            hashes = hashes * MULTIPLIER + padded[offset : offset + count]
-        positions = np.flatnonzero(np.arange(count) + width <= np.repeat(self.bounds[1:], np.diff(self.bounds)))
-        return positions, hashes[positions]
-
-
-@dataclass(frozen=True)
-class SeedIndex:
-    """Benchmark items as tokens and seeds, with a sorted list of which seed occurs in which item.
-
-    Stock phrases would pair a document with very many items. They are left out of that list, and every
-    document is instead credited with them, which lowers an item's ``shortfall``. No match is lost: an
-    item that they alone could cover keeps all its entries.
-    """
-
-    width: int
-    item_ids: list
-    tokens: np.ndarray
-    seeds: np.ndarray
-    bounds: np.ndarray
-    needed: np.ndarray
-    shortfall: np.ndarray
-    listed_seeds: np.ndarray
-    listed_items: np.ndarray
-    may_have: np.ndarray
-
-    @classmethod
-    def of(cls, items: pa.Table, rule: LeakRule) -> "SeedIndex":
-        tokenised = Tokenised.of(items["text"].combine_chunks())
-        sizes, width = np.diff(tokenised.bounds), rule.min_match
-        owners, needed = np.repeat(np.arange(len(items)), sizes), rule.tokens_needed(sizes)
-        positions, hashes = tokenised.seeds(width)
-        seeds, may_have = np.zeros(len(owners), np.uint64), np.zeros(1 << FILTER_BITS, bool)
-        seeds[positions], may_have[hashes >> (64 - FILTER_BITS)] = hashes, True
-
-        _, distinct, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-        stock = counts[distinct] > COMMON
-        credit = np.bincount(owners[covered(positions[stock], width, len(owners))], minlength=len(items))
-        credit[credit >= needed] = 0
-        listed = positions[~stock | (credit[owners[positions]] == 0)]
-        listed = listed[np.argsort(seeds[listed])]
-        contents = items["item_id"].to_pylist(), tokenised.hashes, seeds, tokenised.bounds
-        return cls(width, *contents, needed, needed - credit, seeds[listed], owners[listed], may_have)
-
-    def candidates(self, seeds: np.ndarray) -> np.ndarray:
-        """The items that a text with these seeds could cover well enough."""
-        distinct = np.unique(seeds)
-        low, high = (self.listed_seeds.searchsorted(distinct, side) for side in ("left", "right"))
-        entries = np.arange((high - low).sum()) + np.repeat(high - np.cumsum(high - low), high - low)
-        items, shared = np.unique(self.listed_items[entries], return_counts=True)
-        return items[shared * self.width >= self.shortfall[items]]
-
-    def tile(self, item: int, tokens: np.ndarray, positions: np.ndarray, seeds: np.ndarray) -> list[tuple]:
-        """The item's tiles in a text. Only stretches under shared seeds can match, so only they are scanned."""
-        own = slice(*self.bounds[item : item + 2])
-        starts = positions[np.isin(seeds, self.seeds[own])]
-        near = np.unique(starts[:, None] + np.arange(self.width))
-        near = np.insert(near, np.flatnonzero(np.diff(near) > 1) + 1, -1).tolist()
-        stretches = [None if at < 0 else token for at, token in zip(near, tokens[near].tolist())]
-        return [(p, near[t], size) for p, t, size in greedy_tiles(self.tokens[own].tolist(), stretches, self.width)]
-
-    def search(self, texts: pa.Array) -> Iterator[dict | None]:
-        """For each text a ``FINDING``, or None if it is clean."""
-        tokenised = Tokenised.of(texts)
-        positions, seeds = tokenised.seeds(self.width)
-        promising = self.may_have[seeds >> (64 - FILTER_BITS)]
-        positions, seeds = positions[promising], seeds[promising]
-        cuts = positions.searchsorted(tokenised.bounds)
-        listed = self.listed_seeds.searchsorted(seeds) < self.listed_seeds.searchsorted(seeds, "right")
-        joined = np.diff(positions[listed].searchsorted(tokenised.bounds)) > 0
-        for own, has_seed in zip(map(slice, cuts[:-1], cuts[1:]), joined):
-            yield self._finding(tokenised, positions[own], seeds[own]) if has_seed else None
-
-    def _finding(self, tokenised: Tokenised, positions: np.ndarray, seeds: np.ndarray) -> dict | None:
-        count, best = 0, {"coverage": 0}
-        for item in self.candidates(seeds):
-            tiles = self.tile(item, tokenised.hashes, positions, seeds)
-            if (matched := sum(size for _, _, size in tiles)) >= self.needed[item]:
-                count += 1
-                if (coverage := matched / (self.bounds[item + 1] - self.bounds[item])) > best["coverage"]:
-                    spans = [(tokenised.spans[t, 0], tokenised.spans[t + size - 1, 1], p, size) for p, t, size in tiles]
-                    best = {"item_id": self.item_ids[item], "coverage": coverage, "tiles": sorted(spans)}
-        return best | {"n_items": count} if count else None
-
-
-def _shards(benchmark: DataFrame) -> list[DataFrame]:
-    """The distinct items, in parts whose index exceeds the broadcast limit by at most one item."""
-    distinct = benchmark.groupBy(valid_text().alias("text")).agg(F.min("item_id").cast("long").alias("item_id"))
-    items, size = materialize(distinct), F.octet_length("text") + 1
-    room = max(broadcast_bytes(benchmark.sparkSession) // INDEX_BYTES_PER_BYTE, 1)
-    if (items.agg(F.sum(size)).first()[0] or 0) <= room:
-        return [items]
-    laid_out = running_totals(items, [], ["text"], {"end": size})
-    dealt = stage(laid_out.withColumn("shard", F.floor((F.col("end") - size) / room)), "benchmark")
-    return [dealt.where(F.col("shard") == row.shard) for row in dealt.select("shard").distinct().collect()]
-
-
-def _search_shard(docs: DataFrame, items: DataFrame, rule: LeakRule, name: str) -> DataFrame:
-    index = share(docs.sparkSession, SeedIndex.of(items.toArrow().sort_by([("item_id", "ascending")]), rule))
-    fields = ", ".join(f"{field}: {kind}" for field, kind in FINDING.items())
-    return annotate(docs, lambda texts: {name: list(index().search(texts))}, f"{name} struct<{fields}>")
+from flowsieve.workspace import materialize
 
 
 def _with_finding(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, name: str) -> DataFrame:
-    """Add a ``FINDING`` or null. A benchmark too large for one index takes one scan of the corpus per part."""
-    shards = _shards(benchmark)
-    if len(shards) == 1:
-        return _search_shard(docs, shards[0], rule, name)
-    key, digest = spare_name(docs, "text_digest"), F.sha2(valid_text(), 256)
-    scans = (_search_shard(docs.select("text"), shard, rule, "found") for shard in shards)
-    hits = [stage(scan.where("found IS NOT NULL").select(digest.alias(key), "found"), "leaks") for scan in scans]
-    best = F.expr("min_by(found, struct(-found.coverage, found.item_id IS NULL, found.item_id))")
-    per_shard = [part.dropDuplicates([key]) for part in hits]
-    merged = reduce(DataFrame.union, per_shard).groupBy(key).agg(best.withField("n_items", F.sum("found.n_items")))
-    return lookup(docs.withColumn(key, digest), materialize(merged.toDF(key, name)), [key]).drop(key)
+    """Add a ``FINDING`` or null."""
+    distinct = benchmark.groupBy(valid_text().alias("text")).agg(F.min("item_id").cast("long").alias("item_id"))
+    spark, items = docs.sparkSession, materialize(distinct)
+    size = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    if size * INDEX_BYTES_PER_BYTE <= broadcast_bytes(spark):
+        index = share(spark, SeedIndex.of(items.toArrow(), rule))
+        return annotate(docs, lambda texts: {name: list(index().search(texts))}, f"{name} {FINDING}")
+
+    key, digest = spare_name(docs, "text_digest"), F.unhex(F.sha2(valid_text(), 256))
+    leaks = find_leaks(docs.select(digest.alias("digest"), valid_text().alias("text")), items, rule)
+    return lookup(docs.withColumn(key, digest), materialize(leaks.toDF(key, name)), [key]).drop(key)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:

@@ -1,14 +1,16 @@
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from flowsieve.llm import jobs
-from flowsieve.llm.decontamination import LeakRule, SeedIndex, decontaminate, find_contamination
+from flowsieve.llm import jobs, seed_join
+from flowsieve.llm.decontamination import decontaminate, find_contamination
+from flowsieve.llm.seed_index import LeakRule, SeedIndex
 from flowsieve.llm.tiling import greedy_tiles
 from flowsieve.session import BROADCAST_BYTES
 from flowsieve.workspace import small_frame
@@ -76,14 +78,14 @@ def test_tiling_equals_taking_the_longest_match_again_and_again(pattern, text, s
     assert greedy_tiles(pattern, text, shortest) == plain_tiles(pattern, text, shortest)
 
 
-def test_the_seed_join_loses_no_leak_to_stock_phrases():
+def test_the_seed_joins_lose_no_leak_to_stock_phrases(spark, nothing_fits, monkeypatch):
     draw, rule = random.Random(1), LeakRule(min_match=3, min_coverage=0.6, min_tokens=6)
     stock = "which of these is right".split()
     items = [stock * (1 + (at % 9 == 0)) + draw.choices("abcd", k=draw.randint(0, 12)) for at in range(45)]
     texts = [stock * (at % 3) + draw.choices("abcd", k=draw.randint(0, 20)) for at in range(30)]
     index = SeedIndex.of(pa.table({"item_id": range(len(items)), "text": list(map(" ".join, items))}), rule)
 
-    def leaks(text: list[str]) -> int:
+    def leaks(text: list[str], items: list = items) -> int:
         matched = [sum(size for *_, size in plain_tiles(item, text, 3)) for item in items]
         return sum(size >= max(0.6 * len(item), min(len(item), 6)) for size, item in zip(matched, items))
 
@@ -91,6 +93,19 @@ def test_the_seed_join_loses_no_leak_to_stock_phrases():
     counts = [finding["n_items"] if finding else 0 for finding in index.search(pa.array(map(" ".join, texts)))]
     assert counts == list(map(leaks, texts)) and 0 in counts
 
+    monkeypatch.setattr(seed_join, "PAGE_ITEMS", 3)
+    docs, benchmark = (texts_frame(spark, map(" ".join, rows)) for rows in (texts, items))
+    shuffled = by_id(find_contamination(docs, benchmark.withColumnRenamed("doc_id", "item_id"), rule))
+    distinct = list(set(map(tuple, items)))
+    assert list(shuffled.n_items) == [leaks(text, distinct) for text in texts] and shuffled.n_items.max() > 3
+
+
+def test_the_seed_filter_stays_within_the_limit_and_loses_no_seed(spark):
+    own, strangers = np.random.default_rng(1).integers(0, 1 << 64, (2, 2000), np.uint64)
+    with support.settings(spark, {BROADCAST_BYTES: "4000"}):
+        sieve = seed_join.SeedFilter.of(small_frame(spark, zip(own.view(np.int64)), "seed long"))
+    assert sieve.words.nbytes <= 4000 and sieve.may_have(own).all() and sieve.may_have(strangers).mean() < 0.02
+
 
 @pytest.mark.parametrize("case", CASES)
 def test_coverage_of_the_item_decides(found, case):
