@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from flowsieve.session import broadcast_bytes, shuffle_partitions
+from flowsieve.workspace import materialize
 
 HOT_KEYS_PER_PARTITION = 4
 WORD = 8
 VARYING_IN_SIZE = (StringType, BinaryType, ArrayType, MapType, StructType)
 
+# How many bits a key sets in a Bloom filter, and the fewest words that a filter has.
+FILTER_PROBES = 4
+FEWEST_FILTER_WORDS = 1024
+
 
 def _bytes(value: Column, kind: DataType) -> Column | int:
     """About how much room a value takes in a row."""
@@ -41,19 +46,40 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> Column:
+def has_hot_key(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1, at_least: int = 1) -> Column:
     """A predicate that holds for the most frequent keys of ``rows``, each counting ``weight`` times.
 
     It names a fixed number of keys per shuffle partition, so the hot keys are few enough to
-    broadcast and every other key holds only a fraction of an average partition.
+    broadcast and every other key holds only a fraction of an average partition. If no key counts
+    ``at_least`` so many, the predicate is a constant, and Spark does not even scan for hot rows.
     """
     most = HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     fingerprint = f"xxhash64({', '.join(keys)})"
     counts = rows.groupBy(F.expr(fingerprint).alias("fingerprint")).agg(F.sum(F.lit(weight)).alias("count"))
-    hot = [f"{row.fingerprint}L" for row in counts.orderBy(F.desc("count")).limit(most).collect()]
+    hottest = counts.where(F.col("count") >= at_least).orderBy(F.desc("count")).limit(most)
+    hot = [f"{row.fingerprint}L" for row in hottest.collect()]
     return F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else F.lit(False)
 
 
+def key_filter(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """A Bloom filter of the table's keys, and the condition on which ``rows`` join it.
+
+    Each key sets a few bits in one word, and there are no more words than may be broadcast. A row whose
+    key is in the table matches exactly one word. Other rows rarely match, until the filter fills up.
+    """
+    words = max(broadcast_bytes(table.sparkSession) // (3 * WORD), FEWEST_FILTER_WORDS)
+
+    def place(side: DataFrame) -> tuple[Column, Column]:
+        hashed = F.xxhash64(*[side[key] for key in keys])
+        probes = (F.call_function("shiftleft", F.expr("1L"), F.hash(hashed, F.lit(at))) for at in range(FILTER_PROBES))
+        return F.pmod(hashed, F.lit(words)), reduce(Column.bitwiseOR, probes)
+
+    word, mask = place(table)
+    bloom = materialize(table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    word, mask = place(rows)
+    return F.broadcast(bloom), (word == bloom["_word"]) & (mask.bitwiseAND(bloom["_bits"]) == mask)
+
+
 def join_around(hot: Column, rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join in which the rows of hot keys stay where they are, and only the others are shuffled."""
     in_place = rows.where(hot).join(F.broadcast(table.where(hot)), list(keys), "left")
@@ -64,14 +90,17 @@ def join_scattering(hot: Column, rows: DataFrame, table: DataFrame, keys: Sequen
     """A left join that reads ``rows`` only once, as a stream must, and still gives no task a hot key.
 
     Rows of hot keys get their entry from a broadcast. In the shuffled join that serves the others, they
-    and the rows with a null key are salted all over the partitions and match nothing.
+    are salted all over the partitions and match nothing, as are rows whose key is null or is ruled out
+    by the table's ``key_filter``.
     """
     values = [name for name in table.columns if name not in keys]
-    entries = table.select(*keys, F.struct(*values).alias("_entry"), hot.cast("long").alias("_salt"))
+    # The table's salt follows from its key, since Spark would not partition by a constant one.
+    entries = table.select(*keys, F.struct(*values).alias("_entry"), F.xxhash64(*keys).alias("_salt"))
     early = entries.where(hot).select(*keys, F.col("_entry").alias("_early"))
-    settled = reduce(or_, map(F.isnull, keys), hot)
-    salt = F.when(settled, F.xxhash64(*rows.columns).bitwiseOR(2)).otherwise(0)
-    salted = rows.join(F.broadcast(early), list(keys), "left").withColumn("_salt", salt)
+    settled = reduce(or_, map(F.isnull, [*keys, "_bits"]), hot)
+    salt = F.when(settled, F.xxhash64(*rows.columns)).otherwise(F.xxhash64(*keys))
+    screened = rows.join(*key_filter(rows, table, keys), "left")
+    salted = screened.join(F.broadcast(early), list(keys), "left").withColumn("_salt", salt)
     joined = salted.join(entries, [*keys, "_salt"], "left")
     return joined.select(*rows.columns, *[F.coalesce("_early", "_entry")[name].alias(name) for name in values])
 
@@ -90,4 +119,13 @@ def lookup(
         return rows.join(F.broadcast(table), keys, "left")
     if rows.isStreaming:
         return join_scattering(has_hot_key(table, keys, F.col(frequency)), rows, table, keys)
-    return join_around(has_hot_key(rows, keys), rows, table, keys)
+    return join_around(has_hot_key(rows, keys, at_least=2), rows, table, keys)
+
+
+def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A ``lookup`` for wide rows of which few have an entry. Those that a ``key_filter`` rules out are not shuffled."""
+    if fits_broadcast(table):
+        return lookup(rows, table, keys, small=True)
+    bloom, passes = key_filter(rows, table, keys)
+    suspects = lookup(rows.join(bloom, passes, "left_semi"), table, keys, small=False)
+    return suspects.unionByName(rows.join(bloom, passes, "left_anti"), allowMissingColumns=True)
