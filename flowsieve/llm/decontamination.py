@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flowsieve.llm.frames import annotate, share, spare_name, valid_text
 from flowsieve.llm.seed_index import FINDING, INDEX_BYTES_PER_BYTE, TILES, LeakRule, SeedIndex
 from flowsieve.llm.seed_join import find_leaks
-from flowsieve.operators.joins import lookup
+from flowsieve.operators.joins import sparse_lookup
 from flowsieve.session import broadcast_bytes
 from flowsieve.workspace import materialize
 
@@ -28,7 +28,7 @@ def _with_finding(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, name: s
 
     key, digest = spare_name(docs, "text_digest"), F.unhex(F.sha2(valid_text(), 256))
     leaks = find_leaks(docs.select(digest.alias("digest"), valid_text().alias("text")), items, rule)
-    return lookup(docs.withColumn(key, digest), materialize(leaks.toDF(key, name)), [key]).drop(key)
+    return sparse_lookup(docs.withColumn(key, digest), materialize(leaks.toDF(key, name)), [key]).drop(key)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:

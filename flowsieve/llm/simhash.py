@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from flowsieve.llm.components import connected_components, unite
 from flowsieve.llm.frames import annotate, spare_name
 from flowsieve.llm.texts import BLOCK_BYTES
-from flowsieve.operators.joins import lookup
+from flowsieve.operators.joins import lookup, sparse_lookup
 from flowsieve.workspace import materialize
 
 BITS = 64
@@ -213,7 +213,7 @@ def drop_near_duplicates(
     member, stays = spare_name(docs, "member"), spare_name(docs, "stays")
     verdicts = materialize(counted.where("NOT stays OR count > 1").select("member", "stays").toDF(member, stays))
 
-    judged = lookup(docs.withColumn(member, _member()), verdicts, [member])
+    judged = sparse_lookup(docs.withColumn(member, _member()), verdicts, [member])
     kept = judged.where(F.col(stays).isNull())
     if verdicts.where(stays).count():
         kept = kept.union(judged.where(stays).dropDuplicates([member]))

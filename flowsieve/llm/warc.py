@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flowsieve.llm.frames import limit_batches, spare_name
-from flowsieve.operators.joins import lookup
+from flowsieve.operators.joins import sparse_lookup
 from flowsieve.sources.files import Location
 from flowsieve.workspace import materialize
 
@@ -68,7 +68,7 @@ def assign_revisits(captures: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
     )
     headers = records.where(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest")
     originals = headers.agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("captures"))
-    joined = lookup(records, materialize(originals.where("captures > 1").drop("captures")), ["payload_digest"])
+    joined = sparse_lookup(records, materialize(originals.where("captures > 1").drop("captures")), ["payload_digest"])
     revisits = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
     return joined.withColumns(
         {
@@ -253,9 +253,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     wanted = materialize(records.where(is_revisit).selectExpr("payload_digest", "true AS wanted").distinct())
     responses = records.where(F.col("record_type") == RESPONSE).select("payload_digest", "page_id", *content)
-    revisited = lookup(responses, wanted, ["payload_digest"]).where("wanted").groupBy("payload_digest")
+    revisited = sparse_lookup(responses, wanted, ["payload_digest"]).where("wanted").groupBy("payload_digest")
     originals = materialize(revisited.agg(F.max(F.struct("page_id", *content))).toDF(key, original))
 
-    joined = lookup(records.withColumn(key, F.when(is_revisit, F.col("payload_digest"))), originals, [key])
+    joined = sparse_lookup(records.withColumn(key, F.when(is_revisit, F.col("payload_digest"))), originals, [key])
     restored = {name: F.coalesce(name, F.col(original)[name]) for name in content}
     return joined.withColumns({**restored, "refers_to": F.col(original)["page_id"]}).drop(key, original)
