@@ -10,7 +10,7 @@ from flowsieve.llm.licenses import scan_licenses
 from flowsieve.llm.line_quality import LineModel, score_quality
 from flowsieve.llm.mixing import plan_mix
 from flowsieve.llm.quality_rules import QualityRules, apply_quality_rules
-from flowsieve.llm.secret_scan import CREDENTIAL, find_secrets
+from flowsieve.llm.secret_scan import CREDENTIAL, Scanner, find_secrets
 from flowsieve.llm.simhash import near_duplicate_groups
 from flowsieve.llm.toxicity import ToxicityModel, score_toxicity
 from flowsieve.sources.store import Store
@@ -102,7 +102,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(spans, ",")
 
     base = F.filter("secrets", lambda secret: secret["kind"] != CREDENTIAL)
-    return find_secrets(read(spark, data_dir)).select(
+    docs = read(spark, data_dir)
+    return find_secrets(docs, Scanner.fit(docs)).select(
         "doc_id",
         *map(count, ("assign", "access", "hex")),
         F.sha2(listed(base), 256).alias("base_sha256"),

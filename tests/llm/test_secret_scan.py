@@ -136,3 +136,17 @@ def test_the_job_reports_all_base_spans_and_adds_its_own(spark, medium_dir):
         assert [span for span in row.spans.split(",") if span and not span.startswith("credential")] == spans
         assert list(row[1:4]) == [sum(span.startswith(kind) for span in spans) for kind in ("assign", "access", "hex")]
     assert found.n_credential.sum() > 0
+
+
+def test_words_of_the_corpus_are_no_secrets_but_a_much_copied_password_is(spark):
+    leak, saying = "pwd: xkvqjzwrbt", "The secret: Patience."
+    docs = texts_frame(spark, [saying, "Patience pays, and (patience) lasts 4ever.", *[leak] * 50])
+    scanner = Scanner.fit(docs)
+    assert scanner.words[len(Scanner().words) :] == ("patience", "and", "lasts", "pays")
+    assert Scanner().find(saying)
+    assert by_id(redact_secrets(docs, scanner)).text[[0, 2]].tolist() == [saying, "pwd: [REDACTED]"]
+
+
+def test_a_dictionary_is_learned_from_odd_texts_and_from_none(spark):
+    assert len(Scanner.fit(texts_frame(spark, ODD_TEXTS), dictionary_words=7).words) == len(Scanner().words) + 7
+    assert Scanner.fit(texts_frame(spark, [])) == Scanner.fit(texts_frame(spark, [None, "", "12"])) == Scanner()
