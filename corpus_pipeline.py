@@ -19,7 +19,7 @@ from flowsieve.llm.frames import spare_name
 from flowsieve.llm.jobs import read
 from flowsieve.llm.language import LanguageModel, keep_languages
 from flowsieve.llm.mixing import mix_sources
-from flowsieve.llm.secret_scan import redact_secrets
+from flowsieve.llm.secret_scan import Scanner, redact_secrets
 from flowsieve.llm.simhash import drop_near_duplicates
 from flowsieve.sources.store import Store
 from flowsieve.workspace import stage
@@ -47,7 +47,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its secrets masked. Where the length changes, ``n_chars`` is counted anew."""
     before = spare_name(docs, "length_before")
-    masked = redact_secrets(docs.withColumn(before, F.length("text")))
+    masked = redact_secrets(docs.withColumn(before, F.length("text")), Scanner.fit(docs))
     n_chars = F.when(F.length("text") != F.col(before), F.length("text")).otherwise(F.col("n_chars"))
     return masked.withColumn("n_chars", n_chars).drop(before)
 
