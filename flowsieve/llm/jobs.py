@@ -52,7 +52,7 @@ def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None
     store = Store(spark, out_dir)
     with store.publishing("archives") as folder:
         warc.write_archives(warc.assign_revisits(warc.html_captures(read(spark, data_dir, "pages"))), folder.uri)
-    index = store.write_table("archive_index", warc.read_archives(spark, folder.uri).drop("payload"))
+    index = store.write_table("archive_index", warc.read_archives(spark, folder.uri).drop("http_head", "payload"))
     columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact"
     return warc.resolve_revisits(index).select(*columns)
 

@@ -1,8 +1,9 @@
 """Web archives (WARC 1.1) in which a payload is stored once, and its other captures are revisit records.
 
-A capture is a row with ``page_id``, ``url``, ``content_type`` and a binary ``payload``. Archives are
-written as ``.warc.gz`` with one gzip member per record, and read as a stream. Both go through Spark's
-own file sources, so any Hadoop file system works and a retried task leaves no half file behind.
+A capture is a row with ``page_id``, ``url``, ``content_type`` and a binary ``payload``, and perhaps its own
+``date`` and ``http_head``, the status line and headers that the server sent. Archives are written as
+``.warc.gz`` with one gzip member per record, and read as a stream. Both go through Spark's own file
+sources, so any Hadoop file system works and a retried task leaves no half file behind.
 """
 
 import base64
@@ -26,7 +27,7 @@ from pyspark.sql.types import StructType
 from flowsieve.llm.frames import limit_batches, spare_name
 from flowsieve.operators.joins import sparse_lookup
 from flowsieve.sources.files import Location
-from flowsieve.workspace import materialize
+from flowsieve.workspace import materialize, stage
 
 RESPONSE, REVISIT = "response", "revisit"
 MIN_BYTES = 1000
@@ -36,10 +37,15 @@ BLANK_LINE = b"\r\n\r\n"
 GZIP_FORMAT = 31
 BATCH_BYTES = 4 << 20
 
+# The bits of a made page id that tell captures of the same second apart.
+LOT_BITS = 30
+
 RECORD_COLUMNS = (
     "file string, record_type string, record_id string, refers_to_record string, date string, page_id long, "
-    "url string, content_type string, payload binary, payload_bytes long, payload_digest string, intact boolean"
+    "url string, content_type string, http_head binary, payload binary, payload_bytes long, payload_digest string, "
+    "intact boolean"
 )
+OPTIONAL_COLUMNS = {"date": "string", "http_head": "binary"}
 
 
 def html_captures(pages: DataFrame) -> DataFrame:
@@ -58,16 +64,18 @@ def assign_revisits(captures: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
     Only headers are shuffled by digest, after each task has reduced them to one per digest.
     """
     payload = F.coalesce("payload", F.lit(b""))
-    records = captures.select(
+    absent = {name: F.lit(None).cast(kind) for name, kind in OPTIONAL_COLUMNS.items() if name not in captures.columns}
+    records = captures.withColumns(absent).select(
         "page_id",
         "url",
         "content_type",
+        *OPTIONAL_COLUMNS,
         payload.alias("payload"),
         F.sha1(payload).alias("payload_digest"),
         F.length(payload).cast("long").alias("payload_bytes"),
     )
     headers = records.where(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest")
-    originals = headers.agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("captures"))
+    originals = headers.agg(F.max(F.struct("page_id", "url", "date")).alias("original"), F.count("*").alias("captures"))
     joined = sparse_lookup(records, materialize(originals.where("captures > 1").drop("captures")), ["payload_digest"])
     revisits = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
     return joined.withColumns(
@@ -84,7 +92,7 @@ def _target(page: dict) -> str:
 
 
 def _record_id(page: dict, digest: str, date: str) -> str:
-    name = " ".join([_target(page), str(page["page_id"]), digest, date])
+    name = " ".join([_target(page), str(page["page_id"]), digest, page["date"] or date])
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>"
 
 
@@ -96,11 +104,11 @@ def _head(first_line: str, fields: dict) -> bytes:
 def _encode(record: dict, date: str) -> bytes:
     digest, original = record["payload_digest"], record["original"]
     http = {"Content-Type": record["content_type"], "Content-Length": record["payload_bytes"]}
-    block = _head("HTTP/1.1 200 OK", http) + record["payload"]
+    block = (record["http_head"] or _head("HTTP/1.1 200 OK", http)) + record["payload"]
     fields = {
         "WARC-Type": record["record_type"],
         "WARC-Record-ID": _record_id(record, digest, date),
-        "WARC-Date": date,
+        "WARC-Date": record["date"] or date,
         "WARC-Target-URI": _target(record),
         "WARC-Page-ID": record["page_id"],
         "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(digest)).decode(),
@@ -111,7 +119,7 @@ def _encode(record: dict, date: str) -> bytes:
             "WARC-Profile": REVISIT_PROFILE,
             "WARC-Refers-To": _record_id(original, digest, date),
             "WARC-Refers-To-Target-URI": _target(original),
-            "WARC-Refers-To-Date": date,
+            "WARC-Refers-To-Date": original["date"] or date,
         }
     fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
     return _head("WARC/1.1", fields) + block + BLANK_LINE
@@ -129,8 +137,9 @@ def _as_line(record: bytes, level: int) -> bytes:
 def write_archives(records: DataFrame, folder: str, date: datetime | None = None, gzip_level: int = 3) -> None:
     """Write the result of ``assign_revisits`` into a new folder, one archive per partition.
 
-    All headers are made afresh, with ``date`` (by default now) and record ids that depend only on the
-    capture and that date. URLs are percent-encoded, and a null one becomes ``about:blank``.
+    All WARC headers are made afresh, with record ids that depend only on the capture and its date. One
+    without a date gets ``date`` (by default now), and one without an HTTP head gets status 200. URLs are
+    percent-encoded, and a null one becomes ``about:blank``.
     """
     limit_batches(records.sparkSession)
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -186,10 +195,11 @@ def _decode(stream: io.BufferedReader, file: str) -> Iterator[dict]:
         if not fields.get("content-length", "").isdecimal():
             raise ValueError(f"A record in {file} has no valid Content-Length.")
         payload = block = stream.read(int(fields["content-length"]))
-        content_type, kind = fields.get("content-type"), fields.get("warc-type")
+        content_type, kind, http_head = fields.get("content-type"), fields.get("warc-type"), None
         if (content_type or "").startswith("application/http"):
             message = io.BytesIO(block)
             content_type, payload = _read_fields(message).get("content-type"), message.read()
+            http_head = block[: len(block) - len(payload)]
         declared = _hex_digest(fields.get("warc-payload-digest", ""))
         digest = declared if kind == REVISIT else hashlib.sha1(payload).hexdigest()
         page_id = re.fullmatch(r"-?[0-9]+", fields.get("warc-page-id", ""))
@@ -202,6 +212,7 @@ def _decode(stream: io.BufferedReader, file: str) -> Iterator[dict]:
             "page_id": page_id and int(page_id[0]),
             "url": fields.get("warc-target-uri"),
             "content_type": content_type,
+            "http_head": http_head,
             "payload": None if kind == REVISIT else payload,
             "payload_bytes": None if kind == REVISIT else len(payload),
             "payload_digest": digest,
@@ -245,7 +256,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     The revisit also takes over ``payload_bytes`` and, if the records have that column, ``payload``.
     Among several such responses the largest ``page_id`` counts. Without one, these columns stay null.
-    ``records`` is read three times, so pass a stored table rather than ``read_archives`` itself.
+    ``records`` is read several times, so pass a stored table rather than ``read_archives`` itself.
     """
     content = [name for name in ("payload_bytes", "payload") if name in records.columns]
     key, original = spare_name(records, "wanted_digest"), spare_name(records, "original")
@@ -259,3 +270,25 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     joined = sparse_lookup(records.withColumn(key, F.when(is_revisit, F.col("payload_digest"))), originals, [key])
     restored = {name: F.coalesce(name, F.col(original)[name]) for name in content}
     return joined.withColumns({**restored, "refers_to": F.col(original)["page_id"]}).drop(key, original)
+
+
+def deduplicate_archives(spark: SparkSession, source: str, target: str, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """Rewrite the HTTP captures of the archives in ``source`` into the new folder ``target``, each payload once.
+
+    Captures keep their dates and HTTP heads, and old revisits are resolved and pointed anew. Records
+    without a page id get one that falls with their date, so the earliest capture holds the payload.
+
+    Returns the headers of the records that were not carried over: damaged ones, revisits whose response
+    is not in ``source``, and those that are no HTTP response, such as requests and metadata.
+    """
+    stored = stage(read_archives(spark, source), "records")
+    seconds = F.coalesce(F.unix_seconds(F.try_to_timestamp("date")), F.lit(0))
+    lot = F.shiftrightunsigned(F.xxhash64("record_id", "url"), 64 - LOT_BITS)
+    page_id = F.coalesce("page_id", F.bitwise_not(F.shiftleft(seconds, LOT_BITS).bitwiseOR(lot)))
+
+    records = resolve_revisits(stored)
+    is_capture = (F.col("record_type") == REVISIT) | (F.col("record_type") == RESPONSE) & F.isnotnull("http_head")
+    carried = F.coalesce(is_capture & F.col("intact") & F.isnotnull("payload"), F.lit(False))
+    captures = stage(records.where(carried).withColumn("page_id", page_id), "captures")
+    write_archives(assign_revisits(captures, min_bytes), target)
+    return records.where(~carried).drop("http_head", "payload")

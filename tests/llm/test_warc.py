@@ -108,6 +108,35 @@ def test_archives_of_other_writers_are_read_and_checked(spark, tmp_path):
     )
 
 
+def test_a_crawl_is_rewritten_with_each_payload_once(spark, tmp_path, out_dir):
+    head = b"HTTP/1.1 404 Not Found\r\nServer: test\r\n\r\n"
+
+    def record(kind: str, day: int, payload: bytes) -> bytes:
+        block = head + payload * (kind != "revisit")
+        fields = (
+            f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:{day}>\r\nWARC-Date: 2030-01-0{day}T00:00:00Z\r\n"
+            f"WARC-Target-URI: http://{day}.example\r\nWARC-Payload-Digest: sha1:{hashlib.sha1(payload).hexdigest()}\r\n"
+            f"Content-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n"
+        )
+        return fields.encode() + block + b"\r\n\r\n"
+
+    # A made-up crawl, in which the fifth day's revisit has no response.
+    (tmp_path / "a.warc").write_bytes(record("response", 2, LARGE) + record("revisit", 3, LARGE))
+    (tmp_path / "b.warc").write_bytes(record("response", 1, LARGE) + record("response", 4, b"small"))
+    (tmp_path / "c.warc").write_bytes(record("revisit", 5, b"lost") + record("request", 6, b""))
+    left_out = warc.deduplicate_archives(spark, str(tmp_path), out_dir)
+    assert sorted(row.record_id for row in left_out.collect()) == ["<urn:5>", "<urn:6>"]
+
+    records = warc.resolve_revisits(warc.read_archives(spark, out_dir)).orderBy("date").collect()
+    assert [(row.date[:10], row.record_type, row.refers_to_record, row.payload) for row in records] == [
+        ("2030-01-01", "response", None, LARGE),
+        ("2030-01-02", "revisit", records[0].record_id, LARGE),
+        ("2030-01-03", "revisit", records[0].record_id, LARGE),
+        ("2030-01-04", "response", None, b"small"),
+    ]
+    assert all(row.http_head == head and row.intact for row in records)
+
+
 def test_a_record_without_a_length_fails_the_read(spark, tmp_path):
     (tmp_path / "broken.warc").write_bytes(b"WARC/1.1\r\nWARC-Type: response\r\n\r\n")
     with pytest.raises(PythonException, match="broken.warc has no valid Content-Length"):
