@@ -112,10 +112,10 @@ def test_a_crawl_is_rewritten_with_each_payload_once(spark, tmp_path, out_dir):
     head = b"HTTP/1.1 404 Not Found\r\nServer: test\r\n\r\n"
 
     def record(kind: str, day: int, payload: bytes) -> bytes:
-        block = head + payload * (kind != "revisit")
+        block, digest = head + payload * (kind != "revisit"), hashlib.sha1(payload).hexdigest()
         fields = (
             f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:{day}>\r\nWARC-Date: 2030-01-0{day}T00:00:00Z\r\n"
-            f"WARC-Target-URI: http://{day}.example\r\nWARC-Payload-Digest: sha1:{hashlib.sha1(payload).hexdigest()}\r\n"
+            f"WARC-Target-URI: http://{day}.example\r\nWARC-Payload-Digest: sha1:{digest}\r\n"
             f"Content-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n"
         )
         return fields.encode() + block + b"\r\n\r\n"
