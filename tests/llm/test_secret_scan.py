@@ -24,7 +24,7 @@ PIECES = ["token", "ApI_KeY", "ſecret", "toKen", "=", ": ", '"', " ", "\n", "
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
     kinds = [("assign", f"(?ai){ASSIGN}", 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in kinds
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -128,6 +128,14 @@ def test_redacting_masks_overlapping_secrets_once_and_leaves_none(spark):
     assert sorted(find_secrets(redacted).collect()) == [(at, text, "own", []) for at, text in enumerate(wanted)]
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_is_masked(spark, tmp_path):
+    docs = texts_frame(spark, ['😀 Token = "0000000000000000", secret=short'])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    (row,), spans = jobs.secret_findings(spark, str(tmp_path)).collect(), "assign:2:27,hex:11:27"
+    assert row[1:6] == (1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
+    assert redact_secrets(docs).first().text == '😀 Token = "[REDACTED]", secret=short'
+
+
 def test_the_job_reports_all_base_spans_and_adds_its_own(spark, medium_dir):
     found = by_id(jobs.secret_findings(spark, medium_dir))
     for row, text in zip(found.itertuples(), table(medium_dir, "documents").text, strict=True):
