@@ -174,3 +174,13 @@ def test_a_corpus_with_one_family_and_unknown_features_still_gives_a_detector(sp
 def test_nothing_to_learn_from_is_said_plainly(flows, preparation):
     with pytest.raises(ValueError, match="no flows to learn label from"):
         Examples.of(flows.limit(0), preparation)
+
+
+def test_all_variants_share_one_walk_and_vote_as_if_cut_short(flows, preparation, forest, monkeypatch):
+    prepared = preparation.transform(flows).select("hot", "scaled").toArrow()
+    (grove,), columns = forest.groves(), [column.combine_chunks() for column in prepared.columns]
+    cuts, walks, tally = [(6, 9, 2), (2, 9, 2), (6, 5, 2), (4, 7, 40)], [], votes._tally
+    monkeypatch.setattr(votes, "_tally", lambda trees, matrix: walks.append(len(matrix)) or tally(trees, matrix))
+    together = votes.total_votes([votes.with_cuts(grove, cuts)], *columns)
+    assert sum(walks) == len(prepared)
+    assert (together == np.hstack([votes.total_votes([votes.cut_short(grove, *cut)], *columns) for cut in cuts])).all()
