@@ -1,6 +1,7 @@
 """The forest's flat-array scoring, against Spark ML itself and against a plain walk of its nodes."""
 
 from dataclasses import replace
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -184,3 +185,10 @@ def test_all_variants_share_one_walk_and_vote_as_if_cut_short(flows, preparation
     together = votes.total_votes([votes.with_cuts(grove, cuts)], *columns)
     assert sum(walks) == len(prepared)
     assert (together == np.hstack([votes.total_votes([votes.cut_short(grove, *cut)], *columns) for cut in cuts])).all()
+
+
+def test_both_stages_are_sent_to_the_executors_at_the_same_time(flows, preparation, forest, monkeypatch):
+    both, groves = Barrier(2, timeout=30), forest.groves
+    monkeypatch.setattr(Forest, "groves", property(lambda _: (both.wait(), groves)[1]))
+    detector = Detector(preparation, forest, families=replace(forest, classes=["DoS", "Worms"]))
+    assert detector.score(flows).where("p_attack BETWEEN 0 AND 1").count() == flows.count()
