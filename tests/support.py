@@ -145,6 +145,7 @@ def side_by_side(request, parameter: str, run: Callable):
     tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
     pool = ThreadPoolExecutor(4)
     try:
-        yield {value: pool.submit(run, value) for value in (test.callspec.params[parameter] for test in tests)}
+        values = dict.fromkeys(test.callspec.params[parameter] for test in tests)
+        yield {value: pool.submit(run, value) for value in values}
     finally:
         pool.shutdown(cancel_futures=True)
