@@ -1,13 +1,14 @@
 """Trees grown subtree by subtree follow Spark ML's rules, however their work is dealt out."""
 
 from dataclasses import replace
+from threading import current_thread
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
-from flowsieve.operators import growth, splitting
+from flowsieve.operators import growth, splitting, votes
 from flowsieve.operators.detector import fit_two_stages
 from flowsieve.operators.examples import Examples
 from flowsieve.operators.forest import Forest, ForestSettings, held_out_fold
@@ -15,7 +16,7 @@ from flowsieve.operators.preparation import Preparation
 from flowsieve.plans.training import BASELINE_SETTINGS
 from flowsieve.sources.files import Location
 from flowsieve.sources.tables import read_flows
-from flowsieve.workspace import share_on_disk
+from flowsieve.workspace import concurrently, share_on_disk
 from tests.support import flow, roc_area, write_tables
 from tests.test_forest import SETTINGS, scores
 
@@ -123,3 +124,10 @@ def test_arrays_are_copied_to_executors_only_if_the_folder_is_not_mounted(spark,
     sent, mapped = len(context.listFiles), share_on_disk(spark, {"values": np.arange(5), "factor": 2})
     assert context.range(1).map(lambda _: int(mapped()["values"].sum()) * mapped()["factor"]).collect() == [20]
     assert len(context.listFiles) - sent == (0 if mounted else 1)
+
+
+def test_forests_that_are_sent_at_once_take_turns_to_build_their_groves(spark, examples, all_are_large, monkeypatch):
+    forest, builders, as_grove = Forest.fit(examples, SETTINGS), [], votes.as_grove
+    monkeypatch.setattr(votes, "as_grove", lambda *given: builders.append(current_thread()) or as_grove(*given))
+    first, second = concurrently(spark, forest.shape, replace(forest).shape)
+    assert first == second and len(builders) == 2 and builders[0] is builders[1]
