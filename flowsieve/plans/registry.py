@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flowsieve.functions.metrics import COUNTS
 from flowsieve.operators.detector import Detector, fit_calibrated
 from flowsieve.operators.evaluation import metrics_with_area
-from flowsieve.operators.examples import population_of
+from flowsieve.operators.examples import Examples, population_of
 from flowsieve.operators.preparation import Preparation
 from flowsieve.plans.dashboard import publish_telemetry
 from flowsieve.plans.training import fit_baseline
@@ -29,8 +29,11 @@ def _as_predictions(scored: DataFrame, run_id: int, fold: str) -> DataFrame:
 def _register(training: DataFrame, testing: DataFrame, tables_dir: str, store: Store, entry: dict) -> None:
     """Fit both models and publish the extended tables. If ``entry`` names ``run_ids``, they are rerun."""
     spark, preparation = store.spark, Preparation.fit(training)
+    examples = Examples.of(training, preparation)
     baseline, calibration = concurrently(
-        spark, lambda: fit_baseline(training, preparation), lambda: fit_calibrated(training, preparation)
+        spark,
+        lambda: fit_baseline(training, preparation, examples),
+        lambda: fit_calibrated(training, preparation, examples=examples),
     )
     runs, predictions = (read_table(spark, tables_dir, name) for name in ("model_runs", "predictions"))
     highest = runs.select("run_id").union(predictions.select("run_id")).agg(F.max("run_id")).first()[0] or 0

@@ -2,12 +2,14 @@
 
 import logging
 import shutil
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from flowsieve import cli
 from flowsieve.operators.detector import Detector
+from flowsieve.operators.examples import Examples
 from flowsieve.plans import acceptance, evaluation, registry, triage
 from flowsieve.plans.evaluation_sql import BINARY_METRICS
 from flowsieve.plans.triage_sql import MERGE_TRIAGE_LABELS
@@ -101,6 +103,15 @@ def test_registering_again_changes_nothing_and_a_rerun_reconciles(spark, registe
     assert {(row.rerun_of, row.diverged) for row in reruns.collect()} == {(row.run_id, False) for row in rows[-2:]}
 
 
+def test_both_registered_models_learn_from_one_copy_of_the_examples(spark, small_dir, monkeypatch):
+    fit = Mock(side_effect=InterruptedError)
+    monkeypatch.setattr("flowsieve.operators.forest.Forest._grown", fit)
+    with pytest.raises(InterruptedError):
+        registry.register_trained_runs(spark, small_dir)
+    first, second, third = (call.args[0] for call in fit.call_args_list)
+    assert isinstance(first, Examples) and first is second is third
+
+
 def test_nothing_can_be_rerun_before_it_is_registered(spark, small_dir):
     with pytest.raises(FileNotFoundError, match="none can be rerun"):
         registry.register_trained_runs(spark, small_dir, as_rerun=True)
