@@ -131,3 +131,10 @@ def test_forests_that_are_sent_at_once_take_turns_to_build_their_groves(spark, e
     monkeypatch.setattr(votes, "as_grove", lambda *given: builders.append(current_thread()) or as_grove(*given))
     first, second = concurrently(spark, forest.shape, replace(forest).shape)
     assert first == second and len(builders) == 2 and builders[0] is builders[1]
+
+
+def test_a_large_forests_importances_need_no_row_per_node(examples, all_are_large, monkeypatch):
+    forest = Forest.fit(examples, replace(SETTINGS, min_split=20))
+    expected = dict(replace(forest, stored=forest.nodes).importances().collect())
+    monkeypatch.delattr(Forest, "nodes")
+    assert dict(forest.importances().collect()) == pytest.approx(expected, abs=1e-12)
