@@ -2,6 +2,7 @@
 
 import logging
 import shutil
+from dataclasses import replace
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
@@ -134,3 +135,11 @@ def test_serving_nothing_counts_zero_everywhere(spark, awkward_dir, model_dir, t
         pq.write_table(pq.read_schema(f"{awkward_dir}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
     checks = acceptance.serving_acceptance(spark, str(tmp_path), model_dir=model_dir).collect()
     assert [row[1:] for row in checks] == [(0, 0, True)] * 7
+
+
+def test_paths_share_a_loaded_bundle_until_it_is_replaced(spark, model_dir, out_dir):
+    store = Store(spark, shutil.copytree(model_dir, out_dir))
+    serving = Detector.load(store)
+    assert Detector.load(Store(spark, out_dir)).forest.groves is serving.forest.groves
+    replace(serving, tau=0.99).publish(store)
+    assert Detector.load(store).tau == 0.99 != serving.tau
