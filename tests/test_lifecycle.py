@@ -143,3 +143,10 @@ def test_paths_share_a_loaded_bundle_until_it_is_replaced(spark, model_dir, out_
     assert Detector.load(Store(spark, out_dir)).forest.groves is serving.forest.groves
     replace(serving, tau=0.99).publish(store)
     assert Detector.load(store).tau == 0.99 != serving.tau
+
+
+def test_each_upload_result_is_one_file_and_nothing_else(spark, out_dir, tmp_path):
+    lines = spark.range(3).selectExpr("id AS token", "concat(id, ',ATTACK') AS line")
+    Store(spark, out_dir).write_csv_lines("results", lines, ["token"])
+    written = [(file.suffix, file.read_bytes()) for file in sorted(tmp_path.glob("out/results/v*/token=*/*"))]
+    assert written == [(".csv", b"%d,ATTACK\n" % token) for token in range(3)]
