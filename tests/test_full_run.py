@@ -3,6 +3,7 @@
 import shutil
 from collections import Counter
 from math import ceil
+from threading import Barrier
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -101,3 +102,14 @@ def test_verification_notices_metrics_that_the_bundle_does_not_give(spark, mediu
 def test_a_stage_without_its_inputs_says_what_is_missing(spark, medium_dir, out_dir):
     with pytest.raises(FileNotFoundError, match="'folds'"):
         FullRun(spark, medium_dir, out_dir).run_stage("champion")
+
+
+def test_a_stage_waits_only_for_those_that_it_reads(spark, tmp_path, out_dir, monkeypatch):
+    both = Barrier(2, timeout=30)
+    for stage in STAGES:
+        monkeypatch.setattr(FullRun, stage, lambda _, stage=stage: stage in ("profile", "alerts") and both.wait())
+    for table in ("capture_lines", "response_policy"):
+        (tmp_path / f"{table}.parquet").mkdir()
+    run = FullRun(spark, str(tmp_path), out_dir)
+    run.resume()
+    assert all(map(run.is_current, STAGES))
