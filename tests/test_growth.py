@@ -1,6 +1,7 @@
 """Trees grown subtree by subtree follow Spark ML's rules, however their work is dealt out."""
 
 from dataclasses import replace
+from pathlib import Path
 from threading import current_thread
 
 import numpy as np
@@ -138,3 +139,16 @@ def test_a_large_forests_importances_need_no_row_per_node(examples, all_are_larg
     expected = dict(replace(forest, stored=forest.nodes).importances().collect())
     monkeypatch.delattr(Forest, "nodes")
     assert dict(forest.importances().collect()) == pytest.approx(expected, abs=1e-12)
+
+
+def test_the_executors_build_a_large_forests_groves(flows, preparation, examples, all_are_large, monkeypatch):
+    forest = Forest.fit(examples, SETTINGS)
+    expected = scores(flows, preparation, forest.probabilities())
+    monkeypatch.setattr("flowsieve.operators.forest.GROVE_BYTES", 1)
+    monkeypatch.delattr(Forest, "_grove")
+    large = replace(forest)
+    files = {Path(grove["votes"].base.filename) for grove in large.groves()}
+    assert len(files) == SETTINGS.trees and all(map(Path.exists, files))
+    large.release()
+    assert not any(map(Path.exists, files))
+    assert (scores(flows, preparation, large.probabilities()) == expected).all()
