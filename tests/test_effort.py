@@ -7,7 +7,9 @@ import pytest
 
 from flowsieve.operators import tuning
 from flowsieve.operators.examples import Examples
+from flowsieve.operators.forest import ForestSettings
 from flowsieve.operators.preparation import Preparation
+from flowsieve.plans import training
 from flowsieve.sources.tables import read_flows
 from tests.support import flow, write_tables
 
@@ -27,3 +29,10 @@ def test_all_candidates_share_one_fit_of_the_preparation(spark, data_dir, monkey
     assert tuning.compare_candidates(read_flows(spark, data_dir)).count() == 4 and fit.call_count == 1
     fitting, plain = min((call.args for call in examples.call_args_list), key=lambda given: given[1].width)
     assert replace(plain, vocabulary=None) == replace(fit(fitting), vocabulary=None)
+
+
+def test_baseline_and_champion_learn_from_one_set_of_examples(spark, data_dir, monkeypatch):
+    examples = Mock(wraps=Examples.of)
+    monkeypatch.setattr(Examples, "of", examples)
+    monkeypatch.setattr(training, "publish_search", Mock(return_value=(None, ForestSettings(trees=3))))
+    assert training.train_champion_forest(spark, data_dir).count() == 60 and examples.call_count == 1
