@@ -1,6 +1,7 @@
 """Jobs do their costly steps once, and no step waits for one that it does not need."""
 
 from dataclasses import replace
+from threading import Barrier
 from unittest.mock import Mock
 
 import pytest
@@ -9,7 +10,7 @@ from flowsieve.operators import tuning
 from flowsieve.operators.examples import Examples
 from flowsieve.operators.forest import ForestSettings
 from flowsieve.operators.preparation import Preparation
-from flowsieve.plans import training
+from flowsieve.plans import training, triage
 from flowsieve.sources.tables import read_flows
 from tests.support import flow, write_tables
 
@@ -36,3 +37,21 @@ def test_baseline_and_champion_learn_from_one_set_of_examples(spark, data_dir, m
     monkeypatch.setattr(Examples, "of", examples)
     monkeypatch.setattr(training, "publish_search", Mock(return_value=(None, ForestSettings(trees=3))))
     assert training.train_champion_forest(spark, data_dir).count() == 60 and examples.call_count == 1
+
+
+def stop_once_two_have_started() -> Mock:
+    both = Barrier(2, timeout=30)
+
+    def meet(*_) -> None:
+        both.wait()
+        raise InterruptedError
+
+    return Mock(side_effect=meet)
+
+
+def test_the_old_detector_is_trained_while_the_notes_are_merged(spark, data_dir, monkeypatch):
+    step = stop_once_two_have_started()
+    monkeypatch.setattr(triage, "upsert_corpus", step)
+    monkeypatch.setattr(triage, "publish_two_stages", step)
+    with pytest.raises(InterruptedError):
+        triage.retrain_after_triage(spark, data_dir)
