@@ -152,3 +152,9 @@ def test_the_executors_build_a_large_forests_groves(flows, preparation, examples
     large.release()
     assert not any(map(Path.exists, files))
     assert (scores(flows, preparation, large.probabilities()) == expected).all()
+
+
+def test_counting_thresholds_gives_the_bins_of_a_search():
+    cuts = growth._thresholds(np.arange(9.0), np.ones(9))
+    values = np.array([-np.inf, -1, 0, 0.5, np.nextafter(0.5, 1), 7.5, 8, np.inf, np.nan])
+    assert growth._binned(values[None], cuts[None]).tolist() == [cuts.searchsorted(values).tolist()]
