@@ -1,5 +1,6 @@
 """Jobs do their costly steps once, and no step waits for one that it does not need."""
 
+import re
 from dataclasses import replace
 from threading import Barrier
 from unittest.mock import Mock
@@ -11,6 +12,7 @@ from flowsieve.operators.examples import Examples
 from flowsieve.operators.forest import ForestSettings
 from flowsieve.operators.preparation import Preparation
 from flowsieve.plans import training, triage
+from flowsieve.session import METHOD_LIMIT
 from flowsieve.sources.tables import read_flows
 from tests.support import flow, write_tables
 
@@ -55,3 +57,9 @@ def test_the_old_detector_is_trained_while_the_notes_are_merged(spark, data_dir,
     monkeypatch.setattr(triage, "publish_two_stages", step)
     with pytest.raises(InterruptedError):
         triage.retrain_after_triage(spark, data_dir)
+
+
+def test_whole_flows_are_not_read_by_one_long_generated_method(spark, data_dir, capsys):
+    read_flows(spark, data_dir, "training").explain("codegen")
+    longest = max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)))
+    assert longest > int(spark.conf.get(METHOD_LIMIT))
