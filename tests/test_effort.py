@@ -63,3 +63,13 @@ def test_whole_flows_are_not_read_by_one_long_generated_method(spark, data_dir,
     read_flows(spark, data_dir, "training").explain("codegen")
     longest = max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)))
     assert longest > int(spark.conf.get(METHOD_LIMIT))
+
+
+def test_a_short_vocabulary_gives_the_same_slots_without_joins(spark, data_dir, capsys, monkeypatch):
+    flows = read_flows(spark, data_dir)
+    preparation, unseen = Preparation.fit(flows), flows.replace("udp", "never seen", "proto")
+    prepared = preparation.transform(unseen).select("id", "hot")
+    prepared.explain()
+    assert "Join" not in capsys.readouterr().out
+    monkeypatch.setattr("flowsieve.operators.preparation.INLINE_WORDS", 0)
+    assert sorted(prepared.collect()) == sorted(replace(preparation).transform(unseen).select("id", "hot").collect())
