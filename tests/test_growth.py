@@ -5,6 +5,7 @@ from pathlib import Path
 from threading import current_thread
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
@@ -158,3 +159,12 @@ def test_counting_thresholds_gives_the_bins_of_a_search():
     cuts = growth._thresholds(np.arange(9.0), np.ones(9))
     values = np.array([-np.inf, -1, 0, 0.5, np.nextafter(0.5, 1), 7.5, 8, np.inf, np.nan])
     assert growth._binned(values[None], cuts[None]).tolist() == [cuts.searchsorted(values).tolist()]
+
+
+def test_packed_trees_become_a_grove_without_sorting_their_nodes(examples, all_are_large, monkeypatch):
+    forest, sorts, sort = Forest.fit(examples, SETTINGS), [], pc.sort_indices
+    (expected,) = replace(forest, stored=forest.nodes.orderBy(F.desc("node"))).groves()
+    monkeypatch.setattr(pc, "sort_indices", lambda rows, **how: sorts.append(len(rows)) or sort(rows, **how))
+    (found,) = replace(forest, stored=forest.stored.orderBy(F.desc("tree"))).groves()
+    assert sorts == [SETTINGS.trees]
+    np.testing.assert_equal(found, expected)
