@@ -11,7 +11,7 @@ from flowsieve.operators import tuning
 from flowsieve.operators.examples import Examples
 from flowsieve.operators.forest import ForestSettings
 from flowsieve.operators.preparation import Preparation
-from flowsieve.plans import training, triage
+from flowsieve.plans import scoring, training, triage
 from flowsieve.session import METHOD_LIMIT
 from flowsieve.sources.tables import read_flows
 from tests.support import flow, write_tables
@@ -73,3 +73,11 @@ def test_a_short_vocabulary_gives_the_same_slots_without_joins(spark, data_dir,
     assert "Join" not in capsys.readouterr().out
     monkeypatch.setattr("flowsieve.operators.preparation.INLINE_WORDS", 0)
     assert sorted(prepared.collect()) == sorted(replace(preparation).transform(unseen).select("id", "hot").collect())
+
+
+def test_uploads_are_parsed_while_their_detector_is_trained(spark, awkward_dir, monkeypatch):
+    step = stop_once_two_have_started()
+    monkeypatch.setattr(scoring, "stage", step)
+    monkeypatch.setattr(scoring, "serving_detector", step)
+    with pytest.raises(InterruptedError):
+        scoring.upload_score_summary(spark, awkward_dir)
