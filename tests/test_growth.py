@@ -168,3 +168,10 @@ def test_packed_trees_become_a_grove_without_sorting_their_nodes(examples, all_a
     (found,) = replace(forest, stored=forest.stored.orderBy(F.desc("tree"))).groves()
     assert sorts == [SETTINGS.trees]
     np.testing.assert_equal(found, expected)
+
+
+def test_a_tabulated_flow_is_one_value_that_holds_all_its_inputs(flows, preparation):
+    unseen = flows.withColumn("state", F.when(F.col("id") % 2 == 0, "never seen"))
+    for row in preparation.transform(preparation.tabulate(unseen)).select("inputs", "hot", "scaled").collect():
+        slots, numbers = np.split(np.frombuffer(row.inputs), [3])
+        assert slots[slots != preparation.words].tolist() == row.hot and numbers.tolist() == row.scaled
