@@ -8,8 +8,9 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
+from flowsieve.operators.profile import integrity_profile
 from flowsieve.operators.scaling import scale_statistics
-from flowsieve.plans import features
+from flowsieve.plans import features, profiling
 from flowsieve.schema import TEXT_FEATURES
 from flowsieve.sources.store import Store
 from flowsieve.sources.tables import read_flows
@@ -83,3 +84,28 @@ def test_fold_counts_and_unseen_values_cover_odd_flows(spark, odd_flows, tmp_pat
     )
     unseen = sorted((*key, count) for key, count in test.items() if key not in train and key[1] is not None)
     assert unseen and sorted(store.read_table("unseen_test_values").collect()) == unseen
+
+
+def test_the_profile_counts_sets_targets_and_texts_in_one_scan(spark, varied_dir):
+    with effort(spark) as spent:
+        profiling.profile_flows(spark, varied_dir)
+    # The other scans are one for the vectors, one for the tails and two for the correlations.
+    assert FLOWS <= spent["rows_read"] < 6 * FLOWS
+
+
+def test_the_profile_counts_null_targets_but_no_null_texts(spark, odd_flows, tmp_path):
+    rows = integrity_profile(read_flows(spark, write_tables(tmp_path, flows=odd_flows))).collect()
+    expected = {
+        "rows_total": {"": 102},
+        "source_rows": {"training": 100, None: 2},
+        "label_counts": {"0": 52, "1": 48, None: 2},
+        "attack_cat_counts": {"Normal": 50, "DoS": 50, None: 2},
+        "n_unique": {"proto": 38, "service": 3, "state": 0},
+    }
+    for metric, items in expected.items():
+        assert Counter((row.item, row.value) for row in rows if row.metric == metric) == Counter(items.items())
+
+
+def test_the_profile_of_no_flows_has_its_fixed_rows(spark, tmp_path):
+    rows = profiling.profile_flows(spark, write_tables(tmp_path, flows=[])).collect()
+    assert len(rows) == 9 and [row.metric for row in rows if row.value != 0] == ["integrity_passed"]
