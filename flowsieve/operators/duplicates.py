Shuffle only possible conflicts in conflict_families

Symptom: conflict_families shuffled all 42 features of every distinct vector twice, though only vectors with both labels matter.
Evidence: On 1,000,000 flows (0.07 GB) it wrote and read 231 MB of shuffle: 121 MB to group by class and vector, and 110 MB for the window over vectors.
Fix: A narrow pass finds the hashes that carry both labels and returns them as a Bloom filter of bounded size. Flows that pass are still grouped on their features, so results stay exact; the rest fold into one row per class before the shuffle.
Effect: at 1 GB of input CPU 319 -> 338 s, shuffle 2.31 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.24 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 336 -> 101 MB; at 6 GB of input CPU 1173 -> 999 s, shuffle 13.85 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 7.44 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 537 -> 369 MB; with hot keys, at 1 GB of input CPU 366 -> 296 s, shuffle 2.31 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.24 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 336 -> 101 MB.

@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsieve.operators.joins import has_hot_key
+from flowsieve.operators.joins import has_hot_key, key_filter
 from flowsieve.operators.ordering import top
-from flowsieve.schema import FEATURES, NUMERIC_FEATURES, TEXT_FEATURES
+from flowsieve.schema import FEATURES, NUMERIC_FEATURES, TARGETS, TEXT_FEATURES
 
 LARGEST_CONFLICTS = 8
 
@@ -99,22 +99,41 @@ def largest_conflicts(flows: DataFrame, count: int = LARGEST_CONFLICTS) -> DataF
     return top(described, count, [F.desc("flows"), "first_id"]).select("place", *described.columns)
 
 
+def _screened_for_conflicts(flows: DataFrame) -> DataFrame:
+    """Every flow's targets and whether it is a ``suspect``, one that may lie in a conflict. Only those keep features.
+
+    A vector cannot carry both labels unless its hash does. Such hashes are found by a narrow shuffle and
+    come back as a ``key_filter``, which has a bounded size and may let other flows pass, but misses none.
+    """
+    rows = with_comparable_features(flows).withColumn("fingerprint", F.xxhash64(*FEATURES))
+    hashes = rows.groupBy("fingerprint").agg(F.count("*").alias("flows"), F.count_if(_is_attack()).alias("attacks"))
+    bloom, passes = key_filter(rows, hashes.where(is_conflict()), ["fingerprint"])
+    suspect = bloom["_bits"].isNotNull()
+    features = [F.when(suspect, F.col(name)).alias(name) for name in FEATURES]
+    return rows.join(bloom, passes, "left").select(*TARGETS, suspect.alias("suspect"), *features)
+
+
 def classes_in_conflicts(flows: DataFrame) -> DataFrame:
-    """Per class, the flows and vectors that lie in conflicting groups."""
+    """Per class, the flows and vectors that lie in conflicting groups.
+
+    Only suspects are shuffled with their features. All other flows fold into one row per class before that.
+    """
     # The window sees one row per class of a vector, however many flows the vector has.
-    vector = Window.partitionBy(*FEATURES)
-    groups = vector_groups(flows, within=["attack_cat"]).select(
+    vector = Window.partitionBy(*FEATURES, "suspect")
+    groups = vector_groups(_screened_for_conflicts(flows), within=["suspect", "attack_cat"]).select(
+        "suspect",
         "attack_cat",
         F.col("flows").alias("class_flows"),
         F.sum("flows").over(vector).alias("flows"),
         F.sum("attacks").over(vector).alias("attacks"),
     )
-    conflict_flows = F.sum(F.when(is_conflict(), F.col("class_flows")))
+    in_conflict = F.col("suspect") & is_conflict()
+    conflict_flows = F.sum(F.when(in_conflict, F.col("class_flows")))
     return (
         groups.groupBy("attack_cat")
         .agg(
             conflict_flows.alias("conflict_flows"),
-            F.count_if(is_conflict()).alias("conflict_vectors"),
+            F.count_if(in_conflict).alias("conflict_vectors"),
             (conflict_flows / F.sum("class_flows")).alias("share_of_class"),
         )
         .where(F.col("conflict_vectors") > 0)

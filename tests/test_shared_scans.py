@@ -3,7 +3,6 @@
 import math
 import random
 from collections import Counter
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,24 +13,12 @@ from flowsieve.plans import features, profiling
 from flowsieve.schema import TEXT_FEATURES
 from flowsieve.sources.store import Store
 from flowsieve.sources.tables import read_flows
-from tests.support import NOTHING_FITS, flow, settings, write_tables
+from tests.support import NOTHING_FITS, effort, flow, settings, write_tables
 
 FLOWS = 2000
 CLASSES = ("Normal", "DoS")
 
 
-@contextmanager
-def effort(spark):
-    """Yield a counter that holds, after the block, the rows that its stages read and the bytes that they shuffled."""
-    context, spent = spark.sparkContext._jsc.sc(), Counter()
-    first = context.dagScheduler().nextStageId()
-    yield spent
-    context.listenerBus().waitUntilEmpty()
-    for number in range(first, context.dagScheduler().nextStageId()):
-        stage = context.statusStore().lastStageAttempt(number)
-        spent.update(rows_read=stage.inputRecords(), bytes_shuffled=stage.shuffleWriteBytes())
-
-
 @pytest.fixture(scope="module")
 def varied_dir(tmp_path_factory):
     chance = random.Random(1)
